@@ -70,7 +70,7 @@ def cheap_high_revenue_cells(gold: DataFrame, revenue_percentile: float = 0.9) -
     """Cells above a percentile of revenue although their average fare is below that of all trips."""
     average = F.col("weighted_avg_fare").alias("avg_fare")
     cells = materialise(cell_totals(gold).select("start_geo_hash", "total_trips", "total_fare", average))
-    overall = F.lit(headline_totals(cells).first().weighted_avg_fare).cast("double")
+    overall = F.lit(cells.agg(exact_sum("total_fare") / F.sum("total_trips")).first()[0]).cast("double")
     threshold = F.lit(exact_percentile(cells, "total_fare", revenue_percentile)).cast("double")
     chosen = cells.where((F.col("total_fare") > threshold) & (F.col("avg_fare") < overall))
     return chosen.withColumns({"fare_threshold": threshold, "overall_avg_fare": overall})
