@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmesh.models.features import FEATURES
 from tripmesh.sources.scratch import enable_checkpoints
+from tripmesh.validation import require_finite
 
 DEFAULT_SEED = 42
 
@@ -24,6 +25,9 @@ DEFAULT_SEED = 42
 _FEWEST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
+# A feature whose spread is less than this share of its mean is constant.
+_ROUNDING_NOISE = 1e-12
+
 
 class TrainingSet(NamedTuple):
     """Rows with the features and a label, and how many there are."""
@@ -57,6 +61,7 @@ class BoostedTrees:
     subsampling: float = 0.8
 
     def fit(self, training: TrainingSet, seed: int = DEFAULT_SEED) -> PipelineModel:
+        """Fit one tree per round on the errors of those before it."""
         return _fit_trees(GBTRegressor(maxIter=self.rounds), self, training, seed)
 
 
@@ -71,7 +76,7 @@ class RandomForest:
     subsampling: float = 0.8
 
     def fit(self, training: TrainingSet, seed: int = DEFAULT_SEED) -> PipelineModel:
-        # Remembering each row's node spares walking all trees from the root at every level.
+        """Fit all trees at once. Remembering each row's nodes spares walking from the roots at every level."""
         return _fit_trees(RandomForestRegressor(numTrees=self.trees, cacheNodeIds=True), self, training, seed)
 
 
@@ -85,6 +90,7 @@ class Linear:
     l1_share: float = 0.0
 
     def fit(self, training: TrainingSet, seed: int = DEFAULT_SEED) -> PipelineModel:
+        """Fit the formula of :meth:`solve`, which needs no seed."""
         return self.solve(training, feature_statistics(training.rows)).as_model()
 
     def solve(self, training: TrainingSet, statistics: dict[str, tuple[float, float]]) -> LinearFormula:
@@ -111,8 +117,12 @@ ALGORITHMS = {kind.name: kind for kind in (BoostedTrees, RandomForest, Linear)}
 
 def feature_statistics(rows: DataFrame) -> dict[str, tuple[float, float]]:
     """Each feature's mean and population standard deviation, which is exactly 0 for a constant one."""
-    figures = (f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0D))" for name in FEATURES)
-    return {name: tuple(pair) for name, pair in zip(FEATURES, rows.selectExpr(*figures).first(), strict=True)}
+    figures = rows.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
+    statistics = {}
+    for name, (mean, spread) in zip(FEATURES, figures, strict=True):
+        require_finite(f"the spread of {name}", spread)
+        statistics[name] = (mean, spread if spread > _ROUNDING_NOISE * abs(mean) else 0.0)
+    return statistics
 
 
 def _fit_trees(
@@ -124,7 +134,8 @@ def _fit_trees(
     """Fit on an evenly spread checkpoint of the vectors.
 
     Fitting takes hundreds of passes that pair rows by position. From a checkpoint, the rows that a lost
-    executor held come back in the same order, and no task carries the plan that made them.
+    executor held come back in the same order, and no task carries the plan that made them. Sorting each
+    task's rows lets the same seed draw the same subsamples on every run over the same files.
     """
     spark = training.rows.sparkSession
     enable_checkpoints(spark)
@@ -133,7 +144,8 @@ def _fit_trees(
         math.ceil(training.n_rows / _MOST_ROWS_PER_TASK),
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    spread = training.rows.select(*FEATURES, training.label).repartition(tasks)
+    columns = (*FEATURES, training.label)
+    spread = training.rows.select(*columns).repartition(tasks).sortWithinPartitions(*columns)
     vectors = assembler.transform(spread).select("features", training.label).checkpoint()
     estimator.setParams(
         labelCol=training.label,

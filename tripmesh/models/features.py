@@ -14,7 +14,7 @@ from tripmesh.functions import times
 from tripmesh.functions.geo import AIRPORTS, airport_miles, on_earth
 from tripmesh.functions.numbers import is_at_least_zero, is_positive, parse_number
 from tripmesh.operators.columns import first_failure, row_per_case, with_computed_once
-from tripmesh.schemas import COORDINATES, MONTH, OTHER_CHARGES
+from tripmesh.schemas import COORDINATES, MONTH, TRIP_ENDS
 from tripmesh.validation import require_columns
 
 
@@ -32,27 +32,22 @@ DURATION = Target("duration", "trip_duration_sec", is_positive, has_percentage_e
 FARE = Target("fare", "fare_amt", is_at_least_zero, has_percentage_error=True)
 TARGETS = {target.alias: target for target in (DURATION, FARE)}
 
-GIVEN_FEATURES = (*COORDINATES, "haversine_miles", "passenger_count")
-TIME_FEATURES = ("pickup_hour", "day_of_week", "is_weekend", "pickup_month", "is_rush_hour")
-_AIRPORT_FEATURES = {
-    f"{stop}_dist_{airport}": (f"{end}_lat", f"{end}_lon", airport)
-    for airport in AIRPORTS
-    for stop, end in (("pickup", "start"), ("dropoff", "end"))
-}
-FEATURES = (*GIVEN_FEATURES, *TIME_FEATURES, *_AIRPORT_FEATURES)
-
-LABELS = tuple(target.label for target in TARGETS.values())
-REQUIRED_COLUMNS = ("start_time", "pickup_month", *GIVEN_FEATURES)
+# The features, in the order of the models' vectors and of saved coefficients.
+FEATURES = (
+    "start_lat", "start_lon", "end_lat", "end_lon", "haversine_miles", "passenger_count",
+    "pickup_hour", "day_of_week", "is_weekend", "pickup_month", "is_rush_hour",
+    "pickup_dist_jfk", "dropoff_dist_jfk", "pickup_dist_lga", "dropoff_dist_lga", "pickup_dist_ewr", "dropoff_dist_ewr",
+)
 
 # Columns that are known only once a trip has ended, and so must never be features.
-POST_TRIP_COLUMNS = tuple(sorted((*LABELS, *OTHER_CHARGES, "end_time", "speed", "trip_distance")))
+POST_TRIP_COLUMNS = (
+    "end_time", "fare_amt", "mta_tax", "speed", "surcharge",
+    "tip_amt", "tolls_amt", "total_amt", "trip_distance", "trip_duration_sec",
+)
 
-
-def target_named(alias: str) -> Target:
-    """Look up ``duration`` or ``fare``."""
-    if alias not in TARGETS:
-        raise ValueError(f"the target must be one of {', '.join(TARGETS)}, not {alias!r}")
-    return TARGETS[alias]
+GIVEN_FEATURES = (*COORDINATES, "haversine_miles", "passenger_count")
+REQUIRED_COLUMNS = ("start_time", "pickup_month", *GIVEN_FEATURES)
+LABELS = tuple(target.label for target in TARGETS.values())
 
 
 def start_time_of(trips: DataFrame) -> Column:
@@ -75,18 +70,15 @@ def typed_trips(trips: DataFrame, labelled: bool, check_times: bool = True) -> D
     require_columns(trips.columns, (*REQUIRED_COLUMNS, *labels))
     trips = trips.toDF(*(name.lower() for name in trips.columns))
     types, start = dict(trips.dtypes), start_time_of(trips)
+    numbers = (*GIVEN_FEATURES, *labels)
+    parsed = {name: parse_number(F.col(name)) for name in numbers if types[name] == "string"}
     if types["start_time"] != "timestamp":
-        parsed = with_computed_once(trips, {"_parsed": start})
-        if check_times and not parsed.where(F.col("start_time").isNotNull() & F.col("_parsed").isNull()).isEmpty():
+        if check_times and not trips.where(F.col("start_time").isNotNull() & start.isNull()).isEmpty():
             raise ValueError("start_time holds text that is no valid ISO time")
-        trips = parsed.withColumn("start_time", F.col("_parsed")).drop("_parsed")
-    return trips.withColumns(
-        {
-            name: parse_number(F.col(name)) if types[name] == "string" else F.col(name).cast("double")
-            for name in (*GIVEN_FEATURES, *labels)
-            if types[name] != "double"
-        }
-    )
+        parsed["start_time"] = start
+    if parsed:
+        trips = with_computed_once(trips, parsed)
+    return trips.withColumns({name: F.col(name).cast("double") for name in numbers if types[name] != "double"})
 
 
 def requirements(target: Target | None) -> dict[str, Column]:
@@ -114,20 +106,29 @@ def with_features(usable: DataFrame) -> DataFrame:
     """
     start = F.col("start_time")
     hour, weekday, calendar = times.utc_hour(start), times.day_of_week(start), times.year_and_month(start)
-    from_time = (hour, weekday - 1, times.weekend_flag(weekday), calendar["pickup_month"], times.rush_hour_flag(hour))
-    return usable.withColumns(
-        {
-            "pickup_year": calendar["pickup_year"],
-            **{name: value.cast("double") for name, value in zip(TIME_FEATURES, from_time, strict=True)},
-            **{name: airport_miles(F.col(lat), F.col(lon), to) for name, (lat, lon, to) in _AIRPORT_FEATURES.items()},
-        }
-    )
+    from_time = {
+        "pickup_hour": hour,
+        "day_of_week": weekday - 1,
+        "is_weekend": times.weekend_flag(weekday),
+        "pickup_month": calendar["pickup_month"],
+        "is_rush_hour": times.rush_hour_flag(hour),
+    }
+    from_place = {
+        f"{stop}_dist_{airport}": airport_miles(F.col(f"{end}_lat"), F.col(f"{end}_lon"), airport)
+        for airport in AIRPORTS
+        for stop, end in TRIP_ENDS.items()
+    }
+    as_doubles = {name: value.cast("double") for name, value in from_time.items()}
+    return usable.withColumns({"pickup_year": calendar["pickup_year"], **as_doubles, **from_place})
 
 
 def outcome_counts(trips: DataFrame, targets: Iterable[Target] = (DURATION, FARE)) -> DataFrame:
     """Per target and stored month, how many rows are usable and how many are lost for which reason."""
     verdicts = [
-        {"target_alias": F.lit(target.alias), "outcome": F.coalesce(first_failure(requirements(target)), F.lit("usable"))}
+        {
+            "target_alias": F.lit(target.alias),
+            "outcome": F.coalesce(first_failure(requirements(target)), F.lit("usable")),
+        }
         for target in targets
     ]
     judged = typed_trips(trips, labelled=True).select(*MONTH, row_per_case(verdicts))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,7 @@ class Holdout:
 
     @property
     def spark(self) -> SparkSession:
+        """The session that the trips belong to."""
         return self.trips.sparkSession
 
     @property
@@ -53,7 +55,7 @@ class Holdout:
 
     def featured(self, *split_names: str) -> DataFrame:
         """The rows of some splits, with their features."""
-        return with_features(self.trips.where(F.col("split_name").isin(*split_names)))
+        return self._with_features.where(self._in_splits(*split_names))
 
     def training_set(self) -> TrainingSet:
         """Features and label of train, and nothing else."""
@@ -62,11 +64,21 @@ class Holdout:
 
     def measure(self, models: Mapping[str, PipelineModel]) -> dict[tuple[str, str], Metrics]:
         """Metrics by model and split from one pass: each model on validation and test, the baseline on test."""
-        held_out = self.featured("validation", "test") if models else self.trips
+        held_out = self.featured("validation", "test") if models else self.trips.where(self._in_splits("test"))
         scored = score_side_by_side(held_out, self.target, models, {BASELINE: F.lit(self.train_mean)})
         wanted = (F.col("model") != BASELINE) | (F.col("split_name") == "test")
         return measure(scored.where(wanted), ["model", "split_name"], self.target)
 
+    @cached_property
+    def _with_features(self) -> DataFrame:
+        return with_features(self.trips)
+
+    def _in_splits(self, *split_names: str) -> Column:
+        """The names imply the time range, but only the range lets the scan skip files."""
+        first = min(self.parts[name].first_start for name in split_names)
+        last = max(self.parts[name].last_start for name in split_names)
+        return F.col("split_name").isin(*split_names) & F.col("start_time").between(first.isoformat(), last.isoformat())
+
 
 def score_side_by_side(
     featured: DataFrame, target: Target, models: Mapping[str, PipelineModel], constants: Mapping[str, Column]

@@ -6,10 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmesh.models.features import FEATURES, Target, usable_trips, with_features
 from tripmesh.models.holdout import score_side_by_side
-from tripmesh.models.metrics import measure, metric_schema
+from tripmesh.models.metrics import aggregate_metrics, measure, metric_schema
 from tripmesh.models.store import load_model
 from tripmesh.schemas import COORDINATES, MONTH
 from tripmesh.sources.literals import small_table
@@ -51,6 +52,13 @@ def evaluate_models(
     return small_table(trips.sparkSession, {"model_path": "string", **metric_schema(target)}, rows)
 
 
+def errors_by_cell(trips: DataFrame, target: Target, model: PipelineModel) -> DataFrame:
+    """Bias and size of a model's error per pickup cell, which shows where it quotes too high or too low."""
+    located = usable_trips(trips, target).where(F.col("start_geo_hash").isNotNull())
+    featured = with_features(located).select("start_geo_hash", *FEATURES, F.col(target.label).alias("label_value"))
+    return aggregate_metrics(model.transform(featured), ["start_geo_hash"], ["n_rows", "mean_error", "mae", "rmse"])
+
+
 def predictions(trips: DataFrame, target: Target, model: PipelineModel) -> DataFrame:
     """Score the usable trips of a table or stream. Id, end time and label are passed on where present."""
     featured = with_features(usable_trips(trips))

@@ -88,18 +88,19 @@ def split_by_time(trips: DataFrame, fractions: Fractions = Fractions()) -> DataF
     days, rows_through = list(per_day), list(accumulate(per_day.values()))
     train_day, validation_day = (days[bisect_left(rows_through, cut)] for cut in (cuts.train, cuts.validation))
 
+    on_cut_day = _on_day(train_day) | _on_day(validation_day)
+    by_date = _split_name(F.col("start_time"), start_of_day(train_day), start_of_day(validation_day))
+    far = trips.where(~on_cut_day).withColumn("split_name", by_date)
+
     def among_cut_days(cut: int, cut_day: int) -> int:
         return cut - sum(rows for other, rows in per_day.items() if other < cut_day and other != train_day)
 
-    on_cut_day = _on_day(train_day) | _on_day(validation_day)
+    # A range sort reads its input twice. The rebalance makes that a shuffle of two days, not the whole table.
+    near = number_rows(trips.where(on_cut_day).hint("rebalance"), time_order(trips)).rows
     by_number = _split_name(
         F.col("row_no"), among_cut_days(cuts.train, train_day), among_cut_days(cuts.validation, validation_day)
     )
-    near = number_rows(trips.where(on_cut_day), time_order(trips)).rows.withColumn("split_name", by_number)
-    far = trips.where(~on_cut_day).withColumn(
-        "split_name", _split_name(F.col("start_time"), start_of_day(train_day), start_of_day(validation_day))
-    )
-    return far.unionByName(near.drop("row_no"))
+    return far.unionByName(near.withColumn("split_name", by_number).drop("row_no"))
 
 
 def describe_parts(split: DataFrame, label: str) -> dict[str, Part]:

@@ -65,6 +65,11 @@ def latest_model_path(registry: DataFrame, target: Target) -> str:
     return newest.model_path
 
 
+def latest_model(registry: DataFrame, target: Target) -> PipelineModel:
+    """The model at :func:`latest_model_path`."""
+    return load_model(registry.sparkSession, target, latest_model_path(registry, target), registry)
+
+
 def _require_target(recorded: str, target: Target, model_path: Location) -> None:
     if recorded != target.alias:
         raise ValueError(f"{model_path} predicts {recorded}, not {target.alias}")

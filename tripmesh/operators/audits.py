@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmesh.functions.numbers import exact_sum
+from tripmesh.functions.geo import on_earth
+from tripmesh.functions.numbers import exact_sum, is_at_least_zero
+from tripmesh.functions.times import epoch_day
 from tripmesh.operators.gold import pickups
-from tripmesh.schemas import CELL_HOUR, MONTH
+from tripmesh.operators.landing import deliveries
+from tripmesh.schemas import CELL_HOUR, COORDINATES, MONTH
+
+# Beyond these a trip is suspect: seconds, miles per hour, and the share of the straight distance on the meter.
+LONGEST_TRIP_SECONDS = 3 * 3600
+FASTEST_TRIP_MPH = 80
+LEAST_RECORDED_SHARE = 0.9
 
 # Sketches of 2 ** 14 buckets have a standard error under one per cent.
 _SKETCH_BITS = 14
@@ -42,6 +53,51 @@ def replayed_trips(trips: DataFrame) -> DataFrame:
     return per_hour.where(F.col("extra_trips") > 0)
 
 
+def suspect_trip_counts(trips: DataFrame) -> DataFrame:
+    """Per stored month, the trips that passed cleaning but can hardly be true, each under all that applies.
+
+    Gold counts such trips like any other, so a rising share warns of a faulty meter or sender.
+    """
+    start_lat, start_lon, end_lat, end_lon = map(F.col, COORDINATES)
+    seconds, miles = F.col("trip_duration_sec"), F.col("trip_distance")
+    doubts = {
+        "off_earth": ~(on_earth(start_lat, start_lon) & on_earth(end_lat, end_lon)),
+        "no_duration": seconds <= 0,
+        "too_long": seconds > LONGEST_TRIP_SECONDS,
+        "too_fast": (seconds > 0) & (miles * 3600 > seconds * FASTEST_TRIP_MPH),
+        "shorter_than_straight": miles < F.col("haversine_miles") * LEAST_RECORDED_SHARE,
+        "no_fare": ~F.coalesce(is_at_least_zero(F.col("fare_amt")), F.lit(False)),
+    }
+    counts = trips.groupBy(*MONTH).agg(
+        F.count("*").alias("n_rows"),
+        *(F.count_if(applies).alias(doubt) for doubt, applies in doubts.items()),
+        F.count_if(reduce(operator.or_, doubts.values())).alias("suspect_rows"),
+    )
+    return counts.withColumn("suspect_share", F.col("suspect_rows") / F.col("n_rows"))
+
+
+def arrival_delays(trips: DataFrame, files: DataFrame) -> DataFrame:
+    """Clean trips by the calendar days from pickup until their batch first arrived whole; null if it never did.
+
+    This shows how long a day's figures keep changing. Trips are summed per batch and day before the join,
+    so a huge batch is no hot key in it.
+    """
+    intact = deliveries(files).where("is_intact")
+    arrivals = intact.groupBy("batch_id").agg(epoch_day(F.min("listed_at")).alias("arrival_day"))
+    days = trips.groupBy("batch_id", epoch_day(F.col("start_time")).alias("pickup_day")).agg(
+        F.count("*").alias("trips"), exact_sum("fare_amt").alias("fare")
+    )
+    return (
+        days.join(arrivals, "batch_id", "left")
+        .groupBy((F.col("arrival_day") - F.col("pickup_day")).alias("delay_days"))
+        .agg(
+            F.count_distinct("batch_id").alias("batches"),
+            F.sum("trips").alias("total_trips"),
+            exact_sum("fare").alias("total_fare"),
+        )
+    )
+
+
 def monthly_distinct_estimates(trips: DataFrame) -> DataFrame:
     """Per stored month the row count and estimates of distinct trips, pickup cells and routes."""
     start, end = F.col("start_geo_hash"), F.col("end_geo_hash")

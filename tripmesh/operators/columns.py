@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Append new columns, evaluating each once per row however it is used later.
+    """Append columns in place of any with their names, evaluating each once per row however it is used later.
 
     Catalyst pushes a filter through ``withColumn`` by copying the column's whole expression into the
     filter, which repeats costly work. It cannot do so through a generator, here one that yields a
     single row. Filters on the other columns and column pruning still reach the scan.
     """
-    return rows.select("*", row_per_case([columns]))
+    computed = rows.select("*", row_per_case([columns]))
+    replaced = [rows[name] for name in rows.columns if name in columns]
+    return computed.drop(*replaced) if replaced else computed
 
 
 def row_per_case(cases: list[Mapping[str, Column]]) -> Column:

@@ -17,6 +17,11 @@ MAP_VIEW_X = (-8262016.4325652542, -8208118.293362678)
 MAP_VIEW_Y = (4957537.7744370596, 4996619.0217949534)
 
 
+def feed_rows(gold: DataFrame) -> DataFrame:
+    """Gold with each cell's centre as ``start_lat`` and ``start_lon``, which is what the dashboard reads."""
+    return with_cell_centre(gold, "start_geo_hash", "start_lat", "start_lon")
+
+
 def headline_totals(gold: DataFrame) -> DataFrame:
     """One row: trips, fares, the sum of hourly averages that the tile shows, and the true average fare."""
     return _with_weighted_fare(gold.agg(*_tile_sums())).drop("total_recorded_distance")
@@ -58,8 +63,7 @@ def trips_by_hour(gold: DataFrame) -> DataFrame:
 
 def map_marks(gold: DataFrame) -> DataFrame:
     """One mark per cell and hour whose cell centre lies inside the map's view."""
-    centred = with_cell_centre(gold, "start_geo_hash", "start_lat", "start_lon")
-    placed = centred.withColumns(map_position(F.col("start_lat"), F.col("start_lon")))
+    placed = feed_rows(gold).withColumns(map_position(F.col("start_lat"), F.col("start_lon")))
     visible = placed.where(F.col("map_x").between(*MAP_VIEW_X) & F.col("map_y").between(*MAP_VIEW_Y))
     return visible.select(
         *CELL_HOUR, "start_lat", "start_lon", "map_x", "map_y", "total_trips", "total_fare", "avg_fare"

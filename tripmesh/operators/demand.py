@@ -15,7 +15,7 @@ from tripmesh.functions.geo import AIRPORTS, airport_miles, map_position, on_ear
 from tripmesh.functions.numbers import exact_sum, is_at_least_zero, is_positive
 from tripmesh.operators.cells import with_cell_centre
 from tripmesh.operators.columns import row_per_case, with_computed_once
-from tripmesh.schemas import MONTH
+from tripmesh.schemas import MONTH, TRIP_ENDS
 
 # Ranks of estimated fare quantiles are off by at most one in this many.
 _QUANTILE_ACCURACY = 1000
@@ -30,7 +30,8 @@ def daily_demand(trips: DataFrame) -> DataFrame:
 def weekly_profile(trips: DataFrame) -> DataFrame:
     """Trips, mean fare and mean duration per weekday and hour, leaving impossible values out of the means."""
     start, fare, duration = F.col("start_time"), F.col("fare_amt"), F.col("trip_duration_sec")
-    slots = trips.groupBy(times.day_of_week(start).alias("day_of_week"), times.utc_hour(start).alias("pickup_hour")).agg(
+    slot = (times.day_of_week(start).alias("day_of_week"), times.utc_hour(start).alias("pickup_hour"))
+    slots = trips.groupBy(*slot).agg(
         F.count("*").alias("total_trips"),
         F.avg(F.when(is_at_least_zero(fare), fare)).alias("avg_fare"),
         F.avg(F.when(duration > 0, duration)).alias("avg_duration_sec"),
@@ -59,10 +60,29 @@ def flows_between_cells(trips: DataFrame) -> DataFrame:
     )
 
 
+def net_flows(trips: DataFrame) -> DataFrame:
+    """Per cell and hour of day its pickups and drop-offs, each at its own time, and how many more cabs come than go."""
+    stops = [
+        {
+            "geo_hash": F.col(f"{end}_geo_hash"),
+            "hour_of_day": times.utc_hour(F.col(f"{end}_time")),
+            "is_pickup": F.lit(stop == "pickup"),
+        }
+        for stop, end in TRIP_ENDS.items()
+    ]
+    return (
+        trips.select(row_per_case(stops))
+        .where(F.col("geo_hash").isNotNull())
+        .groupBy("geo_hash", "hour_of_day")
+        .agg(F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
+        .withColumn("net_arrivals", F.col("dropoffs") - F.col("pickups"))
+    )
+
+
 def airport_traffic(trips: DataFrame, within_miles: float = 1.0) -> DataFrame:
     """Trips and fares that start or end near each airport, with their share of all trips."""
     near = {}
-    for direction, end in (("pickup", "start"), ("dropoff", "end")):
+    for direction, end in TRIP_ENDS.items():
         lat, lon = F.col(f"{end}_lat"), F.col(f"{end}_lon")
         for airport in AIRPORTS:
             near[airport, direction] = on_earth(lat, lon) & (airport_miles(lat, lon, airport) <= within_miles)
@@ -95,7 +115,9 @@ def rollup_to_ancestors(trips: DataFrame, resolutions: Sequence[int] = (5, 6, 7)
     cells = trips.groupBy(cell).agg(F.count("*").alias("trips"), exact_sum("fare_amt").alias("fare"))
     usable = cell_ids.is_valid_cell(cell) & (cell_ids.cell_resolution(cell) == cell_ids.TRIP_RESOLUTION)
     valid = with_computed_once(cells, {"usable": usable}).where("usable")
-    ancestors = [{"resolution": F.lit(level), "parent_cell": cell_ids.ancestor_cell(cell, level)} for level in resolutions]
+    ancestors = [
+        {"resolution": F.lit(level), "parent_cell": cell_ids.ancestor_cell(cell, level)} for level in resolutions
+    ]
     return (
         valid.select(row_per_case(ancestors), "trips", "fare")
         .groupBy("resolution", "parent_cell")

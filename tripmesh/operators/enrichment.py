@@ -9,8 +9,7 @@ from tripmesh.functions import times
 from tripmesh.functions.geo import trip_miles
 from tripmesh.operators.cells import with_cell
 from tripmesh.operators.cleaning import clean_trips
-from tripmesh.schemas import COORDINATES, MONTH, TRIP_IDENTITY
-from tripmesh.sources.parquet import clustered_by
+from tripmesh.schemas import COORDINATES, TRIP_IDENTITY
 
 
 def trip_id() -> Column:
@@ -22,6 +21,22 @@ def trip_id() -> Column:
     return F.sha2(F.concat_ws("||", *texts), 256)
 
 
+def distinct_trips(trips: DataFrame) -> DataFrame:
+    """Each clean trip once, with its ``trip_id`` and the first batch that holds it."""
+    same_in_all_copies = (F.any_value(name).alias(name) for name in TRIP_IDENTITY)
+    return trips.groupBy(trip_id().alias("trip_id")).agg(F.min("batch_id").alias("batch_id"), *same_in_all_copies)
+
+
+def gathered_by_day(trips: DataFrame, time: str = "start_time") -> DataFrame:
+    """Bring each day's trips together for writing.
+
+    Late trips then make one small file per day and not one per input task, and the files of a large load
+    each span little time, which lets time filters skip them. Unlike ``repartition``, a rebalance lets
+    adaptive execution split a large day over many tasks.
+    """
+    return trips.withColumn("_day", times.epoch_day(F.col(time))).hint("rebalance", "_day").drop("_day")
+
+
 def with_straight_distance(trips: DataFrame) -> DataFrame:
     """Add ``haversine_miles`` between pickup and drop-off."""
     return trips.withColumn("haversine_miles", trip_miles(*map(F.col, COORDINATES)))
@@ -32,31 +47,26 @@ def with_pickup_cell(trips: DataFrame, output: str = "start_geo_hash") -> DataFr
     return with_cell(trips, "start_lat", "start_lon", output)
 
 
-def with_pickup_month(trips: DataFrame) -> DataFrame:
-    """Add the year and month under which Silver files a trip."""
-    return trips.withColumns(times.year_and_month(F.col("start_time")))
-
-
 def enrich(trips: DataFrame) -> DataFrame:
-    """Add all remaining Silver columns to clean trips that have their month."""
+    """Complete clean trips to Silver rows that are ready to be written.
+
+    The shuffle comes first, so it moves less than half the bytes of a Silver row, and the costly part
+    runs evenly spread whatever the sizes of the input files.
+    """
     start = F.col("start_time")
     weekday = times.day_of_week(start)
-    located = with_cell(with_pickup_cell(trips), "end_lat", "end_lon", "end_geo_hash")
+    located = with_cell(with_pickup_cell(gathered_by_day(trips)), "end_lat", "end_lon", "end_geo_hash")
     return with_straight_distance(located).withColumns(
         {
             "trip_id": F.col("trip_id") if "trip_id" in trips.columns else trip_id(),
             "trip_duration_sec": times.seconds_between(start, F.col("end_time")),
             "day_of_week": weekday,
             "is_weekend": times.weekend_flag(weekday),
+            **times.year_and_month(start),
         }
     )
 
 
 def silver_rows(raw: DataFrame) -> DataFrame:
-    """Clean and enrich raw rows, gathered by month and ready to be written.
-
-    The shuffle comes before the enrichment, so it moves less than half the bytes of a Silver row, and
-    the costly part runs evenly spread whatever the sizes of the input files.
-    """
-    trips = with_pickup_month(clean_trips(raw).select("batch_id", *TRIP_IDENTITY))
-    return enrich(clustered_by(trips, MONTH))
+    """Clean and enrich raw rows. The result has Silver's columns and ``batch_id``."""
+    return enrich(clean_trips(raw).select("batch_id", *TRIP_IDENTITY))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmesh.functions import times
 from tripmesh.functions.numbers import rounded_mean
+from tripmesh.operators.cleaning import plausible_rows
 from tripmesh.operators.columns import with_computed_once
 from tripmesh.operators.enrichment import with_pickup_cell, with_straight_distance
 from tripmesh.operators.gold import MEASURES, day_so_far
@@ -29,9 +30,13 @@ def stable_sample(raw: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int =
     return raw.where(bucket < round(fraction * _HASH_BUCKETS))
 
 
-def wide_trips(raw: DataFrame) -> DataFrame:
-    """All raw columns plus pickup time, cell, straight distance and calendar fields, null where unknown."""
-    timed = with_computed_once(raw, {"pickup_datetime": times.parse_time(F.col("trip_pickup_datetime"))})
+def timed_rows(raw: DataFrame) -> DataFrame:
+    """The plausible raw rows with their ``pickup_datetime``, which is null where its text is invalid."""
+    return with_computed_once(plausible_rows(raw), {"pickup_datetime": times.parse_time(F.col("trip_pickup_datetime"))})
+
+
+def wide_trips(timed: DataFrame) -> DataFrame:
+    """Add pickup cell, straight distance and calendar fields to :func:`timed_rows`, null where unknown."""
     pickup = F.col("pickup_datetime")
     weekday = times.day_of_week(pickup)
     return with_straight_distance(with_pickup_cell(timed, "h3_index")).withColumns(

@@ -46,6 +46,11 @@ def merge_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
     return both.groupBy(*CELL_HOUR).agg(F.sum("total_trips").alias("total_trips"), *sums)
 
 
+def negated(totals: DataFrame) -> DataFrame:
+    """Totals that take the given ones out again when they are merged."""
+    return totals.withColumns({name: -F.col(name) for name in GOLD_TOTALS if name not in CELL_HOUR})
+
+
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     """The totals after a merge, each with its ``added_trips`` and whether it was inserted, updated or unchanged."""
     earlier = F.col("trips_before")
@@ -70,11 +75,8 @@ def summarise(trips: DataFrame) -> DataFrame:
 
 def running_fares(trips: DataFrame) -> DataFrame:
     """Each cell's fare through the day, weighted by trips and as a plain mean of the hourly means."""
-    hours = pickups(trips).groupBy(*CELL_HOUR).agg(
-        F.count("*").alias("trips"),
-        exact_sum("fare_amt").alias("fare"),
-        rounded_mean("fare_amt").alias("hour_mean_fare"),
-    )
+    fares = (exact_sum("fare_amt").alias("fare"), rounded_mean("fare_amt").alias("hour_mean_fare"))
+    hours = pickups(trips).groupBy(*CELL_HOUR).agg(F.count("*").alias("trips"), *fares)
     so_far = day_so_far("start_geo_hash")
     trips_so_far, fare_so_far = F.sum("trips").over(so_far), exact_sum("fare", so_far)
     return hours.select(

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmesh.schemas import RAW_TRIPS
-from tripmesh.sources.commits import CommittedTable
+from tripmesh.schemas import BRONZE
+from tripmesh.sources.commits import CommittedTable, ledger_folder
 from tripmesh.sources.inspection import LISTING, copy_files, inspect_files, list_files
 from tripmesh.sources.parquet import read_parquet, write_parquet
 from tripmesh.sources.paths import Location, StoragePath, unique_name
 from tripmesh.sources.raw import read_inspected
 from tripmesh.sources.scratch import materialise
 
-BRONZE = {**RAW_TRIPS, "source_file": "string"}
 INTAKE_REPORT = {**LISTING, "outcome": "string", "rows_loaded": "bigint", "fault": "string"}
-_LEDGER = "_files"
+_LEDGER = "files"
 
 
 def take_into_bronze(
@@ -29,7 +28,7 @@ def take_into_bronze(
     """
     root, quarantine = StoragePath(spark, incoming), StoragePath(spark, quarantine_path)
     bronze, run = CommittedTable(spark, bronze_path, BRONZE), unique_name()
-    unseen = list_files(root).join(bronze.read_side_table(_LEDGER, INTAKE_REPORT), list(LISTING), "left_anti")
+    unseen = list_files(root).join(bronze.read_ledger(_LEDGER, INTAKE_REPORT), list(LISTING), "left_anti")
     files = materialise(inspect_files(unseen, root, decode_rows=True))
     readable = F.col("fault").isNull()
 
@@ -38,7 +37,7 @@ def take_into_bronze(
     with bronze.commit(run) as staging:
         write_parquet(read_inspected(files.where(readable), root), staging)
         stored = read_parquet(spark, BRONZE, staging).groupBy("source_file").agg(F.count("*").alias("rows_loaded"))
-        report = files.join(stored, "source_file", "left").fillna({"rows_loaded": 0})
-        outcome = F.when(readable, "loaded").otherwise("quarantined")
-        write_parquet(report.withColumn("outcome", outcome).select(*INTAKE_REPORT), staging / f"{_LEDGER}/{run}")
-    return read_parquet(spark, INTAKE_REPORT, bronze.path / f"{_LEDGER}/{run}")
+        judged = files.withColumn("outcome", F.when(readable, "loaded").otherwise("quarantined"))
+        report = judged.join(stored, "source_file", "left").fillna({"rows_loaded": 0})
+        write_parquet(report.select(*INTAKE_REPORT), ledger_folder(staging, _LEDGER) / run)
+    return read_parquet(spark, INTAKE_REPORT, ledger_folder(bronze.path, _LEDGER) / run)

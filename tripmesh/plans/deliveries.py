@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections import deque
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +15,10 @@ from tripmesh.functions.numbers import exact_sum
 from tripmesh.operators.landing import transfer_status
 from tripmesh.plans.lake import TripLake
 from tripmesh.plans.retry import RetriesExhausted, RetryPolicy
+from tripmesh.schemas import QUARANTINED_BATCHES
 from tripmesh.sources.commits import CommittedTable
-from tripmesh.sources.paths import Location
 from tripmesh.sources.scratch import materialise
 
-QUARANTINED_BATCHES = {"batch_id": "bigint", "cause": "string"}
 NEVER_WHOLE = "no transfer arrived whole"
 
 _log = logging.getLogger(__name__)
@@ -30,6 +31,7 @@ class BatchRange(NamedTuple):
     last: int
 
     def holds_row(self) -> Column:
+        """Whether a row's ``batch_id`` is in the range."""
         return F.col("batch_id").between(self.first, self.last)
 
 
@@ -42,6 +44,13 @@ def batch_ranges(rows: DataFrame, parts: int) -> list[BatchRange]:
     return [BatchRange(start, min(start + width - 1, last)) for start in range(first, last + 1, width)]
 
 
+def earlier_and_later(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All raw rows as two runs of consecutive batches."""
+    ranges = batch_ranges(raw, 2)
+    is_earlier = F.col("batch_id") <= ranges[0].last if ranges else F.lit(True)
+    return raw.where(is_earlier), raw.where(~is_earlier | F.col("batch_id").isNull())
+
+
 def load_delivered(lake: TripLake, raw: DataFrame, delivered: DataFrame) -> None:
     """Load the raw rows of the delivered batches, leaving out batches that an earlier run has loaded."""
     lake.append_new_batches(raw, delivered)
@@ -50,55 +59,77 @@ def load_delivered(lake: TripLake, raw: DataFrame, delivered: DataFrame) -> None
 
 def stored_per_batch(lake: TripLake) -> DataFrame:
     """Per loaded batch its ``silver_rows`` and ``total_fare``, for a lake that keeps batch ids."""
-    sums = lake.silver.read().groupBy("batch_id").agg(
-        F.count("*").alias("silver_rows"), exact_sum("fare_amt").alias("total_fare")
+    sums = (
+        lake.silver.read()
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("silver_rows"), exact_sum("fare_amt").alias("total_fare"))
     )
     return lake.loaded_batches().join(sums, "batch_id", "left").fillna({"silver_rows": 0})
 
 
-def load_with_retries(
-    lake: TripLake, raw: DataFrame, files: DataFrame, quarantine_path: Location, policy: RetryPolicy, intakes: int = 1
-) -> DataFrame:
-    """Load all batches that the files deliver, in ascending intakes, and report what became of each.
+@dataclass(frozen=True)
+class RetryingLoader:
+    """Loads delivered batches in ascending intakes, holding each back until the one before it is settled.
 
-    A later intake is held back until the one before it is settled. An intake that keeps failing is
-    halved until the batches at fault stand alone; these go to the quarantine, as do batches of which no
-    transfer arrived whole. Their raw rows stay where they are, and the next run tries them again. If it
-    is Gold that cannot be written, no batch is at fault: the job stops, and the next run catches up.
+    ``fetch`` gives the raw rows of a range of batches, and is called anew for every attempt. An intake
+    that keeps failing is halved until the batches at fault stand alone. These go to the quarantine, as do
+    batches of which no transfer arrived whole; their raw rows stay where they are, and the next run tries
+    them again. More than ``max_failing_batches`` point to an outage rather than to the batches, and so
+    does a Gold that cannot be written: then the job stops, and the next run catches up.
     """
-    quarantine = CommittedTable(lake.spark, quarantine_path, QUARANTINED_BATCHES)
-    status = materialise(transfer_status(files))
-    arrived = status.where(F.col("intact_transfers") > 0)
-    _set_aside(quarantine, status.where(F.col("intact_transfers") == 0), NEVER_WHOLE)
-
-    queue = deque(batch_ranges(arrived, intakes))
-    while queue:
-        intake = arrived.where(queue.popleft().holds_row())
-        try:
-            policy.run(lake.append_new_batches, raw, intake)
-        except RetriesExhausted as failure:
-            halves = batch_ranges(intake, 2)
-            if len(halves) == 2:
-                queue.extendleft(reversed(halves))
-            else:
-                _log.error("quarantining %s: %s", halves, failure)
-                _set_aside(quarantine, intake, str(failure))
-        policy.run(lake.merge_into_gold)
-
-    causes = quarantine.read().groupBy("batch_id").agg(F.min("cause").alias("cause"))
-    loaded = F.col("silver_rows").isNotNull()
-    return (
-        status.join(stored_per_batch(lake), "batch_id", "left")
-        .join(causes, "batch_id", "left")
-        .select(
-            *status.columns,
-            F.when(loaded, "loaded").otherwise("quarantined").alias("outcome"),
-            F.when(~loaded, F.col("cause")).alias("cause"),
-            F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
-        )
-    )
 
+    lake: TripLake
+    fetch: Callable[[BatchRange], DataFrame]
+    quarantine: CommittedTable
+    policy: RetryPolicy = RetryPolicy()
+    max_failing_batches: int = 10
+
+    def load(self, files: DataFrame, intakes: int = 1) -> DataFrame:
+        """Load what the files deliver, and return per batch its transfers, load attempts and outcome."""
+        status = materialise(transfer_status(files))
+        arrived = F.col("intact_transfers") > 0
+        self._set_aside(status.where(~arrived), NEVER_WHOLE)
+        attempts = self._settle(status.where(arrived), intakes)
+
+        per_batch = (F.when(arrived & intake.holds_row(), count) for intake, count in attempts.items())
+        stored = self.lake.loaded_batches().withColumn("outcome", F.lit("loaded"))
+        causes = self.quarantine.read().groupBy("batch_id").agg(F.min("cause").alias("cause"))
+        return (
+            status.join(stored, "batch_id", "left")
+            .join(causes, "batch_id", "left")
+            .select(
+                *status.columns,
+                F.coalesce(*per_batch, F.lit(0)).alias("load_attempts"),
+                F.coalesce("outcome", F.lit("quarantined")).alias("outcome"),
+                F.when(F.col("outcome").isNull(), F.col("cause")).alias("cause"),
+            )
+        )
 
-def _set_aside(quarantine: CommittedTable, batches: DataFrame, cause: str) -> None:
-    entries = batches.select("batch_id", F.lit(cause).alias("cause"))
-    quarantine.append(entries.join(quarantine.read(), list(QUARANTINED_BATCHES), "left_anti"))
+    def _settle(self, arrived: DataFrame, intakes: int) -> dict[BatchRange, int]:
+        """Load or quarantine every batch, and return how many attempts each final intake took."""
+        queue, attempts, failing = deque(batch_ranges(arrived, intakes)), {}, 0
+        while queue:
+            intake = queue.popleft()
+            batches = arrived.where(intake.holds_row())
+            try:
+                attempts[intake] = self.policy.run(self._append, intake, batches)
+            except RetriesExhausted as failure:
+                halves = batch_ranges(batches, 2)
+                if len(halves) == 2:
+                    queue.extendleft(reversed(halves))
+                    continue
+                failing += 1
+                if failing > self.max_failing_batches:
+                    raise
+                _log.error("quarantining the batch in %s: %s", intake, failure)
+                self._set_aside(batches, str(failure))
+                attempts[intake] = self.policy.attempts
+            self.policy.run(self.lake.merge_into_gold)
+        return attempts
+
+    def _append(self, intake: BatchRange, batches: DataFrame) -> None:
+        self.lake.append_new_batches(self.fetch(intake), batches)
+
+    def _set_aside(self, batches: DataFrame, cause: str) -> None:
+        entries = batches.select("batch_id", F.lit(cause).alias("cause"))
+        self.quarantine.append(entries.join(self.quarantine.read(), list(QUARANTINED_BATCHES), "left_anti"))

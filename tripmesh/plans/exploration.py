@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tripmesh.operators.cleaning import plausible_rows
-from tripmesh.operators.exploration import SAMPLE_FRACTION, SAMPLE_SEED, hotspots, stable_sample, wide_trips
+from tripmesh.operators.enrichment import gathered_by_day
+from tripmesh.operators.exploration import SAMPLE_FRACTION, SAMPLE_SEED, hotspots, stable_sample, timed_rows, wide_trips
 from tripmesh.schemas import GOLD, MONTH
 from tripmesh.sources.commits import has_commits
 from tripmesh.sources.parquet import publish_parquet
@@ -51,13 +51,14 @@ def refresh_sample(
 def refresh_wide_trips(raw: DataFrame, path: Location) -> DataFrame:
     """Replace the wide trip table, with all its months, by the plausible raw rows; return it as read back."""
     _refuse_incremental_store(raw.sparkSession, path)
-    return publish_parquet(wide_trips(plausible_rows(raw)), path, overwrite=True, partition_by=MONTH)
+    trips = wide_trips(gathered_by_day(timed_rows(raw), "pickup_datetime"))
+    return publish_parquet(trips, path, overwrite=True, partition_by=MONTH)
 
 
 def refresh_hotspots(raw: DataFrame, path: Location) -> DataFrame:
     """Replace the hotspot summary straight from raw rows, without storing trips; return it as read back."""
     _refuse_incremental_store(raw.sparkSession, path)
-    return publish_parquet(hotspots(wide_trips(plausible_rows(raw))), path, overwrite=True)
+    return publish_parquet(hotspots(wide_trips(timed_rows(raw))), path, overwrite=True)
 
 
 def _refuse_incremental_store(spark: SparkSession, path: Location) -> None:

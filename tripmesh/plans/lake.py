@@ -8,24 +8,27 @@ size and Gold's, never on Silver's.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.operators.enrichment import silver_rows
-from tripmesh.operators.gold import cell_hour_totals, changes_between, merge_totals, summarise, with_averages
+from tripmesh.operators.gold import cell_hour_totals, changes_between, merge_totals, negated, summarise, with_averages
 from tripmesh.plans.upsert import unseen_trips
 from tripmesh.schemas import GOLD, GOLD_TOTALS, MONTH
 from tripmesh.sources.catalog import TripCatalog
-from tripmesh.sources.parquet import read_parquet, write_parquet
+from tripmesh.sources.commits import ledger_folder
+from tripmesh.sources.parquet import read_back, read_parquet, write_parquet
 from tripmesh.sources.paths import Location, StoragePath, unique_name
 from tripmesh.sources.raw import fingerprint, read_raw
-from tripmesh.sources.silver import SilverTable
+from tripmesh.sources.silver import Month, SilverTable
 from tripmesh.sources.snapshots import SnapshotTable
 from tripmesh.validation import require_given
 
-_WAITING = "_totals/waiting"
-_MERGED = "_totals/merged"
-_BATCHES = "_batches"
-_BATCH_ID = {"batch_id": "bigint"}
+# Silver's ledgers: the totals of each load before and after Gold has them, and the batches loaded so far.
+_WAITING, _MERGED, _BATCHES = "waiting_totals", "merged_totals", "batches"
+
+_log = logging.getLogger(__name__)
 
 
 class TripLake:
@@ -48,7 +51,8 @@ class TripLake:
     def load_files(self, path: Location, load_id: str | None = None, skip_known_trips: bool = False) -> None:
         """Load the raw files at a path. Without a ``load_id``, the same unchanged files count as the same load."""
         require_given(path=path)
-        self.load(read_raw(self.spark, path), load_id or fingerprint(self.spark, path), skip_known_trips)
+        load_id = load_id or fingerprint(self.spark, path)
+        self.load(read_raw(self.spark, path), load_id, skip_known_trips)
 
     def load(self, raw: DataFrame, load_id: str, skip_known_trips: bool = False) -> None:
         """Add raw rows to both stores. If the ``load_id`` is known, only what is left of that load is done."""
@@ -58,32 +62,40 @@ class TripLake:
     def append_to_silver(self, raw: DataFrame, load_id: str, skip_known_trips: bool = False) -> None:
         """The first half of a load. Repeated trips count unless ``skip_known_trips`` is set."""
         if self.silver.has_commit(load_id):
+            _log.info("load %s is in Silver already", load_id)
             return
         with self.silver.commit(load_id) as staging:
-            self._stage(unseen_trips(self.silver, raw) if skip_known_trips else silver_rows(raw), staging, load_id)
+            if skip_known_trips:
+                with unseen_trips(self.silver, raw) as trips:
+                    self._stage(trips, staging, load_id)
+            else:
+                self._stage(silver_rows(raw), staging, load_id)
+        _log.info("load %s is in Silver", load_id)
 
     def append_new_batches(self, raw: DataFrame, delivered: DataFrame) -> None:
         """Like :meth:`append_to_silver`, for the rows of each ``delivered`` batch id that no earlier call stored."""
         load_id = unique_name()
         new = delivered.select("batch_id").distinct().join(self.loaded_batches(), "batch_id", "left_anti")
+        if new.isEmpty():
+            _log.info("all delivered batches are in Silver already")
+            return
         with self.silver.commit(load_id) as staging:
-            # Read back from files, the ids have a known size, by which Spark decides whether to broadcast them.
-            ledger = staging / f"{_BATCHES}/{load_id}"
+            ledger = ledger_folder(staging, _BATCHES)
             write_parquet(new, ledger)
-            rows = raw.join(read_parquet(self.spark, _BATCH_ID, ledger), "batch_id", "left_semi")
-            self._stage(silver_rows(rows), staging, load_id)
+            # Read back from files, the ids have a known size, by which Spark decides whether to broadcast them.
+            self._stage(silver_rows(raw.join(read_back(new, ledger), "batch_id", "left_semi")), staging, load_id)
 
     def loaded_batches(self) -> DataFrame:
         """The batch ids that :meth:`append_new_batches` has stored, including those without a clean trip."""
-        return self.silver.read_side_table(_BATCHES, _BATCH_ID)
+        return self.silver.read_ledger(_BATCHES, {"batch_id": "bigint"})
 
     def merge_into_gold(self) -> None:
         """The second half of a load: add the totals of every load that is in Silver but not yet in Gold."""
-        waiting, current = self._waiting_loads(), self.gold.current()
-        missing = [self.silver.path / f"{_WAITING}/{load_id}" for load_id in sorted(set(waiting) - current.loads())]
-        if missing:
-            merged = merge_totals(self.gold.read(current), read_parquet(self.spark, GOLD_TOTALS, *missing))
-            self.gold.publish(with_averages(merged), current, waiting)
+        waiting, current = self._waiting_totals(), self.gold.current()
+        if missing := sorted(waiting.keys() - current.loads()):
+            added = read_parquet(self.spark, GOLD_TOTALS, *(waiting[load_id] for load_id in missing))
+            self.gold.publish(with_averages(merge_totals(self.gold.read(current), added)), current, waiting)
+            _log.info("Gold version %d takes in %s", current.version + 1, ", ".join(missing))
         self._finish(waiting)
 
     def merge_backlog(self, trips: DataFrame) -> DataFrame:
@@ -91,7 +103,7 @@ class TripLake:
         before = self.gold.current()
         merged = merge_totals(self.gold.read(before), cell_hour_totals(trips))
         self.gold.publish(with_averages(merged), before, before.loads())
-        self._update_catalog()
+        self.update_catalog()
         return changes_between(self.gold.read(before), self.gold.read())
 
     def adopt_totals(self, totals: DataFrame) -> None:
@@ -100,30 +112,47 @@ class TripLake:
         if current.path is not None:
             raise FileExistsError(f"{self.gold.path} holds a summary already")
         self.gold.publish(with_averages(totals), current)
-        self._update_catalog()
+        self.update_catalog()
 
     def rebuild_gold(self, trips: DataFrame | None = None) -> None:
         """Replace Gold by the summary of all Silver, or of a copy of Silver that is given as ``trips``."""
-        waiting, current = self._waiting_loads(), self.gold.current()
+        waiting, current = self._waiting_totals(), self.gold.current()
         self.gold.publish(summarise(self.silver.read() if trips is None else trips), current, waiting)
         self._finish(waiting)
 
+    def drop_replayed_rows(self, month: Month) -> None:
+        """Rewrite one month with each trip id once, and take the dropped copies out of Gold.
+
+        The difference reaches Gold as a load with negative totals, so no other month is read.
+        """
+        if files := self.silver.files(month):
+            stored, load_id = self.silver.read_files(files), unique_name()
+            with self.silver.commit(load_id, retire=files) as staging:
+                write_parquet(stored.dropDuplicates(["trip_id"]), staging, MONTH)
+                difference = merge_totals(self._staged_totals(staging), negated(cell_hour_totals(stored)))
+                write_parquet(difference, ledger_folder(staging, _WAITING) / load_id)
+        self.merge_into_gold()
+
+    def update_catalog(self) -> None:
+        """Make the catalog, if there is one, show all of Silver's months and the current Gold."""
+        if self.catalog is not None:
+            self.catalog.register_new_months(self.silver)
+            self.catalog.publish_gold(self.gold)
+
     def _stage(self, trips: DataFrame, staging: StoragePath, load_id: str) -> None:
-        """Write trips and their totals. Rereading five staged columns is cheaper than caching all of them."""
         write_parquet(trips.select(*self.silver.schema), staging, MONTH)
-        totals = cell_hour_totals(read_parquet(self.spark, self.silver.schema, staging))
-        write_parquet(totals, staging / f"{_WAITING}/{load_id}")
+        write_parquet(self._staged_totals(staging), ledger_folder(staging, _WAITING) / load_id)
 
-    def _waiting_loads(self) -> list[str]:
-        self.silver.recover()
-        return [entry.name for entry in (self.silver.path / _WAITING).entries()]
+    def _staged_totals(self, staging: StoragePath) -> DataFrame:
+        """Rereading five columns is cheaper than caching all, and counts exactly what Silver will hold."""
+        return cell_hour_totals(read_parquet(self.spark, self.silver.schema, staging))
 
-    def _finish(self, merged: list[str]) -> None:
-        for load_id in merged:
-            (self.silver.path / f"{_WAITING}/{load_id}").move_to(self.silver.path / f"{_MERGED}/{load_id}")
-        self._update_catalog()
+    def _waiting_totals(self) -> dict[str, StoragePath]:
+        self.silver.recover()
+        folder = ledger_folder(self.silver.path, _WAITING)
+        return {entry.name: folder / entry.name for entry in folder.entries()}
 
-    def _update_catalog(self) -> None:
-        if self.catalog is not None:
-            self.catalog.register_new_months(self.silver)
-            self.catalog.publish_gold(self.gold)
+    def _finish(self, merged: dict[str, StoragePath]) -> None:
+        for load_id, totals in merged.items():
+            totals.move_to(ledger_folder(self.silver.path, _MERGED) / load_id)
+        self.update_catalog()

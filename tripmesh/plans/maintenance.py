@@ -1,62 +1,35 @@
-"""Rewriting parts of Silver. Each rewrite is one commit, so a failure neither loses nor doubles a trip."""
+"""Rewriting months of Silver. Each month is one commit, so a failure neither loses nor doubles a trip."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tripmesh.schemas import MONTH
-from tripmesh.sources.literals import small_table
-from tripmesh.sources.parquet import write_parquet
-from tripmesh.sources.paths import unique_name
+from tripmesh.session import run_side_by_side
 from tripmesh.sources.silver import Month, SilverTable
 
 TARGET_FILE_BYTES = 128 << 20
 
 
 def drop_replayed_rows(silver: SilverTable, month: Month) -> None:
-    """Rewrite one month with each trip id once. The files of other months are not touched."""
-    files = list(silver.files(month))
-    if files:
-        with silver.commit(unique_name(), retire=files) as staging:
-            write_parquet(silver.read_parts(files).dropDuplicates(["trip_id"]), staging, MONTH)
+    """Rewrite one month with each trip id once. The files of other months are not touched.
+
+    This leaves Gold as it is; :meth:`tripmesh.plans.lake.TripLake.drop_replayed_rows` corrects that too.
+    """
+    if files := silver.files(month):
+        silver.replace(files, silver.read_files(files).dropDuplicates(["trip_id"]))
 
 
 def compact(silver: SilverTable, months: Iterable[Month] | None = None, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Merge the small files of some months, by default all, into files of about the target size.
 
-    Files of at least half that size stay as they are, so a run costs what was appended since the last one.
+    Each task reads some small files and writes one large one, without a shuffle. Files of at least half
+    the target size stay as they are, so a run costs what was appended since the last one.
     """
-    small_files, outputs = [], {}
-    for month in silver.months() if months is None else months:
-        sizes = {file: size for file, size in silver.files(month).items() if size < target_bytes / 2}
-        if len(sizes) > 1:
-            small_files += sizes
-            outputs[month] = math.ceil(sum(sizes.values()) / target_bytes)
-    if not outputs:
-        return
-    rows = silver.read_parts(small_files).withColumn("source", F.hash("_metadata.file_name"))
-    planned = rows.join(F.broadcast(_per_month(silver.spark, outputs, "outputs")), list(MONTH))
-    merged = planned.repartition(sum(outputs.values()), *MONTH, F.pmod("source", "outputs"))
-    with silver.commit(unique_name(), retire=small_files) as staging:
-        write_parquet(merged.select(*silver.schema), staging, MONTH)
-
-
-def file_counts(silver: SilverTable, output: str) -> DataFrame:
-    """How many data files each month has at this moment."""
-    return _per_month(silver.spark, {month: len(silver.files(month)) for month in silver.months()}, output)
-
-
-def row_counts(trips: DataFrame, output: str) -> DataFrame:
-    """How many trips each month has at this moment, unaffected by later changes to the files."""
-    counts = trips.groupBy(*MONTH).count().collect()
-    return _per_month(trips.sparkSession, {Month(year, month): rows for year, month, rows in counts}, output)
-
-
-def _per_month(spark: SparkSession, figures: dict[Month, int], output: str) -> DataFrame:
-    """A table of one row per calendar month, and so of bounded size."""
-    schema = {**dict.fromkeys(MONTH, "int"), output: "bigint"}
-    return small_table(spark, schema, ((*month, figure) for month, figure in figures.items()))
+
+    def compact_month(month: Month) -> None:
+        small = {file: size for file, size in silver.files(month).items() if size < target_bytes / 2}
+        if len(small) > 1:
+            silver.replace(small, silver.read_files(small).coalesce(math.ceil(sum(small.values()) / target_bytes)))
+
+    run_side_by_side(silver.spark, compact_month, silver.months() if months is None else months)

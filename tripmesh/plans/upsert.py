@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmesh.functions.times import year_and_month
 from tripmesh.operators.cleaning import clean_trips
-from tripmesh.operators.enrichment import enrich, trip_id, with_pickup_month
-from tripmesh.schemas import MONTH, TRIP_IDENTITY
-from tripmesh.sources.parquet import clustered_by
-from tripmesh.sources.scratch import materialise
-from tripmesh.sources.silver import Month, SilverTable
+from tripmesh.operators.enrichment import distinct_trips, enrich
+from tripmesh.sources.scratch import cached
+from tripmesh.sources.silver import SilverTable, rows_per_month
 
 # This many trip ids make a hash table of about 60 MB.
 MAX_BROADCAST_IDS = 500_000
@@ -18,20 +20,27 @@ MAX_BROADCAST_IDS = 500_000
 
 def insert_unseen_trips(silver: SilverTable, raw: DataFrame) -> None:
     """Add the clean trips that Silver does not hold yet. Stored files are not touched, and a repeat adds nothing."""
-    silver.append(unseen_trips(silver, raw))
+    with unseen_trips(silver, raw) as trips:
+        silver.append(trips)
 
 
-def unseen_trips(silver: SilverTable, raw: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """One Silver row, with the first batch that holds it, for each clean trip whose id is not stored.
+@contextmanager
+def unseen_trips(
+    silver: SilverTable, raw: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
+) -> Iterator[DataFrame]:
+    """Yield one Silver row, with the first batch that holds it, for each clean trip whose id is not stored.
 
     Copies of a trip share their month, so only the ids of the months that the load touches are read. For
-    a load of checked small size these stored ids are filtered where they lie; otherwise both sides are
-    shuffled by id. Either way copies are combined first, so a much-repeated trip is no hot key.
+    a load of checked small size these stored ids are filtered where they lie; otherwise they are shuffled
+    to meet the load. Either way copies are combined first, so a much-repeated trip is no hot key.
     """
-    distinct = clean_trips(raw).groupBy(trip_id().alias("trip_id"), *TRIP_IDENTITY).agg(F.min("batch_id").alias("batch_id"))
-    arrivals = materialise(with_pickup_month(distinct))
-    per_month = {Month(year, month): trips for year, month, trips in arrivals.groupBy(*MONTH).count().collect()}
-    stored = silver.read_months(per_month).select("trip_id")
-    if sum(per_month.values()) <= max_broadcast_ids:
-        stored = stored.join(F.broadcast(arrivals.select("trip_id")), "trip_id", "left_semi")
-    return enrich(clustered_by(arrivals.join(stored.distinct(), "trip_id", "left_anti"), MONTH))
+    arrivals = distinct_trips(clean_trips(raw))
+    if not silver.months():
+        yield enrich(arrivals)
+        return
+    with cached(arrivals):
+        per_month = rows_per_month(arrivals.withColumns(year_and_month(F.col("start_time"))))
+        stored = silver.read_months(per_month).select("trip_id")
+        if sum(per_month.values()) <= max_broadcast_ids:
+            stored = stored.join(F.broadcast(arrivals.select("trip_id")), "trip_id", "left_semi")
+        yield enrich(arrivals.join(stored.distinct(), "trip_id", "left_anti"))

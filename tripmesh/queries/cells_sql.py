@@ -72,7 +72,8 @@ spelt AS (
     FROM climb JOIN base_cells USING (face, i, j) WHERE length(digits) = 8
 ),
 cells AS (
-    SELECT lat, lon, printf('88%013x', (base_cell::BIGINT << 45) + sum(octal[n]::BIGINT << (45 - 3 * n))::BIGINT) AS cell
+    SELECT lat, lon,
+           printf('88%013x', (base_cell::BIGINT << 45) + sum(octal[n]::BIGINT << (45 - 3 * n))::BIGINT) AS cell
     FROM spelt, range(1, 16) places(n) GROUP BY lat, lon, base_cell
 )
 """

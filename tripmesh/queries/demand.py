@@ -23,6 +23,11 @@ def cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.flows_between_cells(read_table(spark, data_dir, "silver_trips"))
 
 
+def cell_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-offs against pickups per cell and hour: where cabs pile up, and where they run short."""
+    return demand.net_flows(read_table(spark, data_dir, "silver_trips"))
+
+
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, fares and durations per weekday and hour, with weekends and rush hours marked."""
     return demand.weekly_profile(read_table(spark, data_dir, "silver_trips"))

@@ -36,6 +36,19 @@ FROM (SELECT *, haversine_miles > 0 AND NOT isnan(haversine_miles) AS moved FROM
 WHERE start_geo_hash IS NOT NULL AND end_geo_hash IS NOT NULL GROUP BY ALL
 """
 
+PICKUPS_AND_DROPOFFS = f"""
+SELECT geo_hash, hour_of_day::INT AS hour_of_day, coalesce(gone, 0) AS pickups, coalesce(come, 0) AS dropoffs,
+       dropoffs - pickups AS net_arrivals
+FROM (
+    SELECT start_geo_hash AS geo_hash, hour({utc("start_time")}) AS hour_of_day, count(*) AS gone
+    FROM silver_trips GROUP BY ALL
+) FULL JOIN (
+    SELECT end_geo_hash AS geo_hash, hour({utc("end_time")}) AS hour_of_day, count(*) AS come
+    FROM silver_trips GROUP BY ALL
+) USING (geo_hash, hour_of_day)
+WHERE geo_hash IS NOT NULL
+"""
+
 WEEKLY_PROFILE = f"""
 SELECT (dayofweek(began) + 1)::INT AS day_of_week, hour(began)::INT AS pickup_hour,
        if(isodow(began) >= 6, 1, 0) AS is_weekend, {is_rush_hour("began")} AS is_rush_hour, count(*) AS total_trips,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmesh.operators import dashboard
 from tripmesh.operators.gold import cell_hour_totals, merge_totals, running_fares, summarise, with_averages
 from tripmesh.queries.stores import new_catalog, new_lake
-from tripmesh.sources.feed import export_feed, read_feed
+from tripmesh.sources.feed import read_feed, write_feed
 from tripmesh.sources.scratch import scratch_folder
 from tripmesh.sources.tables import read_table
 
@@ -35,6 +35,16 @@ def gold_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(catalog.gold_name)
 
 
+def gold_replay_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the latest month's replayed rows from Silver, and return Gold corrected without rereading other months."""
+    lake = new_lake(spark)
+    lake.silver.append(read_table(spark, data_dir, "silver_trips"))
+    lake.rebuild_gold()
+    if months := lake.silver.months():
+        lake.drop_replayed_rows(months[-1])
+    return lake.gold.read()
+
+
 def running_fare_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's running fare through the day, weighted by trips and unweighted."""
     return running_fares(read_table(spark, data_dir, "silver_trips"))
@@ -43,7 +53,7 @@ def running_fare_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export Gold with cell centres as the CSV feed, and return it as read back."""
     feed = scratch_folder(spark, "dashboard") / "feed"
-    export_feed(_gold(spark, data_dir), feed)
+    write_feed(dashboard.feed_rows(_gold(spark, data_dir)), feed)
     return read_feed(spark, feed)
 
 

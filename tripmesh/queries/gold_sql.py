@@ -1,7 +1,16 @@
 """DuckDB statements of the queries in :mod:`tripmesh.queries.gold`."""
 
 from tripmesh.queries.cells_sql import CENTRES_OF_CELLS, GRID
-from tripmesh.queries.common_sql import GOLD, GOLD_WITH_STATE, SILVER_PICKUPS, TOTAL_FARE, quotient, statement, total
+from tripmesh.queries.common_sql import (
+    GOLD,
+    GOLD_WITH_STATE,
+    SILVER_PICKUPS,
+    TOTAL_FARE,
+    quotient,
+    statement,
+    total,
+    utc,
+)
 
 _CENTRES = f"{GRID}, ids(cell) AS (SELECT start_geo_hash FROM silver_trips), {CENTRES_OF_CELLS}"
 _FARE_AVERAGES = f"""
@@ -12,6 +21,20 @@ GOLD_OF_SILVER = statement(SILVER_PICKUPS, GOLD, "SELECT * FROM gold")
 
 GOLD_OF_STATE_AND_SILVER = statement(SILVER_PICKUPS, GOLD_WITH_STATE, "SELECT * FROM gold")
 
+GOLD_WITHOUT_LATEST_COPIES = statement(
+    f"""
+    pickups AS (
+        SELECT *, hour({utc("start_time")})::INT AS pickup_hour FROM silver_trips
+        QUALIFY start_geo_hash IS NOT NULL AND (
+            rank() OVER (ORDER BY pickup_year DESC, pickup_month DESC) > 1
+            OR row_number() OVER (PARTITION BY trip_id) = 1
+        )
+    )
+    """,
+    GOLD,
+    "SELECT * FROM gold",
+)
+
 MERGED_TOTALS = statement(
     SILVER_PICKUPS,
     GOLD_WITH_STATE,
@@ -84,7 +107,8 @@ MAP_MARKS = statement(
     GOLD,
     _CENTRES,
     """
-    SELECT start_geo_hash, pickup_hour, lat AS start_lat, lon AS start_lon, map_x, map_y, total_trips, total_fare, avg_fare
+    SELECT start_geo_hash, pickup_hour, lat AS start_lat, lon AS start_lon, map_x, map_y,
+           total_trips, total_fare, avg_fare
     FROM gold JOIN centres ON cell = start_geo_hash
     WHERE map_x BETWEEN -8262016.4325652542 AND -8208118.293362678
       AND map_y BETWEEN 4957537.7744370596 AND 4996619.0217949534

@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmesh.functions.times import utc_hour
-from tripmesh.operators.audits import compare_stores
+from tripmesh.operators.audits import arrival_delays
 from tripmesh.operators.cleaning import clean_trips
-from tripmesh.operators.dashboard import tiles
+from tripmesh.operators.dashboard import feed_rows, tiles
 from tripmesh.operators.enrichment import silver_rows, with_pickup_cell, with_straight_distance
 from tripmesh.operators.gold import MEASURES, cell_hour_totals
 from tripmesh.operators.landing import pickup_verdicts, transfer_status
-from tripmesh.plans.deliveries import batch_ranges, load_delivered, load_with_retries, stored_per_batch
-from tripmesh.plans.lake import TripLake
-from tripmesh.plans.retry import RetryPolicy
+from tripmesh.plans.deliveries import earlier_and_later, load_delivered, stored_per_batch
 from tripmesh.plans.upsert import insert_unseen_trips
-from tripmesh.queries.stores import new_lake, new_silver
-from tripmesh.sources.feed import export_feed, read_feed
+from tripmesh.queries.stores import new_lake, new_silver, reopened
+from tripmesh.sources.feed import read_feed, write_feed
 from tripmesh.sources.scratch import scratch_folder
 from tripmesh.sources.tables import read_table, table_path
 
@@ -34,14 +31,14 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, lake = read_table(spark, data_dir, "raw_trips"), new_lake(spark)
     in_first_batch = F.col("batch_id") == F.lit(raw.agg(F.min("batch_id")).first()[0])
     lake.load(raw.where(in_first_batch), "first-batch")
-    lake.load(raw.where(~in_first_batch), "other-batches")
+    reopened(lake).load(raw.where(~in_first_batch), "other-batches")
     return lake.gold.read()
 
 
 def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the earlier and then the later batches to an empty Silver, and return all its rows."""
     silver = new_silver(spark)
-    for batches in _earlier_and_later(read_table(spark, data_dir, "raw_trips")):
+    for batches in earlier_and_later(read_table(spark, data_dir, "raw_trips")):
         silver.append(silver_rows(batches))
     return silver.read()
 
@@ -49,47 +46,32 @@ def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each trip once over two runs, and return every trip with the first batch that brought it."""
     silver = new_silver(spark, keep_batch=True)
-    for batches in _earlier_and_later(read_table(spark, data_dir, "raw_trips")):
+    for batches in earlier_and_later(read_table(spark, data_dir, "raw_trips")):
         insert_unseen_trips(silver, batches)
     return silver.read().select("trip_id", F.col("batch_id").alias("first_batch_id"), "start_time", "fare_amt")
 
 
-def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave a load between its Silver and Gold writes, restart it, repeat a finished one, and compare the stores."""
-    earlier, later = _earlier_and_later(read_table(spark, data_dir, "raw_trips"))
-    stopped = new_lake(spark, read_table(spark, data_dir, "gold_state"))
-    stopped.load(earlier, "earlier")
-    stopped.append_to_silver(later, "later")
-
-    restarted = TripLake(spark, stopped.silver.path, stopped.gold.path)
-    restarted.load(later, "later")
-    restarted.load(earlier, "earlier")
-    trips = restarted.silver.read().withColumn("pickup_hour", utc_hour(F.col("start_time")))
-    return compare_stores(trips, restarted.gold.read(), "pickup_hour")
-
-
 def batch_redelivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load first deliveries, then repeated ones, and return per batch its deliveries and what is stored of it."""
     raw, lake = read_table(spark, data_dir, "raw_trips"), new_lake(spark, keep_batch=True)
     status = transfer_status(read_table(spark, data_dir, "landing_files"))
     delivered = status.select("batch_id", F.col("intact_transfers").alias("deliveries"))
     load_delivered(lake, raw, delivered.where(F.col("deliveries") >= 1))
-    load_delivered(lake, raw, delivered.where(F.col("deliveries") >= 2))
+    load_delivered(reopened(lake), raw, delivered.where(F.col("deliveries") >= 2))
     return delivered.join(stored_per_batch(lake), "batch_id")
 
 
-def transient_failure_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load delivered batches in two intakes with retries, and report per batch whether it was loaded or quarantined."""
-    raw, files = (read_table(spark, data_dir, name) for name in ("raw_trips", "landing_files"))
-    quarantine = scratch_folder(spark, "quarantine") / "batches"
-    return load_with_retries(new_lake(spark, keep_batch=True), raw, files, quarantine, RetryPolicy(), intakes=2)
-
-
 def landing_file_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incoming file whether it is taken, stale or filtered out, and in which intake of 200 it is queued."""
     return pickup_verdicts(read_table(spark, data_dir, "landing_files"))
 
 
+def trip_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips and their fares by how many days after the pickup they were delivered."""
+    trips = clean_trips(read_table(spark, data_dir, "raw_trips"))
+    return arrival_delays(trips, read_table(spark, data_dir, "landing_files"))
+
+
 def batch_cell_hour_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each batch adds to Gold: its trips and sums by pickup cell and hour."""
     trips = with_straight_distance(with_pickup_cell(clean_trips(read_table(spark, data_dir, "raw_trips"))))
@@ -101,12 +83,5 @@ def raw_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from raw files through Silver, Gold and the CSV feed to the dashboard's tiles."""
     lake, feed = new_lake(spark), scratch_folder(spark, "dashboard") / "feed"
     lake.load_files(table_path(data_dir, "raw_trips"))
-    export_feed(lake.gold.read(), feed)
+    write_feed(feed_rows(lake.gold.read()), feed)
     return tiles(read_feed(spark, feed))
-
-
-def _earlier_and_later(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All raw rows as two runs of consecutive batches."""
-    ranges = batch_ranges(raw, 2)
-    is_earlier = ranges[0].holds_row() if ranges else F.lit(True)
-    return raw.where(is_earlier), raw.where(~is_earlier)

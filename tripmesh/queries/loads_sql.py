@@ -14,7 +14,8 @@ from tripmesh.queries.common_sql import (
 
 _IS_TRIP_FILE = "ends_with(file_name, '.parquet') AND file_name[1] NOT IN ('.', '_')"
 
-_TRANSFERS = f"""
+# Gives transfers: per delivered batch, how many arrived whole and how many did not.
+TRANSFERS = f"""
 transfers AS (
     SELECT batch_id, count(*) FILTER (bytes_received = bytes_expected) AS intact, count(*) - intact AS failed
     FROM landing_files WHERE batch_id IS NOT NULL AND {_IS_TRIP_FILE} GROUP BY batch_id
@@ -48,35 +49,27 @@ DISTINCT_TRIPS = statement(
     CLEAN, "SELECT trip_id, min(batch_id) AS first_batch_id, start_time, fare_amt FROM clean GROUP BY ALL"
 )
 
-STORES_BY_HOUR = statement(
-    RAW_PICKUPS,
-    GOLD_WITH_STATE,
-    f"""
-    SELECT pickup_hour, coalesce(stored, 0) AS silver_rows, coalesce(trips, 0)::BIGINT AS gold_trips, gold_fare
-    FROM (SELECT pickup_hour, count(*) AS stored FROM clean GROUP BY ALL)
-    FULL JOIN (
-        SELECT pickup_hour, sum(total_trips) AS trips, {total("total_fare")}::DOUBLE AS gold_fare FROM gold GROUP BY ALL
-    ) USING (pickup_hour)
-    """,
-)
-
 DELIVERED_BATCHES = statement(
     CLEAN,
-    _TRANSFERS,
+    TRANSFERS,
     f"""
     SELECT batch_id, intact AS deliveries, count(trip_id) AS silver_rows, {TOTAL_FARE}
     FROM transfers LEFT JOIN clean USING (batch_id) WHERE intact > 0 GROUP BY ALL
     """,
 )
 
-BATCH_OUTCOMES = statement(
+TRIPS_BY_DELAY = statement(
     CLEAN,
-    _TRANSFERS,
-    """
-    SELECT batch_id, intact AS intact_transfers, failed AS failed_transfers,
-           if(intact > 0, 'loaded', 'quarantined') AS outcome, if(intact > 0, NULL, 'no transfer arrived whole') AS cause,
-           count(trip_id) FILTER (intact > 0) AS silver_rows
-    FROM transfers LEFT JOIN clean USING (batch_id) GROUP BY batch_id, intact, failed
+    f"""
+    arrivals AS (
+        SELECT batch_id, {utc("min(listed_at)")}::DATE AS arrived_on
+        FROM landing_files WHERE bytes_received = bytes_expected AND {_IS_TRIP_FILE} GROUP BY batch_id
+    )
+    """,
+    f"""
+    SELECT (arrived_on - start_time::DATE)::INT AS delay_days, count(DISTINCT batch_id) AS batches,
+           count(*) AS total_trips, {TOTAL_FARE}
+    FROM clean LEFT JOIN arrivals USING (batch_id) GROUP BY ALL
     """,
 )
 

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmesh.models.drift import feature_shifts
 from tripmesh.models.extracts import accepted_trips, extract_verdicts
 from tripmesh.models.features import DURATION, FARE, FEATURES, TARGETS, outcome_counts, usable_trips, with_features
 from tripmesh.models.holdout import Holdout
@@ -41,6 +42,12 @@ def request_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(usable).select("trip_id", "start_time", F.array(*FEATURES).alias("features"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature how far the trip requests have moved from the trips that a fare model trains on."""
+    holdout = Holdout.of(read_table(spark, data_dir, "silver_trips"), FARE, min_rows=1)
+    return feature_shifts(holdout, read_table(spark, data_dir, "trip_requests"))
+
+
 def usable_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target and month, how many Silver rows are usable, and why the others are not."""
     return outcome_counts(read_table(spark, data_dir, "silver_trips"))

@@ -116,8 +116,9 @@ SPLIT_BY_TIME_AND_PLACE = statement(
     SELECT row_no, start_time, start_lat, start_lon, end_lat, end_lon, passenger_count, {_SPLIT_NAME}
     FROM (
         SELECT *, count(*) OVER () AS n,
-               row_number() OVER (ORDER BY start_time, start_lat, start_lon, end_lat, end_lon, passenger_count) AS row_no
+               row_number() OVER in_order AS row_no
         FROM labelled WHERE target_alias = 'fare'
+        WINDOW in_order AS (ORDER BY start_time, start_lat, start_lon, end_lat, end_lon, passenger_count)
     )
     """,
 )
@@ -130,3 +131,18 @@ SPLIT_FIGURES = statement(
     FROM split GROUP BY ALL
     """,
 )
+
+_TRAIN_FEATURES = statement(SPLIT, f"SELECT {_FEATURES} FROM split WHERE (target_alias, split_name) = ('fare', 'train')")
+_ASKED_FEATURES = statement(featured("trip_requests"), f"SELECT {_FEATURES} FROM featured")
+
+FEATURE_SHIFTS = f"""
+SELECT feature, train_mean, train_std, request_mean, request_std,
+       if(varies, (request_mean - train_mean) / train_std, NULL) AS mean_shift
+FROM (
+    SELECT name AS feature, favg(value) AS train_mean, stddev_pop(value) AS train_std, min(value) < max(value) AS varies
+    FROM (UNPIVOT ({_TRAIN_FEATURES}) ON COLUMNS(*)) GROUP BY name
+) LEFT JOIN (
+    SELECT name AS feature, favg(value) AS request_mean, stddev_pop(value) AS request_std
+    FROM (UNPIVOT ({_ASKED_FEATURES}) ON COLUMNS(*)) GROUP BY name
+) USING (feature)
+"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.models import metrics
 from tripmesh.models.features import DURATION, FARE, Target
-from tripmesh.models.scoring import evaluate_models, predict
-from tripmesh.models.store import latest_model_path, registered_models
+from tripmesh.models.scoring import errors_by_cell, evaluate_models, predict
+from tripmesh.models.store import latest_model, latest_model_path, registered_models
 from tripmesh.sources.scratch import scratch_folder
 from tripmesh.sources.tables import read_table, table_path
 
@@ -32,6 +32,12 @@ def predict_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict(spark, data_dir, FARE, "silver_trips", by_month=True)
 
 
+def fare_error_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup cell the bias and size of the newest fare model's error on Silver's trips."""
+    model = latest_model(read_table(spark, data_dir, "saved_models"), FARE)
+    return errors_by_cell(read_table(spark, data_dir, "silver_trips"), FARE, model)
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE, R² and, for fares, the percentage error of every scored run."""
     return metrics.run_metrics(read_table(spark, data_dir, "scored_trips"))

@@ -37,6 +37,13 @@ PREDICTED_FARES = _predictions(
 
 FARE_QUOTES = _predictions("trip_requests", "fare", "trip_id, start_time")
 
+FARE_ERRORS_PER_CELL = f"""
+SELECT start_geo_hash, count(*) AS n_rows, avg(prediction - fare_amt) AS mean_error,
+       avg(abs(prediction - fare_amt)) AS mae, sqrt(avg((prediction - fare_amt) ** 2)) AS rmse
+FROM ({_predictions("silver_trips", "fare", "start_geo_hash, fare_amt")})
+WHERE start_geo_hash IS NOT NULL AND fare_amt >= 0 AND NOT isnan(fare_amt) GROUP BY start_geo_hash
+"""
+
 RUN_METRICS = f"""
 SELECT run_id, target_alias, {ERROR_METRICS}
 FROM (

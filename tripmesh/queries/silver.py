@@ -9,12 +9,15 @@ from tripmesh.functions.numbers import exact_sum
 from tripmesh.operators import audits
 from tripmesh.operators.demand import daily_demand
 from tripmesh.operators.enrichment import silver_rows
-from tripmesh.plans.maintenance import compact, drop_replayed_rows, file_counts, row_counts
+from tripmesh.plans.maintenance import compact, drop_replayed_rows
 from tripmesh.queries.stores import new_catalog, new_silver
 from tripmesh.schemas import MONTH
-from tripmesh.sources.parquet import clustered_by
+from tripmesh.session import run_side_by_side
+from tripmesh.sources.literals import small_table
+from tripmesh.sources.silver import Month, SilverTable, rows_per_month
 from tripmesh.sources.tables import read_table
-from tripmesh.streaming.replay import portions
+
+_APPENDS_BEFORE_COMPACTION = 10
 
 
 def silver_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append raw trips behind the catalog's back, register the new months, and count each month before and after."""
     catalog, silver = new_catalog(spark), new_silver(spark, read_table(spark, data_dir, "silver_trips"))
     catalog.publish_silver(silver)
-    before = row_counts(spark.table(catalog.silver_name), "rows_before")
+    before = _per_month(spark, rows_per_month(spark.table(catalog.silver_name)), "rows_before")
     silver.append(silver_rows(read_table(spark, data_dir, "raw_trips")))
     catalog.register_new_months(silver)
     after = spark.table(catalog.silver_name).groupBy(*MONTH).agg(F.count("*").alias("rows_after"))
@@ -59,12 +62,13 @@ def silver_month_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_month_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the latest month without its replayed rows, and count each month before and after."""
     silver = new_silver(spark, read_table(spark, data_dir, "silver_trips"))
-    before = row_counts(silver.read(), "rows_before")
+    before = _per_month(spark, rows_per_month(silver.read()), "rows_before")
     rewritten = F.lit(False)
     if latest := max(silver.months(), default=None):
         drop_replayed_rows(silver, latest)
         rewritten = (F.col("pickup_year") == latest.year) & (F.col("pickup_month") == latest.month)
-    after = silver.read().groupBy(*MONTH).agg(F.count("*").alias("rows_after"), exact_sum("fare_amt").alias("total_fare"))
+    figures = (F.count("*").alias("rows_after"), exact_sum("fare_amt").alias("total_fare"))
+    after = silver.read().groupBy(*MONTH).agg(*figures)
     return after.join(before, list(MONTH)).select(
         *MONTH, "rows_before", "rows_after", rewritten.alias("rewritten"), "total_fare"
     )
@@ -72,10 +76,11 @@ def silver_month_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill Silver by ten appends, compact it, and report each month's rows and its files before and after."""
-    silver = new_silver(spark)
-    for portion in portions(read_table(spark, data_dir, "silver_trips"), 10):
-        silver.append(clustered_by(portion, MONTH))
-    files_before = file_counts(silver, "files_before")
+    trips, silver = read_table(spark, data_dir, "silver_trips"), new_silver(spark)
+    append_no = F.pmod(F.hash("start_time"), F.lit(_APPENDS_BEFORE_COMPACTION))
+    shares = [trips.where(append_no == number) for number in range(_APPENDS_BEFORE_COMPACTION)]
+    run_side_by_side(spark, silver.append, shares)
+    files_before = _file_counts(silver, "files_before")
     compact(silver)
     contents = (
         silver.read()
@@ -86,7 +91,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
             exact_sum("fare_amt").alias("total_fare"),
         )
     )
-    return contents.join(files_before, list(MONTH)).join(file_counts(silver, "files_after"), list(MONTH))
+    return contents.join(files_before, list(MONTH)).join(_file_counts(silver, "files_after"), list(MONTH))
 
 
 def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +102,18 @@ def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month the row count and estimates of distinct trips, pickup cells and routes."""
     return audits.monthly_distinct_estimates(read_table(spark, data_dir, "silver_trips"))
+
+
+def suspect_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month how many stored trips can hardly be true, and why."""
+    return audits.suspect_trip_counts(read_table(spark, data_dir, "silver_trips"))
+
+
+def _file_counts(silver: SilverTable, output: str) -> DataFrame:
+    return _per_month(silver.spark, {month: len(silver.files(month)) for month in silver.months()}, output)
+
+
+def _per_month(spark: SparkSession, figures: dict[Month, int], output: str) -> DataFrame:
+    """Figures of this moment as a table, which later changes to the store do not affect."""
+    schema = {**dict.fromkeys(MONTH, "int"), output: "bigint"}
+    return small_table(spark, schema, ((*month, figure) for month, figure in figures.items()))

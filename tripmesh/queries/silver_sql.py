@@ -6,7 +6,8 @@ _AGED = "aged AS (SELECT *, dense_rank() OVER (ORDER BY pickup_year DESC, pickup
 
 MONTH_SUMMARIES = f"""
 SELECT pickup_year, pickup_month, count(*) AS n_rows, {TOTAL_FARE},
-       {utc("min(start_time)")} AS first_start, {utc("max(start_time)")} AS last_start, 0::BIGINT AS rows_with_pickup_text
+       {utc("min(start_time)")} AS first_start, {utc("max(start_time)")} AS last_start,
+       0::BIGINT AS rows_with_pickup_text
 FROM silver_trips GROUP BY pickup_year, pickup_month
 """
 
@@ -49,3 +50,27 @@ REPLAYED_TRIPS = statement(
     GROUP BY start_geo_hash, pickup_hour HAVING max(copy_no) > 1
     """,
 )
+
+SUSPECT_TRIPS_PER_MONTH = statement(
+    """
+    doubted AS (
+        SELECT pickup_year, pickup_month, [
+            greatest(abs(start_lat), abs(end_lat)) > 90 OR greatest(abs(start_lon), abs(end_lon)) > 180,
+            trip_duration_sec <= 0,
+            trip_duration_sec > 10800,
+            trip_duration_sec > 0 AND trip_distance * 3600 > trip_duration_sec * 80,
+            trip_distance < haversine_miles * 0.9,
+            fare_amt IS NULL OR fare_amt < 0 OR isnan(fare_amt)
+        ] AS doubts
+        FROM silver_trips
+    )
+    """,
+    """
+    SELECT pickup_year, pickup_month, count(*) AS n_rows,
+           count(*) FILTER (doubts[1]) AS off_earth, count(*) FILTER (doubts[2]) AS no_duration,
+           count(*) FILTER (doubts[3]) AS too_long, count(*) FILTER (doubts[4]) AS too_fast,
+           count(*) FILTER (doubts[5]) AS shorter_than_straight, count(*) FILTER (doubts[6]) AS no_fare,
+           count(*) FILTER (list_contains(doubts, true)) AS suspect_rows, suspect_rows / n_rows AS suspect_share
+    FROM doubted GROUP BY pickup_year, pickup_month
+    """,
+)

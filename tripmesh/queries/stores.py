@@ -7,9 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.plans.lake import TripLake
-from tripmesh.schemas import MONTH
+from tripmesh.schemas import Schema
 from tripmesh.sources.catalog import TripCatalog
-from tripmesh.sources.parquet import clustered_by
+from tripmesh.sources.commits import CommittedTable
 from tripmesh.sources.scratch import scratch_folder
 from tripmesh.sources.silver import SilverTable
 from tripmesh.streaming.intake import Watch
@@ -26,14 +26,24 @@ def new_lake(
     return lake
 
 
+def reopened(lake: TripLake) -> TripLake:
+    """The same stores as a later run finds them, knowing only what is in their folders."""
+    return TripLake(lake.spark, lake.silver.path, lake.gold.path, "batch_id" in lake.silver.schema, lake.catalog)
+
+
 def new_silver(spark: SparkSession, trips: DataFrame | None = None, keep_batch: bool = False) -> SilverTable:
     """A Silver that is empty or holds the given trips."""
     silver = SilverTable(spark, scratch_folder(spark, "silver") / "trips", keep_batch)
     if trips is not None:
-        silver.append(clustered_by(trips, MONTH))
+        silver.append(trips)
     return silver
 
 
+def new_quarantine(spark: SparkSession, schema: Schema) -> CommittedTable:
+    """An empty table for what a job sets aside."""
+    return CommittedTable(spark, scratch_folder(spark, "quarantine") / "rows", schema)
+
+
 def new_catalog(spark: SparkSession) -> TripCatalog:
     """A database whose name no other run uses."""
     return TripCatalog(spark, f"trips_{uuid.uuid4().hex[:12]}", scratch_folder(spark, "database"))

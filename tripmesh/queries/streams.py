@@ -4,29 +4,21 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmesh.functions.numbers import exact_sum
 from tripmesh.models.features import FARE
-from tripmesh.models.store import latest_model_path, load_model
-from tripmesh.operators.audits import compare_stores
+from tripmesh.models.store import latest_model
 from tripmesh.operators.demand import daily_demand
-from tripmesh.operators.gold import pickups
-from tripmesh.plans.lake import TripLake
-from tripmesh.queries.stores import new_lake, new_silver, new_watch
+from tripmesh.queries.stores import new_lake, new_quarantine, new_silver, new_watch
 from tripmesh.schemas import CELL_PEAKS, FARE_QUOTES, MONTH, RAW_TRIPS, REJECTED_ROWS
-from tripmesh.sources.commits import CommittedTable
-from tripmesh.sources.parquet import read_parquet, write_parquet
+from tripmesh.sources.parquet import read_parquet
 from tripmesh.sources.scratch import scratch_folder
 from tripmesh.sources.snapshots import SnapshotTable
 from tripmesh.sources.tables import read_table
 from tripmesh.streaming import jobs
-from tripmesh.streaming.intake import Watch
-from tripmesh.streaming.replay import portions, replay
-
-_PLANNED_STOP = "planned stop before the intake is recorded"
+from tripmesh.streaming.replay import replay
 
 
 def stream_bronze_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,21 +44,9 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read()
 
 
-def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the streaming load before it records an intake, restart it with more files, and compare the stores."""
-    lake, watch = new_lake(spark), new_watch(spark)
-    first, second = portions(read_table(spark, data_dir, "raw_trips"), 2)
-    write_parquet(first, watch.folder)
-    _load_one_intake_unrecorded(watch, lake)
-    write_parquet(second, watch.folder)
-    jobs.start_load(watch, lake).awaitTermination()
-    return compare_stores(pickups(lake.silver.read()), lake.gold.read(), "start_geo_hash")
-
-
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route streamed rows to Silver or the quarantine, and count both stores by batch and outcome."""
-    silver = new_silver(spark, keep_batch=True)
-    quarantine = CommittedTable(spark, scratch_folder(spark, "quarantine") / "rows", REJECTED_ROWS)
+    silver, quarantine = new_silver(spark, keep_batch=True), new_quarantine(spark, REJECTED_ROWS)
     route = partial(jobs.start_routing, silver=silver, quarantine=quarantine)
     replay(read_table(spark, data_dir, "raw_trips"), new_watch(spark), route)
     clean = silver.read().select("batch_id", F.lit("clean").alias("outcome"))
@@ -91,22 +71,8 @@ def stream_cell_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote streamed trip requests with the newest saved fare model, and return all quotes."""
-    registry, quotes = read_table(spark, data_dir, "saved_models"), scratch_folder(spark, "quotes") / "fares"
-    model = load_model(spark, FARE, latest_model_path(registry, FARE), registry)
+    model = latest_model(read_table(spark, data_dir, "saved_models"), FARE)
+    quotes = scratch_folder(spark, "quotes") / "fares"
     quote = partial(jobs.start_fare_quotes, model=model, quotes_path=quotes)
     replay(read_table(spark, data_dir, "trip_requests"), new_watch(spark), quote)
     return read_parquet(spark, FARE_QUOTES, quotes)
-
-
-def _load_one_intake_unrecorded(watch: Watch, lake: TripLake) -> None:
-    """End the stream at the worst moment: an intake's output is written, but the checkpoint does not know."""
-
-    def load_and_stop(raw: DataFrame, intake_id: str) -> None:
-        lake.load(raw, intake_id)
-        raise InterruptedError(_PLANNED_STOP)
-
-    try:
-        watch.for_each_intake(watch.read(RAW_TRIPS), load_and_stop).awaitTermination()
-    except StreamingQueryException as error:
-        if _PLANNED_STOP not in str(error):
-            raise

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in :mod:`tripmesh.queries.streams`: what the stores hold once all has arrived."""
 
-from tripmesh.queries.common_sql import CLEAN, JUDGED, RAW_PICKUPS, SILVER_PICKUPS, TOTAL_FARE, statement, total
+from tripmesh.queries.common_sql import CLEAN, JUDGED, SILVER_PICKUPS, TOTAL_FARE, statement, total
 
 RAW_ROWS_PER_BATCH = f"""
 SELECT batch_id, count(*) AS n_rows, {TOTAL_FARE},
@@ -8,14 +8,6 @@ SELECT batch_id, count(*) AS n_rows, {TOTAL_FARE},
 FROM raw_trips GROUP BY batch_id
 """
 
-STORES_BY_CELL = statement(
-    RAW_PICKUPS,
-    f"""
-    SELECT start_geo_hash, count(*) AS silver_rows, count(*) AS gold_trips, {total("fare_amt")}::DOUBLE AS gold_fare
-    FROM pickups GROUP BY ALL
-    """,
-)
-
 OUTCOMES_PER_BATCH = statement(
     JUDGED, "SELECT batch_id, coalesce(reason, 'clean') AS outcome, count(*) AS n_rows FROM judged GROUP BY ALL"
 )

@@ -10,6 +10,9 @@ COORDINATES = ("start_lat", "start_lon", "end_lat", "end_lon")
 MONTH = ("pickup_year", "pickup_month")
 CELL_HOUR = ("start_geo_hash", "pickup_hour")
 
+# The two ends of a trip, each with the prefix of its columns.
+TRIP_ENDS = {"pickup": "start", "dropoff": "end"}
+
 REQUIRED_RAW = {
     "trip_pickup_datetime": "string",
     "trip_dropoff_datetime": "string",
@@ -23,7 +26,9 @@ REQUIRED_RAW = {
 }
 OTHER_CHARGES = dict.fromkeys(("surcharge", "mta_tax", "tip_amt", "tolls_amt", "total_amt"), "double")
 RAW_TRIPS = {"batch_id": "bigint", **REQUIRED_RAW, **OTHER_CHARGES}
+BRONZE = {**RAW_TRIPS, "source_file": "string"}
 REJECTED_ROWS = {**RAW_TRIPS, "reason": "string"}
+QUARANTINED_BATCHES = {"batch_id": "bigint", "cause": "string"}
 
 # What makes two records the same trip, in the order in which the trip id hashes it.
 TRIP_IDENTITY = {

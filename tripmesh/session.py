@@ -12,12 +12,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results do not depend on these. UTC keeps displayed times in step with the computed hours, and
-# microsecond timestamps give Parquet files the statistics that let time filters skip row groups.
+# Results do not depend on these, so the library also runs in a session that was made elsewhere.
 SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Keeps displayed times in step with the computed hours.
+    "spark.sql.session.timeZone": "UTC",
+    # Gives Parquet files the statistics that let time filters skip them.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line of every expression would double the time it takes to plan a load.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Scheduled jobs need no web page.
+    "spark.ui.enabled": "false",
 }
 
 

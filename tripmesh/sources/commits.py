@@ -1,21 +1,21 @@
-"""Named, repeatable changes to a plain Parquet folder.
+"""Named, repeatable changes to a plain Parquet folder, so that a job can be restarted at any point.
 
 A change is written to a hidden staging folder and becomes binding with one rename. Its files are
 then moved into place. A run that stops before the rename leaves the table untouched; one that stops
 after it is finished by whoever uses the table next. The table itself stays an ordinary folder that
-any engine can read. This takes a file system with atomic renames, and one writer at a time.
+any engine can read. This takes a file system with atomic renames, and one writing application at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+import threading
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.schemas import Schema
-from tripmesh.sources.literals import small_table
 from tripmesh.sources.parquet import read_parquet, write_parquet
 from tripmesh.sources.paths import Location, StoragePath, unique_name
 
@@ -27,32 +27,33 @@ def has_commits(folder: StoragePath) -> bool:
     return (folder / "_commits").exists()
 
 
+def ledger_folder(root: StoragePath, ledger: str) -> StoragePath:
+    """Where a table, or a change that is staged for it, keeps hidden rows about its changes."""
+    return root / f"_ledgers/{ledger}"
+
+
 class CommittedTable:
-    """A Parquet folder to which each named change is applied exactly once."""
+    """A Parquet folder to which each named change is applied exactly once. Threads may share one instance."""
 
     def __init__(self, spark: SparkSession, path: Location, schema: Schema, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = StoragePath(spark, path)
         self.schema = schema
         self.partition_by = partition_by
+        self._moving_files = threading.RLock()
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
-        self.recover()
-        if not self.path.exists():
-            return small_table(self.spark, self.schema)
-        return read_parquet(self.spark, self.schema, self.path).select(*self.schema)
+        return read_parquet(self.spark, self.schema, *self._existing(self.path)).select(*self.schema)
 
-    def read_side_table(self, name: str, schema: Schema) -> DataFrame:
-        """A hidden subfolder that changes were written to along with their rows, such as a ledger."""
-        self.recover()
-        folder = self.path / name
-        return read_parquet(self.spark, schema, folder / "*") if folder.exists() else small_table(self.spark, schema)
+    def read_ledger(self, ledger: str, schema: Schema) -> DataFrame:
+        """What all changes so far have written beneath their :func:`ledger_folder`."""
+        folders = self._existing(ledger_folder(self.path, ledger))
+        return read_parquet(self.spark, schema, *folders, recursiveFileLookup=True)
 
     def has_commit(self, name: str) -> bool:
         """Whether a change of this name has been applied."""
-        self.recover()
-        return self._record("applied", name).exists()
+        return bool(self._existing(self._record("applied", name)))
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add the table's columns of some rows, unless a change of this name has been applied before."""
@@ -63,8 +64,13 @@ class CommittedTable:
             with self.commit(name) as staging:
                 write_parquet(own, staging, self.partition_by)
 
+    def replace(self, files: Collection[str], rows: DataFrame) -> None:
+        """Exchange some files, given relative to the table, for these rows."""
+        with self.commit(unique_name(), retire=files) as staging:
+            write_parquet(rows, staging, self.partition_by)
+
     @contextmanager
-    def commit(self, name: str, retire: Sequence[str] = ()) -> Iterator[StoragePath]:
+    def commit(self, name: str, retire: Collection[str] = ()) -> Iterator[StoragePath]:
         """Yield a path to fill with files laid out like the table; they join it if the block succeeds.
 
         The files in ``retire``, relative to the table, leave it at the same time. They are kept in the
@@ -75,25 +81,30 @@ class CommittedTable:
         yield change / "files"
         if retire:
             (change / _RETIRE_LIST).write_text("\n".join(retire))
-        if self.has_commit(name):
-            raise FileExistsError(f"another run applied {name!r} to {self.path} in the meantime")
-        if not all((self.path / file).exists() for file in retire):
-            raise FileNotFoundError(f"another run rewrote files of {self.path} in the meantime")
-        change.move_to(pending)
-        self.recover()
+        with self._moving_files:
+            if self.has_commit(name):
+                raise FileExistsError(f"another run applied {name!r} to {self.path} in the meantime")
+            if not all((self.path / file).exists() for file in retire):
+                raise FileNotFoundError(f"another run rewrote files of {self.path} in the meantime")
+            change.move_to(pending)
+            self.recover()
 
     def recover(self) -> None:
         """Finish changes that are binding but not yet fully in place."""
-        for entry in (self.path / "_commits/pending").entries():
-            change = self._record("pending", entry.name)
-            if (change / _RETIRE_LIST).exists():
-                for file in (change / _RETIRE_LIST).read_text().splitlines():
-                    if (self.path / file).exists():
-                        (self.path / file).move_to(change / f"retired/{file}")
-            for file in (change / "files").walk():
-                if not file.endswith("_SUCCESS"):
-                    (change / f"files/{file}").move_to(self.path / file)
-            change.move_to(self._record("applied", entry.name))
+        with self._moving_files:
+            for entry in (self.path / "_commits/pending").entries():
+                change = self._record("pending", entry.name)
+                if (change / _RETIRE_LIST).exists():
+                    for file in (change / _RETIRE_LIST).read_text().splitlines():
+                        if (self.path / file).exists():
+                            (self.path / file).move_to(change / f"retired/{file}")
+                (change / "files").merge_into(self.path)
+                change.move_to(self._record("applied", entry.name))
+
+    def _existing(self, *paths: StoragePath) -> list[StoragePath]:
+        """Those of the paths that exist once all binding changes are in place."""
+        self.recover()
+        return [path for path in paths if path.exists()]
 
     def _record(self, state: str, name: str) -> StoragePath:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):

@@ -1,18 +1,18 @@
-"""The dashboard's CSV feed: Gold with each cell's centre."""
+"""The CSV files from which the dashboard reads Gold and the centres of its cells."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmesh.operators.cells import with_cell_centre
-from tripmesh.schemas import DASHBOARD_FEED, GOLD, ddl
+from tripmesh.schemas import DASHBOARD_FEED, ddl
 from tripmesh.sources.parquet import publishing
-from tripmesh.sources.paths import Location, StoragePath
+from tripmesh.sources.paths import Location, StoragePath, escape_glob
 
 # RFC 4180 quoting, which BI tools expect, with text kept exactly as it is.
 _DIALECT = {
     "header": True,
     "sep": ",",
+    "lineSep": "\n",
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -20,14 +20,15 @@ _DIALECT = {
 }
 
 
-def export_feed(gold: DataFrame, folder: Location) -> None:
-    """Replace the feed by the given Gold rows and their cells' centres."""
-    feed = with_cell_centre(gold.select(*GOLD), "start_geo_hash", "start_lat", "start_lon")
-    with publishing(StoragePath(gold.sparkSession, folder), overwrite=True) as staging:
-        feed.write.options(**_DIALECT).csv(str(staging))
+def write_feed(feed: DataFrame, folder: Location) -> None:
+    """Replace the feed by the given rows. The dashboard sees the old feed until the new one is complete."""
+    with publishing(StoragePath(feed.sparkSession, folder), overwrite=True) as staging:
+        feed.select(*DASHBOARD_FEED).write.options(**_DIALECT).csv(str(staging))
 
 
 def read_feed(spark: SparkSession, path: Location) -> DataFrame:
     """Read the feed with declared types. A wrong header or an unreadable value fails the read."""
     reader = spark.read.schema(ddl(DASHBOARD_FEED)).options(**_DIALECT)
-    return reader.csv(str(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
+    feed = reader.csv(escape_glob(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # Spark reads empty text as null, which a cell in Gold never is.
+    return feed.fillna({"start_geo_hash": ""})

@@ -8,12 +8,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.schemas import Schema, ddl
-from tripmesh.sources.paths import Location, StoragePath, unique_name
+from tripmesh.sources.literals import small_table
+from tripmesh.sources.paths import Location, StoragePath, escape_glob, unique_name
 
 
-def read_parquet(spark: SparkSession, schema: Schema, *paths: Location) -> DataFrame:
-    """Read files by a declared schema. Name case does not matter, and absent columns are null."""
-    return spark.read.schema(ddl(schema)).parquet(*map(str, paths))
+def read_parquet(spark: SparkSession, schema: Schema, *paths: Location, **options: str | bool) -> DataFrame:
+    """Read files by a declared schema. Name case does not matter, absent columns are null, and no path gives no row."""
+    if not paths:
+        return small_table(spark, schema)
+    return spark.read.schema(ddl(schema)).options(**options).parquet(*map(escape_glob, paths))
 
 
 def write_parquet(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> None:
@@ -21,12 +24,9 @@ def write_parquet(rows: DataFrame, folder: Location, partition_by: Sequence[str]
     rows.write.partitionBy(*partition_by).parquet(str(folder), mode="append", compression="snappy")
 
 
-def clustered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Gather each output partition's rows, so that a write leaves few files.
-
-    Unlike ``repartition``, a rebalance lets adaptive execution split a large partition over many tasks.
-    """
-    return rows.hint("rebalance", *columns)
+def read_back(rows: DataFrame, folder: Location) -> DataFrame:
+    """Read the folder that these rows were written to, with their own types and column order."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder)).select(*rows.columns)
 
 
 def refuse_existing(target: StoragePath, overwrite: bool) -> None:
@@ -44,7 +44,7 @@ def publishing(target: StoragePath, overwrite: bool) -> Iterator[StoragePath]:
     """
     refuse_existing(target, overwrite)
     attempt = f"{target.name}-{unique_name()}"
-    staging, replaced = target.parent / f"_staging/{attempt}", target.parent / f"_replaced/{attempt}"
+    staging, replaced = target.sibling(f"_staging/{attempt}"), target.sibling(f"_replaced/{attempt}")
     yield staging
     if overwrite and target.exists():
         target.move_to(replaced)
@@ -57,7 +57,6 @@ def publishing(target: StoragePath, overwrite: bool) -> Iterator[StoragePath]:
 
 def publish_parquet(rows: DataFrame, folder: Location, overwrite: bool, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as the folder's whole content, and return them as read back."""
-    spark = rows.sparkSession
-    with publishing(StoragePath(spark, folder), overwrite) as staging:
-        write_parquet(clustered_by(rows, partition_by) if partition_by else rows, staging, partition_by)
-    return spark.read.schema(rows.schema).parquet(str(folder)).select(*rows.columns)
+    with publishing(StoragePath(rows.sparkSession, folder), overwrite) as staging:
+        write_parquet(rows, staging, partition_by)
+    return read_back(rows, folder)

@@ -1,13 +1,19 @@
-"""Folders and files on whatever file system the Spark session is configured for."""
+"""Folders and files on whatever file system the Spark session is configured for.
+
+PySpark can read and write tables but not list or rename them. This module is the one place that reaches
+for Hadoop's ``FileSystem`` to do so, which gives it the session's own addresses and credentials.
+"""
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
-from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -34,35 +40,38 @@ def is_data_file(name: str) -> bool:
     return name.endswith(".parquet") and not is_hidden(name)
 
 
-def escape_glob(path: str) -> str:
+def escape_glob(path: Location) -> str:
     """Spell a path so that Spark's readers take it literally, not as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 class StoragePath:
-    """A path with the few operations that Spark's readers and writers do not offer. None of them deletes."""
+    """A path with the few operations that Spark's readers and writers do not offer. Deleting is not among them."""
 
-    def __init__(self, spark: SparkSession, location: object) -> None:
+    def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
         self._location = str(location).rstrip("/")
-        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self._location)
-        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
 
+    def __repr__(self) -> str:
+        return f"StoragePath({self._location!r})"
+
     def __truediv__(self, child: str) -> StoragePath:
         return StoragePath(self.spark, f"{self._location}/{child}")
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self._path.getName()
 
-    @property
-    def parent(self) -> StoragePath:
-        return StoragePath(self.spark, self._files.makeQualified(self._path).getParent().toString())
+    def sibling(self, name: str) -> StoragePath:
+        """A path relative to the folder that holds this one."""
+        return StoragePath(self.spark, f"{str(self.absolute()).rpartition('/')[0]}/{name}")
 
     def absolute(self) -> StoragePath:
+        """The same place, with its file system and all its parents spelt out."""
         return StoragePath(self.spark, self._files.makeQualified(self._path).toString())
 
     def depth(self) -> int:
@@ -74,9 +83,11 @@ class StoragePath:
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
+        """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
     def make_scratch_folder(self, purpose: str) -> StoragePath:
@@ -104,27 +115,29 @@ class StoragePath:
                 return True
         return False
 
-    def walk(self) -> Iterator[str]:
-        """The paths of all files beneath the folder, relative to it."""
-        for entry in self.entries():
-            if entry.is_folder:
-                yield from (f"{entry.name}/{below}" for below in (self / entry.name).walk())
-            else:
-                yield entry.name
-
     def move_to(self, target: StoragePath) -> None:
         """Rename, refusing a target that exists or that another run creates at the same moment."""
         if target.exists():
             raise FileExistsError(f"{target} exists already")
         self._files.mkdirs(target._path.getParent())
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
         # Hadoop renames into a folder that exists, so the loser of a race ends up inside the winner.
-        if self._files.isDirectory(target._path) and (target / self.name).exists():
-            (target / self.name).move_to(self)
+        nesting_shows_race = self._files.isDirectory(self._path) and not (self / self.name).exists()
+        self._rename(target)
+        if nesting_shows_race and (target / self.name).exists():
+            (target / self.name)._rename(self)
             raise FileExistsError(f"{target} was created by another run")
 
+    def merge_into(self, target: StoragePath) -> None:
+        """Move what Spark wrote to this folder into another. If interrupted, a second call moves the rest."""
+        for entry in self.entries():
+            source, destination = self / entry.name, target / entry.name
+            if entry.is_folder and destination.exists():
+                source.merge_into(destination)
+            elif entry.name != "_SUCCESS":
+                source._rename(destination)
+
     def read_text(self) -> str:
+        """The content of a small text file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -139,5 +152,17 @@ class StoragePath:
         finally:
             stream.close()
 
+    def _rename(self, target: StoragePath) -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self._location)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
 
-Location = str | StoragePath
+Location = str | os.PathLike | StoragePath

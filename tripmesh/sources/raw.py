@@ -8,16 +8,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmesh.schemas import RAW_TRIPS, ddl
+from tripmesh.schemas import BRONZE, RAW_TRIPS, REQUIRED_RAW, ddl
 from tripmesh.sources.inspection import inspect_files, list_files
 from tripmesh.sources.literals import small_table
 from tripmesh.sources.paths import Location, StoragePath, escape_glob
+from tripmesh.validation import require_columns
 
 RAW_FILE_PATTERN = "*.parquet"
 
 
 def read_raw(spark: SparkSession, path: Location) -> DataFrame:
-    """Read a file, or the visible ``*.parquet`` files of a folder or pattern, with the raw schema."""
+    """Read a file, or the visible ``*.parquet`` files of a folder or pattern, with the raw schema.
+
+    A declared schema reads absent columns as null, so files of another kind would pass as a load without
+    a clean trip. One file's footer is therefore checked first; :func:`read_mixed_layouts` checks them all.
+    """
+    require_columns(spark.read.parquet(str(path), pathGlobFilter=RAW_FILE_PATTERN).columns, REQUIRED_RAW)
     return spark.read.schema(ddl(RAW_TRIPS)).parquet(str(path), pathGlobFilter=RAW_FILE_PATTERN)
 
 
@@ -53,9 +59,9 @@ def read_inspected(files: DataFrame, root: StoragePath) -> DataFrame:
     for name, layout, fault in files.select("source_file", "layout", "fault").collect():
         if fault:
             raise ValueError(f"cannot read {root}/{name}: {fault}")
-        layouts.setdefault(layout, []).append(escape_glob(f"{root}/{name}"))
+        layouts.setdefault(layout, []).append(escape_glob(root / name))
     if not layouts:
-        return small_table(spark, {**RAW_TRIPS, "source_file": "string"})
+        return small_table(spark, BRONZE)
     scans = (spark.read.schema(layout).parquet(*paths) for layout, paths in sorted(layouts.items()))
     return reduce(DataFrame.unionByName, (scan.select(*_raw_columns(scan), _source_file(root)) for scan in scans))
 

@@ -1,21 +1,26 @@
-"""Scratch space that every executor can reach and that outlives the loss of any of them."""
+"""Places for intermediate results, all of which survive the loss of an executor."""
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmesh.sources.parquet import write_parquet
+from tripmesh.sources.parquet import read_back, write_parquet
 from tripmesh.sources.paths import StoragePath
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> StoragePath:
-    """A new folder under ``spark.checkpoint.dir``, removed when the application ends."""
+    """A new folder under ``spark.checkpoint.dir``, removed when the application ends.
+
+    Only a session that runs on one machine may leave that setting out.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
     return StoragePath(spark, shared).make_scratch_folder(f"tripmesh-{purpose}")
@@ -25,7 +30,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Cut lineage by writing the rows as a scratch table, which later steps can prune and filter."""
     table = scratch_folder(rows.sparkSession, "table") / "rows"
     write_parquet(rows, table)
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(table))
+    return read_back(rows, table)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. Their lineage stays, so lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

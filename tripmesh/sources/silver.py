@@ -8,9 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmesh.schemas import MONTH, SILVER, ddl
+from tripmesh.schemas import MONTH, SILVER
 from tripmesh.sources.commits import CommittedTable
-from tripmesh.sources.literals import small_table
+from tripmesh.sources.parquet import read_parquet
 from tripmesh.sources.paths import Location, StoragePath, escape_glob, is_data_file
 
 
@@ -22,6 +22,7 @@ class Month(NamedTuple):
 
     @property
     def folder(self) -> str:
+        """Where the month's files lie, relative to the table."""
         return f"pickup_year={self.year}/pickup_month={self.month}"
 
 
@@ -49,15 +50,18 @@ class SilverTable(CommittedTable):
 
     def read_months(self, months: Iterable[Month]) -> DataFrame:
         """The trips of some months. Other months are neither read nor listed."""
-        self.recover()
-        return self.read_parts([month.folder for month in months if (self.path / month.folder).exists()])
-
-    def read_parts(self, parts: Iterable[str]) -> DataFrame:
-        """The trips in some files or folders, given relative to the table."""
-        paths = [escape_glob(f"{self.path}/{part}") for part in parts]
-        if not paths:
-            return small_table(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).option("basePath", str(self.path)).parquet(*paths)
+        folders = self._existing(*(self.path / month.folder for month in months))
+        return read_parquet(self.spark, self.schema, *folders, basePath=str(self.path))
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """Some of :meth:`files` with every column they hold, declared or not, so that a rewrite loses none."""
+        paths = (escape_glob(self.path / file) for file in files)
+        return self.spark.read.options(basePath=str(self.path), mergeSchema=True).parquet(*paths)
+
+
+def rows_per_month(trips: DataFrame) -> dict[Month, int]:
+    """Count trips by the month they are filed under. The calendar bounds the size of the answer."""
+    return {Month(year, month): rows for year, month, rows in trips.groupBy(*MONTH).count().collect()}
 
 
 def _partition_values(folder: StoragePath, column: str) -> list[int]:

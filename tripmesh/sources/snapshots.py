@@ -7,13 +7,12 @@ can be computed from its own predecessor without caching it first.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.schemas import Schema
-from tripmesh.sources.literals import small_table
 from tripmesh.sources.parquet import read_parquet, write_parquet
 from tripmesh.sources.paths import Location, StoragePath, unique_name
 
@@ -51,9 +50,9 @@ class SnapshotTable:
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a version, by default the current one; none if there is no summary yet."""
         path = (snapshot or self.current()).path
-        return read_parquet(self.spark, self.schema, path) if path else small_table(self.spark, self.schema)
+        return read_parquet(self.spark, self.schema, *([path] if path else []))
 
-    def publish(self, rows: DataFrame, based_on: Snapshot | None = None, loads: Iterable[str] = ()) -> None:
+    def publish(self, rows: DataFrame, based_on: Snapshot | None = None, loads: Collection[str] = ()) -> None:
         """Make the rows the next version. This fails if another run has replaced ``based_on`` meanwhile."""
         version = (based_on or self.current()).version + 1
         staging = self.path / f"_staging/{unique_name()}"

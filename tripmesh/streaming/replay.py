@@ -1,27 +1,37 @@
-"""Feeding a stored table through a streaming job, to backfill it or to try it out on history."""
+"""Feeding a stored table through a streaming job, to backfill the job's output from history."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmesh.sources.parquet import write_parquet
+from tripmesh.sources.paths import Location, StoragePath, unique_name
 from tripmesh.streaming.intake import Watch
 
 
-def portions(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Divide rows by a hash of their content. Every row is in exactly one portion."""
-    portion = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
-    return [rows.where(portion == number) for number in range(count)]
+def deliver_in_turns(rows: DataFrame, folder: Location, turns: int) -> Iterator[int]:
+    """Write all rows once, beside a watched folder, and move one more share of the files into it per step.
 
+    A move is atomic, so the watcher never sees a half-written file.
+    """
+    watched, delivery = StoragePath(rows.sparkSession, folder), unique_name()
+    staging = watched.sibling(f"_staging/{delivery}")
+    write_parquet(rows.withColumn("turn", F.pmod(F.xxhash64(*rows.columns), F.lit(turns))), staging, ["turn"])
+    watched.make_folder()
+    for turn in range(turns):
+        share = staging / f"turn={turn}"
+        if share.exists():
+            share.move_to(watched / f"{delivery}-{turn}")
+        yield turn
 
-def replay(rows: DataFrame, watch: Watch, start: Callable[[Watch], StreamingQuery], arrivals: int = 3) -> None:
+
+def replay(rows: DataFrame, watch: Watch, start: Callable[[Watch], StreamingQuery], turns: int = 3) -> None:
     """Let all rows arrive in the watched folder in turns, starting the job after each and waiting until it stops."""
     if watch.interval:
-        raise ValueError("a replay needs a watch without an interval, so that the job stops after each arrival")
-    for arrival in portions(rows, arrivals):
-        write_parquet(arrival, watch.folder)
+        raise ValueError("a replay needs a watch without an interval, so that the job stops after each turn")
+    for _ in deliver_in_turns(rows, watch.folder, turns):
         start(watch).awaitTermination()
