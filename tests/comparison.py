@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,15 @@ def assert_same_result(actual: DataFrame, database: duckdb.DuckDBPyConnection, s
             assert found[name].to_pylist() == expected[name].to_pylist(), name
 
 
+def assert_near_rank(value: float, values: Sequence[float], fraction: float, tolerance: float) -> None:
+    """Check that an estimated quantile is one of the values, and ranks about where it should among them."""
+    ordered = sorted(values)
+    lowest, highest = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
+    slack = tolerance * len(ordered) + 1
+    assert lowest <= highest
+    assert lowest - slack <= fraction * len(ordered) <= highest + slack
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """The rows sorted, with times in UTC and one column per list element."""
     columns = {}

@@ -112,9 +112,10 @@ def export_feed(spark: SparkSession, options: Namespace) -> DataFrame:
     return headline_totals(read_feed(spark, options.output))
 
 
-def explore(spark: SparkSession, options: Namespace) -> None:
+def explore(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild a wide trip table and a hotspot summary from a stable sample of all raw files."""
-    refresh_sample(spark, options.folder, options.trips, options.hotspots, options.fraction, options.seed)
+    report = refresh_sample(spark, options.folder, options.trips, options.hotspots, options.fraction, options.seed)
+    return spark.createDataFrame(report.preview, report.hotspots.schema)
 
 
 def train(spark: SparkSession, options: Namespace) -> DataFrame:

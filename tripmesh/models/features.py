@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -48,6 +48,7 @@ POST_TRIP_COLUMNS = (
 GIVEN_FEATURES = (*COORDINATES, "haversine_miles", "passenger_count")
 REQUIRED_COLUMNS = ("start_time", "pickup_month", *GIVEN_FEATURES)
 LABELS = tuple(target.label for target in TARGETS.values())
+USABLE = "usable"
 
 
 def start_time_of(trips: DataFrame) -> Column:
@@ -122,14 +123,15 @@ def with_features(usable: DataFrame) -> DataFrame:
     return usable.withColumns({"pickup_year": calendar["pickup_year"], **as_doubles, **from_place})
 
 
-def outcome_counts(trips: DataFrame, targets: Iterable[Target] = (DURATION, FARE)) -> DataFrame:
-    """Per target and stored month, how many rows are usable and how many are lost for which reason."""
+def judged_per_target(trips: DataFrame) -> DataFrame:
+    """Each trip once per ``target_alias``, with the ``outcome`` ``usable`` or the reason why it is not."""
     verdicts = [
-        {
-            "target_alias": F.lit(target.alias),
-            "outcome": F.coalesce(first_failure(requirements(target)), F.lit("usable")),
-        }
-        for target in targets
+        {"target_alias": F.lit(alias), "outcome": F.coalesce(first_failure(requirements(target)), F.lit(USABLE))}
+        for alias, target in TARGETS.items()
     ]
-    judged = typed_trips(trips, labelled=True).select(*MONTH, row_per_case(verdicts))
-    return judged.groupBy("target_alias", *MONTH, "outcome").agg(F.count("*").alias("n_rows"))
+    return typed_trips(trips, labelled=True).select("*", row_per_case(verdicts))
+
+
+def outcome_counts(trips: DataFrame) -> DataFrame:
+    """Per target and stored month, how many rows are usable and how many are lost for which reason."""
+    return judged_per_target(trips).groupBy("target_alias", *MONTH, "outcome").agg(F.count("*").alias("n_rows"))

@@ -115,10 +115,10 @@ def describe_parts(split: DataFrame, label: str) -> dict[str, Part]:
     return parts
 
 
-def estimated_boundaries(trips: DataFrame, fractions: Fractions = Fractions()) -> DataFrame:
-    """About when train and validation end, from one scan with a mergeable sketch; no rows for no trips."""
+def estimated_boundaries(trips: DataFrame, by: str, fractions: Fractions = Fractions()) -> DataFrame:
+    """Per value of a column about when train and validation end, from one scan with mergeable sketches."""
     shares = {"train_end": fractions.train, "validation_end": fractions.train + fractions.validation}
-    sketch = trips.agg(
+    sketches = trips.groupBy(by).agg(
         F.count("*").alias("rows"),
         F.percentile_approx("start_time", list(shares.values()), _BOUNDARY_ACCURACY).alias("times"),
     )
@@ -126,7 +126,7 @@ def estimated_boundaries(trips: DataFrame, fractions: Fractions = Fractions()) -
         {"boundary": F.lit(name), "fraction": F.lit(share), "n_rows": F.col("rows"), "cut_time": F.col("times")[index]}
         for index, (name, share) in enumerate(shares.items())
     ]
-    return sketch.where(F.col("rows") > 0).select(row_per_case(boundaries))
+    return sketches.select(by, row_per_case(boundaries))
 
 
 def _instant(epoch_micros: int) -> datetime:

@@ -47,7 +47,7 @@ def load_model(
         raise FileNotFoundError(f"there is no model at {model_path}")
     if (folder / RUN_RECORD).exists():
         _require_target(json.loads((folder / RUN_RECORD).read_text())["target_alias"], target, model_path)
-    return PipelineModel.read().session(spark).load(str(folder))
+    return PipelineModel.read().session(spark).load(escape_glob(folder))
 
 
 def registered_models(registry: DataFrame, target: Target) -> dict[str, PipelineModel]:

@@ -83,39 +83,48 @@ def cheap_high_revenue_cells(gold: DataFrame, revenue_percentile: float = 0.9) -
 def busiest_cells(gold: DataFrame, top: int = 20) -> DataFrame:
     """Rank the cells with the most pickups, with their single and cumulative shares of all pickups."""
     trips = F.col("total_trips")
-    cells = gold.groupBy("start_geo_hash").agg(F.sum(trips).alias("total_trips"))
-    ranking = (trips.desc(), F.col("start_geo_hash"))
-    leaders = cells.orderBy(*ranking).limit(top).withColumn("all_trips", cells.agg(F.sum(trips)).scalar())
-    among_leaders = Window.orderBy(*ranking).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    leaders = _cells_and_their_total(gold).orderBy(*_busiest_first()).limit(top + 1)
+    # This window has a single partition, but only the few rows that the limit leaves.
+    so_far = Window.orderBy(*_busiest_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_trips = F.first(trips).over(so_far)
     return leaders.select(
-        F.row_number().over(among_leaders).alias("density_rank"),
+        (F.row_number().over(so_far) - 1).alias("density_rank"),
         "start_geo_hash",
         trips,
-        (trips / F.col("all_trips")).alias("trip_share"),
-        (F.sum(trips).over(among_leaders) / F.col("all_trips")).alias("cumulative_share"),
-    )
+        (trips / all_trips).alias("trip_share"),
+        ((F.sum(trips).over(so_far) - all_trips) / all_trips).alias("cumulative_share"),
+    ).where(F.col("density_rank") > 0)
 
 
 def busiest_cells_by_hour(gold: DataFrame, top: int = 5) -> DataFrame:
     """Rank each hour's cells with the most pickups, with their share of that hour.
 
-    The rank has its window to itself, so that each task keeps only its best few rows per hour before the
-    shuffle. The hours' totals are joined afterwards; they are at most 24 rows.
+    The rank is filtered first and by itself, so that each task keeps only its best few rows per hour
+    before the shuffle.
     """
-    trips = F.col("total_trips")
-    in_hour = Window.partitionBy("pickup_hour").orderBy(trips.desc(), "start_geo_hash")
-    leaders = gold.withColumn("density_rank", F.row_number().over(in_hour)).where(F.col("density_rank") <= top)
-    hours = gold.groupBy("pickup_hour").agg(F.sum(trips).alias("hour_trips"))
-    return leaders.join(F.broadcast(hours), "pickup_hour").select(
-        "pickup_hour",
-        "density_rank",
-        "start_geo_hash",
-        trips,
-        "total_fare",
-        (trips / F.col("hour_trips")).alias("hour_share"),
+    trips, place = F.col("total_trips"), F.col("place")
+    in_hour = Window.partitionBy("pickup_hour").orderBy(*_busiest_first())
+    placed = _cells_and_their_total(gold, "pickup_hour").withColumn("place", F.row_number().over(in_hour))
+    leaders = placed.where(place <= top + 1).withColumn("hour_share", trips / F.first(trips).over(in_hour))
+    return leaders.where(place > 1).select(
+        "pickup_hour", (place - 1).alias("density_rank"), "start_geo_hash", trips, "total_fare", "hour_share"
     )
 
 
+def _cells_and_their_total(gold: DataFrame, *within: str) -> DataFrame:
+    """Trips and fares per cell, plus a row without a cell for all of them.
+
+    That row outranks every cell, so a ranking brings the divisor of its shares along and needs no second scan.
+    """
+    keys = [*within, "start_geo_hash"]
+    sums = (F.sum("total_trips").alias("total_trips"), exact_sum("total_fare").alias("total_fare"))
+    return gold.groupingSets([keys, list(within)], *keys).agg(*sums)
+
+
+def _busiest_first() -> list[Column]:
+    return [F.desc("total_trips"), F.asc_nulls_first("start_geo_hash")]
+
+
 def _tile_sums() -> list[Column]:
     return [
         F.coalesce(F.sum("total_trips"), F.lit(0)).alias("total_trips"),

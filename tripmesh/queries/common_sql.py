@@ -36,6 +36,16 @@ def miles(lat1: object, lon1: object, lat2: object, lon2: object, radius: float)
     return f"2 * {radius} * asin(sqrt(least(1, greatest(0, {half_chord}))))"
 
 
+def double_text(value: str) -> str:
+    """A double as trip ids spell it: like ``5.0``, ``1.0E-4``, ``NaN`` and ``-Infinity``."""
+    scientific = rf"regexp_replace(printf('%.14e', {value}), '(\.\d+?)0*e\+?(-?)0*', '\1E\2')"
+    return f"""
+        CASE WHEN isnan({value}) THEN 'NaN' WHEN isinf({value}) THEN if({value} < 0, '-Infinity', 'Infinity')
+             WHEN {value} = 0 OR (abs({value}) >= 1e-3 AND abs({value}) < 1e7) THEN {value}::VARCHAR
+             ELSE {scientific} END
+    """
+
+
 def total(amount: str) -> str:
     """The exact sum of an amount, as a decimal."""
     return f"sum(TRY_CAST({amount} AS DECIMAL(18, 2)))"
@@ -72,14 +82,16 @@ judged AS (
 )
 """
 
-# Gives clean: the trips that pass. Their ids are right for numbers that need no exponent.
+_POINT_TEXTS = ", ".join(map(double_text, ("start_lat", "start_lon", "end_lat", "end_lon")))
+
+# Gives clean: the trips that pass, with their ids.
 CLEAN = f"""
 {JUDGED},
 clean AS (
     SELECT *, year(start_time)::INT AS pickup_year, month(start_time)::INT AS pickup_month,
            hour(start_time)::INT AS pickup_hour,
-           sha256(concat_ws('||', start_time, end_time, start_lat, start_lon, end_lat, end_lon,
-                            passenger_count, trip_distance, fare_amt)) AS trip_id
+           sha256(concat_ws('||', start_time, end_time, {_POINT_TEXTS},
+                            passenger_count, {double_text("trip_distance")}, {double_text("fare_amt")})) AS trip_id
     FROM judged WHERE reason IS NULL
 )
 """

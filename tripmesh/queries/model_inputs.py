@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,17 @@ from pyspark.sql import functions as F
 
 from tripmesh.models.drift import feature_shifts
 from tripmesh.models.extracts import accepted_trips, extract_verdicts
-from tripmesh.models.features import DURATION, FARE, FEATURES, TARGETS, outcome_counts, usable_trips, with_features
+from tripmesh.models.features import (
+    DURATION,
+    FARE,
+    FEATURES,
+    TARGETS,
+    USABLE,
+    judged_per_target,
+    outcome_counts,
+    usable_trips,
+    with_features,
+)
 from tripmesh.models.holdout import Holdout
 from tripmesh.models.split import MIN_SPLIT_ROWS, estimated_boundaries, number_and_split
 from tripmesh.schemas import COORDINATES
@@ -94,12 +103,8 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_split_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target about when train and validation end, without sorting the trips."""
-    trips = read_table(spark, data_dir, "silver_trips")
-    per_target = (
-        estimated_boundaries(usable_trips(trips, target)).select(F.lit(alias).alias("target_alias"), "*")
-        for alias, target in TARGETS.items()
-    )
-    return reduce(DataFrame.unionByName, per_target)
+    judged = judged_per_target(read_table(spark, data_dir, "silver_trips"))
+    return estimated_boundaries(judged.where(F.col("outcome") == USABLE), by="target_alias")
 
 
 def _numbered(trips: DataFrame) -> DataFrame:

@@ -40,6 +40,12 @@ MONTHS_AROUND_REPAIR = statement(
     """,
 )
 
+# What compaction must keep. The numbers of files depend on the cluster.
+MONTH_CONTENTS = f"""
+SELECT pickup_year, pickup_month, count(*) AS n_rows, count(DISTINCT trip_id) AS distinct_trips, {TOTAL_FARE}
+FROM silver_trips GROUP BY pickup_year, pickup_month
+"""
+
 REPLAYED_TRIPS = statement(
     SILVER_PICKUPS,
     f"""
