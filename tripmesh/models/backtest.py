@@ -1,14 +1,14 @@
 """Replaying monthly retraining of the linear model, in two scans however many months there are.
 
-Least squares needs only the means and covariances of its training rows, and those of separate months
-combine exactly. So the first scan reduces each month to these few figures, from which each month's
-model follows, and the second scores every trip with the model of its month.
+Least squares needs only the sums of products of its variables, and those of separate months add up. So
+the first scan reduces each month to these few figures, from which each month's model follows, and the
+second scores every trip with the model of its month. One fit per month would scan the past each time.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate, groupby
-from typing import NamedTuple
+from collections import defaultdict
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,73 +29,75 @@ _MONTHLY_MODELS = {
     "weights": "array<double>",
 }
 
-# Directions of the standardised features with less than this share of the variance count as collinear.
+# Below these shares, variance is rounding noise: a feature is constant, or it follows from the others.
+_CONSTANT = 1e-10
 _COLLINEAR = 1e-12
 
 
-class Moments(NamedTuple):
-    """What least squares needs of some rows. Each array runs over the features and then the label."""
-
-    n_rows: int
-    mean: np.ndarray
-    least: np.ndarray
-    greatest: np.ndarray
-    covariance: np.ndarray
-
-    def merge(self, other: Moments) -> Moments:
-        """The moments of both sets of rows together."""
-        n_rows = self.n_rows + other.n_rows
-        share, shift = other.n_rows / n_rows, other.mean - self.mean
-        within = (1 - share) * self.covariance + share * other.covariance
-        return Moments(
-            n_rows,
-            self.mean + share * shift,
-            np.minimum(self.least, other.least),
-            np.maximum(self.greatest, other.greatest),
-            within + share * (1 - share) * np.outer(shift, shift),
-        )
-
-    def least_squares(self) -> LinearFormula:
-        """Solve the standardised normal equations. Constant features get weight 0."""
-        varying = np.flatnonzero(self.least[:-1] < self.greatest[:-1])
-        spread = np.sqrt(self.covariance.diagonal()[varying])
-        correlation = self.covariance[np.ix_(varying, varying)] / np.outer(spread, spread)
-        weights = np.zeros(len(FEATURES))
-        weights[varying] = np.linalg.lstsq(correlation, self.covariance[varying, -1] / spread, _COLLINEAR)[0] / spread
-        return LinearFormula(float(self.mean[-1] - weights @ self.mean[:-1]), weights.tolist())
-
-
 def backtest_by_month(trips: DataFrame, target: Target, min_rows: int = MIN_SPLIT_ROWS) -> DataFrame:
     """Per month with enough earlier rows, the errors of a fit on all earlier months, and of their mean label."""
     featured = with_features(usable_trips(trips, target))
-    monthly = _monthly_moments(featured, target.label)
-    fits = [
-        (*month, past.n_rows, past.mean[-1], *past.least_squares())
-        for month, past in zip(list(monthly)[1:], accumulate(monthly.values(), Moments.merge))
-        if past.n_rows >= min_rows
-    ]
     # One row per calendar month bounds the size of this broadcast.
-    models = F.broadcast(small_table(trips.sparkSession, _MONTHLY_MODELS, fits))
+    models = small_table(trips.sparkSession, _MONTHLY_MODELS, _monthly_models(featured, target.label, min_rows))
     terms = " + ".join(f"weights[{index}] * {name}" for index, name in enumerate(FEATURES))
-    scored = featured.join(models, list(MONTH)).withColumn("error", F.expr(f"intercept + {terms} - {target.label}"))
-    return scored.groupBy("pickup_year", F.col("pickup_month").cast("int").alias("pickup_month"), "train_rows").agg(
-        F.count("*").alias("test_rows"),
-        F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
-        F.avg(F.abs("error")).alias("mae"),
-        F.avg(F.abs(F.col("train_mean") - F.col(target.label))).alias("baseline_mae"),
+    return (
+        featured.join(F.broadcast(models), list(MONTH))
+        .withColumn("error", F.expr(f"intercept + {terms} - {target.label}"))
+        .groupBy("pickup_year", F.col("pickup_month").cast("int").alias("pickup_month"), "train_rows")
+        .agg(
+            F.count("*").alias("test_rows"),
+            F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
+            F.avg(F.abs("error")).alias("mae"),
+            F.avg(F.abs(F.col("train_mean") - F.col(target.label))).alias("baseline_mae"),
+        )
     )
 
 
-def _monthly_moments(featured: DataFrame, label: str) -> dict[tuple[int, float], Moments]:
-    """Oldest month first. Each row of the covariance matrix is a group, which keeps the aggregate narrow."""
-    variables = (*FEATURES, label)
-    exploded = featured.select("pickup_year", *variables, F.posexplode(F.array(*variables)).alias("variable", "value"))
-    covariances = F.array(*(F.covar_pop("value", name) for name in variables))
-    figures = exploded.groupBy(*MONTH, "variable").agg(
-        F.count("*"), F.avg("value"), F.min("value"), F.max("value"), covariances
+def _monthly_models(featured: DataFrame, label: str, min_rows: int) -> list[tuple]:
+    """The rows of the models' table.
+
+    All variables are measured from those of one trip. Any trip will do: the point is that a city's
+    coordinates vary so little that products of the plain values would lose most of their digits.
+    """
+    some_trip = featured.select(*FEATURES, label).first()
+    if some_trip is None:
+        return []
+    monthly = _sums_of_products(featured, some_trip.asDict())
+    months = sorted(monthly)
+    models = []
+    for month, past in zip(months[1:], accumulate(monthly[month] for month in months), strict=False):
+        n_rows = round(past[0, 0])
+        if n_rows >= min_rows:
+            offsets, squares = past[0, 1:] / n_rows, past[1:, 1:] / n_rows
+            means = np.array(some_trip) + offsets
+            models.append((*month, n_rows, means[-1], *_least_squares(means, squares, offsets)))
+    return models
+
+
+def _sums_of_products(featured: DataFrame, origin: dict[str, float]) -> dict[tuple[int, float], np.ndarray]:
+    """Per month the matrix for 1 and then each variable. Each of its rows is a group, to keep the aggregate narrow."""
+    factors = {"_one": "1D", **{f"_{name}": f"{name} - double('{value}')" for name, value in origin.items()}}
+    shifted = featured.selectExpr(*MONTH, *(f"{formula} AS {name}" for name, formula in factors.items()))
+    matrix_rows = (
+        shifted.select("*", F.posexplode(F.array(*factors)).alias("position", "factor"))
+        .groupBy(*MONTH, "position")
+        .agg(F.array(*(F.expr(f"sum(factor * {name})") for name in factors)))
     )
-    monthly = {}
-    for month, rows in groupby(sorted(figures.collect()), key=lambda row: row[:2]):
-        counts, *arrays = zip(*(row[3:] for row in rows))
-        monthly[month] = Moments(counts[0], *map(np.array, arrays))
+    monthly = defaultdict(lambda: np.zeros((len(factors), len(factors))))
+    for year, month, position, sums in matrix_rows.collect():
+        monthly[year, month][position] = sums
     return monthly
+
+
+def _least_squares(means: np.ndarray, squares: np.ndarray, offsets: np.ndarray) -> LinearFormula:
+    """Solve the standardised normal equations, in which the label comes last. Constant features get weight 0.
+
+    ``offsets`` and ``squares`` are the means of the shifted variables and of their products.
+    """
+    covariance = squares - np.outer(offsets, offsets)
+    varying = np.flatnonzero((covariance.diagonal() > _CONSTANT * squares.diagonal())[:-1])
+    spread = np.sqrt(covariance.diagonal()[varying])
+    correlation = covariance[np.ix_(varying, varying)] / np.outer(spread, spread)
+    weights = np.zeros(len(FEATURES))
+    weights[varying] = np.linalg.lstsq(correlation, covariance[varying, -1] / spread, _COLLINEAR)[0] / spread
+    return LinearFormula(float(means[-1] - weights @ means[:-1]), weights.tolist())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmesh.schemas import BRONZE, RAW_TRIPS, REQUIRED_RAW, ddl
+from tripmesh.session import changed_setting
 from tripmesh.sources.inspection import inspect_files, list_files
 from tripmesh.sources.literals import small_table
 from tripmesh.sources.paths import Location, StoragePath, escape_glob
@@ -16,6 +17,8 @@ from tripmesh.validation import require_columns
 
 RAW_FILE_PATTERN = "*.parquet"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_raw(spark: SparkSession, path: Location) -> DataFrame:
     """Read a file, or the visible ``*.parquet`` files of a folder or pattern, with the raw schema.
@@ -62,7 +65,9 @@ def read_inspected(files: DataFrame, root: StoragePath) -> DataFrame:
         layouts.setdefault(layout, []).append(escape_glob(root / name))
     if not layouts:
         return small_table(spark, BRONZE)
-    scans = (spark.read.schema(layout).parquet(*paths) for layout, paths in sorted(layouts.items()))
+    # Spark would start one task per named file just to look up its size.
+    with changed_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        scans = [spark.read.schema(layout).parquet(*paths) for layout, paths in sorted(layouts.items())]
     return reduce(DataFrame.unionByName, (scan.select(*_raw_columns(scan), _source_file(root)) for scan in scans))
 
 
