@@ -26,9 +26,10 @@ def test_rows_are_numbered_in_order_without_gaps(spark, size):
     assert tuples(numbered.rows, "row_no", "value") == list(enumerate(sorted(values), start=1))
 
 
-def test_equal_rows_are_spread_over_blocks(spark):
+def test_equal_rows_are_spread_over_blocks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "true")
     copies = spark.range(0, 8000, numPartitions=16).select(F.least("id", F.lit(0)).alias("value"))
-    numbered = number_rows(copies, ["value"]).rows
+    numbered = number_rows(copies, ["value"], tasks=8).rows
     assert tuples(numbered, "row_no") == list(zip(range(1, 8001)))
     assert max(tuples(numbered.withColumn("file", F.input_file_name()).groupBy("file").count(), "count")) <= (2000,)
 

@@ -1,11 +1,12 @@
 """The properties of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import plan_of, tuples
+from tests.rows import column, plan_of
 from tripmesh.models.features import FARE
 from tripmesh.models.holdout import Holdout
 from tripmesh.operators.enrichment import gathered_by_day, silver_rows
@@ -85,9 +86,9 @@ def test_a_split_is_read_by_its_time_range_without_a_shuffle(spark, small_data):
     assert all("LessThanOrEqual(start_time" in pushed for pushed in scan_details(test, "PushedFilters"))
 
 
-def test_one_huge_day_is_written_by_many_tasks(spark, set_conf):
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
-    one_day = spark.range(0, 400_000, numPartitions=8).select(F.timestamp_millis("id").alias("start_time"))
-    sizes = gathered_by_day(one_day).select(F.spark_partition_id().alias("task"), "start_time")
-    per_task = sizes.groupBy("task").agg(F.count("*").alias("rows"), F.max("start_time"))
-    assert max(rows for _, rows, _ in tuples(per_task)) <= 100_000
+@pytest.mark.parametrize(("input_partitions", "distinct_trips"), [(1, 64_000), (32, 1)])
+def test_a_huge_day_and_copies_of_one_trip_are_written_by_many_tasks(spark, set_conf, input_partitions, distinct_trips):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    start = F.timestamp_millis(F.col("id") % distinct_trips).alias("start_time")
+    gathered = gathered_by_day(spark.range(0, 64_000, numPartitions=input_partitions).select(start))
+    assert max(Counter(column(gathered, F.spark_partition_id())).values()) < 64_000 * 0.4

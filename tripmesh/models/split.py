@@ -23,6 +23,8 @@ MIN_SPLIT_ROWS = 100
 # Ranks of estimated boundaries are off by at most one in this many.
 _BOUNDARY_ACCURACY = 10_000
 
+_ROWS_PER_SORT_TASK = 20_000
+
 
 class Cuts(NamedTuple):
     """The numbers of the last rows of train, validation and test."""
@@ -70,8 +72,8 @@ def time_order(trips: DataFrame) -> list[Column]:
 
 
 def number_and_split(trips: DataFrame, fractions: Fractions = Fractions()) -> DataFrame:
-    """Add ``row_no`` in :func:`time_order` and ``split_name``. This sorts all rows; :func:`split_by_time` does not."""
-    numbered, n_rows = number_rows(trips, time_order(trips))
+    """Add ``row_no`` in :func:`time_order` and ``split_name``. Unlike :func:`split_by_time`, this sorts all rows."""
+    numbered, n_rows = number_rows(trips, time_order(trips), _shuffle_partitions(trips))
     cuts = fractions.cuts(n_rows)
     return numbered.withColumn("split_name", _split_name(F.col("row_no"), cuts.train, cuts.validation))
 
@@ -95,8 +97,10 @@ def split_by_time(trips: DataFrame, fractions: Fractions = Fractions()) -> DataF
     def among_cut_days(cut: int, cut_day: int) -> int:
         return cut - sum(rows for other, rows in per_day.items() if other < cut_day and other != train_day)
 
-    # A range sort reads its input twice. The rebalance makes that a shuffle of two days, not the whole table.
-    near = number_rows(trips.where(on_cut_day).hint("rebalance"), time_order(trips)).rows
+    rows_to_sort = sum(per_day[cut_day] for cut_day in {train_day, validation_day})
+    tasks = min(math.ceil(rows_to_sort / _ROWS_PER_SORT_TASK), _shuffle_partitions(trips))
+    # A range sort reads its input twice. The repartition makes that a shuffle of two days, not the whole table.
+    near = number_rows(trips.where(on_cut_day).repartition(tasks), time_order(trips), tasks).rows
     by_number = _split_name(
         F.col("row_no"), among_cut_days(cuts.train, train_day), among_cut_days(cuts.validation, validation_day)
     )
@@ -129,6 +133,10 @@ def estimated_boundaries(trips: DataFrame, by: str, fractions: Fractions = Fract
     return sketches.select(by, row_per_case(boundaries))
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _instant(epoch_micros: int) -> datetime:
     """Times are fetched as numbers, because PySpark would give them in this machine's zone."""
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=epoch_micros)

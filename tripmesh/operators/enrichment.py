@@ -11,6 +11,8 @@ from tripmesh.operators.cells import with_cell
 from tripmesh.operators.cleaning import clean_trips
 from tripmesh.schemas import COORDINATES, TRIP_IDENTITY
 
+SLICES_PER_DAY = 16
+
 
 def trip_id() -> Column:
     """SHA-256 of what identifies a trip. The fare comes last, so leaving out a null one is unambiguous."""
@@ -28,13 +30,18 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 
 
 def gathered_by_day(trips: DataFrame, time: str = "start_time") -> DataFrame:
-    """Bring each day's trips together for writing.
+    """Bring each day's trips together for writing, in a few slices.
 
-    Late trips then make one small file per day and not one per input task, and the files of a large load
-    each span little time, which lets time filters skip them. Unlike ``repartition``, a rebalance lets
-    adaptive execution split a large day over many tasks.
+    Late trips then make a few small files per day and not one per input task, and the files of a large
+    load each span little time, which lets time filters skip them. Adaptive execution splits a slice that
+    is large in bytes. It overlooks copies of one trip, which compress to almost nothing, so the slice also
+    depends on the input partition.
     """
-    return trips.withColumn("_day", times.epoch_day(F.col(time))).hint("rebalance", "_day").drop("_day")
+    keys = {
+        "_day": times.epoch_day(F.col(time)),
+        "_slice": F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(SLICES_PER_DAY)),
+    }
+    return trips.withColumns(keys).hint("rebalance", *keys).drop(*keys)
 
 
 def with_straight_distance(trips: DataFrame) -> DataFrame:

@@ -29,12 +29,16 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], output: str = "row_no") -> Numbered:
-    """Number the rows from 1 without gaps. Rows that tie get consecutive numbers."""
-    blocks = _sorted_blocks(rows, order)
+def number_rows(rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> Numbered:
+    """Add ``row_no``, from 1 without gaps. Rows that tie get consecutive numbers.
+
+    Give the number of ``tasks`` if many rows may be equal. Otherwise adaptive execution chooses it by
+    compressed size, which such rows hardly have.
+    """
+    blocks = _sorted_blocks(rows, order, tasks)
     *before, total = _carried(blocks, F.count("*"), lambda so_far, size: so_far + (size or 0), initial=0)
     position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
-    return Numbered(blocks.withColumn(output, _of_block(before) + position + 1).drop("_block", "_place"), total)
+    return Numbered(blocks.withColumn("row_no", _of_block(before) + position + 1).drop("_block", "_place"), total)
 
 
 def with_max_before(rows: DataFrame, key: str, value: str, output: str) -> DataFrame:
@@ -63,11 +67,12 @@ def exact_percentile(rows: DataFrame, value: str, fraction: float) -> float | No
     return low + (high - low) * (position - math.floor(position))
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
     """Sort into blocks. The input partition breaks ties, so that many equal rows spread over many blocks."""
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    blocks = ranges.drop("_origin").sortWithinPartitions(*order)
-    return materialise(blocks.withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    traced, keys = rows.withColumn("_origin", F.spark_partition_id()), (*order, "_origin")
+    ranges = traced.repartitionByRange(tasks, *keys) if tasks else traced.repartitionByRange(*keys)
+    positions = {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialise(ranges.drop("_origin").sortWithinPartitions(*order).withColumns(positions))
 
 
 def _carried(blocks: DataFrame, figure: Column, combine: Callable, initial: int | None) -> list[int | None]:
