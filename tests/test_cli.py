@@ -30,9 +30,8 @@ def run(spark, small_data, tmp_path, capsys):
 
 
 def test_from_incoming_files_to_the_dashboard(spark, run, lake, small_data):
-    assert "loaded" in run("intake {}/incoming --bronze {}/bronze --quarantine {}/quarantine")
     for _ in range(2):
-        run("load {}/bronze " + STORES)
+        run("load {}/incoming " + STORES)
     run("publish --database from_commands " + STORES)
     with connect(small_data) as database:
         assert_same_result(spark.table("from_commands.gold_rides_summary"), database, GOLD_OF_RAW_TRIPS)
@@ -43,8 +42,9 @@ def test_from_incoming_files_to_the_dashboard(spark, run, lake, small_data):
     assert "weighted_avg_fare" in run("export-feed --output {}/feed " + STORES)
 
 
-def test_watching_gives_the_gold_that_a_rebuild_does(run, lake):
-    run("watch {}/incoming --checkpoint {}/checkpoint " + STORES)
+def test_watching_bronze_gives_the_gold_that_a_rebuild_does(run, lake):
+    assert "loaded" in run("intake {}/incoming --bronze {}/bronze --quarantine {}/quarantine")
+    run("watch {}/bronze --checkpoint {}/checkpoint " + STORES)
     streamed = tuples(lake.gold.read())
     run("rebuild-gold " + STORES)
     assert tuples(lake.gold.read()) == streamed != []

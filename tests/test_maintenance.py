@@ -19,8 +19,9 @@ MARCH, OCTOBER = Month(2023, 3), Month(2023, 10)
 @pytest.fixture
 def silver(spark, tmp_path):
     """Two months of four files, each holding a copy of the month's only trip and a column that is not declared."""
-    trips = silver_table(spark, *[silver_row("2023-03-03"), silver_row("2023-10-03")] * 4).withColumn("note", F.lit("x"))
-    trips.write.option("maxRecordsPerFile", 1).partitionBy("pickup_year", "pickup_month").parquet(str(tmp_path / "trips"))
+    trips = silver_table(spark, *[silver_row("2023-03-03"), silver_row("2023-10-03")] * 4)
+    row_per_file = trips.withColumn("note", F.lit("x")).write.option("maxRecordsPerFile", 1)
+    row_per_file.partitionBy("pickup_year", "pickup_month").parquet(str(tmp_path / "trips"))
     return SilverTable(spark, tmp_path / "trips")
 
 

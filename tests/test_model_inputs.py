@@ -1,6 +1,7 @@
 """Features, the checks on model input, and splits by time."""
 
 import random
+from bisect import bisect_right
 from datetime import timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from tests.rows import at, records, silver_row, silver_table, tuples
 from tripmesh.models.extracts import extract_verdicts
 from tripmesh.models.features import DURATION, FARE, FEATURES, POST_TRIP_COLUMNS, usable_trips, with_features
 from tripmesh.models.holdout import Holdout
-from tripmesh.models.split import Fractions, describe_parts, number_and_split, split_by_time
+from tripmesh.models.split import SPLIT_NAMES, Fractions, describe_parts, number_and_split, split_by_time
 from tripmesh.sources.literals import small_table
 
 TIME_AND_ID = {"start_time": "timestamp", "trip_id": "string"}
@@ -77,11 +78,9 @@ def test_both_ways_of_splitting_equal_a_plain_sort(spark, size, half_days):
     starts = (at("1969-12-29") + timedelta(hours=12 * draw.randrange(half_days)) for _ in range(size))
     rows = [(start, draw.choice([None, "a", "B", "é", "😀", "￿"])) for start in starts]
     cuts = Fractions().cuts(size)
-    names = ["train"] * cuts.train + ["validation"] * (cuts.validation - cuts.train) + ["test"] * (size - cuts.validation)
     in_order = sorted(rows, key=lambda row: (row[0], row[1] is None, row[1]))
-    expected = small_table(
-        spark, {**TIME_AND_ID, "split_name": "string"}, ((*row, name) for row, name in zip(in_order, names, strict=True))
-    )
+    named = [(*row, SPLIT_NAMES[bisect_right(cuts, index)]) for index, row in enumerate(in_order)]
+    expected = small_table(spark, {**TIME_AND_ID, "split_name": "string"}, named)
     for split in (number_and_split, split_by_time):
         assert tuples(split(small_table(spark, TIME_AND_ID, rows)), *expected.columns) == tuples(expected)
 

@@ -34,7 +34,9 @@ def fare_model(spark, trips_path, tmp_path_factory):
     return train(spark, TrainingRun(FARE, trips_path, tmp_path_factory.mktemp("models"), "first"), Linear())
 
 
-@pytest.mark.parametrize("changes", [*({"run_id": text} for text in (" ", "a/b", "a\\b", "a\0", "..")), {"min_rows": 0}])
+@pytest.mark.parametrize(
+    "changes", [*({"run_id": text} for text in (" ", "a/b", "a\\b", "a\0", "..")), {"min_rows": 0}]
+)
 def test_bad_run_settings_are_refused(changes):
     with pytest.raises(ValueError):
         TrainingRun(FARE, "trips", "models", **changes)
@@ -93,7 +95,8 @@ def test_a_saved_model_predicts_as_before_saving(spark, trips_path, tmp_path, al
 def test_the_seed_decides_the_forest(spark, medium_data):
     holdout = Holdout.of(read_table(spark, medium_data, "silver_trips"), FARE)
     models = [RandomForest(trees=3, max_depth=3).fit(holdout.training_set(), seed) for seed in (1, 1, 2)]
-    first, again, other = (tuples(model.transform(holdout.featured("test")), F.round("prediction", 9)) for model in models)
+    test = holdout.featured("test")
+    first, again, other = (tuples(model.transform(test), F.round("prediction", 9)) for model in models)
     assert first == again != other
 
 

@@ -34,7 +34,9 @@ def test_linear_training(spark, awkward_data, awkward_database, query, target):
     assert ("mape_percent" in found["test"]) == (target == "fare")
 
 
-@pytest.mark.parametrize(("query", "target"), [(scoring.evaluate_duration, "duration"), (scoring.evaluate_fare, "fare")])
+@pytest.mark.parametrize(
+    ("query", "target"), [(scoring.evaluate_duration, "duration"), (scoring.evaluate_fare, "fare")]
+)
 def test_evaluation_of_saved_models(spark, awkward_data, awkward_database, query, target):
     trips, found = labelled(awkward_database, target), by_key(query(spark, awkward_data))
     sql = f"SELECT model_path, intercept, coefficients FROM saved_models WHERE target_alias = '{target}'"
@@ -124,5 +126,6 @@ def test_the_reloaded_forest_scores_exactly_the_test_trips(spark, medium_data, m
     scored = tuples(training.saved_forest_predictions(spark, medium_data), "start_time", "trip_id", "prediction")
     _, ids, predictions = map(np.array, zip(*scored, strict=True))
     assert list(ids) == list(trips.part("test").ids)
-    assert trips.part("train").labels.min() <= predictions.min() <= predictions.max() <= trips.part("train").labels.max()
+    learnt = trips.part("train").labels
+    assert learnt.min() <= predictions.min() <= predictions.max() <= learnt.max()
     assert np.abs(predictions - trips.part("test").labels).mean() < 0.7 * baseline_mae(trips)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import column, plan_of
+from tripmesh.functions.times import parse_time
+from tripmesh.models.extracts import accepted_trips
 from tripmesh.models.features import FARE
 from tripmesh.models.holdout import Holdout
 from tripmesh.operators.enrichment import gathered_by_day, silver_rows
@@ -92,3 +94,14 @@ def test_a_huge_day_and_copies_of_one_trip_are_written_by_many_tasks(spark, set_
     start = F.timestamp_millis(F.col("id") % distinct_trips).alias("start_time")
     gathered = gathered_by_day(spark.range(0, 64_000, numPartitions=input_partitions).select(start))
     assert max(Counter(column(gathered, F.spark_partition_id())).values()) < 64_000 * 0.4
+
+
+def test_a_huge_extract_is_split_when_the_refused_ones_are_too_many_to_broadcast(spark, set_conf, medium_data):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    is_invalid = F.col("start_time").isNotNull() & parse_time(F.col("start_time")).isNull()
+    extracts = read_table(spark, medium_data, "trip_extracts").withColumn("extract_id", is_invalid.cast("bigint"))
+    accepted = accepted_trips(extracts.repartition(8), FARE)
+    assert accepted.collect()
+    assert "skew=true" in plan_of(accepted)

@@ -7,6 +7,8 @@ import pytest
 from tests.rows import data_files, raw_row, tuples
 from tripmesh.plans.bronze import take_into_bronze
 from tripmesh.schemas import RAW_TRIPS
+from tripmesh.sources.inspection import inspect_files, list_files
+from tripmesh.sources.paths import StoragePath
 from tripmesh.sources.raw import read_mixed_layouts
 
 
@@ -23,6 +25,14 @@ def send(path, *rows, **options):
     return path
 
 
+def rot(path, row_group):
+    """Spoil one page, leaving the footer readable."""
+    with path.open("r+b") as file:
+        file.seek(pq.read_metadata(path).row_group(row_group).column(0).data_page_offset)
+        file.write(b"\xff" * 16)
+    return path
+
+
 def test_layouts_are_judged_file_by_file(spark, incoming):
     send(incoming / "plain.parquet", raw_row(tip_amt=1.5))
     shouting = raw_row(batch_id=2, passenger_count=3.0, fare_amt=7)
@@ -35,6 +45,24 @@ def test_layouts_are_judged_file_by_file(spark, incoming):
     assert tuples(raw, "batch_id", "passenger_count", "fare_amt", "tip_amt") == [(1, 1, 10.0, 1.5), (2, 3, 7.0, None)]
 
 
+def test_a_column_of_only_nulls_is_read_and_one_of_another_kind_is_refused(spark, incoming):
+    send(incoming / "no-fares.parquet", raw_row(fare_amt=None))
+    assert tuples(read_mixed_layouts(spark, incoming), "batch_id", "fare_amt") == [(1, None)]
+    send(incoming / "lists.parquet", raw_row(fare_amt=[10.0]))
+    with pytest.raises(ValueError, match="holds fare_amt as array<double>"):
+        read_mixed_layouts(spark, incoming)
+
+
+def test_a_large_file_is_checked_in_pieces_that_miss_no_row_group(spark, incoming):
+    send(incoming / "sound.parquet", *[raw_row()] * 5, row_group_size=1)
+    for row_group in range(5):
+        rot(send(incoming / f"rotten-{row_group}.parquet", *[raw_row()] * 5, row_group_size=1), row_group)
+    root = StoragePath(spark, incoming)
+    for piece_bytes in (500, 5000):
+        files = inspect_files(list_files(root), root, decode_rows=True, piece_bytes=piece_bytes)
+        assert [fault is None for _, fault in tuples(files, "source_file", "fault")] == [False] * 5 + [True]
+
+
 def test_an_empty_folder_has_no_rows(spark, incoming):
     assert read_mixed_layouts(spark, incoming).count() == 0
 
@@ -52,10 +80,7 @@ def test_damaged_files_are_set_aside_whole_and_the_others_stored(spark, incoming
     (incoming / "empty.parquet").touch()
     cut = send(incoming / "cut.parquet", raw_row())
     cut.write_bytes(cut.read_bytes()[:-20])
-    rotten = send(incoming / "rotten.parquet", raw_row(), raw_row(), row_group_size=1)
-    with rotten.open("r+b") as file:
-        file.seek(pq.read_metadata(rotten).row_group(1).column(0).data_page_offset)
-        file.write(b"\xff" * 16)
+    rotten = rot(send(incoming / "rotten.parquet", raw_row(), raw_row(), row_group_size=1), row_group=1)
     delivered = data_files(incoming)
 
     report = take_into_bronze(spark, incoming, tmp_path / "bronze", tmp_path / "quarantine")

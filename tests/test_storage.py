@@ -30,7 +30,8 @@ def rows(spark):
 
 @pytest.fixture
 def unwritable(spark):
-    return spark.range(1).select(*(F.raise_error("fault planned by the test").cast("int").alias(name) for name in SCHEMA))
+    failing = F.raise_error("fault planned by the test").cast("int")
+    return spark.range(1).select(*(failing.alias(name) for name in SCHEMA))
 
 
 @pytest.fixture

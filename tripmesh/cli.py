@@ -185,7 +185,7 @@ def _add_store_commands(command: Callable[..., ArgumentParser]) -> None:
     watching.add_argument("folder", help="the incoming folder")
     watching.add_argument("--interval", help="keep looking this often, like '1 minute'; by default stop when done")
     for added in (loading, watching):
-        added.add_argument("--attempts", type=int, default=RetryPolicy.attempts, help="tries per load on passing faults")
+        added.add_argument("--attempts", type=int, default=RetryPolicy.attempts, help="tries on passing faults")
 
     on_lake(rebuild_gold)
     on_lake(repair_month).add_argument("month", type=_month, help="as YYYY-MM")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.models.features import LABELS, REQUIRED_COLUMNS, Target, start_time_of, usable_trips
+from tripmesh.sources.scratch import materialise
 from tripmesh.validation import require_columns
 
 
@@ -26,8 +27,12 @@ def extract_verdicts(extracts: DataFrame) -> DataFrame:
 
 
 def accepted_trips(extracts: DataFrame, target: Target) -> DataFrame:
-    """The typed, usable rows of the extracts that :func:`extract_verdicts` accepts."""
-    refused = extracts.where(_invalid_time(extracts).isNotNull()).select("extract_id").distinct()
+    """The typed, usable rows of the extracts that :func:`extract_verdicts` accepts.
+
+    The refused ids are written out first. Spark then knows their size and broadcasts them only if they are
+    few. Otherwise it can split a huge extract over many tasks, which it does not do beside an aggregation.
+    """
+    refused = materialise(extracts.where(_invalid_time(extracts).isNotNull()).select("extract_id").distinct())
     return usable_trips(extracts, target, check_times=False).join(refused, "extract_id", "left_anti")
 
 

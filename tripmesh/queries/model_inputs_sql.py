@@ -132,7 +132,9 @@ SPLIT_FIGURES = statement(
     """,
 )
 
-_TRAIN_FEATURES = statement(SPLIT, f"SELECT {_FEATURES} FROM split WHERE (target_alias, split_name) = ('fare', 'train')")
+_TRAIN_FEATURES = statement(
+    SPLIT, f"SELECT {_FEATURES} FROM split WHERE target_alias = 'fare' AND split_name = 'train'"
+)
 _ASKED_FEATURES = statement(featured("trip_requests"), f"SELECT {_FEATURES} FROM featured")
 
 FEATURE_SHIFTS = f"""

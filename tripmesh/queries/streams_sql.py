@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in :mod:`tripmesh.queries.streams`: what the stores hold once all has arrived."""
 
-from tripmesh.queries.common_sql import CLEAN, JUDGED, SILVER_PICKUPS, TOTAL_FARE, statement, total
+from tripmesh.queries.common_sql import CLEAN, JUDGED, SILVER_PICKUPS, TOTAL_FARE, statement
 
 RAW_ROWS_PER_BATCH = f"""
 SELECT batch_id, count(*) AS n_rows, {TOTAL_FARE},

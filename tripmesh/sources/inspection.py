@@ -8,12 +8,13 @@ reads local and mounted folders, HDFS, S3, GCS and ABFS.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tripmesh.schemas import RAW_TRIPS, REQUIRED_RAW, ddl
@@ -21,7 +22,10 @@ from tripmesh.sources.literals import small_table
 from tripmesh.sources.paths import StoragePath, is_data_file, is_hidden
 
 LISTING = {"source_file": "string", "file_bytes": "bigint", "modified_at": "timestamp"}
-FINDINGS = {"layout": "string", "file_rows": "bigint", "fault": "string"}
+FINDINGS = {"layout": "string", "fault": "string"}
+PIECE_BYTES = 128 << 20
+
+_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 
 
 def arrow_uri(path: StoragePath) -> str:
@@ -40,45 +44,18 @@ def list_files(root: StoragePath) -> DataFrame:
     return small_table(root.spark, LISTING, rows)
 
 
-def inspect_files(listing: DataFrame, root: StoragePath, decode_rows: bool) -> DataFrame:
-    """Add each listed file's ``layout`` (its raw columns as DDL) and ``file_rows``, or else its ``fault``.
+def inspect_files(
+    listing: DataFrame, root: StoragePath, decode_rows: bool, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Add each listed file's ``layout``, which is its raw columns as DDL, and its ``fault`` if it has one.
 
-    Only the footer is read, unless ``decode_rows`` asks to decode every page as well. An error of the
-    storage system is not the file's fault: it fails the task, which Spark then retries.
+    Only the footer is read, unless ``decode_rows`` asks to decode every page as well. The row groups of a
+    large file are then dealt out to several tasks.
     """
-    uri, known, required = arrow_uri(root), list(RAW_TRIPS), set(REQUIRED_RAW)
-
-    # Nested functions are sent to executors by value, so the library need not be installed there.
-    def examine(source: pa.NativeFile) -> tuple[str, int]:
-        file = pq.ParquetFile(source, page_checksum_verification=True)
-        types = {field.name.lower(): field.type for field in file.schema_arrow}
-        if missing := sorted(required - types.keys()):
-            raise ValueError(f"lacks required columns: {', '.join(missing)}")
-        if len(types) < len(file.schema_arrow):
-            raise ValueError("has columns whose names differ only in case")
-        layout = ", ".join(f"{name} {from_arrow_type(types[name]).simpleString()}" for name in known if name in types)
-        return layout, sum(map(len, file.iter_batches(use_threads=False))) if decode_rows else file.metadata.num_rows
-
-    def findings(storage: FileSystem, path: str) -> tuple[str | None, int | None, str | None]:
-        with storage.open_input_file(path) as source:
-            try:
-                return *examine(source), None
-            except (pa.ArrowException, OSError, TypeError, ValueError) as error:
-                if getattr(error, "errno", None) or isinstance(error, MemoryError):
-                    raise
-                return None, None, str(error).strip()
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = FileSystem.from_uri(uri)
-        for batch in batches:
-            found = [findings(storage, f"{base}/{name}") for name in batch["source_file"].to_pylist()]
-            yield (
-                batch.append_column("layout", pa.array([row[0] for row in found], pa.string()))
-                .append_column("file_rows", pa.array([row[1] for row in found], pa.int64()))
-                .append_column("fault", pa.array([row[2] for row in found], pa.string()))
-            )
-
-    return _spread(listing.select(*LISTING)).mapInArrow(inspect, ddl({**LISTING, **FINDINGS}))
+    count = F.greatest(F.ceil(F.col("file_bytes") / piece_bytes), F.lit(1)) if decode_rows else F.lit(1)
+    pieces = listing.select(*LISTING, count.alias("pieces"), F.explode(F.sequence(F.lit(0), count - 1)).alias("piece"))
+    inspected = _spread(pieces).mapInArrow(_inspector(arrow_uri(root), decode_rows), ddl({**LISTING, **FINDINGS}))
+    return inspected.groupBy(*LISTING).agg(*(F.min(name).alias(name) for name in FINDINGS))
 
 
 def copy_files(listing: DataFrame, root: StoragePath, target: StoragePath) -> DataFrame:
@@ -101,6 +78,51 @@ def copy_files(listing: DataFrame, root: StoragePath, target: StoragePath) -> Da
     return _spread(listing).mapInArrow(copy, listing.schema)
 
 
+def _inspector(uri: str, decode_rows: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task of :func:`inspect_files`. Nested functions travel by value, so executors need not have this library.
+
+    An error of the storage system is not the file's fault: it fails the task, which Spark then retries.
+    """
+
+    def layout_of(schema: pa.Schema) -> str:
+        types = {field.name.lower(): field.type for field in schema}
+        if missing := sorted(REQUIRED_RAW.keys() - types.keys()):
+            raise ValueError(f"lacks required columns: {', '.join(missing)}")
+        if len(types) < len(schema):
+            raise ValueError("has columns whose names differ only in case")
+        filled = (name for name in RAW_TRIPS if name in types and not pa.types.is_null(types[name]))
+        found = {name: from_arrow_type(types[name]).simpleString() for name in filled}
+        for name, data_type in found.items():
+            if data_type.partition("(")[0] not in (("string",) if RAW_TRIPS[name] == "string" else _NUMBER_TYPES):
+                raise ValueError(f"holds {name} as {data_type}")
+        return ", ".join(f"{name} {data_type}" for name, data_type in found.items())
+
+    def findings(source: pa.NativeFile, piece: int, pieces: int) -> tuple[str | None, str | None]:
+        try:
+            file = pq.ParquetFile(source, page_checksum_verification=True)
+            layout = layout_of(file.schema_arrow)
+            if decode_rows:
+                for _ in file.iter_batches(row_groups=range(piece, file.num_row_groups, pieces), use_threads=False):
+                    pass
+        except (pa.ArrowException, OSError, TypeError, ValueError) as error:
+            if getattr(error, "errno", None) or isinstance(error, MemoryError):
+                raise
+            return None, str(error).strip()
+        return layout, None
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = FileSystem.from_uri(uri)
+        for batch in batches:
+            found = []
+            for row in batch.select(["source_file", "piece", "pieces"]).to_pylist():
+                with storage.open_input_file(f"{base}/{row['source_file']}") as source:
+                    found.append(findings(source, row["piece"], row["pieces"]))
+            layouts, faults = (pa.array([pair[index] for pair in found], pa.string()) for index in (0, 1))
+            yield batch.select(list(LISTING)).append_column("layout", layouts).append_column("fault", faults)
+
+    return inspect
+
+
 def _spread(listing: DataFrame) -> DataFrame:
     """Use all cores: a listing is tiny in bytes, so Spark would leave the work on all its files to one task."""
-    return listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "source_file")
+    return listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, *listing.columns)
