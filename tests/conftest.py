@@ -53,12 +53,6 @@ def awkward_database(awkward_data):
         yield database
 
 
-@pytest.fixture(scope="session")
-def medium_database(medium_data):
-    with connect(medium_data) as database:
-        yield database
-
-
 @pytest.fixture
 def lake(spark, tmp_path):
     return TripLake(spark, tmp_path / "silver", tmp_path / "gold")

@@ -5,11 +5,12 @@ import shutil
 import pytest
 
 from tests.comparison import assert_same_result, connect
-from tests.rows import tuples
+from tests.rows import table, tuples
 from tripmesh import cli
 from tripmesh.models.store import read_run_record
 from tripmesh.operators.gold import summarise
 from tripmesh.queries.loads_sql import GOLD_OF_RAW_TRIPS
+from tripmesh.schemas import SAVED_MODELS
 from tripmesh.sources.tables import table_path
 
 STORES = "--silver {}/silver --gold {}/gold"
@@ -66,6 +67,13 @@ def test_from_trips_to_predictions(spark, run, tmp_path):
     run("predict " + inputs + model + "--output {}/scored", status=1)
 
 
+def test_a_model_can_come_from_a_registry(spark, run, tmp_path):
+    flat_fare = {"model_path": "flat", "target_alias": "fare", "intercept": 12.0, "coefficients": [0.0] * 17}
+    table(spark, SAVED_MODELS, [flat_fare]).write.parquet(str(tmp_path / "registry"))
+    run("predict fare --input {}/trips.parquet --model flat --registry {}/registry --output {}/scored")
+    assert set(tuples(spark.read.parquet(str(tmp_path / "scored")), "prediction")) == {(12.0,)}
+
+
 def test_a_refusal_is_logged_and_ends_with_status_1(run, caplog):
     run("load {}/nowhere " + STORES, status=1)
     assert "nowhere" in caplog.text

@@ -56,9 +56,9 @@ def test_the_backtest_equals_one_fit_per_month(spark, awkward_data, awkward_data
     np.testing.assert_allclose(tuples(training.monthly_backtest(spark, awkward_data)), expected, rtol=1e-7)
 
 
-def test_the_penalised_fit_reaches_the_minimum(spark, medium_data, medium_database):
-    train = labelled(medium_database, "fare").part("train")
-    numbers, weights, spreads = np.array(tuples(training.sparse_linear_fit(spark, medium_data))).T
+def test_the_penalised_fit_reaches_the_minimum(spark, awkward_data, awkward_database):
+    train = labelled(awkward_database, "fare").part("train")
+    numbers, weights, spreads = np.array(tuples(training.sparse_linear_fit(spark, awkward_data))).T
     assert list(numbers) == list(range(18))
     assert spreads == pytest.approx([0, *train.features.std(axis=0)])
     errors = weights[0] + train.features @ weights[1:] - train.labels
@@ -86,8 +86,8 @@ def test_fares_from_raw_trips_equal_those_of_an_exact_fit(spark, awkward_data, a
         (training.train_fare_forest, "fare"),
     ],
 )
-def test_trees_beat_the_baseline(spark, medium_data, medium_database, query, target):
-    trips, found = labelled(medium_database, target), by_key(query(spark, medium_data))
+def test_trees_beat_the_baseline(spark, awkward_data, awkward_database, query, target):
+    trips, found = labelled(awkward_database, target), by_key(query(spark, awkward_data))
     assert_metrics(found["test_baseline"], trips.part("test").labels, trips.part("train").labels.mean())
     assert all(found[name]["n_rows"] == len(trips.part(name).labels) for name in ("validation", "test"))
     assert found["test"]["mae"] < 0.7 * baseline_mae(trips)
@@ -98,8 +98,8 @@ def test_trees_beat_the_baseline(spark, medium_data, medium_database, query, tar
     ("query", "target", "candidates"),
     [(training.compare_algorithms, "duration", ["gbt", "lr", "rf"]), (training.tune_forest_depth, "fare", [6, 8, 10])],
 )
-def test_the_lowest_validation_error_is_chosen(spark, medium_data, medium_database, query, target, candidates):
-    trips, found = labelled(medium_database, target), by_key(query(spark, medium_data))
+def test_the_lowest_validation_error_is_chosen(spark, awkward_data, awkward_database, query, target, candidates):
+    trips, found = labelled(awkward_database, target), by_key(query(spark, awkward_data))
     assert list(found) == candidates
     lowest = min(row["validation_rmse"] for row in found.values())
     for row in found.values():
@@ -110,9 +110,9 @@ def test_the_lowest_validation_error_is_chosen(spark, medium_data, medium_databa
 
 
 @pytest.mark.slow
-def test_the_boosting_curve(spark, medium_data, medium_database):
-    train = labelled(medium_database, "duration").part("train")
-    curve = by_key(training.boosting_curve(spark, medium_data))
+def test_the_boosting_curve(spark, awkward_data, awkward_database):
+    train = labelled(awkward_database, "duration").part("train")
+    curve = by_key(training.boosting_curve(spark, awkward_data))
     assert list(curve) == list(range(1, 101))
     assert curve[1]["train_rows"] == len(train.labels)
     assert curve[100]["train_rmse"] < curve[1]["train_rmse"] < train.labels.std()
@@ -121,9 +121,9 @@ def test_the_boosting_curve(spark, medium_data, medium_database):
 
 
 @pytest.mark.slow
-def test_the_reloaded_forest_scores_exactly_the_test_trips(spark, medium_data, medium_database):
-    trips = labelled(medium_database, "duration")
-    scored = tuples(training.saved_forest_predictions(spark, medium_data), "start_time", "trip_id", "prediction")
+def test_the_reloaded_forest_scores_exactly_the_test_trips(spark, awkward_data, awkward_database):
+    trips = labelled(awkward_database, "duration")
+    scored = tuples(training.saved_forest_predictions(spark, awkward_data), "start_time", "trip_id", "prediction")
     _, ids, predictions = map(np.array, zip(*scored, strict=True))
     assert list(ids) == list(trips.part("test").ids)
     learnt = trips.part("train").labels

@@ -23,9 +23,11 @@ from tripmesh.plans.bronze import take_into_bronze
 from tripmesh.plans.exploration import refresh_sample
 from tripmesh.plans.lake import TripLake
 from tripmesh.plans.retry import RetriesExhausted, RetryPolicy
+from tripmesh.schemas import SAVED_MODELS
 from tripmesh.session import build_session
 from tripmesh.sources.catalog import TripCatalog
 from tripmesh.sources.feed import read_feed, write_feed
+from tripmesh.sources.parquet import read_parquet
 from tripmesh.sources.silver import Month
 from tripmesh.streaming.intake import Watch
 from tripmesh.streaming.jobs import start_load
@@ -137,14 +139,15 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def evaluate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Measure a saved model on labelled trips."""
-    return scoring.evaluate(spark, TARGETS[options.target], options.model, options.input, min_rows=options.min_rows)
+    target, registry = TARGETS[options.target], _registry(spark, options)
+    return scoring.evaluate(spark, target, options.model, options.input, registry, options.min_rows)
 
 
 def predict(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write a saved model's predictions for any trips as Parquet."""
     paths = (options.model, options.input, options.output)
-    target = TARGETS[options.target]
-    written = scoring.predict(spark, target, *paths, by_month=options.by_month, overwrite=options.overwrite)
+    target, registry = TARGETS[options.target], _registry(spark, options)
+    written = scoring.predict(spark, target, *paths, registry, by_month=options.by_month, overwrite=options.overwrite)
     return written.agg(F.count("*").alias("scored_trips"))
 
 
@@ -153,6 +156,10 @@ def _lake(spark: SparkSession, options: Namespace) -> TripLake:
     return TripLake(spark, options.silver, options.gold, catalog=catalog)
 
 
+def _registry(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    return read_parquet(spark, SAVED_MODELS, options.registry) if options.registry else None
+
+
 def _command_line() -> ArgumentParser:
     parser = ArgumentParser(prog="tripmesh", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -207,6 +214,8 @@ def _add_model_commands(command: Callable[..., ArgumentParser]) -> None:
         added.add_argument("target", choices=TARGETS, help="what the model predicts")
     for added in (fitting, predicting):
         added.add_argument("--overwrite", action="store_true", help="replace what an earlier run wrote")
+    for added in (measuring, predicting):
+        added.add_argument("--registry", metavar="PATH", help="a table of linear models in which to look first")
     predicting.add_argument("--by-month", action="store_true", help="write one folder per pickup year and month")
     measuring.add_argument("--min-rows", type=int, default=scoring.MIN_EVALUATION_ROWS, help="default %(default)s")
 

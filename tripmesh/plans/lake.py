@@ -99,7 +99,10 @@ class TripLake:
         self._finish(waiting)
 
     def merge_backlog(self, trips: DataFrame) -> DataFrame:
-        """Add Silver trips that no load brought to Gold, and return the new totals with what changed in each."""
+        """Add Silver trips that no load brought to Gold, and return the new totals with what changed in each.
+
+        Unlike a load, a backlog has no id: it counts once for every call that succeeds.
+        """
         before = self.gold.current()
         merged = merge_totals(self.gold.read(before), cell_hour_totals(trips))
         self.gold.publish(with_averages(merged), before, before.loads())
