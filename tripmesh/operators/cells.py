@@ -101,11 +101,13 @@ def _point_to_lattice(lat: str, lon: str, resolution: int) -> list[Formulas]:
             "_z": "coalesce(sin(_phi), 0D)",
         },
         *_nearest_face("_face"),
+        # The gnomonic projection, in units of the lattice's two axes, which lie 120 degrees apart.
         {"_axes": _of_face(np.hstack(grid.lattice_coordinates(scaled)), "_face")},
         {
             "_u": "(_axes[0] * _x + _axes[1] * _y + _axes[2] * _z) / _height",
             "_v": "(_axes[3] * _x + _axes[4] * _y + _axes[5] * _z) / _height",
         },
+        # Three families of parallel lines cut the plane into triangles, each within one hexagon.
         {
             f"_i{resolution}": "floor((floor(2 * _u - _v) + floor(_u + _v) + 2) / 3)",
             f"_j{resolution}": "floor((floor(2 * _v - _u) + floor(_u + _v) + 2) / 3)",
@@ -119,9 +121,11 @@ def _lattice_to_id(resolution: int) -> list[Formulas]:
     fixed_bits = cell_ids.fixed_bits(resolution)
     steps = []
     if resolution % 2:
+        # An odd resolution starts from its centre child.
         i, j = f"_i{resolution}", f"_j{resolution}"
         steps.append({f"_i{resolution + 1}": f"3 * {i} - {j}", f"_j{resolution + 1}": f"{i} + 2 * {j}"})
 
+    # Two resolutions up, the lattice is exactly seven times as coarse, so remainders by 7 tell the two digits.
     levels = range(2, resolution + 2, 2)
     i_offsets, j_offsets, firsts, seconds = zip(*grid.grandchildren())
     for level in reversed(levels):
@@ -150,7 +154,8 @@ def _lattice_to_id(resolution: int) -> list[Formulas]:
     ]
     return [
         *steps,
-        {"_base": f"{_base_cell_table()}[int(25 * _face + 5 * _i0 + _j0 + 12)]"},
+        {"_base": f"{_base_cell_table()}[int(25 * _face + 5 * (_i0 + 2) + _j0 + 2)]"},
+        # In a pentagon, the turns from the face's axes to the base cell's depend on the first non-zero digit.
         {"_spelling": f"{spellings}[int(shiftright(_base, 3 * {leads}[{first_off_centre}]) & 7)]"},
         {"_cell": f"if(_on_earth, lower(hex({fixed_bits}L | shiftright({' | '.join(path)}, 3))), NULL)"},
     ]
