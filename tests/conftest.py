@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -53,6 +54,22 @@ def awkward_database(awkward_data):
         yield database
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, awkward_data):
+    """Starts the module's selected queries a few at a time, as each alone leaves most cores idle."""
+    tests = (test for test in request.session.items if test.module is request.module and "result" in test.fixturenames)
+    queries = [test.callspec.params["query"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(query, spark, awkward_data) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(query, running_queries):
+    """What the test's ``query`` parameter returns for the awkward tables."""
+    return running_queries[query].result()
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return TripLake(spark, tmp_path / "silver", tmp_path / "gold")

@@ -73,5 +73,6 @@ def test_the_trip_id_hashes_a_fixed_spelling(spark):
 
 def test_batch_spelling_and_tips_do_not_make_another_trip(spark):
     resent = raw_row(batch_id=3, trip_pickup_datetime=" 2024-01-05T09:00:00+01:00", tip_amt=2.0)
-    raw = raw_table(spark, resent, raw_row(batch_id=2), raw_row(batch_id=4, fare_amt=10.5))
-    assert tuples(distinct_trips(clean_trips(raw)), "batch_id", "fare_amt") == [(2, 10.0), (4, 10.5)]
+    raw = raw_table(spark, resent, raw_row(batch_id=2), raw_row(batch_id=4, fare_amt=10.5), raw_row(fare_amt=None))
+    known = clean_trips(raw_table(spark, raw_row(batch_id=9, fare_amt=None), raw_row(fare_amt=1.0)))
+    assert tuples(distinct_trips(clean_trips(raw), known), "batch_id", "fare_amt") == [(2, 10.0), (4, 10.5)]

@@ -1,9 +1,12 @@
 """Loads keep Silver and Gold in agreement, however they are repeated or cut off."""
 
+import math
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import MIDTOWN, data_files, raw_row, raw_table, tuples
+from tripmesh.operators.enrichment import silver_rows
 from tripmesh.operators.gold import summarise
 from tripmesh.plans.upsert import insert_unseen_trips, unseen_trips
 from tripmesh.schemas import GOLD_TOTALS, SILVER
@@ -127,19 +130,21 @@ def test_known_trips_can_be_kept_out_of_both_stores(spark, lake):
     assert (lake.silver.read().count(), totals(lake)) == (2, [(MIDTOWN, 8, 2, 15.0)])
 
 
-def test_inserting_again_touches_no_file(spark, tmp_path):
-    silver, raw = SilverTable(spark, tmp_path / "silver"), raw_table(spark, raw_row(), raw_row(fare_amt=None))
+def test_odd_trips_keep_their_ids_and_inserting_them_again_touches_no_file(spark, tmp_path):
+    silver = SilverTable(spark, tmp_path / "silver")
+    raw = raw_table(spark, raw_row(), raw_row(fare_amt=None), raw_row(fare_amt=-0.0), raw_row(end_lat=math.nan))
     insert_unseen_trips(silver, raw)
+    assert tuples(silver.read(), "trip_id") == tuples(silver_rows(raw), "trip_id")
     files = data_files(silver.path)
     insert_unseen_trips(silver, raw)
     assert data_files(silver.path) == files
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [0, 100])
-def test_unseen_trips_are_found_without_reading_other_months(spark, tmp_path, max_broadcast_ids):
+@pytest.mark.parametrize("max_broadcast_trips", [0, 100])
+def test_unseen_trips_are_found_without_reading_other_months(spark, tmp_path, max_broadcast_trips):
     silver = SilverTable(spark, tmp_path / "silver")
     insert_unseen_trips(silver, raw_table(spark, raw_row(), LATE))
     damage(tmp_path / "silver" / Month(2023, 11).folder)
     arriving = raw_table(spark, raw_row(), raw_row(batch_id=3, fare_amt=7.0), raw_row(batch_id=2, fare_amt=7.0))
-    with unseen_trips(silver, arriving, max_broadcast_ids) as unseen:
+    with unseen_trips(silver, arriving, max_broadcast_trips) as unseen:
         assert tuples(unseen, "batch_id", "fare_amt") == [(2, 7.0)]

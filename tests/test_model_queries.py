@@ -25,9 +25,9 @@ def baseline_mae(trips):
 @pytest.mark.parametrize(
     ("query", "target"), [(training.train_duration_linear, "duration"), (training.train_fare_linear, "fare")]
 )
-def test_linear_training(spark, awkward_data, awkward_database, query, target):
+def test_linear_training(result, awkward_database, target):
     train, validation, test = map(labelled(awkward_database, target).part, ("train", "validation", "test"))
-    model, found = least_squares(train), by_key(query(spark, awkward_data))
+    model, found = least_squares(train), by_key(result)
     assert_metrics(found["validation"], validation.labels, model(validation.features))
     assert_metrics(found["test"], test.labels, model(test.features))
     assert_metrics(found["test_baseline"], test.labels, train.labels.mean())
@@ -37,8 +37,8 @@ def test_linear_training(spark, awkward_data, awkward_database, query, target):
 @pytest.mark.parametrize(
     ("query", "target"), [(scoring.evaluate_duration, "duration"), (scoring.evaluate_fare, "fare")]
 )
-def test_evaluation_of_saved_models(spark, awkward_data, awkward_database, query, target):
-    trips, found = labelled(awkward_database, target), by_key(query(spark, awkward_data))
+def test_evaluation_of_saved_models(result, awkward_database, target):
+    trips, found = labelled(awkward_database, target), by_key(result)
     sql = f"SELECT model_path, intercept, coefficients FROM saved_models WHERE target_alias = '{target}'"
     for path, intercept, coefficients in awkward_database.sql(sql).fetchall():
         assert_metrics(found.pop(path), trips.labels, intercept + trips.features @ coefficients)
@@ -86,8 +86,8 @@ def test_fares_from_raw_trips_equal_those_of_an_exact_fit(spark, awkward_data, a
         (training.train_fare_forest, "fare"),
     ],
 )
-def test_trees_beat_the_baseline(spark, awkward_data, awkward_database, query, target):
-    trips, found = labelled(awkward_database, target), by_key(query(spark, awkward_data))
+def test_trees_beat_the_baseline(result, awkward_database, target):
+    trips, found = labelled(awkward_database, target), by_key(result)
     assert_metrics(found["test_baseline"], trips.part("test").labels, trips.part("train").labels.mean())
     assert all(found[name]["n_rows"] == len(trips.part(name).labels) for name in ("validation", "test"))
     assert found["test"]["mae"] < 0.7 * baseline_mae(trips)
@@ -98,8 +98,8 @@ def test_trees_beat_the_baseline(spark, awkward_data, awkward_database, query, t
     ("query", "target", "candidates"),
     [(training.compare_algorithms, "duration", ["gbt", "lr", "rf"]), (training.tune_forest_depth, "fare", [6, 8, 10])],
 )
-def test_the_lowest_validation_error_is_chosen(spark, awkward_data, awkward_database, query, target, candidates):
-    trips, found = labelled(awkward_database, target), by_key(query(spark, awkward_data))
+def test_the_lowest_validation_error_is_chosen(result, awkward_database, target, candidates):
+    trips, found = labelled(awkward_database, target), by_key(result)
     assert list(found) == candidates
     lowest = min(row["validation_rmse"] for row in found.values())
     for row in found.values():
@@ -110,9 +110,10 @@ def test_the_lowest_validation_error_is_chosen(spark, awkward_data, awkward_data
 
 
 @pytest.mark.slow
-def test_the_boosting_curve(spark, awkward_data, awkward_database):
+@pytest.mark.parametrize("query", [training.boosting_curve])
+def test_the_boosting_curve(result, awkward_database):
     train = labelled(awkward_database, "duration").part("train")
-    curve = by_key(training.boosting_curve(spark, awkward_data))
+    curve = by_key(result)
     assert list(curve) == list(range(1, 101))
     assert curve[1]["train_rows"] == len(train.labels)
     assert curve[100]["train_rmse"] < curve[1]["train_rmse"] < train.labels.std()
@@ -121,9 +122,10 @@ def test_the_boosting_curve(spark, awkward_data, awkward_database):
 
 
 @pytest.mark.slow
-def test_the_reloaded_forest_scores_exactly_the_test_trips(spark, awkward_data, awkward_database):
+@pytest.mark.parametrize("query", [training.saved_forest_predictions])
+def test_the_reloaded_forest_scores_exactly_the_test_trips(result, awkward_database):
     trips = labelled(awkward_database, "duration")
-    scored = tuples(training.saved_forest_predictions(spark, awkward_data), "start_time", "trip_id", "prediction")
+    scored = tuples(result, "start_time", "trip_id", "prediction")
     _, ids, predictions = map(np.array, zip(*scored, strict=True))
     assert list(ids) == list(trips.part("test").ids)
     learnt = trips.part("train").labels

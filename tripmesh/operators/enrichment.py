@@ -23,10 +23,23 @@ def trip_id() -> Column:
     return F.sha2(F.concat_ws("||", *texts), 256)
 
 
-def distinct_trips(trips: DataFrame) -> DataFrame:
-    """Each clean trip once, with its ``trip_id`` and the first batch that holds it."""
-    same_in_all_copies = (F.any_value(name).alias(name) for name in TRIP_IDENTITY)
-    return trips.groupBy(trip_id().alias("trip_id")).agg(F.min("batch_id").alias("batch_id"), *same_in_all_copies)
+def distinct_trips(trips: DataFrame, known: DataFrame) -> DataFrame:
+    """Each clean trip that is not among the ``known`` ones, once, with the first batch that holds it.
+
+    One aggregation over both does what would otherwise take an aggregation and a join, and combines copies
+    before the shuffle. It compares what the trip id hashes, which is half as wide as rows that carry the id.
+    """
+    flagged = trips.select("batch_id", *TRIP_IDENTITY, F.lit(False).alias("is_known")).unionByName(
+        known.select(*TRIP_IDENTITY, F.lit(True).alias("is_known")), allowMissingColumns=True
+    )
+    merged = flagged.groupBy(*TRIP_IDENTITY).agg(
+        F.min("batch_id").alias("batch_id"),
+        F.bool_or("is_known").alias("is_known"),
+        # As a grouping key, a fare of -0.0 would become 0.0 and give another id.
+        F.any_value("fare_amt").alias("fare_as_sent"),
+    )
+    unknown = merged.where(~F.col("is_known")).withColumn("fare_amt", F.col("fare_as_sent"))
+    return unknown.select("batch_id", *TRIP_IDENTITY)
 
 
 def gathered_by_day(trips: DataFrame, time: str = "start_time") -> DataFrame:
@@ -65,7 +78,7 @@ def enrich(trips: DataFrame) -> DataFrame:
     located = with_cell(with_pickup_cell(gathered_by_day(trips)), "end_lat", "end_lon", "end_geo_hash")
     return with_straight_distance(located).withColumns(
         {
-            "trip_id": F.col("trip_id") if "trip_id" in trips.columns else trip_id(),
+            "trip_id": trip_id(),
             "trip_duration_sec": times.seconds_between(start, F.col("end_time")),
             "day_of_week": weekday,
             "is_weekend": times.weekend_flag(weekday),

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tripmesh.functions.times import year_and_month
 from tripmesh.operators.cleaning import clean_trips
 from tripmesh.operators.enrichment import distinct_trips, enrich
+from tripmesh.schemas import TRIP_IDENTITY
 from tripmesh.sources.scratch import cached
 from tripmesh.sources.silver import SilverTable, rows_per_month
 
-# This many trip ids make a hash table of about 60 MB.
-MAX_BROADCAST_IDS = 500_000
+# This many 64-bit hashes make a table of about 60 MB.
+MAX_BROADCAST_TRIPS = 1_000_000
 
 
 def insert_unseen_trips(silver: SilverTable, raw: DataFrame) -> None:
@@ -26,21 +27,26 @@ def insert_unseen_trips(silver: SilverTable, raw: DataFrame) -> None:
 
 @contextmanager
 def unseen_trips(
-    silver: SilverTable, raw: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
+    silver: SilverTable, raw: DataFrame, max_broadcast_trips: int = MAX_BROADCAST_TRIPS
 ) -> Iterator[DataFrame]:
-    """Yield one Silver row, with the first batch that holds it, for each clean trip whose id is not stored.
+    """Yield one Silver row, with the first batch that holds it, for each clean trip that is not stored."""
+    arrivals = clean_trips(raw).select("batch_id", *TRIP_IDENTITY)
+    if silver.months():
+        with cached(arrivals):
+            yield enrich(distinct_trips(arrivals, _possible_matches(silver, arrivals, max_broadcast_trips)))
+    else:
+        yield enrich(distinct_trips(arrivals, silver.read_months([])))
 
-    Copies of a trip share their month, so only the ids of the months that the load touches are read. For
-    a load of checked small size these stored ids are filtered where they lie; otherwise they are shuffled
-    to meet the load. Either way copies are combined first, so a much-repeated trip is no hot key.
+
+def _possible_matches(silver: SilverTable, arrivals: DataFrame, max_broadcast_trips: int) -> DataFrame:
+    """Stored trips among which are all that arrive again.
+
+    Copies of a trip share their month, so only the months that the load touches are read. For a load of
+    checked small size, its hashes also thin these out where they lie, so that the months are not shuffled.
     """
-    arrivals = distinct_trips(clean_trips(raw))
-    if not silver.months():
-        yield enrich(arrivals)
-        return
-    with cached(arrivals):
-        per_month = rows_per_month(arrivals.withColumns(year_and_month(F.col("start_time"))))
-        stored = silver.read_months(per_month).select("trip_id")
-        if sum(per_month.values()) <= max_broadcast_ids:
-            stored = stored.join(F.broadcast(arrivals.select("trip_id")), "trip_id", "left_semi")
-        yield enrich(arrivals.join(stored.distinct(), "trip_id", "left_anti"))
+    per_month = rows_per_month(arrivals.withColumns(year_and_month(F.col("start_time"))))
+    stored = silver.read_months(per_month)
+    if sum(per_month.values()) > max_broadcast_trips:
+        return stored
+    short_hash = F.xxhash64(*TRIP_IDENTITY).alias("short_hash")
+    return stored.select("*", short_hash).join(F.broadcast(arrivals.select(short_hash)), "short_hash", "left_semi")
