@@ -11,12 +11,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from tests.rows import data_files, records, silver_row, silver_table, tuples
+from tests.rows import column, data_files, records, silver_row, silver_table, tuples
 from tripmesh.models.algorithms import BoostedTrees, Linear, RandomForest, TrainingSet, feature_statistics
 from tripmesh.models.features import DURATION, FARE, FEATURES, usable_trips, with_features
 from tripmesh.models.holdout import Holdout
 from tripmesh.models.scoring import evaluate, predict, predictions
-from tripmesh.models.selection import choose_algorithm
+from tripmesh.models.selection import choose_algorithm, errors_by_round
 from tripmesh.models.store import RUN_RECORD, load_model, read_run_record
 from tripmesh.models.training import TrainingRun, train
 from tripmesh.sources.tables import read_table, table_path
@@ -100,6 +100,14 @@ def test_the_seed_decides_the_forest(spark, medium_data):
     assert first == again != other
 
 
+def test_each_point_of_the_boosting_curve_is_the_error_of_a_model_stopped_there(spark, trips_path):
+    holdout = Holdout.of(spark.read.parquet(trips_path), DURATION)
+    curve = errors_by_round(holdout, BoostedTrees(rounds=3, max_depth=3))
+    stopped = {str(rounds): BoostedTrees(rounds, max_depth=3).fit(holdout.training_set()) for rounds in (1, 2, 3)}
+    measured = holdout.measure(stopped)
+    assert column(curve, "validation_rmse") == pytest.approx([measured[name, "validation"]["rmse"] for name in stopped])
+
+
 def test_constant_features_get_weight_zero(spark):
     trips = [silver_row(haversine_miles=miles / 7, fare_amt=3 + 2.5 * miles / 7) for miles in range(50)]
     rows = with_features(usable_trips(silver_table(spark, *trips), FARE))
