@@ -59,6 +59,18 @@ def test_nothing_is_saved_from_unfit_input(spark, trips_path, tmp_path, changes,
     assert not (tmp_path / "models").exists()
 
 
+def test_copies_that_fill_a_split_stop_only_the_jobs_that_report_r2(spark, trips_path, tmp_path):
+    trips = spark.read.parquet(trips_path)
+    copies = silver_table(spark, *[silver_row("2023-09-01")] * 420).select(*trips.columns)
+    trips.union(copies).write.parquet(str(tmp_path / "trips"))
+    run = TrainingRun(FARE, tmp_path / "trips", tmp_path / "models", "copies")
+    with pytest.raises(ValueError, match="r2 of lr on validation"):
+        train(spark, run, Linear())
+    trained = train(spark, run, Linear(), needs_r2=False)
+    assert tuples(read_run_record(spark, trained.path), "metrics.validation.r2") == [(None,)]
+    assert column(choose_algorithm(spark, replace(run, run_id="chosen"), [Linear()]), "chosen") == [True]
+
+
 def test_the_run_record(spark, fare_model, trips_path):
     assert str(fare_model.path).endswith("/fare/first")
     text = Path(str(fare_model.path), RUN_RECORD).read_text()
@@ -152,6 +164,8 @@ def test_evaluation_needs_the_right_model_and_enough_rows(spark, fare_model, tri
     silver_table(spark, *[silver_row()] * 99).write.parquet(str(tmp_path / "few"))
     with pytest.raises(ValueError, match="at least 100 usable rows, but there are 99"):
         evaluate(spark, FARE, fare_model.path, tmp_path / "few")
+    with pytest.raises(ValueError, match="r2 of .* not a finite number"):
+        evaluate(spark, FARE, fare_model.path, tmp_path / "few", min_rows=99)
 
 
 def test_prediction_passes_on_only_what_is_there_and_guards_its_output(spark, fare_model, tmp_path):

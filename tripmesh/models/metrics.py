@@ -5,7 +5,7 @@ All metrics of all groups come from one aggregation, however many models or spli
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ def aggregate_metrics(scored: DataFrame, by: Sequence[Column | str], names: Sequ
 
 
 def measure(scored: DataFrame, by: Sequence[str], target: Target, min_rows: int = 1) -> dict[tuple[str, ...], Metrics]:
-    """Fetch the metrics of a few models or splits. All must be finite; only the percentage error may be missing."""
+    """Fetch the metrics of a few models or splits. Each is finite, or None where the labels leave it undefined."""
     names = list(metric_schema(target))
     rows = aggregate_metrics(scored, by, names).collect()
     fewest = min((row.n_rows for row in rows), default=0)
@@ -64,11 +64,17 @@ def measure(scored: DataFrame, by: Sequence[str], target: Target, min_rows: int
     found = {row[: len(by)]: {name: row[name] for name in names} for row in rows}
     for group, metrics in found.items():
         for name, value in metrics.items():
-            if value is not None or name != "mape_percent":
+            if value is not None:
                 require_finite(f"{name} of {' on '.join(group)}", value)
     return found
 
 
+def require_r2(measured: Mapping[tuple[str, ...], Metrics]) -> None:
+    """Refuse metrics that were measured on rows whose labels are all equal, where R² divides by zero."""
+    for group, metrics in measured.items():
+        require_finite(f"r2 of {' on '.join(group)}", metrics["r2"])
+
+
 def run_metrics(scored: DataFrame) -> DataFrame:
     """RMSE, MAE and R² per scored run, and the percentage error for fare runs."""
     metrics = aggregate_metrics(scored, RUN, ["n_rows", "rmse", "mae", "r2", "mape_percent"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmesh.models.features import FEATURES, Target, usable_trips, with_features
 from tripmesh.models.holdout import score_side_by_side
-from tripmesh.models.metrics import aggregate_metrics, measure, metric_schema
+from tripmesh.models.metrics import aggregate_metrics, measure, metric_schema, require_r2
 from tripmesh.models.store import load_model
 from tripmesh.schemas import COORDINATES, MONTH
 from tripmesh.sources.literals import small_table
@@ -48,6 +48,7 @@ def evaluate_models(
         raise ValueError(f"the row minimum must be at least 1, not {min_rows}")
     featured = with_features(usable_trips(trips, target)).select(*FEATURES, target.label)
     measured = measure(score_side_by_side(featured, target, models, {}), ["model"], target, min_rows)
+    require_r2(measured)
     rows = ((path, *measured[path,].values()) for path in models)
     return small_table(trips.sparkSession, {"model_path": "string", **metric_schema(target)}, rows)
 
