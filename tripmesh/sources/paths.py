@@ -90,9 +90,9 @@ class StoragePath:
         """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
-    def make_scratch_folder(self, purpose: str) -> StoragePath:
+    def make_scratch_folder(self, purpose: str) -> ScratchFolder:
         """Create a new, uniquely named subfolder that lasts as long as the Spark application."""
-        scratch = self / f"{purpose}-{unique_name()}"
+        scratch = ScratchFolder(self.spark, self / f"{purpose}-{unique_name()}")
         scratch.make_folder()
         self._files.deleteOnExit(scratch._path)
         return scratch
@@ -165,4 +165,13 @@ class StoragePath:
         return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
 
+class ScratchFolder(StoragePath):
+    """A folder that this run made for itself, and therefore the only kind that it may remove."""
+
+    def remove(self) -> None:
+        """Free the space before the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
 Location = str | os.PathLike | StoragePath

@@ -9,10 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.sources.parquet import read_back, write_parquet
-from tripmesh.sources.paths import StoragePath
+from tripmesh.sources.paths import ScratchFolder, StoragePath
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> StoragePath:
+def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     """A new folder under ``spark.checkpoint.dir``, removed when the application ends.
 
     Only a session that runs on one machine may leave that setting out.
