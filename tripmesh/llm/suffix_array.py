@@ -72,7 +72,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
 
 
 def merge_runs(strings: np.ndarray, run_bounds: np.ndarray) -> np.ndarray:
-    """For each row of a byte matrix, the index of the first equal row. Each run is sorted and free of repeats.
+    """For each row of a byte matrix, the index of the first equal row. Each run of rows is sorted.
 
     Runs are merged in pairs until one is left: each string of the second run finds its place in the first by binary
     search. A pair's number leads its strings, so that one search serves all pairs.
@@ -82,7 +82,10 @@ def merge_runs(strings: np.ndarray, run_bounds: np.ndarray) -> np.ndarray:
     keys["string"] = np.ascontiguousarray(strings).view(f"S{width}").ravel()
     keys, pair_view = keys.view(f"S{keys.itemsize}"), keys.dtype
     run = np.repeat(np.arange(len(run_bounds) - 1), np.diff(run_bounds))
-    row, equal_rows = np.arange(size), []
+    keys.view(pair_view)["pair"] = run
+    distinct = arrays.is_first(keys)
+    keys, row, run = keys[distinct], np.flatnonzero(distinct), run[distinct]
+    equal_rows = [(np.flatnonzero(~distinct), row[np.cumsum(distinct)[~distinct] - 1])]
     while size and run[-1]:
         keys.view(pair_view)["pair"] = run // 2
         first, second = np.flatnonzero(run % 2 == 0), np.flatnonzero(run % 2)

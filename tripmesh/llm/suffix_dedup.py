@@ -3,7 +3,7 @@
 1. Screening. Every string has an anchor, the smallest fingerprint among its shorter substrings. A string whose
    anchor occurs nowhere else cannot repeat, so only the passages around repeated anchors go on.
 2. Shards. Passages are sorted so that similar ones meet, and cut into shards. A shard's suffix array and common
-   prefixes settle the repeats within it, and leave one sorted run of its distinct strings.
+   prefixes settle the repeats within it, and leave one sorted run: each string as its first document has it.
 3. Merging. Runs are dealt to buckets by anchor. Equal strings share their anchor, and so do most neighbouring ones,
    which therefore travel as one excerpt. A bucket merges the runs of all shards by binary search.
 
@@ -165,7 +165,7 @@ def _passages(texts: DataFrame, suspects: DataFrame, width: int, stride: int) ->
 def _settle_shards(
     passages: Iterator[pa.RecordBatch], width: int, shard_bytes: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per shard, the spans that an earlier document of the shard has, and the runs of all its distinct strings."""
+    """Per shard, the spans that an earlier document of the shard has, and the runs of all other strings."""
     for rows in arrays.blocks(passages, shard_bytes):
         text, bounds = arrays.unpack(rows["text"], np.uint8)
         columns = [*(rows[name].to_numpy() for name in (*KEY, "start")), np.diff(bounds)]
@@ -175,10 +175,10 @@ def _settle_shards(
         string = np.cumsum(common_prefixes(text, order, width) < width)[whole]
         order = order[whole]
         late = _after_first_document(shard.document_ids(order), string)
-        distinct = order[~late][arrays.is_first(string[~late])]
+        earliest = order[~late]
         anchors = np.concatenate([of_slice for _, _, of_slice in _anchors(text, width)])
         spans = shard.spans(order[late])
-        runs = shard.runs(distinct, (anchors[distinct] % buckets).astype(np.int64))
+        runs = shard.runs(earliest, (anchors[earliest] % buckets).astype(np.int64))
         parts = [_as_struct(spans, "span"), _as_struct(runs, "run")]
         yield from pa.concat_tables(parts, promote_options="default").to_batches()
 
