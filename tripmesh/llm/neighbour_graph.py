@@ -1,5 +1,8 @@
 """A robust-pruned graph over one shard of vectors, built and searched for many points at a time.
 
+Inner products are no distances, so the graph is built among the vectors' inversions in a sphere (Zhou et al., 2019).
+That leaves vectors of equal length as they are, and makes long vectors, which win most searches, near to all others.
+
 Edges are a matrix with a row per node and one more. The number of nodes stands for "no node" and pads all rows.
 """
 
@@ -13,6 +16,9 @@ from tripmesh.llm import arrays
 
 BATCH = 256
 
+# While finding its way, a search treats lengths beyond this multiple or fraction of the median as equal.
+_LENGTH_RANGE = 1e6
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -29,14 +35,14 @@ class GraphSettings:
 
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[np.ndarray, int]:
     """The edges among distinct vectors, and the node at which searches start."""
-    size, points = len(vectors), on_sphere(vectors)
-    entry = int(np.argmax(points[:size] @ points.mean(axis=0)))
+    size, points = len(vectors), inverted(vectors)
+    entry = int(points[:size, -1].argmax())
     # Spare places let a node gather several reverse edges before it has to be pruned again.
     edges = np.full((size + 1, settings.degree + settings.degree // 3), size, dtype=np.int32)
     waiting = np.random.default_rng(settings.seed).permutation(np.delete(np.arange(size), entry))
     while len(waiting):
         batch, waiting = np.split(waiting, [min(BATCH, (size - len(waiting)) // 4 + 1)])
-        _, visited = beam_search(points, edges, entry, points[batch], settings.build_width)
+        _, visited = beam_search(points, edges, entry, _seeking(points[batch]), settings.build_width)
         edges[batch, : settings.degree] = robust_prune(points, batch, visited, settings)
         _add_reverse_edges(points, edges, batch, settings)
     pruned = robust_prune(points, np.arange(size + 1), edges, settings)
@@ -46,26 +52,29 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[np.ndarra
     return np.column_stack([pruned, ring]), entry
 
 
-def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """The vectors scaled alike and lifted to length 1 by one more coordinate, followed by a row for "no node".
+def searchable(vectors: np.ndarray) -> np.ndarray:
+    """The vectors scaled alike to single precision, followed by a row for "no node"."""
+    lengths = np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0)
+    relative = np.clip(lengths / np.median(lengths), 1 / _LENGTH_RANGE, _LENGTH_RANGE)
+    return np.pad(vectors / lengths * relative, [(0, 1), (0, 0)]).astype(np.float32)
 
-    For a query whose last coordinate is 0, the nearest of these points has the largest original inner product.
-    """
-    scaled = vectors / np.abs(vectors).max()
-    scaled /= np.linalg.norm(scaled, axis=1).max()
-    lift = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))
-    return np.pad(np.column_stack([scaled, lift]), [(0, 1), (0, 0)]).astype(np.float32)
+
+def inverted(vectors: np.ndarray) -> np.ndarray:
+    """The inversions of ``searchable`` points, each followed by minus half its squared length."""
+    points = searchable(vectors)
+    points[:-1] /= np.square(points[:-1]).sum(axis=1, keepdims=True)
+    return np.column_stack([points, -np.square(points).sum(axis=1) / 2])
 
 
 def as_queries(vectors: np.ndarray) -> np.ndarray:
-    """Query vectors in the space of ``on_sphere``."""
-    return np.pad(vectors / np.abs(vectors).max(axis=1, keepdims=True), [(0, 0), (0, 1)]).astype(np.float32)
+    """Query vectors in single precision, whatever their lengths."""
+    return (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
 
 
 def beam_search(
     points: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the ``width`` nearest nodes found, in no order, and the nodes that were expanded on the way."""
+    """Per query, the ``width`` nodes found of largest inner product, in no order, and those expanded on the way."""
     nothing, rows = len(points) - 1, np.arange(len(queries))
     seen = np.zeros((len(queries), len(points)), dtype=bool)
     seen[:, [entry, nothing]] = True
@@ -98,9 +107,9 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     for start in range(0, len(nodes), BATCH):
         own = candidates[start : start + BATCH]
         rows, places = np.arange(len(own)), points[own]
-        # On the unit sphere, one minus the inner product is half the squared distance.
-        distance = np.where(own == nothing, np.inf, 1 - _products(places, points[nodes[start : start + BATCH]]))
-        detour = settings.relaxation**2 * (1 - places @ places.transpose(0, 2, 1))
+        distance = _distances(points[nodes[start : start + BATCH], None], places)[:, 0]
+        distance[own == nothing] = np.inf
+        detour = settings.relaxation**2 * _distances(places, places)
         for slot in range(settings.degree):
             nearest = distance.argmin(axis=1)
             chosen[start + rows, slot] = np.where(np.isfinite(distance[rows, nearest]), own[rows, nearest], nothing)
@@ -123,6 +132,18 @@ def _add_reverse_edges(points: np.ndarray, edges: np.ndarray, batch: np.ndarray,
     edges[targets[crowded], : settings.degree] = robust_prune(points, targets[crowded], merged[crowded], settings)
 
 
+def _seeking(points: np.ndarray) -> np.ndarray:
+    """Inverted points as queries, whose inner product with another is the larger the nearer that one is."""
+    queries = points.copy()
+    queries[..., -1] = 1
+    return queries
+
+
+def _distances(stacks: np.ndarray, other_stacks: np.ndarray) -> np.ndarray:
+    """Half the squared distances between the inverted points of each stack and those of its counterpart."""
+    return -stacks[:, :, -1:] - _seeking(stacks) @ other_stacks.transpose(0, 2, 1)
+
+
 def _products(stacks: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """The inner products of each stack of points with its own vector."""
     return (stacks @ vectors[:, :, None])[:, :, 0]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmesh.llm import arrays
-from tripmesh.llm.neighbour_graph import BATCH, GraphSettings, as_queries, beam_search, build_graph, on_sphere
+from tripmesh.llm.neighbour_graph import BATCH, GraphSettings, as_queries, beam_search, build_graph, searchable
 from tripmesh.llm.workspace import keep
 
 SHARD_VECTORS = 8192
@@ -44,7 +44,7 @@ class GraphIndex:
         dealt = _usable(embeddings).withColumn("shard", _one_of(math.ceil(embeddings.count() / shard_size)))
         return cls(keep(dealt.groupBy("dimension", "shard").applyInArrow(lambda rows: _nodes(rows, settings), _NODES)))
 
-    def search(self, queries: DataFrame, k: int = 20, width: int = 96, block_size: int = BLOCK_QUERIES) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 20, width: int = 160, block_size: int = BLOCK_QUERIES) -> DataFrame:
         """Each query's ``k`` nearest rows found, or all if there are fewer, leaving out the row with its own id.
 
         The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the original
@@ -114,7 +114,7 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, width: int) -> pa.
     nodes = nodes.sort_by("node")
     vectors, entry = _matrix(nodes["vector"], np.float64), int(nodes["is_entry"].to_numpy().argmax())
     edges = np.pad(_matrix(nodes["edges"], np.int32), [(0, 1), (0, 0)], constant_values=len(vectors))
-    points, components = on_sphere(vectors), np.ascontiguousarray(vectors.T)
+    points, components = searchable(vectors), np.ascontiguousarray(vectors.T)
     ids = pc.list_flatten(nodes["vec_ids"]).to_numpy()
     id_bounds = arrays.offsets(pc.list_value_length(nodes["vec_ids"]).to_numpy())
     hits = []
