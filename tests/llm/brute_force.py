@@ -125,3 +125,13 @@ def capped_targets(sizes, weights, budget, max_copies=3):
         if not over:
             return targets
         full |= over
+
+
+def best_fit_decreasing(lengths, capacity):
+    """How many bins it takes to put each item, longest first, into the tightest gap."""
+    gaps = Counter()
+    for length in sorted(lengths, reverse=True):
+        gap = min((gap for gap, bins in gaps.items() if bins and gap >= length), default=capacity)
+        gaps[gap] -= gap < capacity
+        gaps[gap - length] += 1
+    return gaps.total()

@@ -34,8 +34,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_size: int = GROUP
         raise ValueError(f"{n_unfit} pieces have no length from 1 to {capacity}")
 
     def pack_group(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by([("length", "descending"), ("number", "ascending")])
-        opener, offset = sum_of_squares(ordered["length"].to_pylist(), capacity)
+        ordered = group.sort_by("number")
+        opener, offset = pack_lengths(ordered["length"].to_numpy(), capacity)
         return pa.table({"number": ordered["number"], "sequence_id": ordered["number"].take(opener), "offset": offset})
 
     short = numbered.where(length < capacity).select(F.col(number).alias("number"), length.alias("length"))
@@ -56,9 +56,29 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), parts["doc_id"].alias("doc_ids"), parts["length"].alias("lengths"))
 
 
-def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """For each item shorter than the capacity, the item that opened its bin, and its offset in the bin.
 
+    The rule expects an endless stream and ends with bins kept open for items that never come. So the items of those
+    bins are packed again, longest first and without opening a bin needlessly. Where packing all items in that way
+    takes fewer bins, as it does when many are short, that packing is used.
+    """
+
+    def repacked(items: np.ndarray, opener: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        items = items[np.argsort(-lengths[items], kind="stable")]
+        first, offset[items] = sum_of_squares(lengths[items].tolist(), capacity, open_freely=False)
+        opener[items] = items[first]
+        return opener, offset
+
+    opener, offset = sum_of_squares(lengths.tolist(), capacity)
+    in_open_bins = np.flatnonzero(np.bincount(opener, lengths)[opener] < capacity)
+    packings = (repacked(items, opener.copy(), offset.copy()) for items in (in_open_bins, np.arange(len(lengths))))
+    return min(packings, key=lambda packing: np.count_nonzero(packing[1] == 0))
+
+
+def sum_of_squares(lengths: list[int], capacity: int, open_freely: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Place the items in turn. Unless bins may open freely, a new one is only taken for an item that fits no other.
+
     Of equally good places an open bin goes before a new one, and a tighter gap before a wider one.
     """
     opener, offset = np.arange(len(lengths)), np.zeros(len(lengths), dtype=np.int64)
@@ -70,7 +90,7 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
         change = np.where(roomy > 0, 2 * (counts[:-length] - roomy + 1), np.inf)
         change[0] -= 1
         left = int(change.argmin())
-        if change[left] <= 2 * counts[capacity - length] + 1:
+        if roomy[left] and not (open_freely and 2 * counts[capacity - length] + 1 < change[left]):
             opener[item], offset[item] = bins[left + length].pop(), capacity - left - length
             counts[left + length] -= 1
         else:
