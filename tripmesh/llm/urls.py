@@ -6,15 +6,13 @@ never shuffled. The possible hits go to an exact hash join with the list, which
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmesh.llm.bloom import MAX_BLOCKS, with_possible_hit
 from tripmesh.llm.documents import unused_name
 from tripmesh.llm.expressions import ascii_lower
 from tripmesh.llm.workspace import keep
@@ -22,10 +20,6 @@ from tripmesh.operators.columns import with_computed_once
 
 ALLOW, BLOCK = "allow", "block"
 
-# A block is one cache line: eight words, in each of which a URL sets one bit. The filter takes at most 64 MB.
-_BLOCK_WORDS = 8
-MAX_BLOCKS = 1 << 20
-
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|ref|fbclid|gclid)(=|$)"
 
@@ -64,33 +58,20 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.rtrim(F.concat(host, path, F.lit("?"), query), F.lit("?")))
 
 
-def mark_listed(pages: DataFrame, listed: DataFrame, bits_per_url: int = 16, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+def mark_listed(pages: DataFrame, listed: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """Add ``listed``: whether the canonical form of a page's ``url`` is that of a ``url`` in the list.
 
     A list too long for ``max_blocks`` lets more URLs through to the join, which changes no result.
     """
     urls = keep(listed.select(canonical_url(F.col("url")).alias("url")).dropna().distinct())
-    blocks = min(max(math.ceil(urls.count() * bits_per_url / (64 * _BLOCK_WORDS)), 1), max_blocks)
-    canonical, entry, possible, hit = (unused_name(pages, stem) for stem in ("canonical", "entry", "possible", "hit"))
-
-    bloom = F.broadcast(bloom_filter(urls, blocks).select(F.struct("*").alias(entry)))
-    url = F.col(canonical)
-    spelt = with_computed_once(pages, {canonical: canonical_url(F.col("url"))})
-    looked_up = spelt.join(bloom, _block(url, blocks) == F.col(entry)["block"], "left")
-    all_set = reduce(and_, (F.col(entry)["words"][word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits(url))))
-    screened = looked_up.withColumn(possible, url.isNotNull() & all_set.eqNullSafe(True)).drop(entry)
-
+    canonical, possible, hit = (unused_name(pages, stem) for stem in ("canonical", "possible", "hit"))
+    spelt, url = with_computed_once(pages, {canonical: canonical_url(F.col("url"))}), F.col(canonical)
+    screened = with_possible_hit(spelt, url, urls, possible, max_blocks)
     joined = screened.where(F.col(possible)).join(urls.toDF(hit).hint("shuffle_hash"), url == F.col(hit), "left")
     cleared = screened.where(~F.col(possible)).withColumn(hit, F.lit(None).cast("string"))
     return joined.union(cleared).withColumn("listed", F.col(hit).isNotNull()).drop(canonical, possible, hit)
 
 
-def bloom_filter(urls: DataFrame, blocks: int) -> DataFrame:
-    """The filter of canonical URLs: each ``block`` that has a bit set, with its ``words``."""
-    words = F.array(*(F.bit_or(bit) for bit in _bits(F.col("url"))))
-    return urls.groupBy(_block(F.col("url"), blocks).alias("block")).agg(words.alias("words"))
-
-
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], listed: DataFrame) -> DataFrame:
     """Every row with the ``host`` and ``path`` of its ``url``, ``listed``, the ``rule`` that fits and a ``verdict``.
 
@@ -100,7 +81,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], listed: DataFrame) ->
     """
     host, path = F.col("host"), F.col("path")
 
-    def of_best_rule(value) -> list[Column]:
+    def of_best_rule(value: Callable[[UrlRule], str]) -> list[Column]:
         return [
             F.when(((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path), value(rule))
             for rule in sorted(rules, key=lambda rule: -len(str(rule)))
@@ -114,13 +95,3 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], listed: DataFrame) ->
 
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
-
-
-def _block(url: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(blocks))
-
-
-def _bits(url: Column) -> list[Column]:
-    """For each word of the URL's block, a mask of one bit, chosen by six bits of a second hash."""
-    choices = (F.shiftright(F.xxhash64(F.lit(1), url), 6 * word).bitwiseAND(63) for word in range(_BLOCK_WORDS))
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), choice.cast("int")) for choice in choices]
