@@ -1,6 +1,7 @@
 """H3 cells against ids from the grid's public documentation, stored ids, and the grid's own laws."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.rows import MIDTOWN, column, tuples
 from tripmesh.functions import cell_ids
-from tripmesh.functions.cell_grid import PENTAGON_HOME_FACES
+from tripmesh.functions.cell_grid import PENTAGON_HOME_FACES, face_frames
 from tripmesh.functions.geo import great_circle
-from tripmesh.operators.cells import with_cell, with_cell_centre
+from tripmesh.operators.cells import with_cell, with_cell_centre, with_cell_corners, with_neighbour_cells
 from tripmesh.sources.literals import small_table
 from tripmesh.sources.tables import read_table
 
@@ -80,11 +81,38 @@ def test_points_around_the_twelve_pentagons(spark):
     assert_points_lie_in_their_cells(points(spark, near.tolist()).repartition(8))
 
 
-@pytest.mark.parametrize("resolution", [0, 1, 2, 3])
-def test_every_cell_holds_its_own_centre(spark, resolution):
+def test_points_on_both_sides_of_all_thirty_face_edges(spark):
+    normals, draw = face_frames()[0], np.random.default_rng(5)
+    one, other = (np.repeat(normals[side], 500, axis=0) for side in np.nonzero(np.triu(normals @ normals.T > 0.7, 1)))
+    assert len(one) == 30 * 500
+    along, across = draw.uniform(-1.73, 1.73, (len(one), 1)), draw.normal(0, 3e-4, (len(one), 1))
+    x, y, z = (one + other + along * np.cross(one, other) + across * (one - other)).T
+    near = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)]).T
+    assert_points_lie_in_their_cells(points(spark, near.tolist()).repartition(8))
+
+
+def all_cells(spark, resolution):
     path = F.shiftleft("id", 3 * (cell_ids.MAX_RESOLUTION - resolution))
     text = F.lower(F.hex(path.bitwiseOR(cell_ids.fixed_bits(resolution))))
-    valid = spark.range(128 * 8**resolution).select(text.alias("cell")).where(cell_ids.is_valid_cell(F.col("cell")))
+    return spark.range(128 * 8**resolution).select(text.alias("cell")).where(cell_ids.is_valid_cell(F.col("cell")))
+
+
+@pytest.mark.parametrize("resolution", [0, 1, 2])
+def test_three_cells_meet_in_every_corner_and_neighbours_share_two_corners(spark, resolution):
+    valid, corners = all_cells(spark, resolution), {}
+    for cell, _, lat, lon in tuples(with_cell_corners(valid, "cell", "side", "lat", "lon")):
+        corners.setdefault(cell, []).append((round(lat, 5), round(lon, 5)))
+    assert Counter(map(len, corners.values())) == {6: 120 * 7**resolution - 10, 5: 12}
+    assert set(Counter(corner for ring in corners.values() for corner in ring).values()) == {3}
+    # Outlines that all turn the same way pass every edge once in each direction.
+    owners = {(ring[side - 1], ring[side]): cell for cell, ring in corners.items() for side in range(len(ring))}
+    across_edges = sorted((cell, owners[edge[::-1]]) for edge, cell in owners.items())
+    assert tuples(with_neighbour_cells(valid, "cell", "neighbour", resolution)) == across_edges
+
+
+@pytest.mark.parametrize("resolution", [0, 1, 2, 3])
+def test_every_cell_holds_its_own_centre(spark, resolution):
+    valid = all_cells(spark, resolution)
     counts = with_cell_of_centre(valid, resolution).agg(F.count("*"), F.count_if(F.col("cell") == F.col("again")))
     assert set(counts.first()) == {2 + 120 * 7**resolution}
 

@@ -158,6 +158,21 @@ def anchors() -> dict[tuple[int, int], Placement]:
     return {(place.base_cell, turn_digit(place.lead, place.turns)): place for place in nearest_last}
 
 
+@cache
+def pentagon_sides() -> dict[int, list[tuple[Placement, int]]]:
+    """Per pentagon its five faces counter-clockwise, each with the direction, in sixths, towards that face's middle."""
+    normals, _ = face_frames()
+    sides = {}
+    for cell, home in PENTAGON_HOME_FACES.items():
+        places = [place for place in placements() if place.base_cell == cell and place.lead == 0]
+        up = _on_surface(places[0].face, places[0].i + places[0].j * OMEGA)
+        spokes, first = np.cross(up, normals), np.cross(up, normals[home])
+        angles = np.arctan2(np.cross(first, spokes) @ up, spokes @ first)
+        in_order = (places[index] for index in np.argsort([angles[place.face] for place in places]))
+        sides[cell] = [(place, _sixths(-(place.i + place.j * OMEGA))) for place in in_order]
+    return sides
+
+
 def _sixths(direction: complex) -> int:
     return round(cmath.phase(direction) * 3 / math.pi)
 

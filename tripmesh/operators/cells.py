@@ -1,4 +1,4 @@
-"""H3 cells of points, and centres of cells, computed with Spark's built-in functions only.
+"""H3 cells of points, and centres, corners and neighbours of cells, computed with Spark's built-in functions only.
 
 Both directions are a short chain of projections over constant lookup tables. They need no shuffle,
 no Python worker and no native library, and they work on streams. The formulas are SQL text because
@@ -7,6 +7,8 @@ building them from ``Column`` objects would cost hundreds of calls into the JVM
 
 from __future__ import annotations
 
+import cmath
+import math
 from functools import cache
 from itertools import product
 
@@ -36,16 +38,55 @@ def with_cell(
 
 def with_cell_centre(cells: DataFrame, cell: str, lat_output: str, lon_output: str) -> DataFrame:
     """Add each cell's centre in degrees; null unless the text is a valid id, of any resolution."""
+    centres = _compute(_compute(_with_parts(cells, cell), _digits_to_face_plane()), _face_plane_to_degrees())
+    return _keep(centres, cells, {lat_output: "_lat", lon_output: "_lon"})
+
+
+def with_cell_corners(cells: DataFrame, cell: str, side_output: str, lat_output: str, lon_output: str) -> DataFrame:
+    """One row per corner of each valid cell, six or for a pentagon five, with sides counted counter-clockwise from 0."""
+    corners = _around_centre(cells, cell, distance=1 / math.sqrt(3), sixths=0.5)
+    return _keep(corners, cells, {side_output: "_side", lat_output: "_lat", lon_output: "_lon"})
+
+
+def with_neighbour_cells(
+    cells: DataFrame, cell: str, output: str, resolution: int = cell_ids.TRIP_RESOLUTION
+) -> DataFrame:
+    """One row per cell that shares an edge with a valid cell of this resolution, found by a point beyond that edge."""
+    beyond = _keep(_around_centre(cells, cell, distance=0.75, sixths=0), cells, {"_at_lat": "_lat", "_at_lon": "_lon"})
+    return with_cell(beyond, "_at_lat", "_at_lon", output, resolution).drop("_at_lat", "_at_lon")
+
+
+def _with_parts(cells: DataFrame, cell: str) -> DataFrame:
     text = F.col(cell)
-    parts = with_computed_once(
-        cells,
-        {
-            "_base": F.when(cell_ids.is_valid_cell(text), cell_ids.base_cell(text)),
-            "_digits": F.translate(cell_ids.child_digits(text), "7", "0"),
-        },
+    base = F.when(cell_ids.is_valid_cell(text), cell_ids.base_cell(text))
+    digits = F.translate(cell_ids.child_digits(text), "7", "0")
+    return with_computed_once(cells, {"_base": base, "_digits": digits, "_level": cell_ids.cell_resolution(text)})
+
+
+def _around_centre(cells: DataFrame, cell: str, distance: float, sixths: float) -> DataFrame:
+    """Per ``_side`` of each valid cell, the point at a distance from its centre, in units of the cells' spacing.
+
+    The point lies ``sixths`` of a circle further on than the neighbour on that side. A pentagon is centred on the
+    corner of five faces, so each of its sides is laid out in another face.
+    """
+    parts = _with_parts(cells, cell).where("_base IS NOT NULL")
+    is_pentagon = F.col("_base").isin(*grid.PENTAGON_HOME_FACES) & F.col("_digits").rlike("^0+$")
+    sides = parts.withColumn("_pentagon", is_pentagon).selectExpr("*", "explode(sequence(0, if(_pentagon, 4, 5))) AS _side")
+    by_face = lookup_table_sql(
+        ([[at.face, at.i, at.j, way] for at, way in grid.pentagon_sides().get(base, ())] for base in range(grid.BASE_CELLS)),
+        "array<array<int>>",
     )
-    centres = _compute(_compute(parts, _digits_to_face_plane()), _face_plane_to_degrees())
-    return _keep(centres, cells, {lat_output: "_lat", lon_output: "_lon"})
+    bearing = f"(if(_pentagon, _anchor[3], _side) + {sixths}D) * pi() / 3"
+    bearing += f" - _level % 2 * {cmath.phase(grid.TO_ODD_RESOLUTION)}D"
+    reach = f"{distance}D * pow(7, -_level / 2)"
+    anchored, framed, placed, in_space = _digits_to_face_plane()
+    steps = [
+        anchored | {"_anchor": f"if(_pentagon, {by_face}[_base][_side], {anchored['_anchor']})"},
+        framed,
+        {"_u": f"{placed['_u']} + {reach} * cos({bearing})", "_v": f"{placed['_v']} + {reach} * sin({bearing})"},
+        in_space,
+    ]
+    return _compute(_compute(sides, steps), _face_plane_to_degrees())
 
 
 def _compute(rows: DataFrame, steps: list[Formulas]) -> DataFrame:

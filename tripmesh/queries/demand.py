@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmesh.operators import demand
+from tripmesh.operators import demand, zones
 from tripmesh.sources.tables import read_table
 
 
@@ -13,6 +13,16 @@ def cell_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.cells_in_use(read_table(spark, data_dir, "silver_trips"))
 
 
+def cell_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corners of every cell in use, so that a map can draw hexagons instead of dots."""
+    return zones.cell_outlines(read_table(spark, data_dir, "silver_trips"))
+
+
+def hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's busy pickup cells, joined into contiguous zones with their trips and fares."""
+    return zones.hotspot_zones(read_table(spark, data_dir, "silver_trips"))
+
+
 def parent_cell_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and fares per ancestor cell at resolutions 5, 6 and 7, for coarser map zoom levels."""
     return demand.rollup_to_ancestors(read_table(spark, data_dir, "silver_trips"))
