@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -112,6 +113,15 @@ def test_the_seed_decides_the_forest(spark, medium_data):
     assert first == again != other
 
 
+def test_the_forest_does_not_depend_on_the_cores_or_on_how_the_input_is_divided(spark, medium_data, monkeypatch):
+    training, guesses = Holdout.of(read_table(spark, medium_data, "silver_trips"), FARE).training_set(), []
+    for cores in (1, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = RandomForest(trees=3, max_depth=3).fit(training._replace(rows=training.rows.repartition(cores)))
+        guesses.append(tuples(model.transform(training.rows), F.round("prediction", 9)))
+    assert guesses[0] == guesses[1]
+
+
 def test_each_point_of_the_boosting_curve_is_the_error_of_a_model_stopped_there(spark, trips_path):
     holdout = Holdout.of(spark.read.parquet(trips_path), DURATION)
     curve = errors_by_round(holdout, BoostedTrees(rounds=3, max_depth=3))

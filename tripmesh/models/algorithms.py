@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.models.features import FEATURES
+from tripmesh.operators.columns import repeated
 from tripmesh.sources.scratch import enable_checkpoints
 from tripmesh.validation import require_finite
 
 DEFAULT_SEED = 42
 
+# Over how many tasks tree fitting spreads rows that are neither very few nor very many. Subsamples are drawn per task,
+# so this is a setting of the model and does not follow the cluster's size.
+DEFAULT_TASKS = 8
+
 # Tree fitting shuffles a histogram per task and level, so a task needs enough rows to be worth one.
 _FEWEST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 1_000_000
@@ -59,6 +64,7 @@ class BoostedTrees:
     max_depth: int = 8
     max_bins: int = 64
     subsampling: float = 0.8
+    tasks: int = DEFAULT_TASKS
 
     def fit(self, training: TrainingSet, seed: int = DEFAULT_SEED) -> PipelineModel:
         """Fit one tree per round on the errors of those before it."""
@@ -74,6 +80,7 @@ class RandomForest:
     max_depth: int = 10
     max_bins: int = 64
     subsampling: float = 0.8
+    tasks: int = DEFAULT_TASKS
 
     def fit(self, training: TrainingSet, seed: int = DEFAULT_SEED) -> PipelineModel:
         """Fit all trees at once. Remembering each row's nodes spares walking from the roots at every level."""
@@ -134,18 +141,17 @@ def _fit_trees(
     """Fit on an evenly spread checkpoint of the vectors.
 
     Fitting takes hundreds of passes that pair rows by position. From a checkpoint, the rows that a lost
-    executor held come back in the same order, and no task carries the plan that made them. Sorting each
-    task's rows lets the same seed draw the same subsamples on every run over the same files.
+    executor held come back in the same order, and no task carries the plan that made them. Rows are dealt
+    to tasks by content and sorted there, so the same seed draws the same subsamples from the same rows on any cluster.
     """
-    spark = training.rows.sparkSession
-    enable_checkpoints(spark)
+    enable_checkpoints(training.rows.sparkSession)
     tasks = max(
-        min(math.ceil(training.n_rows / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
+        min(math.ceil(training.n_rows / _FEWEST_ROWS_PER_TASK), settings.tasks),
         math.ceil(training.n_rows / _MOST_ROWS_PER_TASK),
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     columns = (*FEATURES, training.label)
-    spread = training.rows.select(*columns).repartition(tasks).sortWithinPartitions(*columns)
+    spread = repeated(training.rows.groupBy(*columns).count(), "count", tasks).sortWithinPartitions(*columns)
     vectors = assembler.transform(spread).select("features", training.label).checkpoint()
     estimator.setParams(
         labelCol=training.label,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.models.features import FEATURES, usable_trips, with_features
@@ -17,13 +17,18 @@ def feature_shifts(holdout: Holdout, requests: DataFrame) -> DataFrame:
     """
     learnt = holdout.featured("train").select(*FEATURES, F.lit(True).alias("in_train"))
     asked = with_features(usable_trips(requests)).select(*FEATURES, F.lit(False).alias("in_train"))
-    values = learnt.unionByName(asked).unpivot("in_train", list(FEATURES), "feature", "value")
-    train, request = (F.when(side, F.col("value")) for side in (F.col("in_train"), ~F.col("in_train")))
-    shift = F.try_divide(F.avg(request) - F.avg(train), F.stddev_pop(train))
-    return values.groupBy("feature").agg(
-        F.avg(train).alias("train_mean"),
-        F.stddev_pop(train).alias("train_std"),
-        F.avg(request).alias("request_mean"),
-        F.stddev_pop(request).alias("request_std"),
-        F.when(F.min(train) < F.max(train), shift).alias("mean_shift"),
-    )
+
+    def figures(name: str) -> Column:
+        train, request = (F.when(side, F.col(name).cast("double")) for side in (F.col("in_train"), ~F.col("in_train")))
+        shift = F.try_divide(F.avg(request) - F.avg(train), F.stddev_pop(train))
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.avg(train).alias("train_mean"),
+            F.stddev_pop(train).alias("train_std"),
+            F.avg(request).alias("request_mean"),
+            F.stddev_pop(request).alias("request_std"),
+            F.when(F.min(train) < F.max(train), shift).alias("mean_shift"),
+        )
+
+    all_features = learnt.unionByName(asked).agg(F.array(*map(figures, FEATURES)).alias("features"))
+    return all_features.select(F.inline("features"))

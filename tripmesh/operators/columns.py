@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_PER_BUNDLE = 256
+
 
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Append columns in place of any with their names, evaluating each once per row however it is used later.
@@ -25,6 +27,18 @@ def row_per_case(cases: list[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*(F.struct(*named(case)) for case in cases)))
 
 
+def repeated(rows: DataFrame, count: str, tasks: int | None = None) -> DataFrame:
+    """Each distinct row as often as its ``count`` column says, without that column.
+
+    Copies are dealt out in bundles by their content, so even those of one row spread over all tasks, and which task
+    gets a row does not depend on how the input was divided.
+    """
+    bundles = rows.where(F.col(count) > 0).withColumn(count, F.explode(F.sequence(count, F.lit(1), F.lit(-_COPIES_PER_BUNDLE))))
+    spread = bundles.repartition(tasks, *rows.columns) if tasks else bundles.repartition(*rows.columns)
+    copies = F.least(F.col(count), F.lit(_COPIES_PER_BUNDLE)).cast("int")
+    return spread.withColumn(count, F.explode(F.array_repeat(F.lit(0), copies))).drop(count)
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their keys, for ``select`` and ``agg``."""
     return [value.alias(name) for name, value in columns.items()]
