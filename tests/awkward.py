@@ -92,6 +92,8 @@ ODD_ROWS = {
     ],
     "gold_state": [{"start_geo_hash": "no cell", "pickup_hour": 3, "total_trips": 2, "total_recorded_distance": 0.25}],
     "saved_models": [],
+    "load_faults": [{"batch_id": 4, "attempt": attempt, "fault": "délai dépassé"} for attempt in (1, 2, 2, 3)],
+    "batch_recalls": [{"batch_id": batch, "recalled_at": at("2024-03-01")} for batch in (2, 2, None, 77)],
 }
 
 

@@ -5,6 +5,9 @@ from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tripmesh.schemas import LANDING_FILES, RAW_TRIPS, SILVER
 from tripmesh.sources.literals import small_table
 
@@ -89,6 +92,13 @@ def file_table(spark, *rows):
     return table(spark, LANDING_FILES, rows)
 
 
+def send(path, *rows, **options):
+    """Write raw rows as one file, with the types that their values have."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows or [raw_row()]).slice(0, len(rows)), path, **options)
+    return path
+
+
 def records(rows):
     """A result as dictionaries, with times in UTC."""
     return rows.toArrow().to_pylist()

@@ -51,6 +51,14 @@ def test_watching_bronze_gives_the_gold_that_a_rebuild_does(run, lake):
     assert tuples(lake.gold.read()) == streamed != []
 
 
+def test_retracting_a_batch_takes_it_out_of_both_stores(spark, run, lake):
+    run("load {}/incoming --keep-batch --quarantine {}/quarantine " + STORES)
+    batches = tuples(spark.read.parquet(str(lake.silver.path)).select("batch_id").distinct())
+    run(f"retract {batches[0][0]} " + STORES)
+    assert tuples(spark.read.parquet(str(lake.silver.path)).select("batch_id").distinct()) == batches[1:]
+    assert tuples(lake.gold.read()) == tuples(summarise(lake.silver.read()))
+
+
 def test_exploring_reports_its_counts(run, caplog):
     assert "running_avg_fare" in run("explore {}/incoming --trips {}/wide --hotspots {}/hotspots --fraction 0.5")
     assert "of 2500 raw rows" in caplog.text

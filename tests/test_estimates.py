@@ -14,7 +14,7 @@ from tripmesh.queries import demand, model_inputs, scoring, silver, trips
 from tripmesh.queries.common_sql import statement
 from tripmesh.queries.model_inputs_sql import LABELLED
 from tripmesh.queries.trips_sql import HOTSPOTS
-from tripmesh.schemas import RAW_TRIPS
+from tripmesh.schemas import MONTH, RAW_TRIPS
 from tripmesh.sources.tables import read_table, table_path
 
 
@@ -70,9 +70,11 @@ def test_median_errors(spark, awkward_data, awkward_database):
             assert estimate[3] is None
 
 
-def test_the_sample_is_a_fair_twentieth_of_every_batch(spark, medium_data):
-    sample = trips.trip_sample(spark, medium_data)
-    kept = Counter(tuples(plausible_rows(read_table(spark, medium_data, "raw_trips")), *sample.columns))
+@pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
+def test_the_sample_is_a_fair_twentieth_of_every_batch(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    sample = trips.trip_sample(spark, data_dir)
+    kept = Counter(tuples(plausible_rows(read_table(spark, data_dir, "raw_trips")), *sample.columns))
     taken = Counter(tuples(sample))
     assert taken <= kept
     assert taken.total() == pytest.approx(0.05 * kept.total(), abs=math.sqrt(kept.total()) + 2)
@@ -81,6 +83,13 @@ def test_the_sample_is_a_fair_twentieth_of_every_batch(spark, medium_data):
         assert taken_per_batch[batch] == pytest.approx(0.05 * size, abs=1.5 * math.sqrt(size) + 5)
 
 
+def test_a_twentieth_of_very_many_copies_is_sampled(spark, tmp_path):
+    copies = raw_table(spark, raw_row()).selectExpr("*", "explode(sequence(1, 10000)) AS copy").drop("copy")
+    copies.repartition(3).write.parquet(str(tmp_path / "raw"))
+    report = refresh_sample(spark, tmp_path / "raw", tmp_path / "trips", tmp_path / "hotspots")
+    assert tuples(report.hotspots, "total_trips") == [(500,)]
+
+
 def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark, small_data):
     raw = read_table(spark, small_data, "raw_trips")
     assert tuples(stable_sample(raw)) == tuples(stable_sample(raw.repartition(5).checkpoint()))
@@ -116,3 +125,11 @@ def test_exploration_never_replaces_the_incremental_stores(spark, lake):
         refresh_wide_trips(raw, lake.silver.path)
     with pytest.raises(ValueError, match="incremental load"):
         refresh_hotspots(raw, lake.gold.path)
+
+
+def test_exploration_recognises_stores_that_another_program_wrote(spark, small_data, tmp_path):
+    read_table(spark, small_data, "gold_state").write.parquet(str(tmp_path / "gold"))
+    read_table(spark, small_data, "silver_trips").write.partitionBy(*MONTH).parquet(str(tmp_path / "silver"))
+    for store in ("gold", "silver"):
+        with pytest.raises(ValueError, match="incremental load"):
+            refresh_hotspots(raw_table(spark, raw_row()), tmp_path / store)

@@ -1,15 +1,19 @@
 """Loads keep Silver and Gold in agreement, however they are repeated or cut off."""
 
 import math
+import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import MIDTOWN, data_files, raw_row, raw_table, tuples
+from tests.rows import MIDTOWN, at, data_files, plan_of, raw_row, raw_table, send, tuples
 from tripmesh.operators.enrichment import silver_rows
 from tripmesh.operators.gold import summarise
+from tripmesh.plans.files import Quarantine
+from tripmesh.plans.lake import TripLake
 from tripmesh.plans.upsert import insert_unseen_trips, unseen_trips
-from tripmesh.schemas import GOLD_TOTALS, SILVER
+from tripmesh.schemas import GOLD, GOLD_TOTALS, SILVER
 from tripmesh.sources.literals import small_table
 from tripmesh.sources.silver import Month, SilverTable
 
@@ -82,7 +86,9 @@ def test_a_gold_of_plain_files_is_taken_over(spark, lake):
     assert totals(lake) == [(MIDTOWN, 8, 4, 10.0)]
 
 
-@pytest.mark.parametrize("failing_step", ["/pending/", "/silver/pickup_year=2024", "/gold/v", "/merged_totals/"])
+@pytest.mark.parametrize(
+    "failing_step", ["/pending/", "/silver/pickup_year=2024", "/_ready/gold", "/_replaced/gold", "/merged/"]
+)
 def test_a_load_cut_off_at_any_step_is_completed_by_a_restart(spark, lake, fail_rename, failing_step):
     lake.adopt_totals(small_table(spark, GOLD_TOTALS, [(MIDTOWN, 8, 1, 1.0, 1.0, 1.0)]))
     raw = raw_table(spark, raw_row(), LATE)
@@ -97,7 +103,7 @@ def test_a_load_cut_off_at_any_step_is_completed_by_a_restart(spark, lake, fail_
 
 def test_the_next_load_catches_up_with_unfinished_ones(spark, lake, fail_rename):
     raw = raw_table(spark, raw_row())
-    fail_rename(lambda source, target: "/merged_totals/" in target)
+    fail_rename(lambda source, target: "/merged/" in target)
     with pytest.raises(ConnectionError):
         lake.load(raw, "in-gold-but-not-ticked-off")
     lake.append_to_silver(raw, "in-silver-only")
@@ -116,7 +122,7 @@ def test_a_rebuild_mends_a_damaged_gold_and_counts_waiting_loads_once(spark, lak
 
 def test_a_month_repair_cut_off_before_gold_is_completed_by_a_restart(spark, lake, fail_rename):
     lake.load(raw_table(spark, *[raw_row(), LATE] * 3), "replayed")
-    fail_rename(lambda source, target: "/gold/v" in target)
+    fail_rename(lambda source, target: "/_ready/gold" in target)
     with pytest.raises(ConnectionError):
         lake.drop_replayed_rows(Month(2024, 1))
     lake.drop_replayed_rows(Month(2024, 1))
@@ -148,3 +154,95 @@ def test_unseen_trips_are_found_without_reading_other_months(spark, tmp_path, ma
     arriving = raw_table(spark, raw_row(), raw_row(batch_id=3, fare_amt=7.0), raw_row(batch_id=2, fare_amt=7.0))
     with unseen_trips(silver, arriving, max_broadcast_trips) as unseen:
         assert tuples(unseen, "batch_id", "fare_amt") == [(2, 7.0)]
+
+
+@pytest.mark.parametrize("max_broadcast_trips", [0, 100])
+def test_only_the_days_that_arrive_are_asked_of_silver(spark, tmp_path, max_broadcast_trips):
+    silver = SilverTable(spark, tmp_path / "silver")
+    month = [raw_row(trip_pickup_datetime=f"2024-01-{day:02d} 23:59:59") for day in range(1, 32)]
+    insert_unseen_trips(silver, raw_table(spark, *month))
+    with unseen_trips(silver, raw_table(spark, month[4], month[19], raw_row()), max_broadcast_trips) as unseen:
+        (pushed,) = re.findall(r"^PushedFilters: (.*)", plan_of(unseen), re.MULTILINE)
+        assert len(re.findall(r"GreaterThanOrEqual\(start_time.*?LessThan\(start_time", pushed)) == 2
+        assert tuples(unseen, "start_time") == [(at("2024-01-05 08:00"),)]
+
+
+def test_a_second_run_adds_only_late_and_resent_files(lake, tmp_path):
+    first = send(tmp_path / "raw/first.parquet", raw_row(), raw_row())
+    lake.load_files(tmp_path / "raw")
+    os.utime(first, (1e9, 1e9))
+    late = send(tmp_path / "raw/deep/late.parquet", raw_row(fare_amt=1.0))
+    for path in (tmp_path / "raw", tmp_path / "raw/deep", late, tmp_path / "r?w/*.parquet"):
+        lake.load_files(path)
+        assert totals(lake) == [(MIDTOWN, 8, 3, 21.0)]
+    stored = data_files(tmp_path)
+    lake.load_files(tmp_path / "raw")
+    assert data_files(tmp_path) == stored
+
+    send(late, raw_row(fare_amt=2.0))
+    lake.load_files(tmp_path / "raw")
+    assert (lake.silver.read().count(), totals(lake)) == (4, [(MIDTOWN, 8, 4, 23.0)])
+
+
+def test_a_faulty_file_among_good_ones_is_refused_or_set_aside_by_name(spark, lake, tmp_path):
+    send(tmp_path / "raw/a.parquet", raw_row())
+    send(tmp_path / "raw/b/c.parquet", {name: value for name, value in raw_row().items() if name != "trip_distance"})
+    with pytest.raises(ValueError, match="b/c.parquet: lacks required columns: trip_distance"):
+        lake.load_files(tmp_path / "raw")
+    quarantine = Quarantine(spark, tmp_path / "quarantine")
+    lake.load_files(tmp_path / "raw", quarantine=quarantine)
+    assert (totals(lake), tuples(quarantine.faults.read(), "source_file")) == ([(MIDTOWN, 8, 1, 10.0)], [("b/c.parquet",)])
+
+
+def test_a_trip_gets_one_id_whatever_types_its_file_has(lake, tmp_path, set_conf):
+    set_conf("spark.sql.session.timeZone", "Pacific/Chatham")
+    texts = {"trip_pickup_datetime": "2024-01-05 08:00:00.25", "trip_dropoff_datetime": "2024-01-05 08:10:00"}
+    instants = {name: at(text) for name, text in texts.items()}
+    send(tmp_path / "raw/text.parquet", raw_row(**texts))
+    send(tmp_path / "raw/zoned.parquet", raw_row(**instants))
+    send(tmp_path / "raw/old.parquet", raw_row(**instants), use_deprecated_int96_timestamps=True)
+    zoneless = {name: time.replace(tzinfo=None) for name, time in instants.items()}
+    send(tmp_path / "raw/zoneless.parquet", raw_row(**zoneless, passenger_count=1.0))
+    lake.load_files(tmp_path / "raw")
+    assert tuples(lake.silver.read().groupBy("trip_id").count(), "count") == [(4,)]
+
+
+def test_anyone_reads_the_current_gold_at_its_path(spark, lake):
+    def assert_shown(trips):
+        plain = spark.read.parquet(str(lake.gold.path))
+        assert plain.dtypes == list(GOLD.items())
+        assert (tuples(plain), tuples(plain, "total_trips")) == (tuples(lake.gold.read()), [(trips,)])
+
+    lake.load(raw_table(spark, raw_row()), "first")
+    assert_shown(1)
+    small_table(spark, GOLD_TOTALS, [(MIDTOWN, 8, 5, None, 6.0, None)]).write.parquet(str(lake.gold.path), "overwrite")
+    lake.load(raw_table(spark, raw_row()), "after-take-over")
+    assert_shown(6)
+    lake.rebuild_gold()
+    assert_shown(2)
+
+
+@pytest.mark.parametrize("failing_step", ["/pending/", "/retired/", "/_ready/gold"])
+def test_a_retraction_ends_as_if_the_batches_had_never_come(spark, tmp_path, fail_rename, failing_step):
+    nine, ten = ({"trip_pickup_datetime": f"2024-01-05 {hour}:00:00"} for hour in ("09", "10"))
+    staying = [LATE, raw_row(), raw_row(**nine, fare_amt=None), raw_row(**ten, fare_amt=0.0)]
+    faulty = [{}, nine, ten, {"start_lat": 400.0}, {"trip_pickup_datetime": "2024-02-01 11:00:00"}]
+    lake = TripLake(spark, tmp_path / "silver", tmp_path / "gold", keep_batch=True)
+    lake.load(raw_table(spark, *staying, *(raw_row(batch_id=2, **changes) for changes in faulty)), "together")
+    november = data_files(lake.silver.path / Month(2023, 11).folder)
+
+    recalls = small_table(spark, {"batch_id": "bigint"}, [(2,), (2,), (None,), (77,)])
+    fail_rename(lambda source, target: failing_step in target)
+    with pytest.raises(ConnectionError):
+        lake.retract_batches(recalls)
+    for _ in range(2):
+        lake.retract_batches(recalls)
+    expected = silver_rows(raw_table(spark, *staying))
+    assert tuples(lake.silver.read()) == tuples(expected, *lake.silver.schema)
+    assert tuples(lake.gold.read()) == tuples(summarise(expected))
+    assert data_files(lake.silver.path / Month(2023, 11).folder) == november
+
+
+def test_a_retraction_needs_batch_ids(spark, lake):
+    with pytest.raises(ValueError, match="keeps batch ids"):
+        lake.retract_batches(raw_table(spark))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_result
 from tests.rows import data_files, raw_row, raw_table, silver_row, silver_table, tuples
+from tripmesh.models.features import FARE
+from tripmesh.models.scoring import predict
 from tripmesh.plans.lake import TripLake
 from tripmesh.plans.maintenance import compact, drop_replayed_rows
 from tripmesh.queries.silver import silver_compaction
@@ -12,6 +14,7 @@ from tripmesh.queries.silver_sql import MONTH_CONTENTS
 from tripmesh.queries.stores import new_catalog
 from tripmesh.sources.catalog import TripCatalog
 from tripmesh.sources.silver import Month, SilverTable, rows_per_month
+from tripmesh.sources.tables import read_table
 
 MARCH, OCTOBER = Month(2023, 3), Month(2023, 10)
 
@@ -68,6 +71,15 @@ def test_ten_appends_are_compacted_to_one_file_per_month(spark, awkward_data, aw
     assert months.agg(F.max("files_before"), F.min("files_after"), F.max("files_after")).first() == (10, 1, 1)
 
 
+def test_unordered_trips_make_few_files_per_month(spark, small_data, tmp_path):
+    read_table(spark, small_data, "silver_trips").repartition(32).write.parquet(str(tmp_path / "unordered"))
+    SilverTable(spark, tmp_path / "silver").append(spark.read.parquet(str(tmp_path / "unordered")))
+    registry = read_table(spark, small_data, "saved_models")
+    model = registry.where("target_alias = 'fare'").first().model_path
+    predict(spark, FARE, model, tmp_path / "unordered", tmp_path / "quotes", registry, by_month=True)
+    assert len(data_files(tmp_path / "silver")) == len(data_files(tmp_path / "quotes")) == 12
+
+
 def test_a_repair_touches_only_its_month(silver):
     march = silver.files(MARCH)
     for month in (OCTOBER, OCTOBER, Month(1999, 1)):

@@ -40,9 +40,7 @@ def test_a_merge_into_gold_shuffles_once(spark, small_data):
     assert (merged.count("Exchange"), merged.count("Window")) == (1, 1)
 
 
-@pytest.mark.parametrize(
-    "query", [trips.trip_times, trips.trip_haversine, trips.trip_sample, model_inputs.training_features]
-)
+@pytest.mark.parametrize("query", [trips.trip_times, trips.trip_haversine, model_inputs.training_features])
 def test_row_by_row_queries_do_not_shuffle(spark, small_data, query):
     assert "Exchange" not in steps(query(spark, small_data))
 
@@ -70,6 +68,11 @@ def test_reports_scan_once_and_aggregate_before_every_shuffle(spark, small_data,
     assert all(plan[index - 1].endswith("Aggregate") for index, step in enumerate(plan) if step == "Exchange")
 
 
+def test_the_sample_scans_once_and_combines_copies_before_it_shuffles(spark, small_data):
+    plan = steps(trips.trip_sample(spark, small_data))
+    assert (plan.count("Scan"), plan[plan.index("Exchange") - 1]) == (1, "HashAggregate")
+
+
 def test_a_chart_reads_only_the_columns_it_shows(spark, small_data):
     chart = gold.busiest_hours(spark, small_data)
     assert scan_details(chart, "ReadSchema") == ["struct<start_time:timestamp,start_geo_hash:string>"]

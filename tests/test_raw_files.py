@@ -1,15 +1,16 @@
 """Raw files from careless senders. All damage to files here is made up for the tests."""
 
-import pyarrow as pa
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import data_files, raw_row, tuples
+from tests.rows import data_files, raw_row, send, tuples
 from tripmesh.plans.bronze import take_into_bronze
 from tripmesh.schemas import RAW_TRIPS
 from tripmesh.sources.inspection import inspect_files, list_files
 from tripmesh.sources.paths import StoragePath
-from tripmesh.sources.raw import read_mixed_layouts
+from tripmesh.sources.raw import read_raw
 
 
 @pytest.fixture
@@ -19,12 +20,6 @@ def incoming(tmp_path):
     return folder
 
 
-def send(path, *rows, **options):
-    path.parent.mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows or [raw_row()]).slice(0, len(rows)), path, **options)
-    return path
-
-
 def rot(path, row_group):
     """Spoil one page, leaving the footer readable."""
     with path.open("r+b") as file:
@@ -40,17 +35,17 @@ def test_layouts_are_judged_file_by_file(spark, incoming):
     for ignored in ("_hidden.parquet", ".hidden.parquet", "upper.PARQUET", "half.parquet.tmp", "_work/trips.parquet"):
         send(incoming / ignored, raw_row(batch_id=9))
 
-    raw = read_mixed_layouts(spark, incoming)
+    raw = read_raw(spark, incoming)
     assert raw.dtypes == list(RAW_TRIPS.items())
     assert tuples(raw, "batch_id", "passenger_count", "fare_amt", "tip_amt") == [(1, 1, 10.0, 1.5), (2, 3, 7.0, None)]
 
 
 def test_a_column_of_only_nulls_is_read_and_one_of_another_kind_is_refused(spark, incoming):
     send(incoming / "no-fares.parquet", raw_row(fare_amt=None))
-    assert tuples(read_mixed_layouts(spark, incoming), "batch_id", "fare_amt") == [(1, None)]
+    assert tuples(read_raw(spark, incoming), "batch_id", "fare_amt") == [(1, None)]
     send(incoming / "lists.parquet", raw_row(fare_amt=[10.0]))
     with pytest.raises(ValueError, match="holds fare_amt as array<double>"):
-        read_mixed_layouts(spark, incoming)
+        read_raw(spark, incoming)
 
 
 def test_a_large_file_is_checked_in_pieces_that_miss_no_row_group(spark, incoming):
@@ -64,14 +59,14 @@ def test_a_large_file_is_checked_in_pieces_that_miss_no_row_group(spark, incomin
 
 
 def test_an_empty_folder_has_no_rows(spark, incoming):
-    assert read_mixed_layouts(spark, incoming).count() == 0
+    assert read_raw(spark, incoming, allow_empty=True).count() == 0
 
 
 def test_a_file_without_a_required_column_is_refused_by_name(spark, incoming):
     send(incoming / "good.parquet", raw_row())
     send(incoming / "narrow.parquet", {name: value for name, value in raw_row().items() if "end_" not in name})
     with pytest.raises(ValueError, match="narrow.parquet: lacks required columns: end_lat, end_lon"):
-        read_mixed_layouts(spark, incoming)
+        read_raw(spark, incoming)
 
 
 def test_damaged_files_are_set_aside_whole_and_the_others_stored(spark, incoming, tmp_path):
@@ -111,3 +106,21 @@ def test_a_later_intake_takes_only_new_and_resent_files(spark, incoming, tmp_pat
     assert intake() == [("second.parquet", "loaded")]
     assert intake() == []
     assert tuples(spark.read.parquet(str(tmp_path / "bronze")), "batch_id") == [(1,), (2,)]
+
+
+def test_bronze_keeps_extra_columns_and_no_value_is_changed_to_fit(spark, incoming, tmp_path):
+    send(incoming / "wide.parquet", raw_row(passenger_count=2.0, **{"Vendor.Name": "é", "stops": [1, 2]}))
+    send(incoming / "halves.parquet", raw_row(passenger_count=0.5), raw_row(passenger_count=1.9))
+    report = take_into_bronze(spark, incoming, tmp_path / "bronze", tmp_path / "quarantine")
+    assert "passenger_count that does not fit" in dict(tuples(report, "source_file", "fault"))["halves.parquet"]
+    ((passengers, others),) = tuples(spark.read.parquet(str(tmp_path / "bronze")), "passenger_count", "other_columns")
+    assert (passengers, json.loads(others)) == (2, {"Vendor.Name": "é", "stops": [1, 2]})
+
+
+def test_many_files_are_taken_in_several_bounded_commits(spark, incoming, tmp_path):
+    for number in range(12):
+        send(incoming / f"{number % 3}/deep/{number}.parquet", raw_row(batch_id=number))
+    report = take_into_bronze(spark, incoming, tmp_path / "bronze", tmp_path / "quarantine", files_per_commit=5)
+    assert tuples(report, "rows_loaded") == [(1,)] * 12
+    assert tuples(spark.read.parquet(str(tmp_path / "bronze")), "batch_id") == list(zip(range(12)))
+    assert len(list((tmp_path / "bronze/_commits/applied").iterdir())) == 3

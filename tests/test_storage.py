@@ -16,6 +16,7 @@ from tripmesh.sources.commits import CommittedTable
 from tripmesh.sources.feed import read_feed, write_feed
 from tripmesh.sources.literals import small_table
 from tripmesh.sources.parquet import publish_parquet, write_parquet
+from tripmesh.sources.paths import StoragePath
 from tripmesh.sources.scratch import cached, materialise, scratch_folder
 from tripmesh.sources.snapshots import SnapshotTable
 
@@ -123,6 +124,30 @@ def test_the_feed_changes_no_value(spark, tmp_path):
     assert headers == {",".join(DASHBOARD_FEED)}
 
 
+def test_a_swap_that_was_killed_halfway_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
+    rename, feed = StoragePath._rename, tmp_path / "feed"
+
+    def dead_after_the_first_half(source, target):
+        if str(target) == str(feed):
+            raise ConnectionError("fault planned by the test")
+        rename(source, target)
+
+    write_feed(table(spark, DASHBOARD_FEED, [{"start_geo_hash": "old"}]), feed)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(StoragePath, "_rename", dead_after_the_first_half)
+        write_feed(table(spark, DASHBOARD_FEED, [{"start_geo_hash": "new"}]), feed)
+    assert not feed.exists()
+    assert tuples(read_feed(spark, feed), "start_geo_hash") == [("new",)]
+
+
+def test_a_change_of_many_files_is_moved_in_whole(spark, store, rows):
+    store.append(rows((-1, 1)))
+    with store.commit("many") as staging:
+        many = rows(*((value, 1) for value in range(70)))
+        many.write.option("maxRecordsPerFile", 1).partitionBy("part").parquet(str(staging))
+    assert tuples(store.read(), "value") == list(zip(range(-1, 70)))
+
+
 def test_a_feed_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "feed.csv").write_text(",".join(sorted(DASHBOARD_FEED)) + "\n" + ",".join("1" * 12) + "\n")
     with pytest.raises(JOB_FAILURES):

@@ -21,12 +21,14 @@ from tripmesh.operators.exploration import SAMPLE_FRACTION, SAMPLE_SEED
 from tripmesh.plans import maintenance
 from tripmesh.plans.bronze import take_into_bronze
 from tripmesh.plans.exploration import refresh_sample
+from tripmesh.plans.files import Quarantine
 from tripmesh.plans.lake import TripLake
 from tripmesh.plans.retry import RetriesExhausted, RetryPolicy
 from tripmesh.schemas import SAVED_MODELS
 from tripmesh.session import build_session
 from tripmesh.sources.catalog import TripCatalog
 from tripmesh.sources.feed import read_feed, write_feed
+from tripmesh.sources.literals import small_table
 from tripmesh.sources.parquet import read_parquet
 from tripmesh.sources.silver import Month
 from tripmesh.streaming.intake import Watch
@@ -75,15 +77,23 @@ def intake(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
-    """Clean one load of raw files into Silver and merge it into Gold. Repeating it changes nothing."""
+    """Clean the raw files that are not loaded yet into Silver, and merge them into Gold."""
+    quarantine = Quarantine(spark, options.quarantine) if options.quarantine else None
     policy = RetryPolicy(options.attempts)
-    policy.run(_lake(spark, options).load_files, options.path, options.load_id, options.skip_known_trips)
+    policy.run(_lake(spark, options).load_files, options.path, options.skip_known_trips, quarantine)
 
 
 def watch(spark: SparkSession, options: Namespace) -> None:
-    """Load the raw files that appear in a folder, at most 200 at a time."""
-    watched = Watch(spark, options.folder, options.checkpoint, interval=options.interval)
-    start_load(watched, _lake(spark, options), RetryPolicy(options.attempts)).awaitTermination()
+    """Load the raw files that appear in a folder, at most 200 at a time, setting faulty files and rows aside."""
+    watched = Watch(
+        spark, options.folder, options.checkpoint, interval=options.interval, quarantine_path=options.quarantine
+    )
+    start_load(watched, _lake(spark, options), RetryPolicy(options.attempts), options.bronze).awaitTermination()
+
+
+def retract(spark: SparkSession, options: Namespace) -> None:
+    """Take faulty batches out of Silver and Gold again. They must have been loaded with --keep-batch."""
+    _lake(spark, options).retract_batches(small_table(spark, {"batch_id": "bigint"}, zip(options.batches)))
 
 
 def rebuild_gold(spark: SparkSession, options: Namespace) -> None:
@@ -153,7 +163,7 @@ def predict(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _lake(spark: SparkSession, options: Namespace) -> TripLake:
     catalog = TripCatalog(spark, options.database) if options.database else None
-    return TripLake(spark, options.silver, options.gold, catalog=catalog)
+    return TripLake(spark, options.silver, options.gold, options.keep_batch, catalog)
 
 
 def _registry(spark: SparkSession, options: Namespace) -> DataFrame | None:
@@ -181,19 +191,23 @@ def _add_store_commands(command: Callable[..., ArgumentParser]) -> None:
     def on_lake(job: Job, *folders: str) -> ArgumentParser:
         added = command(job, "silver", "gold", *folders)
         added.add_argument("--database", required=job is publish, help="keep this database's tables up to date")
+        added.add_argument("--keep-batch", action="store_true", default=job is retract, help="Silver has batch ids")
         return added
 
     command(intake, "bronze", "quarantine").add_argument("folder", help="the incoming folder")
 
     loading, watching = on_lake(load), on_lake(watch, "checkpoint")
     loading.add_argument("path", help="a raw file, or a folder or pattern of them")
-    loading.add_argument("--load-id", help="what identifies the load; by default its files' names, sizes and times")
+    loading.add_argument("--quarantine", metavar="PATH", help="set faulty files aside here instead of refusing them")
     loading.add_argument("--skip-known-trips", action="store_true", help="store each trip only once")
     watching.add_argument("folder", help="the incoming folder")
     watching.add_argument("--interval", help="keep looking this often, like '1 minute'; by default stop when done")
+    watching.add_argument("--quarantine", metavar="PATH", help="for faulty files and rows; default CHECKPOINT-quarantine")
+    watching.add_argument("--bronze", metavar="PATH", help="also keep all readable rows here")
     for added in (loading, watching):
         added.add_argument("--attempts", type=int, default=RetryPolicy.attempts, help="tries on passing faults")
 
+    on_lake(retract).add_argument("batches", type=int, nargs="+", help="batch ids")
     on_lake(rebuild_gold)
     on_lake(repair_month).add_argument("month", type=_month, help="as YYYY-MM")
     on_lake(compact).add_argument("months", type=_month, nargs="*", help="as YYYY-MM; by default all")

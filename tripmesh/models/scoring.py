@@ -12,6 +12,7 @@ from tripmesh.models.features import FEATURES, Target, usable_trips, with_featur
 from tripmesh.models.holdout import score_side_by_side
 from tripmesh.models.metrics import aggregate_metrics, measure, metric_schema, require_r2
 from tripmesh.models.store import load_model
+from tripmesh.operators.enrichment import gathered_by_day
 from tripmesh.schemas import COORDINATES, MONTH
 from tripmesh.sources.literals import small_table
 from tripmesh.sources.parquet import publish_parquet
@@ -83,4 +84,6 @@ def predict(
     scored = predictions(spark.read.parquet(str(input_path)), target, model)
     if scored.isEmpty():
         raise ValueError(f"{input_path} holds no usable trip")
-    return publish_parquet(scored, output_path, overwrite, MONTH if by_month else ())
+    if by_month:
+        return publish_parquet(gathered_by_day(scored), output_path, overwrite, MONTH)
+    return publish_parquet(scored, output_path, overwrite)

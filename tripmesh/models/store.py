@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmesh.models.algorithms import LinearFormula
 from tripmesh.models.features import Target
-from tripmesh.sources.parquet import publishing
+from tripmesh.sources.parquet import finish_swap, publishing
 from tripmesh.sources.paths import Location, StoragePath, escape_glob
 from tripmesh.validation import require_given
 
@@ -27,6 +27,7 @@ def save_model(model: PipelineModel, folder: StoragePath, record: Mapping, overw
 
 def read_run_record(spark: SparkSession, model_path: Location) -> DataFrame:
     """A model's run record as one row with nested columns."""
+    finish_swap(StoragePath(spark, model_path))
     return spark.read.json(escape_glob(f"{model_path}/{RUN_RECORD}"), multiLine=True)
 
 
@@ -43,6 +44,7 @@ def load_model(
         _require_target(listed.target_alias, target, model_path)
         return LinearFormula(listed.intercept, listed.coefficients).as_model()
     folder = StoragePath(spark, model_path)
+    finish_swap(folder)
     if not folder.exists():
         raise FileNotFoundError(f"there is no model at {model_path}")
     if (folder / RUN_RECORD).exists():

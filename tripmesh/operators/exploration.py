@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmesh.functions import times
 from tripmesh.functions.numbers import rounded_mean
 from tripmesh.operators.cleaning import plausible_rows
-from tripmesh.operators.columns import with_computed_once
+from tripmesh.operators.columns import repeated, with_computed_once
 from tripmesh.operators.enrichment import with_pickup_cell, with_straight_distance
 from tripmesh.operators.gold import MEASURES, day_so_far
 from tripmesh.schemas import REQUIRED_RAW
@@ -22,12 +22,15 @@ def stable_sample(raw: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int =
     """Keep each raw row with the given chance, decided by a hash of its content.
 
     Unlike ``DataFrame.sample``, this takes the same rows however the input is ordered or divided into
-    files, and again when a lost task is repeated. Equal rows are taken or left together.
+    files, and again when a lost task is repeated. Of equal rows it takes the given share, rounded up
+    or down by their hash, so that even very many copies cannot distort the sample's size.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the sample fraction must be above 0 and at most 1, not {fraction}")
     bucket = F.pmod(F.xxhash64(F.lit(seed), "batch_id", *REQUIRED_RAW), F.lit(_HASH_BUCKETS))
-    return raw.where(bucket < round(fraction * _HASH_BUCKETS))
+    taken = F.ceil(fraction * F.col("_copies") - bucket / _HASH_BUCKETS)
+    counted = raw.groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
+    return repeated(counted.withColumn("_copies", taken), "_copies")
 
 
 def timed_rows(raw: DataFrame) -> DataFrame:

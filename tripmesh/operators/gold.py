@@ -6,14 +6,14 @@ added in any order, and a hot cell costs one row per task and hour in the shuffl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripmesh.functions.numbers import exact_sum, rounded_mean, rounded_quotient
+from tripmesh.functions.numbers import exact_sum, is_finite, rounded_mean, rounded_quotient
 from tripmesh.functions.times import utc_hour
-from tripmesh.schemas import CELL_HOUR, GOLD, GOLD_TOTALS
+from tripmesh.schemas import CELL_HOUR, COUNTED_TOTALS, GOLD, GOLD_TOTALS, VALUE_COUNTS
 
 # Gold's measures, which follow ``total_`` and ``avg_`` in its column names, and the trip column of each.
 MEASURES = {"fare": "fare_amt", "recorded_distance": "trip_distance", "haversine_distance": "haversine_miles"}
@@ -35,20 +35,45 @@ def cell_hour_totals(trips: DataFrame, also_by: Sequence[str] = ()) -> DataFrame
     return pickups(trips).groupBy(*also_by, *CELL_HOUR).agg(F.count("*").alias("total_trips"), *sums)
 
 
+def counted_totals(trips: DataFrame) -> DataFrame:
+    """Like :func:`cell_hour_totals`, with the number of values in each sum."""
+    sums = (exact_sum(source).alias(f"total_{measure}") for measure, source in MEASURES.items())
+    counts = (F.count_if(is_finite(F.col(source))).alias(f"n_{measure}") for measure, source in MEASURES.items())
+    return pickups(trips).groupBy(*CELL_HOUR).agg(F.count("*").alias("total_trips"), *sums, *counts)
+
+
 def merge_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """Add totals to stored ones. A null total on one side leaves the other side's value.
+    """Add totals to stored ones. A null total on one side leaves the other side's value."""
+    return merge_counted(stored, added).select(*GOLD_TOTALS)
+
+
+def merge_counted(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Add totals, also negative ones. A sum whose values are all gone becomes null, and a row without trips goes.
 
     Both sides are aggregated already, so they are shuffled by cell alone. That serves this aggregation
     and the running average after it with a single exchange.
     """
-    both = stored.select(*GOLD_TOTALS).unionByName(added.select(*GOLD_TOTALS)).repartition("start_geo_hash")
-    sums = (exact_sum(f"total_{measure}").alias(f"total_{measure}") for measure in MEASURES)
-    return both.groupBy(*CELL_HOUR).agg(F.sum("total_trips").alias("total_trips"), *sums)
+    both = with_value_counts(stored).union(with_value_counts(added)).repartition("start_geo_hash")
+    return summed_totals(both).where(F.col("total_trips") != 0)
+
+
+def summed_totals(totals: DataFrame) -> DataFrame:
+    """One row of counted totals per cell and hour, from a table or stream that has any number of them."""
+    sums = (F.when(F.sum(f"n_{name}") != 0, exact_sum(f"total_{name}")).alias(f"total_{name}") for name in MEASURES)
+    counts = (F.sum(name).alias(name) for name in VALUE_COUNTS)
+    return totals.groupBy(*CELL_HOUR).agg(F.sum("total_trips").alias("total_trips"), *sums, *counts)
+
+
+def with_value_counts(totals: DataFrame) -> DataFrame:
+    """Complete totals that came without counts. A sum that is not null is taken to have a value from every trip."""
+    assumed = {f"n_{name}": F.nvl2(f"total_{name}", "total_trips", F.lit(0)) for name in MEASURES}
+    counts = {name: F.coalesce(name, count) if name in totals.columns else count for name, count in assumed.items()}
+    return totals.withColumns(counts).select(*COUNTED_TOTALS)
 
 
 def negated(totals: DataFrame) -> DataFrame:
     """Totals that take the given ones out again when they are merged."""
-    return totals.withColumns({name: -F.col(name) for name in GOLD_TOTALS if name not in CELL_HOUR})
+    return totals.withColumns({name: -F.col(name) for name in totals.columns if name not in CELL_HOUR})
 
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -60,12 +85,12 @@ def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     return paired.select(*GOLD_TOTALS, added.alias("added_trips"), kind.alias("change_kind"))
 
 
-def with_averages(totals: DataFrame) -> DataFrame:
+def with_averages(totals: DataFrame, also: Iterable[str] = ()) -> DataFrame:
     """Complete totals to the ten Gold columns. Trips without a fare or distance still count in each divisor."""
     trips, so_far = F.col("total_trips"), day_so_far("start_geo_hash")
     averages = {f"avg_{measure}": rounded_quotient(F.col(f"total_{measure}"), trips) for measure in MEASURES}
     running = rounded_quotient(exact_sum("total_fare", so_far), F.sum(trips).over(so_far))
-    return totals.withColumns({**averages, "running_avg_fare": running}).select(*GOLD)
+    return totals.withColumns({**averages, "running_avg_fare": running}).select(*GOLD, *also)
 
 
 def summarise(trips: DataFrame) -> DataFrame:

@@ -5,39 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmesh.plans.files import FILE_LEDGER, FILES_PER_COMMIT, Quarantine, unseen_intakes
 from tripmesh.schemas import BRONZE
 from tripmesh.sources.commits import CommittedTable, ledger_folder
-from tripmesh.sources.inspection import LISTING, copy_files, inspect_files, list_files
+from tripmesh.sources.inspection import LISTING
 from tripmesh.sources.parquet import read_parquet, write_parquet
-from tripmesh.sources.paths import Location, StoragePath, unique_name
-from tripmesh.sources.raw import read_inspected
-from tripmesh.sources.scratch import materialise
+from tripmesh.sources.paths import Location, unique_name
 
 INTAKE_REPORT = {**LISTING, "outcome": "string", "rows_loaded": "bigint", "fault": "string"}
-_LEDGER = "files"
 
 
 def take_into_bronze(
-    spark: SparkSession, incoming: Location, bronze_path: Location, quarantine_path: Location
+    spark: SparkSession,
+    incoming: Location,
+    bronze_path: Location,
+    quarantine_path: Location,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> DataFrame:
     """Take in the files that no earlier run has seen, and return one :data:`INTAKE_REPORT` row for each.
 
-    Every page of a file is decoded before any of its rows is stored, so a file enters Bronze whole or
-    not at all. Faulty files are copied to ``files/RUN`` in the quarantine, with their faults as a table in
-    ``faults``. The incoming folder is only read.
+    Every page of a file is decoded before any of its rows is stored, so a file enters Bronze whole or not at all, and
+    with every value that it holds. Faulty files are ``quarantined``, and files that were only touched ``unchanged``.
+    The incoming folder is only read.
     """
-    root, quarantine = StoragePath(spark, incoming), StoragePath(spark, quarantine_path)
-    bronze, run = CommittedTable(spark, bronze_path, BRONZE), unique_name()
-    unseen = list_files(root).join(bronze.read_ledger(_LEDGER, INTAKE_REPORT), list(LISTING), "left_anti")
-    files = materialise(inspect_files(unseen, root, decode_rows=True))
-    readable = F.col("fault").isNull()
-
-    faulty = files.where(~readable).select(*LISTING, "fault")
-    write_parquet(copy_files(faulty, root, quarantine / f"files/{run}"), quarantine / f"faults/run={run}")
-    with bronze.commit(run) as staging:
-        write_parquet(read_inspected(files.where(readable), root), staging)
-        stored = read_parquet(spark, BRONZE, staging).groupBy("source_file").agg(F.count("*").alias("rows_loaded"))
-        judged = files.withColumn("outcome", F.when(readable, "loaded").otherwise("quarantined"))
-        report = judged.join(stored, "source_file", "left").fillna({"rows_loaded": 0})
-        write_parquet(report.select(*INTAKE_REPORT), ledger_folder(staging, _LEDGER) / run)
-    return read_parquet(spark, INTAKE_REPORT, ledger_folder(bronze.path, _LEDGER) / run)
+    bronze, quarantine = CommittedTable(spark, bronze_path, BRONZE), Quarantine(spark, quarantine_path)
+    this_run = f"{FILE_LEDGER}/{unique_name()}"
+    outcome = F.when(~F.col("is_new"), "unchanged").when(F.col("fault").isNull(), "loaded").otherwise("quarantined")
+    intakes = unseen_intakes(bronze, incoming, decode_rows=True, allow_empty=True, files_per_commit=files_per_commit)
+    for intake in intakes:
+        quarantine.set_aside(intake)
+        with bronze.commit(unique_name()) as staging:
+            write_parquet(intake.rows(), staging)
+            stored = read_parquet(spark, BRONZE, staging).groupBy("source_file").agg(F.count("*").alias("rows_loaded"))
+            report = intake.records().join(stored, "source_file", "left").fillna({"rows_loaded": 0})
+            write_parquet(report.withColumn("outcome", outcome), ledger_folder(staging, this_run))
+    return bronze.read_ledger(this_run, INTAKE_REPORT)

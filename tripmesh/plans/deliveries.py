@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.functions.numbers import exact_sum
+from tripmesh.operators.enrichment import silver_rows
 from tripmesh.operators.landing import transfer_status
 from tripmesh.plans.lake import TripLake
 from tripmesh.plans.retry import RetriesExhausted, RetryPolicy
@@ -21,6 +23,9 @@ from tripmesh.sources.scratch import materialise
 
 NEVER_WHOLE = "no transfer arrived whole"
 
+# Enough for an error's message, without the stack trace that follows it.
+_CAUSE_CHARACTERS = 500
+
 _log = logging.getLogger(__name__)
 
 
@@ -35,6 +40,9 @@ class BatchRange(NamedTuple):
         return F.col("batch_id").between(self.first, self.last)
 
 
+NO_BATCHES = BatchRange(0, -1)
+
+
 def batch_ranges(rows: DataFrame, parts: int) -> list[BatchRange]:
     """Cut the span of the rows' batch ids into at most ``parts`` equal ranges, in ascending order."""
     first, last = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
@@ -71,65 +79,94 @@ def stored_per_batch(lake: TripLake) -> DataFrame:
 class RetryingLoader:
     """Loads delivered batches in ascending intakes, holding each back until the one before it is settled.
 
-    ``fetch`` gives the raw rows of a range of batches, and is called anew for every attempt. An intake
-    that keeps failing is halved until the batches at fault stand alone. These go to the quarantine, as do
-    batches of which no transfer arrived whole; their raw rows stay where they are, and the next run tries
-    them again. More than ``max_failing_batches`` point to an outage rather than to the batches, and so
-    does a Gold that cannot be written: then the job stops, and the next run catches up.
+    ``fetch`` gives the raw rows of a range of batches, and is called anew for every attempt. An intake that fails for
+    good, or on every attempt, is halved until the batches at fault stand alone. Where the source can tell beforehand
+    which batches an attempt cannot reach, ``unreachable(batches, attempt)`` gives their ``batch_id`` and ``fault``;
+    only those then wait, and nothing needs halving.
+
+    Any number of batches may go to the quarantine, with their cause, as do those of which no transfer arrived whole.
+    Their raw rows stay where they are, and each run tries them again after the new ones. A batch is only blamed while
+    a load of no batch at all succeeds. Otherwise there is an outage: the job stops, and the next run catches up.
     """
 
     lake: TripLake
     fetch: Callable[[BatchRange], DataFrame]
     quarantine: CommittedTable
     policy: RetryPolicy = RetryPolicy()
-    max_failing_batches: int = 10
+    unreachable: Callable[[DataFrame, int], DataFrame] | None = None
 
     def load(self, files: DataFrame, intakes: int = 1) -> DataFrame:
         """Load what the files deliver, and return per batch its transfers, load attempts and outcome."""
-        status = materialise(transfer_status(files))
+        failed_before = self.quarantine.read().where(F.col("cause") != NEVER_WHOLE).select("batch_id").distinct()
+        flags = failed_before.withColumn("failed_before", F.lit(True))
+        status = materialise(transfer_status(files).join(flags, "batch_id", "left").fillna(False))
         arrived = F.col("intact_transfers") > 0
-        self._set_aside(status.where(~arrived), NEVER_WHOLE)
-        attempts = self._settle(status.where(arrived), intakes)
+        attempts = [_attempted(status.where(~arrived), 0)]
+        for in_turn in (~F.col("failed_before"), F.col("failed_before")):
+            batches = status.where(arrived & in_turn).select("batch_id")
+            for intake in batch_ranges(batches, intakes):
+                attempts += self._settle(batches.where(intake.holds_row()))
+        self._set_aside(status.where(~arrived), F.lit(NEVER_WHOLE))
 
-        per_batch = (F.when(arrived & intake.holds_row(), count) for intake, count in attempts.items())
         stored = self.lake.loaded_batches().withColumn("outcome", F.lit("loaded"))
         causes = self.quarantine.read().groupBy("batch_id").agg(F.min("cause").alias("cause"))
         return (
-            status.join(stored, "batch_id", "left")
+            status.drop("failed_before")
+            .join(reduce(DataFrame.union, attempts), "batch_id")
+            .join(stored, "batch_id", "left")
             .join(causes, "batch_id", "left")
-            .select(
-                *status.columns,
-                F.coalesce(*per_batch, F.lit(0)).alias("load_attempts"),
-                F.coalesce("outcome", F.lit("quarantined")).alias("outcome"),
-                F.when(F.col("outcome").isNull(), F.col("cause")).alias("cause"),
-            )
+            .withColumn("cause", F.when(F.col("outcome").isNull(), F.col("cause")))
+            .fillna({"outcome": "quarantined"})
         )
 
-    def _settle(self, arrived: DataFrame, intakes: int) -> dict[BatchRange, int]:
-        """Load or quarantine every batch, and return how many attempts each final intake took."""
-        queue, attempts, failing = deque(batch_ranges(arrived, intakes)), {}, 0
+    def _settle(self, batches: DataFrame) -> Iterator[DataFrame]:
+        """Load or quarantine the batches of one intake, and yield how many attempts each took."""
+        if self.unreachable is None:
+            yield from self._load_or_isolate(batches, 0)
+            return
+        for attempt in range(1, self.policy.attempts + 1):
+            faults = materialise(self.unreachable(batches, attempt).groupBy("batch_id").agg(F.min("fault").alias("fault")))
+            yield from self._load_or_isolate(batches.join(faults, "batch_id", "anti"), attempt - 1)
+            batches = faults.select("batch_id")
+            if batches.isEmpty():
+                return
+            if attempt < self.policy.attempts:
+                self.policy.wait_after(attempt, "unreachable batches")
+        self._load_nothing()
+        self._set_aside(faults, F.concat("fault", F.lit(f" after {self.policy.attempts} attempts")))
+        yield _attempted(batches, self.policy.attempts)
+
+    def _load_or_isolate(self, reachable: DataFrame, earlier_attempts: int) -> Iterator[DataFrame]:
+        queue = deque(batch_ranges(reachable, 1))
         while queue:
             intake = queue.popleft()
-            batches = arrived.where(intake.holds_row())
+            batches = reachable.where(intake.holds_row())
             try:
-                attempts[intake] = self.policy.run(self._append, intake, batches)
-            except RetriesExhausted as failure:
-                halves = batch_ranges(batches, 2)
-                if len(halves) == 2:
-                    queue.extendleft(reversed(halves))
+                attempts = self.policy.run(self._append, intake, batches)
+            except Exception as failure:
+                if intake.first < intake.last:
+                    queue.extendleft(reversed(batch_ranges(batches, 2)))
                     continue
-                failing += 1
-                if failing > self.max_failing_batches:
-                    raise
-                _log.error("quarantining the batch in %s: %s", intake, failure)
-                self._set_aside(batches, str(failure))
-                attempts[intake] = self.policy.attempts
+                self._load_nothing()
+                passing = isinstance(failure, RetriesExhausted)
+                cause = str(failure) if passing else f"{type(failure).__name__}: {str(failure)[:_CAUSE_CHARACTERS]}"
+                _log.error("quarantining batch %d: %s", intake.first, cause)
+                self._set_aside(batches, F.lit(cause))
+                attempts = self.policy.attempts if passing else 1
             self.policy.run(self.lake.merge_into_gold)
-        return attempts
+            yield _attempted(batches, earlier_attempts + attempts)
 
     def _append(self, intake: BatchRange, batches: DataFrame) -> None:
         self.lake.append_new_batches(self.fetch(intake), batches)
 
-    def _set_aside(self, batches: DataFrame, cause: str) -> None:
-        entries = batches.select("batch_id", F.lit(cause).alias("cause"))
+    def _load_nothing(self) -> None:
+        """The health check, which fails if the source, the executors or Silver are down."""
+        self.policy.run(lambda: self.lake.silver.append(silver_rows(self.fetch(NO_BATCHES).limit(0)), gathered=True))
+
+    def _set_aside(self, batches: DataFrame, cause: Column) -> None:
+        entries = batches.select("batch_id", cause.alias("cause"))
         self.quarantine.append(entries.join(self.quarantine.read(), list(QUARANTINED_BATCHES), "left_anti"))
+
+
+def _attempted(batches: DataFrame, attempts: int) -> DataFrame:
+    return batches.select("batch_id", F.lit(attempts).alias("load_attempts"))

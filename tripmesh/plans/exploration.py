@@ -12,8 +12,9 @@ from tripmesh.operators.exploration import SAMPLE_FRACTION, SAMPLE_SEED, hotspot
 from tripmesh.schemas import GOLD, MONTH
 from tripmesh.sources.commits import has_commits
 from tripmesh.sources.parquet import publish_parquet
-from tripmesh.sources.paths import Location, StoragePath
+from tripmesh.sources.paths import Location, StoragePath, escape_glob
 from tripmesh.sources.raw import read_raw
+from tripmesh.sources.silver import SilverTable
 from tripmesh.sources.snapshots import SnapshotTable
 
 PREVIEW_ROWS = 10
@@ -63,5 +64,9 @@ def refresh_hotspots(raw: DataFrame, path: Location) -> DataFrame:
 
 def _refuse_incremental_store(spark: SparkSession, path: Location) -> None:
     """Exploration has other columns and looser rules than the load, so it must never replace Silver or Gold."""
-    if has_commits(StoragePath(spark, path)) or SnapshotTable(spark, path, GOLD).current().version > 0:
+    folder = StoragePath(spark, path)
+    published = SnapshotTable(spark, path, GOLD).current()
+    holds_rows = published.path is not None or SilverTable(spark, path).months()
+    columns = {name.lower() for name in spark.read.parquet(escape_glob(folder)).columns} if holds_rows else set()
+    if has_commits(folder) or published.version > 0 or "start_geo_hash" in columns:
         raise ValueError(f"{path} belongs to the incremental load; give exploration a folder of its own")

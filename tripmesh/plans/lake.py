@@ -1,32 +1,37 @@
 """The incremental load: raw rows are cleaned into Silver, and their totals are merged into Gold.
 
-A load commits its trips to Silver together with their cell-hour totals, which wait in a hidden folder.
+A load commits its trips to Silver together with their cell-hour totals and a mark that these are waiting.
 Gold is then brought up to date from whatever is waiting, and names the loads it has taken in. So a load
 can stop at any point or run twice without losing or doubling a trip, and its cost depends on its own
-size and Gold's, never on Silver's.
+size and Gold's, never on Silver's. Trips are taken out the same way, with negative totals.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmesh.operators.enrichment import silver_rows
-from tripmesh.operators.gold import cell_hour_totals, changes_between, merge_totals, negated, summarise, with_averages
+from tripmesh.operators.enrichment import gathered_by_day, silver_rows
+from tripmesh.operators.gold import changes_between, counted_totals, merge_counted, with_averages, with_value_counts
+from tripmesh.plans.files import FILES_PER_COMMIT, Intake, Quarantine, unseen_intakes
 from tripmesh.plans.upsert import unseen_trips
-from tripmesh.schemas import GOLD, GOLD_TOTALS, MONTH
+from tripmesh.schemas import COUNTED_TOTALS, GOLD, MONTH, VALUE_COUNTS
 from tripmesh.sources.catalog import TripCatalog
 from tripmesh.sources.commits import ledger_folder
-from tripmesh.sources.parquet import read_back, read_parquet, write_parquet
+from tripmesh.sources.parquet import read_back, write_parquet
 from tripmesh.sources.paths import Location, StoragePath, unique_name
-from tripmesh.sources.raw import fingerprint, read_raw
+from tripmesh.sources.raw import refuse_faulty
+from tripmesh.sources.scratch import materialise
 from tripmesh.sources.silver import Month, SilverTable
-from tripmesh.sources.snapshots import SnapshotTable
+from tripmesh.sources.snapshots import Snapshot, SnapshotTable
 from tripmesh.validation import require_given
 
-# Silver's ledgers: the totals of each load before and after Gold has them, and the batches loaded so far.
-_WAITING, _MERGED, _BATCHES = "waiting_totals", "merged_totals", "batches"
+# Silver's ledgers: a mark for each change before and after Gold has it, and the batches loaded so far.
+_WAITING, _MERGED, _BATCHES = "waiting", "merged", "batches"
 
 _log = logging.getLogger(__name__)
 
@@ -48,28 +53,47 @@ class TripLake:
         self.gold = SnapshotTable(spark, gold_path, GOLD)
         self.catalog = catalog
 
-    def load_files(self, path: Location, load_id: str | None = None, skip_known_trips: bool = False) -> None:
-        """Load the raw files at a path. Without a ``load_id``, the same unchanged files count as the same load."""
+    def load_files(
+        self,
+        path: Location,
+        skip_known_trips: bool = False,
+        quarantine: Quarantine | None = None,
+        files_per_commit: int = FILES_PER_COMMIT,
+    ) -> None:
+        """Load those raw files of a path that no earlier call or stream has loaded, each by its own column types.
+
+        A faulty file goes to the ``quarantine``. Without one it is refused by name, with the files of its commit.
+        """
         require_given(path=path)
-        load_id = load_id or fingerprint(self.spark, path)
-        self.load(read_raw(self.spark, path), load_id, skip_known_trips)
+        decode_rows = quarantine is not None
+        for intake in unseen_intakes(self.silver, path, decode_rows, files_per_commit=files_per_commit):
+            if quarantine is None:
+                refuse_faulty(intake.faulty().files, intake.root)
+            else:
+                quarantine.set_aside(intake)
+            self.append_to_silver(intake.rows(), unique_name(), skip_known_trips, intake)
+        self.merge_into_gold()
 
-    def load(self, raw: DataFrame, load_id: str, skip_known_trips: bool = False) -> None:
+    def load(self, raw: DataFrame, load_id: str, skip_known_trips: bool = False, files: Intake | None = None) -> None:
         """Add raw rows to both stores. If the ``load_id`` is known, only what is left of that load is done."""
-        self.append_to_silver(raw, load_id, skip_known_trips)
+        self.append_to_silver(raw, load_id, skip_known_trips, files)
         self.merge_into_gold()
 
-    def append_to_silver(self, raw: DataFrame, load_id: str, skip_known_trips: bool = False) -> None:
-        """The first half of a load. Repeated trips count unless ``skip_known_trips`` is set."""
+    def append_to_silver(
+        self, raw: DataFrame, load_id: str, skip_known_trips: bool = False, files: Intake | None = None
+    ) -> None:
+        """The first half of a load, which also records its ``files``. Repeated trips count unless they are skipped."""
         if self.silver.has_commit(load_id):
             _log.info("load %s is in Silver already", load_id)
             return
-        with self.silver.commit(load_id) as staging:
+        with self._change(load_id) as staging:
             if skip_known_trips:
                 with unseen_trips(self.silver, raw) as trips:
                     self._stage(trips, staging, load_id)
             else:
                 self._stage(silver_rows(raw), staging, load_id)
+            if files is not None:
+                files.record_in(staging)
         _log.info("load %s is in Silver", load_id)
 
     def append_new_batches(self, raw: DataFrame, delivered: DataFrame) -> None:
@@ -79,7 +103,7 @@ class TripLake:
         if new.isEmpty():
             _log.info("all delivered batches are in Silver already")
             return
-        with self.silver.commit(load_id) as staging:
+        with self._change(load_id) as staging:
             ledger = ledger_folder(staging, _BATCHES)
             write_parquet(new, ledger)
             # Read back from files, the ids have a known size, by which Spark decides whether to broadcast them.
@@ -91,10 +115,9 @@ class TripLake:
 
     def merge_into_gold(self) -> None:
         """The second half of a load: add the totals of every load that is in Silver but not yet in Gold."""
-        waiting, current = self._waiting_totals(), self.gold.current()
-        if missing := sorted(waiting.keys() - current.loads()):
-            added = read_parquet(self.spark, GOLD_TOTALS, *(waiting[load_id] for load_id in missing))
-            self.gold.publish(with_averages(merge_totals(self.gold.read(current), added)), current, waiting)
+        waiting, current = self._waiting(), self.gold.current()
+        if missing := sorted(waiting - current.loads):
+            self._publish(self._merged(current, self.silver.read_changes(missing)), current, waiting)
             _log.info("Gold version %d takes in %s", current.version + 1, ", ".join(missing))
         self._finish(waiting)
 
@@ -103,24 +126,24 @@ class TripLake:
 
         Unlike a load, a backlog has no id: it counts once for every call that succeeds.
         """
-        before = self.gold.current()
-        merged = merge_totals(self.gold.read(before), cell_hour_totals(trips))
-        self.gold.publish(with_averages(merged), before, before.loads())
+        current = self.gold.current()
+        before = materialise(self.gold.read(current))
+        self._publish(self._merged(current, counted_totals(trips)), current, current.loads)
         self.update_catalog()
-        return changes_between(self.gold.read(before), self.gold.read())
+        return changes_between(before, self.gold.read())
 
     def adopt_totals(self, totals: DataFrame) -> None:
         """Start Gold from the totals that an earlier system left."""
         current = self.gold.current()
         if current.path is not None:
             raise FileExistsError(f"{self.gold.path} holds a summary already")
-        self.gold.publish(with_averages(totals), current)
+        self._publish(with_value_counts(totals), current)
         self.update_catalog()
 
     def rebuild_gold(self, trips: DataFrame | None = None) -> None:
         """Replace Gold by the summary of all Silver, or of a copy of Silver that is given as ``trips``."""
-        waiting, current = self._waiting_totals(), self.gold.current()
-        self.gold.publish(summarise(self.silver.read() if trips is None else trips), current, waiting)
+        waiting, current = self._waiting(), self.gold.current()
+        self._publish(counted_totals(self.silver.read() if trips is None else trips), current, waiting)
         self._finish(waiting)
 
     def drop_replayed_rows(self, month: Month) -> None:
@@ -129,11 +152,25 @@ class TripLake:
         The difference reaches Gold as a load with negative totals, so no other month is read.
         """
         if files := self.silver.files(month):
-            stored, load_id = self.silver.read_files(files), unique_name()
-            with self.silver.commit(load_id, retire=files) as staging:
-                write_parquet(stored.dropDuplicates(["trip_id"]), staging, MONTH)
-                difference = merge_totals(self._staged_totals(staging), negated(cell_hour_totals(stored)))
-                write_parquet(difference, ledger_folder(staging, _WAITING) / load_id)
+            self._rewrite(files, gathered_by_day(self.silver.read_files(files).dropDuplicates(["trip_id"])))
+        self.merge_into_gold()
+
+    def retract_batches(self, batches: DataFrame) -> None:
+        """Take every trip of some ``batch_id`` values out of both stores, which must have been loaded with batch ids.
+
+        Only the files that hold such trips are rewritten, a month at a time, and Gold is corrected by their totals.
+        Null, repeated and unknown ids are harmless, so a retraction can be run again at any point. The batches and
+        their files still count as loaded: a later load does not bring them back.
+        """
+        if "batch_id" not in self.silver.schema:
+            raise ValueError("batches can only be retracted from a Silver that keeps batch ids")
+        recalled = materialise(batches.select("batch_id").dropna().distinct())
+        located = self.silver.read_months(self.silver.months()).withColumn("file", F.input_file_name())
+        name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
+        hit = located.join(recalled, "batch_id", "semi").groupBy(*MONTH).agg(F.collect_set(name))
+        for year, month, names in hit.collect():
+            files = [f"{Month(year, month).folder}/{name}" for name in names]
+            self._rewrite(files, self.silver.read_files(files).join(recalled, "batch_id", "anti"))
         self.merge_into_gold()
 
     def update_catalog(self) -> None:
@@ -142,20 +179,33 @@ class TripLake:
             self.catalog.register_new_months(self.silver)
             self.catalog.publish_gold(self.gold)
 
+    @contextmanager
+    def _change(self, name: str, retire: Collection[str] = ()) -> Iterator[StoragePath]:
+        """A commit to Silver that Gold has to follow."""
+        with self.silver.commit(name, retire) as staging:
+            yield staging
+            (ledger_folder(staging, _WAITING) / name).make_folder()
+
     def _stage(self, trips: DataFrame, staging: StoragePath, load_id: str) -> None:
-        write_parquet(trips.select(*self.silver.schema), staging, MONTH)
-        write_parquet(self._staged_totals(staging), ledger_folder(staging, _WAITING) / load_id)
+        self.silver.stage(trips.select(*self.silver.schema), staging, load_id)
+
+    def _rewrite(self, files: Collection[str], remaining: DataFrame) -> None:
+        name = unique_name()
+        with self._change(name, retire=files) as staging:
+            self.silver.stage(remaining, staging, name, instead_of=files)
+
+    def _merged(self, current: Snapshot, added: DataFrame) -> DataFrame:
+        return merge_counted(self.gold.read(current, COUNTED_TOTALS), added)
 
-    def _staged_totals(self, staging: StoragePath) -> DataFrame:
-        """Rereading five columns is cheaper than caching all, and counts exactly what Silver will hold."""
-        return cell_hour_totals(read_parquet(self.spark, self.silver.schema, staging))
+    def _publish(self, totals: DataFrame, current: Snapshot, loads: Collection[str] = ()) -> None:
+        self.gold.publish(with_averages(totals, also=VALUE_COUNTS), current, loads)
 
-    def _waiting_totals(self) -> dict[str, StoragePath]:
+    def _waiting(self) -> set[str]:
         self.silver.recover()
-        folder = ledger_folder(self.silver.path, _WAITING)
-        return {entry.name: folder / entry.name for entry in folder.entries()}
+        return {entry.name for entry in ledger_folder(self.silver.path, _WAITING).entries()}
 
-    def _finish(self, merged: dict[str, StoragePath]) -> None:
-        for load_id, totals in merged.items():
-            totals.move_to(ledger_folder(self.silver.path, _MERGED) / load_id)
+    def _finish(self, merged: Collection[str]) -> None:
+        waiting, done = (ledger_folder(self.silver.path, ledger) for ledger in (_WAITING, _MERGED))
+        for name in merged:
+            (waiting / name).move_to(done / name)
         self.update_catalog()

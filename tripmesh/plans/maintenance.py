@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
+from tripmesh.operators.enrichment import gathered_by_day
 from tripmesh.session import run_side_by_side
 from tripmesh.sources.silver import Month, SilverTable
 
@@ -17,7 +18,7 @@ def drop_replayed_rows(silver: SilverTable, month: Month) -> None:
     This leaves Gold as it is; :meth:`tripmesh.plans.lake.TripLake.drop_replayed_rows` corrects that too.
     """
     if files := silver.files(month):
-        silver.replace(files, silver.read_files(files).dropDuplicates(["trip_id"]))
+        silver.replace(files, gathered_by_day(silver.read_files(files).dropDuplicates(["trip_id"])))
 
 
 def compact(silver: SilverTable, months: Iterable[Month] | None = None, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -30,6 +31,6 @@ def compact(silver: SilverTable, months: Iterable[Month] | None = None, target_b
     def compact_month(month: Month) -> None:
         small = {file: size for file, size in silver.files(month).items() if size < target_bytes / 2}
         if len(small) > 1:
-            silver.replace(small, silver.read_files(small).coalesce(math.ceil(sum(small.values()) / target_bytes)))
+            silver.rearrange(small, silver.read_files(small).coalesce(math.ceil(sum(small.values()) / target_bytes)))
 
     run_side_by_side(silver.spark, compact_month, silver.months() if months is None else months)

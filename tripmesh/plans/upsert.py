@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmesh.functions.times import year_and_month
+from tripmesh.functions.times import epoch_day, start_of_day, year_and_month
 from tripmesh.operators.cleaning import clean_trips
 from tripmesh.operators.enrichment import distinct_trips, enrich
-from tripmesh.schemas import TRIP_IDENTITY
+from tripmesh.schemas import MONTH, TRIP_IDENTITY
 from tripmesh.sources.scratch import cached
-from tripmesh.sources.silver import SilverTable, rows_per_month
+from tripmesh.sources.silver import Month, SilverTable
 
 # This many 64-bit hashes make a table of about 60 MB.
 MAX_BROADCAST_TRIPS = 1_000_000
 
+_MAX_TIME_RANGES = 64
+
 
 def insert_unseen_trips(silver: SilverTable, raw: DataFrame) -> None:
     """Add the clean trips that Silver does not hold yet. Stored files are not touched, and a repeat adds nothing."""
     with unseen_trips(silver, raw) as trips:
-        silver.append(trips)
+        silver.append(trips, gathered=True)
 
 
 @contextmanager
@@ -41,12 +46,26 @@ def unseen_trips(
 def _possible_matches(silver: SilverTable, arrivals: DataFrame, max_broadcast_trips: int) -> DataFrame:
     """Stored trips among which are all that arrive again.
 
-    Copies of a trip share their month, so only the months that the load touches are read. For a load of
-    checked small size, its hashes also thin these out where they lie, so that the months are not shuffled.
+    Copies of a trip share their start, so only the days that the load touches are read: months are chosen by folder,
+    and days by the files' statistics. For a load of checked small size, its hashes also thin these out where they
+    lie, so that the stored trips are not shuffled.
     """
-    per_month = rows_per_month(arrivals.withColumns(year_and_month(F.col("start_time"))))
-    stored = silver.read_months(per_month)
-    if sum(per_month.values()) > max_broadcast_trips:
+    start = F.col("start_time")
+    days = arrivals.withColumns(year_and_month(start)).groupBy(*MONTH, epoch_day(start).alias("day")).count().collect()
+    months = {Month(row.pickup_year, row.pickup_month) for row in days}
+    stored = silver.read_months(months).where(_starts_on(sorted(row.day for row in days)))
+    if sum(row["count"] for row in days) > max_broadcast_trips:
         return stored
     short_hash = F.xxhash64(*TRIP_IDENTITY).alias("short_hash")
     return stored.select("*", short_hash).join(F.broadcast(arrivals.select(short_hash)), "short_hash", "left_semi")
+
+
+def _starts_on(days: list[int]) -> Column:
+    """A filter that reaches the scan and passes these ascending days. Of very many gaps, the narrowest pass too."""
+    if not days:
+        return F.lit(False)
+    gaps = [(day + 1, following) for day, following in pairwise(days) if following > day + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1])
+    ranges = zip([days[0], *(end for _, end in widest)], [*(first for first, _ in widest), days[-1] + 1], strict=True)
+    start = F.col("start_time")
+    return reduce(or_, ((start >= start_of_day(first)) & (start < start_of_day(end)) for first, end in ranges))

@@ -39,7 +39,7 @@ def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the earlier and then the later batches to an empty Silver, and return all its rows."""
     silver = new_silver(spark)
     for batches in earlier_and_later(read_table(spark, data_dir, "raw_trips")):
-        silver.append(silver_rows(batches))
+        silver.append(silver_rows(batches), gathered=True)
     return silver.read()
 
 

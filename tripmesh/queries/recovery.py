@@ -1,18 +1,24 @@
-"""Recovery drills. Each interrupts a load of all raw trips on purpose, and shows that the stores end up right."""
+"""Recovery drills. Each interrupts or undoes part of a load of all raw trips, and shows that the stores end right."""
 
 from __future__ import annotations
 
-from pyspark.errors import StreamingQueryException
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmesh.functions.times import utc_hour
 from tripmesh.operators.audits import compare_stores
-from tripmesh.operators.gold import pickups
-from tripmesh.plans.deliveries import BatchRange, RetryingLoader, earlier_and_later, stored_per_batch
+from tripmesh.operators.gold import pickups, summarise
+from tripmesh.plans.deliveries import RetryingLoader, earlier_and_later, stored_per_batch
+from tripmesh.plans.files import Intake
 from tripmesh.plans.retry import RetryPolicy
 from tripmesh.queries.stores import new_lake, new_quarantine, new_watch, reopened
-from tripmesh.schemas import QUARANTINED_BATCHES, RAW_TRIPS
+from tripmesh.schemas import CELL_HOUR, GOLD, QUARANTINED_BATCHES
+from tripmesh.sources.parquet import write_parquet
+from tripmesh.sources.paths import escape_glob
+from tripmesh.sources.scratch import materialise
 from tripmesh.sources.tables import read_table
 from tripmesh.streaming.jobs import start_load
 from tripmesh.streaming.replay import deliver_in_turns
@@ -45,37 +51,71 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, watch = new_lake(spark), new_watch(spark)
     arrivals = deliver_in_turns(read_table(spark, data_dir, "raw_trips"), watch.folder, 2)
 
-    def load_and_fail(raw: DataFrame, intake_id: str) -> None:
-        lake.load(raw, intake_id)
+    def load_and_fail(intake: Intake, intake_id: str) -> None:
+        lake.load(intake.rows(), intake_id, files=intake)
         raise InterruptedError(_PLANNED_FAULT)
 
     next(arrivals)
-    try:
-        watch.for_each_intake(watch.read(RAW_TRIPS), load_and_fail).awaitTermination()
-    except StreamingQueryException as error:
-        if _PLANNED_FAULT not in str(error):
-            raise
+    with _surviving_the_planned_fault():
+        watch.for_each_raw_intake(load_and_fail).awaitTermination()
     next(arrivals)
     start_load(watch, reopened(lake)).awaitTermination()
     return compare_stores(pickups(lake.silver.read()), lake.gold.read(), "start_geo_hash")
 
 
 def transient_failure_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all delivered batches in two intakes, the first of which loses its connection once.
+    """Load all delivered batches in two intakes, whose attempts meet the faults that ``load_faults`` lists.
 
-    That intake is retried while the second waits, and batches whose every transfer was cut off go to the
-    quarantine. Returns per batch its transfers, load attempts, outcome, cause and stored rows.
+    Batches that are hit are retried while the next intake waits. Those hit on all three attempts go to the quarantine,
+    as do those whose every transfer was cut off. Returns per batch its transfers, attempts, outcome, cause and rows.
     """
     raw, lake = read_table(spark, data_dir, "raw_trips"), new_lake(spark, keep_batch=True)
-    faults = [ConnectionResetError(_PLANNED_FAULT)]
-
-    def fetch(batches: BatchRange) -> DataFrame:
-        if faults:
-            raise faults.pop()
-        return raw.where(batches.holds_row())
-
-    policy = RetryPolicy(first_wait_seconds=0.1)
-    loader = RetryingLoader(lake, fetch, new_quarantine(spark, QUARANTINED_BATCHES), policy)
+    faults = read_table(spark, data_dir, "load_faults")
+    loader = RetryingLoader(
+        lake,
+        fetch=lambda batches: raw.where(batches.holds_row()),
+        quarantine=new_quarantine(spark, QUARANTINED_BATCHES),
+        policy=RetryPolicy(first_wait_seconds=0.1),
+        unreachable=lambda batches, attempt: faults.where(F.col("attempt") == attempt).join(batches, "batch_id", "semi"),
+    )
     report = loader.load(read_table(spark, data_dir, "landing_files"), intakes=2)
     stored = stored_per_batch(lake).select("batch_id", "silver_rows")
     return report.join(stored, "batch_id", "left").fillna({"silver_rows": 0})
+
+
+def batch_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all batches onto the stored totals, take the recalled ones out again, and return Gold with Silver's rows."""
+    lake = new_lake(spark, read_table(spark, data_dir, "gold_state"), keep_batch=True)
+    lake.load(read_table(spark, data_dir, "raw_trips"), "all-batches")
+    reopened(lake).retract_batches(read_table(spark, data_dir, "batch_recalls"))
+    stored = pickups(lake.silver.read()).groupBy(*CELL_HOUR).agg(F.count("*").alias("silver_rows"))
+    both = lake.gold.read().join(stored, list(CELL_HOUR), "full").fillna({"silver_rows": 0})
+    return both.select(*dict.fromkeys([*CELL_HOUR, "silver_rows", *GOLD]))
+
+
+def gold_folder_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader of the Gold path sees after a take-over and load, after a failed rebuild, and after a rebuild."""
+    lake = new_lake(spark)
+
+    def seen_from_outside(stage: str) -> DataFrame:
+        plain = spark.read.parquet(escape_glob(lake.gold.path))
+        return materialise(plain.select(F.lit(stage).alias("stage"), *CELL_HOUR, "total_trips", "total_fare"))
+
+    write_parquet(read_table(spark, data_dir, "gold_state"), lake.gold.path)
+    lake.load(read_table(spark, data_dir, "raw_trips"), "all-batches")
+    loaded = seen_from_outside("loaded")
+    with _surviving_the_planned_fault():
+        failing_task = spark.range(1).select(F.raise_error(_PLANNED_FAULT).cast("bigint").alias("total_trips"))
+        lake.gold.publish(summarise(lake.silver.read()).unionByName(failing_task, allowMissingColumns=True))
+    failed = seen_from_outside("failed")
+    lake.rebuild_gold()
+    return loaded.union(failed).union(seen_from_outside("rebuilt"))
+
+
+@contextmanager
+def _surviving_the_planned_fault() -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        if _PLANNED_FAULT not in str(error):
+            raise

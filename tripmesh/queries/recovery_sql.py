@@ -26,13 +26,43 @@ STORES_BY_CELL = statement(
 BATCH_OUTCOMES = statement(
     CLEAN,
     TRANSFERS,
-    "span AS (SELECT (min(batch_id) + max(batch_id)) / 2 AS middle FROM transfers WHERE intact > 0)",
+    """
+    hits AS (
+        SELECT batch_id, list(attempt) AS hit, min(fault) FILTER (attempt = 3) AS last_fault FROM load_faults GROUP BY ALL
+    ),
+    tried AS (
+        SELECT *, if(intact > 0, [n FOR n IN [1, 2, 3] IF NOT list_contains(coalesce(hit, []), n)][1], NULL) AS success
+        FROM transfers LEFT JOIN hits USING (batch_id)
+    )
+    """,
     """
     SELECT batch_id, intact AS intact_transfers, failed AS failed_transfers,
-           CASE WHEN intact = 0 THEN 0 WHEN batch_id <= middle THEN 2 ELSE 1 END AS load_attempts,
-           if(intact > 0, 'loaded', 'quarantined') AS outcome,
-           if(intact > 0, NULL, 'no transfer arrived whole') AS cause,
-           count(trip_id) FILTER (intact > 0) AS silver_rows
-    FROM span, transfers LEFT JOIN clean USING (batch_id) GROUP BY batch_id, intact, failed, middle
+           if(intact = 0, 0, coalesce(success, 3)) AS load_attempts,
+           if(success IS NULL, 'quarantined', 'loaded') AS outcome,
+           CASE WHEN intact = 0 THEN 'no transfer arrived whole'
+                WHEN success IS NULL THEN last_fault || ' after 3 attempts' END AS cause,
+           if(success IS NULL, 0, coalesce(n_rows, 0)) AS silver_rows
+    FROM tried LEFT JOIN (SELECT batch_id, count(*) AS n_rows FROM clean GROUP BY ALL) USING (batch_id)
+    """,
+)
+
+GOLD_WITHOUT_RECALLED_BATCHES = statement(
+    "raw_trips AS (SELECT * FROM main.raw_trips ANTI JOIN batch_recalls USING (batch_id))",
+    RAW_PICKUPS,
+    GOLD_WITH_STATE,
+    """
+    SELECT start_geo_hash, pickup_hour, coalesce(stored, 0) AS silver_rows, gold.* EXCLUDE (start_geo_hash, pickup_hour)
+    FROM gold LEFT JOIN (SELECT start_geo_hash, pickup_hour, count(*) AS stored FROM pickups GROUP BY ALL)
+    USING (start_geo_hash, pickup_hour)
+    """,
+)
+
+GOLD_AT_EACH_STAGE = statement(
+    RAW_PICKUPS,
+    GOLD_WITH_STATE,
+    f"""
+    SELECT unnest(['loaded', 'failed']) AS stage, start_geo_hash, pickup_hour, total_trips, total_fare FROM gold
+    UNION ALL
+    SELECT 'rebuilt', start_geo_hash, pickup_hour, count(*), {total("fare_amt")}::DOUBLE FROM pickups GROUP BY ALL
     """,
 )

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tripmesh.functions.numbers import exact_sum
 from tripmesh.operators import audits
 from tripmesh.operators.demand import daily_demand
-from tripmesh.operators.enrichment import silver_rows
+from tripmesh.operators.enrichment import gathered_by_day, silver_rows
 from tripmesh.plans.maintenance import compact, drop_replayed_rows
 from tripmesh.queries.stores import new_catalog, new_silver
 from tripmesh.schemas import MONTH
 from tripmesh.session import run_side_by_side
 from tripmesh.sources.literals import small_table
+from tripmesh.sources.parquet import read_back, write_parquet
+from tripmesh.sources.scratch import scratch_folder
 from tripmesh.sources.silver import Month, SilverTable, rows_per_month
 from tripmesh.sources.tables import read_table
 
@@ -42,7 +44,7 @@ def partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, silver = new_catalog(spark), new_silver(spark, read_table(spark, data_dir, "silver_trips"))
     catalog.publish_silver(silver)
     before = _per_month(spark, rows_per_month(spark.table(catalog.silver_name)), "rows_before")
-    silver.append(silver_rows(read_table(spark, data_dir, "raw_trips")))
+    silver.append(silver_rows(read_table(spark, data_dir, "raw_trips")), gathered=True)
     catalog.register_new_months(silver)
     after = spark.table(catalog.silver_name).groupBy(*MONTH).agg(F.count("*").alias("rows_after"))
     return after.join(before, list(MONTH), "left").select(
@@ -78,8 +80,10 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill Silver by ten appends, compact it, and report each month's rows and its files before and after."""
     trips, silver = read_table(spark, data_dir, "silver_trips"), new_silver(spark)
     append_no = F.pmod(F.hash("start_time"), F.lit(_APPENDS_BEFORE_COMPACTION))
-    shares = [trips.where(append_no == number) for number in range(_APPENDS_BEFORE_COMPACTION)]
-    run_side_by_side(spark, silver.append, shares)
+    shares = scratch_folder(spark, "shares")
+    write_parquet(gathered_by_day(trips).withColumn("share", append_no), shares, ["share", *MONTH])
+    written = [read_back(trips, shares / entry.name) for entry in shares.entries() if entry.is_folder]
+    run_side_by_side(spark, lambda share: silver.append(share, gathered=True), written)
     files_before = _file_counts(silver, "files_before")
     compact(silver)
     contents = (

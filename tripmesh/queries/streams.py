@@ -13,12 +13,13 @@ from tripmesh.models.store import latest_model
 from tripmesh.operators.demand import daily_demand
 from tripmesh.queries.stores import new_lake, new_quarantine, new_silver, new_watch
 from tripmesh.schemas import CELL_PEAKS, FARE_QUOTES, MONTH, RAW_TRIPS, REJECTED_ROWS
-from tripmesh.sources.parquet import read_parquet
+from tripmesh.sources.parquet import read_back, read_parquet
 from tripmesh.sources.scratch import scratch_folder
 from tripmesh.sources.snapshots import SnapshotTable
 from tripmesh.sources.tables import read_table
 from tripmesh.streaming import jobs
-from tripmesh.streaming.replay import replay
+from tripmesh.streaming.intake import Watch
+from tripmesh.streaming.replay import deliver_in_turns, replay
 
 
 def stream_bronze_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +64,13 @@ def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cell_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Silver trips, and return each cell's demand and busiest hour as last published."""
-    peaks = SnapshotTable(spark, scratch_folder(spark, "peaks") / "cells", CELL_PEAKS)
-    replay(read_table(spark, data_dir, "silver_trips"), new_watch(spark), partial(jobs.start_cell_peaks, peaks=peaks))
+    """Add trips to Silver in three turns, and return each cell's demand and busiest hour as last published."""
+    folder, silver = scratch_folder(spark, "peaks"), new_silver(spark)
+    peaks, watch = SnapshotTable(spark, folder / "cells", CELL_PEAKS), Watch(spark, silver.path, folder / "checkpoint")
+    trips = read_table(spark, data_dir, "silver_trips")
+    for arrived in deliver_in_turns(trips, folder / "incoming", 3):
+        silver.append(read_back(trips, arrived))
+        jobs.start_cell_peaks(watch, peaks).awaitTermination()
     return peaks.read()
 
 

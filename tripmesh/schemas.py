@@ -26,7 +26,7 @@ REQUIRED_RAW = {
 }
 OTHER_CHARGES = dict.fromkeys(("surcharge", "mta_tax", "tip_amt", "tolls_amt", "total_amt"), "double")
 RAW_TRIPS = {"batch_id": "bigint", **REQUIRED_RAW, **OTHER_CHARGES}
-BRONZE = {**RAW_TRIPS, "source_file": "string"}
+BRONZE = {**RAW_TRIPS, "other_columns": "string", "source_file": "string"}
 REJECTED_ROWS = {**RAW_TRIPS, "reason": "string"}
 QUARANTINED_BATCHES = {"batch_id": "bigint", "cause": "string"}
 
@@ -59,6 +59,9 @@ GOLD_TOTALS = {
     "total_recorded_distance": "double",
     "total_haversine_distance": "double",
 }
+# With the number of trips behind each sum, which tells a sum of nothing from zero when trips are taken out again.
+VALUE_COUNTS = dict.fromkeys(("n_fare", "n_recorded_distance", "n_haversine_distance"), "bigint")
+COUNTED_TOTALS = {**GOLD_TOTALS, **VALUE_COUNTS}
 AVERAGES = dict.fromkeys(("avg_fare", "avg_recorded_distance", "avg_haversine_distance", "running_avg_fare"), "double")
 GOLD = {**GOLD_TOTALS, **AVERAGES}
 DASHBOARD_FEED = {**GOLD, "start_lat": "double", "start_lon": "double"}
@@ -79,6 +82,7 @@ LANDING_FILES = {
     "modified_at": "timestamp",
     "listed_at": "timestamp",
 }
+LOAD_FAULTS = {"batch_id": "bigint", "attempt": "int", "fault": "string"}
 TRIP_REQUESTS = {
     "trip_id": "string",
     "start_time": "timestamp",

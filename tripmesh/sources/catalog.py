@@ -55,12 +55,10 @@ class TripCatalog:
         return added
 
     def publish_gold(self, gold: SnapshotTable) -> None:
-        """Declare the Gold table unless it exists, and point it at the current version."""
+        """Declare the Gold table unless it exists, and let this session see the current version."""
         if gold.current().path is None:
             gold.publish(small_table(self.spark, GOLD))
-        current = gold.current().path
-        self._declare(self.gold_name, GOLD, current)
-        self.spark.sql(f"ALTER TABLE {self.gold_name} SET LOCATION {_path_literal(current)}")
+        self._declare(self.gold_name, GOLD, gold.path)
         self.spark.catalog.refreshTable(self.gold_name)
 
     def _declare_silver(self, silver: SilverTable) -> None:

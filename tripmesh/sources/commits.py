@@ -62,12 +62,17 @@ class CommittedTable:
             given = {column.lower() for column in rows.columns}
             own = rows.select(*(column for column in self.schema if column in given))
             with self.commit(name) as staging:
-                write_parquet(own, staging, self.partition_by)
+                self.stage(own, staging, name)
 
     def replace(self, files: Collection[str], rows: DataFrame) -> None:
         """Exchange some files, given relative to the table, for these rows."""
-        with self.commit(unique_name(), retire=files) as staging:
-            write_parquet(rows, staging, self.partition_by)
+        name = unique_name()
+        with self.commit(name, retire=files) as staging:
+            self.stage(rows, staging, name, files)
+
+    def stage(self, rows: DataFrame, staging: StoragePath, name: str, instead_of: Collection[str] = ()) -> None:
+        """Write the rows of the change ``name``, which takes the place of some files or of none."""
+        write_parquet(rows, staging, self.partition_by)
 
     @contextmanager
     def commit(self, name: str, retire: Collection[str] = ()) -> Iterator[StoragePath]:

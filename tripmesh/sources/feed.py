@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.schemas import DASHBOARD_FEED, ddl
-from tripmesh.sources.parquet import publishing
+from tripmesh.sources.parquet import finish_swap, publishing
 from tripmesh.sources.paths import Location, StoragePath, escape_glob
 
 # RFC 4180 quoting, which BI tools expect, with text kept exactly as it is.
@@ -28,6 +28,7 @@ def write_feed(feed: DataFrame, folder: Location) -> None:
 
 def read_feed(spark: SparkSession, path: Location) -> DataFrame:
     """Read the feed with declared types. A wrong header or an unreadable value fails the read."""
+    finish_swap(StoragePath(spark, path))
     reader = spark.read.schema(ddl(DASHBOARD_FEED)).options(**_DIALECT)
     feed = reader.csv(escape_glob(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
     # Spark reads empty text as null, which a cell in Gold never is.

@@ -1,14 +1,16 @@
-"""Finding out, file by file and on the executors, what raw files hold and whether they can be read.
+"""Listing raw files and finding out what they hold and whether they can be read, all on the executors.
 
 Spark's ``ignoreCorruptFiles`` cannot do this: it gives no cause, passes on the rows that precede the
 damage, and makes a damaged file look like an empty one. The files are opened with PyArrow, which
-reads local and mounted folders, HDFS, S3, GCS and ABFS.
+reads local and mounted folders, HDFS, S3, GCS and ABFS. The tasks are nested functions, which travel by
+value, so executors need not have this library.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,16 +18,27 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tripmesh.schemas import RAW_TRIPS, REQUIRED_RAW, ddl
 from tripmesh.sources.literals import small_table
-from tripmesh.sources.paths import StoragePath, is_data_file, is_hidden
+from tripmesh.sources.paths import StoragePath
 
 LISTING = {"source_file": "string", "file_bytes": "bigint", "modified_at": "timestamp"}
-FINDINGS = {"layout": "string", "fault": "string"}
+FINDINGS = {"layout": "string", "digest": "string", "fault": "string"}
 PIECE_BYTES = 128 << 20
 
-_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+# The types in which a file may hold what the raw schema has as text, and what it has as numbers.
+_TIME_TYPES = ("string", "timestamp", "timestamp_ntz")
+_NUMBER_TYPES = ("byte", "short", "integer", "long", "float", "double", "decimal")
+# Conversions to the raw schema that not every value survives.
+_NARROWING = {"bigint": ("float", "double", "decimal"), "double": ("long",)}
+
+# The end of a file holds its footer, with the sizes and statistics of all its pages.
+_DIGEST_BYTES = 1 << 18
+_HIDDEN = re.compile(r"(^|/)[._]")
 
 
 def arrow_uri(path: StoragePath) -> str:
@@ -33,26 +46,47 @@ def arrow_uri(path: StoragePath) -> str:
     return re.sub(r"^s3a:", "s3:", path.as_uri())
 
 
-def list_files(root: StoragePath) -> DataFrame:
-    """The visible ``*.parquet`` files beneath a folder, including empty ones, which Spark's listing omits."""
-    storage, base = FileSystem.from_uri(arrow_uri(root))
-    rows = []
-    for item in storage.get_file_info(FileSelector(base, recursive=True)):
-        name = item.path[len(base) + 1 :]
-        if item.is_file and is_data_file(name) and not any(map(is_hidden, name.split("/"))):
-            rows.append((name, item.size, item.mtime))
-    return small_table(root.spark, LISTING, rows)
+def list_files(root: StoragePath, starts: Sequence[str] = ("",)) -> DataFrame:
+    """The visible ``*.parquet`` files at or beneath some paths in a folder, by default in all of it.
+
+    Subfolders are listed by separate tasks. Empty files, which Spark's listing omits, are included.
+    """
+    uri = arrow_uri(root)
+    schema = pa.schema(zip(LISTING, (pa.string(), pa.int64(), pa.timestamp("us", "UTC")), strict=True))
+
+    def lister(recursive: bool) -> Task:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Replaces each row that has no size yet by what lies at its path."""
+            storage, base = FileSystem.from_uri(uri)
+            for batch in batches:
+                yield batch.filter(batch["file_bytes"].is_valid()).cast(schema)
+                for start in batch["source_file"].filter(batch["file_bytes"].is_null()).to_pylist():
+                    found = storage.get_file_info(f"{base}/{start}".rstrip("/"))
+                    items = [found] if found.is_file else storage.get_file_info(FileSelector(found.path, False, recursive))
+                    rows = (
+                        (name, item.size, item.mtime)
+                        for item in items
+                        if not _HIDDEN.search(name := item.path[len(base) + 1 :])
+                        and (name.endswith(".parquet") if item.is_file else not recursive)
+                    )
+                    yield pa.RecordBatch.from_pylist([dict(zip(LISTING, row, strict=True)) for row in rows], schema)
+
+        return expand
+
+    unknown = small_table(root.spark, LISTING, ((start, None, None) for start in starts))
+    return _spread(unknown.mapInArrow(lister(False), ddl(LISTING))).mapInArrow(lister(True), ddl(LISTING))
 
 
 def inspect_files(
     listing: DataFrame, root: StoragePath, decode_rows: bool, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """Add each listed file's ``layout``, which is its raw columns as DDL, and its ``fault`` if it has one.
+    """Add each listed file's ``layout`` as a JSON schema, a ``digest`` of its footer, and its ``fault`` if it has one.
 
-    Only the footer is read, unless ``decode_rows`` asks to decode every page as well. The row groups of a
-    large file are then dealt out to several tasks.
+    A file is faulty if it lacks a required column or holds a value that the raw schema would change, such as half a
+    passenger. With ``decode_rows`` every page is decoded as well, and the layout includes the columns that the raw
+    schema lacks. The row groups of a large file are dealt out to several tasks.
     """
-    count = F.greatest(F.ceil(F.col("file_bytes") / piece_bytes), F.lit(1)) if decode_rows else F.lit(1)
+    count = F.greatest(F.ceil(F.col("file_bytes") / piece_bytes), F.lit(1))
     pieces = listing.select(*LISTING, count.alias("pieces"), F.explode(F.sequence(F.lit(0), count - 1)).alias("piece"))
     inspected = _spread(pieces).mapInArrow(_inspector(arrow_uri(root), decode_rows), ddl({**LISTING, **FINDINGS}))
     return inspected.groupBy(*LISTING).agg(*(F.min(name).alias(name) for name in FINDINGS))
@@ -78,37 +112,58 @@ def copy_files(listing: DataFrame, root: StoragePath, target: StoragePath) -> Da
     return _spread(listing).mapInArrow(copy, listing.schema)
 
 
-def _inspector(uri: str, decode_rows: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task of :func:`inspect_files`. Nested functions travel by value, so executors need not have this library.
+def _inspector(uri: str, decode_rows: bool) -> Task:
+    """The task of :func:`inspect_files`.
 
     An error of the storage system is not the file's fault: it fails the task, which Spark then retries.
     """
 
-    def layout_of(schema: pa.Schema) -> str:
-        types = {field.name.lower(): field.type for field in schema}
-        if missing := sorted(REQUIRED_RAW.keys() - types.keys()):
+    def layout_of(file: pq.ParquetFile) -> StructType:
+        names = {name.lower() for name in file.schema_arrow.names}
+        if missing := sorted(REQUIRED_RAW.keys() - names):
             raise ValueError(f"lacks required columns: {', '.join(missing)}")
-        if len(types) < len(schema):
+        if len(names) < len(file.schema_arrow):
             raise ValueError("has columns whose names differ only in case")
-        filled = (name for name in RAW_TRIPS if name in types and not pa.types.is_null(types[name]))
-        found = {name: from_arrow_type(types[name]).simpleString() for name in filled}
-        for name, data_type in found.items():
-            if data_type.partition("(")[0] not in (("string",) if RAW_TRIPS[name] == "string" else _NUMBER_TYPES):
-                raise ValueError(f"holds {name} as {data_type}")
-        return ", ".join(f"{name} {data_type}" for name, data_type in found.items())
-
-    def findings(source: pa.NativeFile, piece: int, pieces: int) -> tuple[str | None, str | None]:
+        wanted = (field for field in file.schema_arrow if decode_rows or field.name.lower() in RAW_TRIPS)
+        return StructType([column_of(field, file) for field in wanted if not pa.types.is_null(field.type)])
+
+    def column_of(field: pa.Field, file: pq.ParquetFile) -> StructField:
+        stored = [leaf for leaf in file.schema if f"{leaf.path}.".startswith(f"{field.name}.")]
+        if any("nanoseconds" in str(leaf.logical_type) for leaf in stored):
+            raise ValueError(f"holds {field.name} in nanoseconds, which Spark cannot read")
+        is_instant = pa.types.is_timestamp(field.type) and stored[0].physical_type == "INT96"
+        found = TimestampType() if is_instant else from_arrow_type(field.type, prefer_timestamp_ntz=True)
+        declared = RAW_TRIPS.get(field.name.lower())
+        if declared and found.typeName() not in (_TIME_TYPES if declared == "string" else _NUMBER_TYPES):
+            raise ValueError(f"holds {field.name.lower()} as {found.simpleString()}")
+        return StructField(field.name, found)
+
+    def check_values(file: pq.ParquetFile, layout: StructType, row_groups: range) -> None:
+        narrowed = {
+            field.name: pa.int64() if declared == "bigint" else pa.float64()
+            for field in layout
+            if field.dataType.typeName() in _NARROWING.get(declared := RAW_TRIPS.get(field.name.lower()), ())
+        }
+        columns = None if decode_rows else list(narrowed)
+        for batch in file.iter_batches(row_groups=row_groups, columns=columns, use_threads=False):
+            for name, target in narrowed.items():
+                try:
+                    batch[name].cast(target, safe=True)
+                except pa.ArrowInvalid as error:
+                    raise ValueError(f"holds a {name.lower()} that does not fit: {error}") from error
+
+    def findings(source: pa.NativeFile, piece: int, pieces: int) -> tuple[str | None, str, str | None]:
+        source.seek(max(source.size() - _DIGEST_BYTES, 0))
+        digest = hashlib.sha256(source.read()).hexdigest()[:32]
         try:
             file = pq.ParquetFile(source, page_checksum_verification=True)
-            layout = layout_of(file.schema_arrow)
-            if decode_rows:
-                for _ in file.iter_batches(row_groups=range(piece, file.num_row_groups, pieces), use_threads=False):
-                    pass
+            layout = layout_of(file)
+            check_values(file, layout, range(piece, file.num_row_groups, pieces))
         except (pa.ArrowException, OSError, TypeError, ValueError) as error:
             if getattr(error, "errno", None) or isinstance(error, MemoryError):
                 raise
-            return None, str(error).strip()
-        return layout, None
+            return None, digest, str(error).strip()
+        return layout.json(), digest, None
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = FileSystem.from_uri(uri)
@@ -117,8 +172,8 @@ def _inspector(uri: str, decode_rows: bool) -> Callable[[Iterator[pa.RecordBatch
             for row in batch.select(["source_file", "piece", "pieces"]).to_pylist():
                 with storage.open_input_file(f"{base}/{row['source_file']}") as source:
                     found.append(findings(source, row["piece"], row["pieces"]))
-            layouts, faults = (pa.array([pair[index] for pair in found], pa.string()) for index in (0, 1))
-            yield batch.select(list(LISTING)).append_column("layout", layouts).append_column("fault", faults)
+            added = [pa.array([of_file[index] for of_file in found], pa.string()) for index in range(len(FINDINGS))]
+            yield pa.record_batch([*batch.select(list(LISTING)).columns, *added], names=[*LISTING, *FINDINGS])
 
     return inspect
 

@@ -29,8 +29,15 @@ def read_back(rows: DataFrame, folder: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder)).select(*rows.columns)
 
 
+def finish_swap(target: StoragePath) -> None:
+    """Put an output in place whose publisher was killed between moving the old one away and the new one in."""
+    if not target.exists() and _ready(target).exists():
+        _ready(target).move_to(target)
+
+
 def refuse_existing(target: StoragePath, overwrite: bool) -> None:
     """Fail early if an output is in the way."""
+    finish_swap(target)
     if not overwrite and target.exists():
         raise FileExistsError(f"{target} exists already; ask to overwrite it")
 
@@ -43,13 +50,18 @@ def publishing(target: StoragePath, overwrite: bool) -> Iterator[StoragePath]:
     place until the new one is complete, and is then kept beside it under ``_replaced``.
     """
     refuse_existing(target, overwrite)
-    attempt = f"{target.name}-{unique_name()}"
+    attempt, ready = f"{target.name}-{unique_name()}", _ready(target)
     staging, replaced = target.sibling(f"_staging/{attempt}"), target.sibling(f"_replaced/{attempt}")
     yield staging
+    if ready.exists():
+        ready.move_to(target.sibling(f"_staging/{attempt}-unpublished"))
+    staging.move_to(ready)
     if overwrite and target.exists():
         target.move_to(replaced)
     try:
-        staging.move_to(target)
+        # A reader that came at this very moment may have finished the swap.
+        if ready.exists():
+            ready.move_to(target)
     finally:
         if not target.exists() and replaced.exists():
             replaced.move_to(target)
@@ -60,3 +72,7 @@ def publish_parquet(rows: DataFrame, folder: Location, overwrite: bool, partitio
     with publishing(StoragePath(rows.sparkSession, folder), overwrite) as staging:
         write_parquet(rows, staging, partition_by)
     return read_back(rows, folder)
+
+
+def _ready(target: StoragePath) -> StoragePath:
+    return target.sibling(f"_ready/{target.name}")

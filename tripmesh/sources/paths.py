@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple
@@ -16,6 +18,9 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_RENAMES_PER_THREAD = 16
+_MOST_RENAMING_THREADS = 16
+
 
 class Entry(NamedTuple):
     """One item of a folder listing."""
@@ -82,6 +87,16 @@ class StoragePath:
         """The absolute, percent-encoded address."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def matches(self) -> tuple[StoragePath, list[str]]:
+        """A folder and the paths within it that this file, folder or pattern stands for."""
+        if self._files.isDirectory(self._path):
+            return self, [""]
+        if self.exists():
+            return self.sibling(""), [self.name]
+        fixed = re.split(r"[*?\[{\\]", str(self.absolute()))[0].rpartition("/")[0]
+        found = (item.getPath().toString() for item in self._files.globStatus(self._path) or ())
+        return StoragePath(self.spark, fixed), [path[len(fixed) + 1 :] for path in found]
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
@@ -129,12 +144,10 @@ class StoragePath:
 
     def merge_into(self, target: StoragePath) -> None:
         """Move what Spark wrote to this folder into another. If interrupted, a second call moves the rest."""
-        for entry in self.entries():
-            source, destination = self / entry.name, target / entry.name
-            if entry.is_folder and destination.exists():
-                source.merge_into(destination)
-            elif entry.name != "_SUCCESS":
-                source._rename(destination)
+        moves = list(self._moves_into(target))
+        threads = min(len(moves) // _RENAMES_PER_THREAD, _MOST_RENAMING_THREADS)
+        with ThreadPoolExecutor(max(threads, 1)) as pool:
+            list((pool.map if threads else map)(lambda move: StoragePath._rename(*move), moves))
 
     def read_text(self) -> str:
         """The content of a small text file."""
@@ -152,6 +165,15 @@ class StoragePath:
         finally:
             stream.close()
 
+    def _moves_into(self, target: StoragePath) -> Iterator[tuple[StoragePath, StoragePath]]:
+        """The fewest renames that merge this folder into another: folders that it lacks move whole."""
+        for entry in self.entries():
+            source, destination = self / entry.name, target / entry.name
+            if entry.is_folder and destination.exists():
+                yield from source._moves_into(destination)
+            elif entry.name != "_SUCCESS":
+                yield source, destination
+
     def _rename(self, target: StoragePath) -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

@@ -1,80 +1,84 @@
-"""Raw trip files, either as one load in the raw schema or as a folder that many senders have filled."""
+"""Raw trip files, each read by its own column types and then brought into the raw schema.
+
+Every reader takes the same files: the visible ones named ``*.parquet``, in visible subfolders too.
+"""
 
 from __future__ import annotations
 
-import hashlib
+import json
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripmesh.schemas import BRONZE, RAW_TRIPS, REQUIRED_RAW, ddl
+from tripmesh.functions.times import utc_text
+from tripmesh.schemas import BRONZE, RAW_TRIPS
 from tripmesh.session import changed_setting
 from tripmesh.sources.inspection import inspect_files, list_files
 from tripmesh.sources.literals import small_table
 from tripmesh.sources.paths import Location, StoragePath, escape_glob
-from tripmesh.validation import require_columns
 
 RAW_FILE_PATTERN = "*.parquet"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def read_raw(spark: SparkSession, path: Location) -> DataFrame:
-    """Read a file, or the visible ``*.parquet`` files of a folder or pattern, with the raw schema.
+def read_raw(spark: SparkSession, path: Location, allow_empty: bool = False) -> DataFrame:
+    """Read a file, or all files of a folder or pattern, whatever their name case, column order, types and charges.
 
-    A declared schema reads absent columns as null, so files of another kind would pass as a load without
-    a clean trip. One file's footer is therefore checked first; :func:`read_mixed_layouts` checks them all.
+    Spark cannot read one column as two physical types in one scan, so executors first read each file's
+    footer, and then there is one scan per layout. A faulty file is refused by name.
     """
-    require_columns(spark.read.parquet(str(path), pathGlobFilter=RAW_FILE_PATTERN).columns, REQUIRED_RAW)
-    return spark.read.schema(ddl(RAW_TRIPS)).parquet(str(path), pathGlobFilter=RAW_FILE_PATTERN)
-
+    root, starts = StoragePath(spark, path).matches()
+    files = inspect_files(list_files(root, starts), root, decode_rows=False).select("source_file", "layout", "fault")
+    found = files.collect()
+    if not (found or allow_empty):
+        raise no_raw_file(path)
+    return read_inspected(found, root).select(*RAW_TRIPS)
 
-def fingerprint(spark: SparkSession, path: Location) -> str:
-    """Identify what :func:`read_raw` would read by its files' names, sizes and times; no content is read."""
-    files = spark.read.load(str(path), format="binaryFile", pathGlobFilter=RAW_FILE_PATTERN)
-    hashes = (F.bit_xor(F.xxhash64(F.lit(salt), "path", "length", "modificationTime")) for salt in range(2))
-    summary = files.agg(F.count("*"), *hashes).first()
-    if summary[0] == 0:
-        raise FileNotFoundError(f"no file named {RAW_FILE_PATTERN} at {path}")
-    return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()[:32]
 
+def no_raw_file(path: Location) -> FileNotFoundError:
+    """The error for a path that should hold raw files and does not."""
+    return FileNotFoundError(f"no file named {RAW_FILE_PATTERN} at {path}")
 
-def read_mixed_layouts(spark: SparkSession, folder: Location) -> DataFrame:
-    """Read all raw files beneath a folder, although they differ in name case, order, number types and charges.
 
-    Spark cannot read one column as two physical types in one scan, so executors first read each file's
-    footer, and then there is one scan per layout. A file that is unreadable, or that lacks one of the
-    nine required columns, is refused.
-    """
-    root = StoragePath(spark, folder)
-    files = inspect_files(list_files(root), root, decode_rows=False)
-    return read_inspected(files, root).drop("source_file")
+def refuse_faulty(files: Iterable[Row], root: StoragePath) -> None:
+    """Fail if any of the inspected files has a fault, and name all of those."""
+    if faults := sorted(f"{root}/{file.source_file}: {file.fault}" for file in files if file.fault):
+        raise ValueError(f"cannot read {'; '.join(faults)}")
 
 
-def read_inspected(files: DataFrame, root: StoragePath) -> DataFrame:
-    """Read inspected files into the raw schema, plus each row's ``source_file`` relative to ``root``.
-
-    Only file names are fetched, which Spark needs anyway to plan a scan.
-    """
-    spark = files.sparkSession
-    layouts: dict[str, list[str]] = {}
-    for name, layout, fault in files.select("source_file", "layout", "fault").collect():
-        if fault:
-            raise ValueError(f"cannot read {root}/{name}: {fault}")
-        layouts.setdefault(layout, []).append(escape_glob(root / name))
+def read_inspected(files: list[Row], root: StoragePath) -> DataFrame:
+    """Read inspected files as Bronze rows: the raw schema, any ``other_columns`` as JSON, and the ``source_file``."""
+    refuse_faulty(files, root)
+    spark, layouts = root.spark, {}
+    for file in files:
+        layouts.setdefault(file.layout, []).append(escape_glob(root / file.source_file))
     if not layouts:
         return small_table(spark, BRONZE)
     # Spark would start one task per named file just to look up its size.
     with changed_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        scans = [spark.read.schema(layout).parquet(*paths) for layout, paths in sorted(layouts.items())]
-    return reduce(DataFrame.unionByName, (scan.select(*_raw_columns(scan), _source_file(root)) for scan in scans))
+        scans = [
+            spark.read.schema(StructType.fromJson(json.loads(layout))).parquet(*sorted(paths))
+            for layout, paths in sorted(layouts.items())
+        ]
+    return reduce(DataFrame.union, (scan.select(*_bronze_columns(scan), _source_file(root)) for scan in scans))
+
+
+def _bronze_columns(scan: DataFrame) -> list[Column]:
+    types = {name.lower(): data_type for name, data_type in scan.dtypes}
 
+    def as_sent(name: str) -> Column:
+        if name not in types:
+            return F.lit(None)
+        return utc_text(F.col(name)) if types[name] == "timestamp" else F.col(name)
 
-def _raw_columns(scan: DataFrame) -> list[Column]:
+    others = ["`" + name.replace("`", "``") + "`" for name in scan.columns if name.lower() not in RAW_TRIPS]
     return [
-        (F.col(name) if name in scan.columns else F.lit(None)).try_cast(data_type).alias(name)
-        for name, data_type in RAW_TRIPS.items()
+        *(as_sent(name).cast(data_type).alias(name) for name, data_type in RAW_TRIPS.items()),
+        (F.to_json(F.struct(*others)) if others else F.lit(None).cast("string")).alias("other_columns"),
     ]
 
 

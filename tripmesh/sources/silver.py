@@ -1,17 +1,25 @@
-"""Silver: clean trips as Parquet, in one folder per pickup year and month."""
+"""Silver: clean trips as Parquet, in one folder per pickup year and month.
+
+Every change also logs the cell-hour totals that it adds or takes away. Gold and other summaries follow that log, so
+they never reread trips, and a compaction, which logs nothing, cannot be mistaken for new trips.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmesh.schemas import MONTH, SILVER
-from tripmesh.sources.commits import CommittedTable
-from tripmesh.sources.parquet import read_parquet
-from tripmesh.sources.paths import Location, StoragePath, escape_glob, is_data_file
+from tripmesh.operators.enrichment import gathered_by_day
+from tripmesh.operators.gold import counted_totals, merge_counted, negated
+from tripmesh.schemas import COUNTED_TOTALS, MONTH, SILVER
+from tripmesh.sources.commits import CommittedTable, ledger_folder
+from tripmesh.sources.parquet import read_parquet, write_parquet
+from tripmesh.sources.paths import Location, StoragePath, escape_glob, is_data_file, unique_name
+
+_CHANGES = "changes"
 
 
 class Month(NamedTuple):
@@ -32,6 +40,41 @@ class SilverTable(CommittedTable):
     def __init__(self, spark: SparkSession, path: Location, keep_batch: bool = False) -> None:
         super().__init__(spark, path, {**SILVER, "batch_id": "bigint"} if keep_batch else SILVER, MONTH)
 
+    @property
+    def change_log(self) -> StoragePath:
+        """The folder with one subfolder of totals per change. Entries are only ever added."""
+        return ledger_folder(self.path, _CHANGES)
+
+    def append(self, rows: DataFrame, name: str | None = None, gathered: bool = False) -> None:
+        """Add trips. Unless they are ``gathered`` by day already, that is done first, to write few files per month."""
+        super().append(rows if gathered else gathered_by_day(rows), name)
+
+    def rearrange(self, files: Collection[str], same_trips: DataFrame) -> None:
+        """Exchange some files for others that hold the same trips."""
+        with self.commit(unique_name(), retire=files) as staging:
+            write_parquet(_in_time_order(same_trips), staging, MONTH)
+
+    def stage(self, rows: DataFrame, staging: StoragePath, name: str, instead_of: Collection[str] = ()) -> None:
+        """Write the trips of a change, and its entry in the log."""
+        write_parquet(_in_time_order(rows), staging, MONTH)
+        # Rereading five columns is cheaper than caching all, and counts exactly what the table will hold.
+        totals = counted_totals(read_parquet(self.spark, self.schema, staging))
+        if instead_of:
+            totals = merge_counted(totals, negated(counted_totals(self.read_files(instead_of))))
+        write_parquet(totals, ledger_folder(staging, _CHANGES) / name)
+
+    def read_changes(self, names: Iterable[str]) -> DataFrame:
+        """The logged totals of some changes."""
+        return read_parquet(self.spark, COUNTED_TOTALS, *(self.change_log / name for name in names))
+
+    def unlogged_totals(self) -> DataFrame:
+        """The totals of the trips that another program put into the folder. This reads all trips."""
+        while True:
+            logged, trips = self.change_log.entries(), self.read()
+            self.recover()
+            if self.change_log.entries() == logged:
+                return merge_counted(counted_totals(trips), negated(self.read_changes(entry.name for entry in logged)))
+
     def months(self) -> list[Month]:
         """The months that hold data, oldest first, found from folder names alone."""
         self.recover()
@@ -64,6 +107,11 @@ def rows_per_month(trips: DataFrame) -> dict[Month, int]:
     return {Month(year, month): rows for year, month, rows in trips.groupBy(*MONTH).count().collect()}
 
 
+def _in_time_order(trips: DataFrame) -> DataFrame:
+    """The writer sorts by month anyway. Sorting further lets time filters skip row groups and pages."""
+    return trips.sortWithinPartitions(*MONTH, "start_time")
+
+
 def _partition_values(folder: StoragePath, column: str) -> list[int]:
     matches = (re.fullmatch(rf"{column}=(-?\d+)", entry.name) for entry in folder.entries())
     return [int(match[1]) for match in matches if match]

@@ -1,39 +1,35 @@
-"""Summaries that are replaced whole, kept as numbered Parquet folders of which the highest is current.
+"""Summaries that are replaced whole, and that anyone can read as a plain Parquet folder at one fixed path.
 
-Readers never see a half-written summary, a failed write leaves the old one current, and a summary
-can be computed from its own predecessor without caching it first.
+A new version is first written beside the folder, under ``_versions``, where it never changes. A copy of it then takes
+the folder's place. So a failed write leaves the old summary, a summary can be computed from its own predecessor
+without caching it, and what the library has opened stays readable while outside readers move on.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.schemas import Schema
-from tripmesh.sources.parquet import read_parquet, write_parquet
+from tripmesh.sources.parquet import finish_swap, publishing, read_parquet, write_parquet
 from tripmesh.sources.paths import Location, StoragePath, unique_name
 
-_LOADS = "_loads.txt"
+_STATE = "_version.json"
 
 
 class Snapshot(NamedTuple):
-    """One version of a summary. ``path`` is None if there is no summary yet."""
+    """One version of a summary and the loads that it was published for. ``path`` is None if there is no summary."""
 
     version: int
     path: StoragePath | None
-
-    def loads(self) -> set[str]:
-        """The loads that this version was published for."""
-        if self.path is None or not (self.path / _LOADS).exists():
-            return set()
-        return set((self.path / _LOADS).read_text().split())
+    loads: frozenset[str] = frozenset()
 
 
 class SnapshotTable:
-    """A folder of versions ``v00000001``, ``v00000002`` and so on. Only the highest is ever read."""
+    """A folder that holds the current version's files and nothing else that a reader would see."""
 
     def __init__(self, spark: SparkSession, path: Location, schema: Schema) -> None:
         self.spark = spark
@@ -41,22 +37,29 @@ class SnapshotTable:
         self.schema = schema
 
     def current(self) -> Snapshot:
-        """The latest version. Parquet files that lie directly in the folder are taken over as version 0."""
-        names = [entry.name for entry in self.path.entries() if re.fullmatch(r"v\d{8}", entry.name)]
-        if names:
-            return Snapshot(int(names[-1][1:]), self.path / names[-1])
-        return Snapshot(0, self.path if self.path.holds_data_file() else None)
-
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The version that the folder shows. Parquet files of another program are taken over as version 0."""
+        finish_swap(self.path)
+        if not (self.path / _STATE).exists():
+            return Snapshot(0, self.path if self.path.holds_data_file() else None)
+        state = json.loads((self.path / _STATE).read_text())
+        original = self.path.sibling(state["original"])
+        return Snapshot(state["version"], original if original.exists() else self.path, frozenset(state["loads"]))
+
+    def read(self, snapshot: Snapshot | None = None, schema: Schema | None = None) -> DataFrame:
         """The rows of a version, by default the current one; none if there is no summary yet."""
         path = (snapshot or self.current()).path
-        return read_parquet(self.spark, self.schema, *([path] if path else []))
+        return read_parquet(self.spark, schema or self.schema, *([path] if path else []))
 
     def publish(self, rows: DataFrame, based_on: Snapshot | None = None, loads: Collection[str] = ()) -> None:
-        """Make the rows the next version. This fails if another run has replaced ``based_on`` meanwhile."""
-        version = (based_on or self.current()).version + 1
-        staging = self.path / f"_staging/{unique_name()}"
-        write_parquet(rows.select(*self.schema), staging)
-        if loads:
-            (staging / _LOADS).write_text("\n".join(loads))
-        staging.move_to(self.path / f"v{version:08d}")
+        """Make the rows the next version. This fails if another run has replaced ``based_on`` meanwhile.
+
+        Columns beyond the table's schema do not show in the folder, but :meth:`read` can ask for them.
+        """
+        version, original = (based_on or self.current()).version, f"_versions/{self.path.name}-{unique_name()}"
+        write_parquet(rows, self.path.sibling(original))
+        with publishing(self.path, overwrite=True) as staging:
+            write_parquet(read_parquet(self.spark, self.schema, self.path.sibling(original)), staging)
+            state = {"version": version + 1, "original": original, "loads": sorted(loads)}
+            (staging / _STATE).write_text(json.dumps(state))
+            if self.current().version != version:
+                raise FileExistsError(f"another run replaced {self.path} in the meantime")

@@ -10,6 +10,7 @@ from tripmesh.sources.parquet import read_parquet
 _DECLARED = {
     "raw_trips": schemas.RAW_TRIPS,
     "landing_files": schemas.LANDING_FILES,
+    "load_faults": schemas.LOAD_FAULTS,
     "gold_state": schemas.GOLD_TOTALS,
     "saved_models": schemas.SAVED_MODELS,
     "scored_trips": schemas.SCORED_TRIPS,

@@ -13,20 +13,20 @@ from tripmesh.sources.paths import Location, StoragePath, unique_name
 from tripmesh.streaming.intake import Watch
 
 
-def deliver_in_turns(rows: DataFrame, folder: Location, turns: int) -> Iterator[int]:
+def deliver_in_turns(rows: DataFrame, folder: Location, turns: int) -> Iterator[StoragePath]:
     """Write all rows once, beside a watched folder, and move one more share of the files into it per step.
 
-    A move is atomic, so the watcher never sees a half-written file.
+    A move is atomic, so the watcher never sees a half-written file. Each step yields the subfolder that it added.
     """
     watched, delivery = StoragePath(rows.sparkSession, folder), unique_name()
     staging = watched.sibling(f"_staging/{delivery}")
     write_parquet(rows.withColumn("turn", F.pmod(F.xxhash64(*rows.columns), F.lit(turns))), staging, ["turn"])
     watched.make_folder()
     for turn in range(turns):
-        share = staging / f"turn={turn}"
-        if share.exists():
-            share.move_to(watched / f"{delivery}-{turn}")
-        yield turn
+        share, arrived = staging / f"turn={turn}", watched / f"{delivery}-{turn}"
+        share.make_folder()
+        share.move_to(arrived)
+        yield arrived
 
 
 def replay(rows: DataFrame, watch: Watch, start: Callable[[Watch], StreamingQuery], turns: int = 3) -> None:
