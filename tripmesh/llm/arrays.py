@@ -77,3 +77,14 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.nda
     """The values and bounds that ``pack`` was given."""
     bounds = offsets(pc.binary_length(column).to_numpy()) // np.dtype(dtype).itemsize
     return np.frombuffer(b"".join(column.to_pylist()), dtype), bounds
+
+
+def pack_positions(positions: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """32-bit positions as columns of ``low`` and ``high`` halves. The high ones compress to next to nothing."""
+    return {"low": pack(positions.astype(np.uint16), bounds), "high": pack((positions >> 16).astype(np.uint16), bounds)}
+
+
+def unpack_positions(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and bounds that ``pack_positions`` was given."""
+    (low, bounds), (high, _) = unpack(rows["low"], np.uint16), unpack(rows["high"], np.uint16)
+    return high.astype(np.int64) << 16 | low, bounds

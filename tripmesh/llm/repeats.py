@@ -25,7 +25,6 @@ from tripmesh.llm.workspace import group_count
 BLOCK_BYTES = 1 << 23
 BUCKET_FINGERPRINTS = 1 << 21
 
-# Positions travel as two halves, because the upper halves of ascending positions compress to next to nothing.
 _PARCELS = "block long, bucket long, n_fingerprints long, fingerprints binary, low binary, high binary, listing binary"
 _SPANS = "id long, text_hash long, spans array<struct<start: int, end: int, least: long>>"
 _LISTING = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i8"), ("end", "<i8")])
@@ -144,14 +143,12 @@ def _parcels(block, bucket, marks: Marks, bounds: np.ndarray, listing) -> pa.Tab
             "bucket": bucket,
             "n_fingerprints": np.diff(bounds),
             "fingerprints": arrays.pack(marks.fingerprints, bounds),
-            "low": arrays.pack(marks.positions.astype(np.uint16), bounds),
-            "high": arrays.pack((marks.positions >> 16).astype(np.uint16), bounds),
+            **arrays.pack_positions(marks.positions, bounds),
             "listing": listing,
         }
     )
 
 
 def _contents(parcels: pa.Table) -> tuple[Marks, np.ndarray]:
-    fingerprints, bounds = arrays.unpack(parcels["fingerprints"], np.uint64)
-    low, high = (arrays.unpack(parcels[half], np.uint16)[0] for half in ("low", "high"))
-    return Marks(high.astype(np.int64) << 16 | low, fingerprints), bounds
+    positions, bounds = arrays.unpack_positions(parcels)
+    return Marks(positions, arrays.unpack(parcels["fingerprints"], np.uint64)[0]), bounds

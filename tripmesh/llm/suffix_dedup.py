@@ -4,7 +4,7 @@
    anchor occurs nowhere else cannot repeat, so only the passages around repeated anchors go on.
 2. Shards. Passages are sorted so that similar ones meet, and cut into shards. A shard's suffix array and common
    prefixes settle the repeats within it, and leave one sorted run: each string as its first document has it.
-3. Merging. Runs are dealt to buckets by anchor. Equal strings share their anchor, and so do most neighbouring ones,
+3. Merging. Runs are dealt to buckets by a shorter anchor. Equal strings share it, and so do most neighbouring ones,
    which therefore travel as one excerpt. A bucket merges the runs of all shards by binary search.
 
 Fingerprints only screen and route. Whether two strings are equal is always decided on their bytes.
@@ -32,11 +32,12 @@ from tripmesh.llm.workspace import Workspace, group_count, keep
 
 SHARD_BYTES = 1 << 20
 
-_ANCHOR_SHARE = 0.64
+# An anchor's share of a string's length. Long anchors seldom repeat by chance; short ones serve more strings each.
+_SCREENING_SHARE, _ROUTING_SHARE = 0.64, 0.4
 _CACHE_BYTES = 1 << 15
 _ORIGINS = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("length", "<i4")])
 _SPANS = "id long, text_hash long, start int, end int"
-_RUNS = "bucket long, n_strings long, text binary, origins binary, suffixes binary"
+_RUNS = "bucket long, n_strings long, text binary, origins binary, low binary, high binary"
 
 
 def remove_earlier_strings(docs: DataFrame, width: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -95,7 +96,7 @@ class _Excerpts:
         origins, opens = self._covering(positions, new_run)
         excerpt, text_bounds = np.cumsum(opens) - 1, arrays.offsets(origins["length"])
         first_excerpts = np.append(excerpt[new_run], len(origins))
-        moved = np.empty(len(suffixes), dtype=np.uint32)
+        moved = np.empty_like(suffixes)
         run_start = text_bounds[first_excerpts][np.cumsum(new_run) - 1]
         moved[by_place] = positions - positions[opens][excerpt] + text_bounds[excerpt] - run_start
         run_bounds = np.append(np.flatnonzero(new_run), len(suffixes))
@@ -106,7 +107,7 @@ class _Excerpts:
                 "n_strings": np.diff(run_bounds),
                 "text": arrays.pack(text, text_bounds[first_excerpts]),
                 "origins": arrays.pack(origins, first_excerpts),
-                "suffixes": arrays.pack(moved[np.argsort(bucket, kind="stable")], run_bounds),
+                **arrays.pack_positions(moved[np.argsort(bucket, kind="stable")], run_bounds),
             }
         )
 
@@ -120,25 +121,24 @@ class _Excerpts:
         return origins, opens
 
 
-def _anchor_choices(width: int) -> int:
+def _anchor_choices(width: int, share: float) -> int:
     """How many substrings of a string compete to be its anchor."""
-    return width - math.ceil(_ANCHOR_SHARE * width) + 1
+    return width - math.ceil(share * width) + 1
 
 
-def _anchors(text: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _anchors(text: np.ndarray, width: int, choices: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each slice that fits the processor's cache: its start, its substrings' fingerprints, its strings' anchors."""
-    choices = _anchor_choices(width)
     for start in range(0, len(text) - width + 1, _CACHE_BYTES):
         fingerprints = over_windows(text[start : start + _CACHE_BYTES + width - 1].astype(np.uint64), width - choices + 1)
         yield start, fingerprints, over_windows(fingerprints, choices, np.minimum)
 
 
 def _around_repeated_anchors(texts: DataFrame, width: int) -> DataFrame:
-    choices = _anchor_choices(width)
+    choices = _anchor_choices(width, _SCREENING_SHARE)
 
     def mark_anchors(block: list[bytes]) -> tuple[Marks, np.ndarray]:
         places, values = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.uint64)]
-        for start, fingerprints, anchors in _anchors(np.frombuffer(b"".join(block), np.uint8), width):
+        for start, fingerprints, anchors in _anchors(np.frombuffer(b"".join(block), np.uint8), width, choices):
             # A substring is some string's anchor if it equals the greatest anchor of the strings that hold it.
             chosen = np.flatnonzero(fingerprints == over_windows(np.pad(anchors, choices - 1), choices, np.maximum))
             places.append(start + chosen)
@@ -166,6 +166,7 @@ def _settle_shards(
     passages: Iterator[pa.RecordBatch], width: int, shard_bytes: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Per shard, the spans that an earlier document of the shard has, and the runs of all other strings."""
+    choices = _anchor_choices(width, _ROUTING_SHARE)
     for rows in arrays.blocks(passages, shard_bytes):
         text, bounds = arrays.unpack(rows["text"], np.uint8)
         columns = [*(rows[name].to_numpy() for name in (*KEY, "start")), np.diff(bounds)]
@@ -176,7 +177,7 @@ def _settle_shards(
         order = order[whole]
         late = _after_first_document(shard.document_ids(order), string)
         earliest = order[~late]
-        anchors = np.concatenate([of_slice for _, _, of_slice in _anchors(text, width)])
+        anchors = np.concatenate([of_slice for _, _, of_slice in _anchors(text, width, choices)])
         spans = shard.spans(order[late])
         runs = shard.runs(earliest, (anchors[earliest] % buckets).astype(np.int64))
         parts = [_as_struct(spans, "span"), _as_struct(runs, "run")]
@@ -215,7 +216,7 @@ def _split_crowded(runs: DataFrame, width: int, bucket_strings: int, space: Work
 def _unpack_runs(runs: pa.Table | pa.RecordBatch, width: int) -> tuple[_Excerpts, np.ndarray, np.ndarray]:
     """The runs' excerpts, their suffixes as positions in those, and the bounds of the runs among the suffixes."""
     text, text_bounds = arrays.unpack(runs["text"], np.uint8)
-    suffixes, run_bounds = arrays.unpack(runs["suffixes"], np.uint32)
+    suffixes, run_bounds = arrays.unpack_positions(runs)
     excerpts = _Excerpts(text, arrays.unpack(runs["origins"], _ORIGINS)[0], width)
     return excerpts, suffixes + np.repeat(text_bounds[:-1], np.diff(run_bounds)), run_bounds
 
