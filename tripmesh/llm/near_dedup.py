@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.llm import arrays
+from tripmesh.llm.bloom import with_possible_hit
 from tripmesh.llm.documents import KEY, NO_ID, attach, keyed_bytes, unused_name
 from tripmesh.llm.linking import connected_components, spanning_links
 from tripmesh.llm.minhash import SKETCHES, MinHash
@@ -89,7 +90,9 @@ def _confirmed_groups(
     texts: DataFrame, clustered: DataFrame, method: MinHash, tile_size: int, space: Workspace
 ) -> DataFrame:
     load = F.least(F.greatest(F.length("text") / _TILE_BYTES, F.lit(1 / tile_size)), F.lit(1.0))
-    fetched = texts.join(space.store(clustered), KEY).dropDuplicates(["node"])
+    wanted, key = space.store(clustered), F.struct(*KEY)
+    likely = with_possible_hit(texts, key, wanted.select(key), "possible").where("possible")
+    fetched = likely.join(wanted.hint("shuffle_hash"), KEY).dropDuplicates(["node"])
     rows = space.store(fetched.select(F.col("component").alias("group"), "node", load.alias("load"), "text"))
     payloads = rows.select("node", F.col("text").alias("payload"))
     return connected_components(spanning_links(rows.drop("text"), payloads, method.exact_test, space), space)
