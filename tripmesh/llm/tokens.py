@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import batched, chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +19,13 @@ from tripmesh.llm.documents import whole_text
 TOKEN_ID = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_BLOCK_BYTES = 1 << 19
-_CACHE_BYTES = 1 << 27
-_BYTES_PER_ENTRY = 150
-_WORDS_PER_CALL = 64
+_BLOCK_BYTES = 1 << 25
+_WORDS_PER_TEXT = 64
+_TEXTS_PER_CALL = 256
+_PIECES_PER_BATCH = 1024
+
+# Every white space character beyond ASCII has one of these as its last byte but one.
+_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:
@@ -46,18 +48,20 @@ def tokenise(docs: DataFrame, tokenizer: str | os.PathLike, end_id: int, max_len
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = CachingEncoder(Tokenizer.from_str(definition)), np.array(end_id, TOKEN_ID).tobytes()
+        encoder = WordEncoder(Tokenizer.from_str(definition))
         for rows in arrays.blocks(batches, _BLOCK_BYTES):
-            documents = [ids + end for ids in encoder.encode(rows["text"].to_pylist())]
-            yield from _cut(rows["doc_id"], documents, max_length).to_batches()
+            ids, bounds = encoder.encode(rows["text"])
+            ended = np.insert(ids, bounds[1:], end_id)
+            yield from _cut(rows["doc_id"], ended, np.diff(bounds) + 1, max_length).to_batches(_PIECES_PER_BATCH)
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(pieces, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).cast("binary").alias("text"))
+    return texts.mapInArrow(pieces, _PIECES)
 
 
-class CachingEncoder:
-    """Gives the same ids as its tokenizer, but asks it only once per distinct word.
+class WordEncoder:
+    """Gives the same ids as its tokenizer, but asks it only once per distinct word of a block of texts.
 
-    A byte-level tokenizer never merges across a space that precedes other text, so texts can be cut there. Other
+    A byte-level tokenizer never merges across a space that follows other text, so texts can be cut there. Other
     kinds of tokenizer get whole texts.
     """
 
@@ -65,40 +69,48 @@ class CachingEncoder:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
-        added = "".join(re.escape(token.content[0]) for token in tokenizer.get_added_tokens_decoder().values())
-        self._cut = re.compile(rf" (?=[^\s{added}])" if _splits_at_spaces(tokenizer) else "(?!)")
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        words = [self._cut.split(text) for text in texts]
-        openings = self._ids([of_text.pop(0) for of_text in words])
-        self._learn(list(set(filterfalse(self._cache.__contains__, chain.from_iterable(words)))))
-        return [
-            opening.tobytes() + b"".join(map(self._cache.__getitem__, rest))
-            for opening, rest in zip(openings, words, strict=True)
-        ]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words many at a time, and tell their ids apart by the bytes that they stand for."""
-        if not words:
-            return
-        ids = np.concatenate(self._ids([" " + " ".join(some) for some in batched(words, _WORDS_PER_CALL)]))
-        word_bounds = arrays.offsets(np.fromiter(map(len, map(str.encode, words)), np.int64) + 1)
-        bounds = np.searchsorted(arrays.offsets(self._token_bytes[ids]), word_bounds) * TOKEN_ID.itemsize
-        packed = ids.tobytes()
-        self._cache.update(zip(words, [packed[start:end] for start, end in pairwise(bounds.tolist())], strict=True))
-        self._cached_bytes += int(word_bounds[-1]) + len(packed) + _BYTES_PER_ENTRY * len(words)
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some UTF-8 texts, end to end, and the bounds of the texts among them."""
+        data, text_bounds = arrays.unpack(texts, np.uint8)
+        if not _splits_at_spaces(self._tokenizer):
+            return self._encode_stretches(data, text_bounds)
+        is_cut = _is_safe_cut(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = arrays.pack(data, cuts).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one text, and tell their ids apart by the bytes that they stand for."""
+        data, bounds = arrays.unpack(words, np.uint8)
+        apart = ~_is_safe_cut(data)[bounds]
+        apart[::_WORDS_PER_TEXT] = True
+        ids, _ = self._encode_stretches(data, bounds[apart])
+        return pa.ListArray.from_arrays(np.searchsorted(arrays.offsets(self._token_bytes[ids]), bounds), ids)
+
+    def _encode_stretches(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts, ids = arrays.pack(data, bounds).cast(pa.string()), []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
+        return np.concatenate([np.empty(0, TOKEN_ID), *ids]), arrays.offsets([len(of_text) for of_text in ids])
+
+
+def _is_safe_cut(data: np.ndarray) -> np.ndarray:
+    """For each position, the end included, whether a space stands there that surely follows no white space."""
+    spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
+    last, last_but_one = data[spaces - 1], data[spaces - 2]
+    safe = np.zeros(len(data) + 1, dtype=bool)
+    safe[spaces] = np.where(last < 0x80, last > ord(" "), ~np.isin(last_but_one, _WIDE_SPACE_BYTES))
+    return safe
 
 
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
@@ -108,8 +120,7 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     return byte_level and plain and tokenizer.normalizer is None
 
 
-def _cut(doc_ids: pa.ChunkedArray, documents: list[bytes], max_length: int) -> pa.Table:
-    sizes = np.array([len(ids) // TOKEN_ID.itemsize for ids in documents])
+def _cut(doc_ids: pa.ChunkedArray, ids: np.ndarray, sizes: np.ndarray, max_length: int) -> pa.Table:
     counts = -(-sizes // max_length)
     document, piece = np.repeat(np.arange(len(sizes)), counts), arrays.ranges(np.zeros_like(counts), counts)
     end = sizes[document] - (counts[document] - 1 - piece) * max_length
@@ -120,6 +131,6 @@ def _cut(doc_ids: pa.ChunkedArray, documents: list[bytes], max_length: int) -> p
             "piece": piece.astype(np.int32),
             "start": end - length,
             "length": length,
-            "ids": arrays.pack(np.frombuffer(b"".join(documents), TOKEN_ID), arrays.offsets(length)),
+            "ids": arrays.pack(ids, arrays.offsets(length)),
         }
     )
