@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmesh.llm.expressions import let
+from tripmesh.llm.expressions import with_substrings
 from tripmesh.llm.workspace import Workspace, keep
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
@@ -70,11 +70,8 @@ def parse_turns(formatted: Column) -> Column:
 
 def text_under_mask(formatted: Column, loss_spans: Column) -> Column:
     """All text that the loss is computed on, unescaped, with nothing in between."""
-
-    def masked(characters: Column) -> Column:
-        return F.transform(loss_spans, lambda span: F.slice(characters, span["start"] + 1, span["end"] - span["start"]))
-
-    return unescape(F.array_join(F.flatten(let(F.split(formatted, ""), masked)), ""))
+    masked = with_substrings(formatted, lambda between: F.zip_with(loss_spans["start"], loss_spans["end"], between))
+    return unescape(F.array_join(masked, ""))
 
 
 def escape(text: Column) -> Column:
@@ -101,7 +98,7 @@ def _paths(nodes: DataFrame, space: Workspace) -> DataFrame:
     replies = nodes.select(*_MESSAGE, F.col("parent_id").alias("above"))
     jumps = space.store(replies.join(ids.toDF("tree", "above"), ["tree", "above"], "semi"))
     leaves = ids.join(jumps.select("tree", F.col("above").alias("message_id")), _MESSAGE, "anti")
-    paths = space.store(leaves.select("tree", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("height")))
+    paths = space.store(leaves.selectExpr("tree", "message_id AS leaf_id", "message_id", "0 AS height"))
     largest_tree = ids.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     reach = 1
     while reach < largest_tree and not jumps.isEmpty():

@@ -13,6 +13,7 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SCAN_CHUNK = 256
+_CHUNK_CHARACTERS = 128
 
 
 def words(text: Column) -> Column:
@@ -30,6 +31,28 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_substrings(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """Give ``body`` a function ``between(start, end)`` for any number of substrings, in code points from 0.
+
+    ``substring`` walks from the beginning of the text each time. Here it walks within a short chunk.
+    """
+
+    def with_chunks(chunks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = ((place / _CHUNK_CHARACTERS).cast("int") for place in (start, F.greatest(start, end)))
+            around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+            return F.substring(around, start % _CHUNK_CHARACTERS + 1, end - start)
+
+        return body(between)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}"), 0), with_chunks)
+
+
+def covered_length(spans: Column) -> Column:
+    """The total length of disjoint spans, each with a ``start`` and an exclusive ``end``."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda so_far, span: so_far + span["end"] - span["start"])
+
+
 def gaps_between(spans: Column, length: Column, cut: Callable[[Column, Column], Column]) -> Column:
     """``cut(position from 1, length)`` for each stretch before, between and after ordered, disjoint spans."""
     starts, ends = F.concat(F.array(F.lit(0)), spans["end"]), F.concat(spans["start"], F.array(length))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmesh.llm.expressions import let, running
+from tripmesh.llm.expressions import let, running, with_substrings
 
 
 class Detector(NamedTuple):
@@ -74,8 +74,8 @@ def find_personal_data(text: Column) -> Column:
 
 def labelled(match: Column, order: int, kind: Column) -> Column:
     """A match as a finding. Findings sort by their start and then by ``order``."""
-    fields = {"start": match["start"], "order": F.lit(order), "end": match["end"], "kind": kind, "value": match["value"]}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    start, end, value = (match[name].alias(name) for name in ("start", "end", "value"))
+    return F.struct(start, F.lit(order).alias("order"), end, kind.alias("kind"), value)
 
 
 def locate_all(text: Column, pattern: str) -> Column:
@@ -98,16 +98,13 @@ def rewrite(text: Column, spans: Column, replacement: Callable[[Column, Column],
     Where spans overlap, ``length`` counts only what no earlier span covers, and a span without any is skipped.
     """
 
-    def pieces(characters: Column, reached: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
-
+    def pieces(between: Callable[[Column, Column], Column], reached: Column) -> Column:
         def up_to_end_of(span: Column, index: Column) -> Column:
             length = span["end"] - F.greatest(span["start"], reached[index])
             return F.when(length > 0, F.concat(between(reached[index], span["start"]), replacement(span, length)))
 
-        rest = between(F.element_at(reached, -1), F.size(characters))
+        rest = between(F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to_end_of), ""), rest)
 
     reach = F.concat(F.array(F.lit(0)), running(spans["end"], lambda a, b: F.greatest(a, b)))
-    return let(F.split(text, ""), lambda characters: let(reach, lambda reached: pieces(characters, reached)))
+    return with_substrings(text, lambda between: let(reach, lambda reached: pieces(between, reached)))
