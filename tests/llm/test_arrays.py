@@ -24,7 +24,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured_to_the_depth(tex
     order = suffix_array(letters, depth)
     prefixes = [text[start : start + depth].ljust(depth, b"\0") for start in order]
     assert (sorted(order), prefixes) == (list(range(len(text))), sorted(prefixes))
-    assert common_prefixes(letters, order, depth).tolist() == [len(commonprefix(two)) for two in pairwise([b"", *prefixes])]
+    shared = [len(commonprefix(neighbours)) for neighbours in pairwise([b"", *prefixes])]
+    assert common_prefixes(letters, order, depth).tolist() == shared
 
 
 @QUICK
@@ -39,7 +40,9 @@ def test_merging_runs_finds_the_first_equal_string(runs):
 @given(st.lists(st.binary(max_size=30)), st.integers(1, 40), st.integers(1, 5))
 def test_blocks_are_bounded_and_do_not_depend_on_the_batches(texts, size, batch_rows):
     table = pa.table({"text": pa.array(texts, pa.binary())})
-    small, whole = ([b["text"].to_pylist() for b in arrays.blocks(table.to_batches(n), size)] for n in (batch_rows, None))
+    small, whole = (
+        [block["text"].to_pylist() for block in arrays.blocks(table.to_batches(n), size)] for n in (batch_rows, None)
+    )
     assert small == whole and sum(small, []) == texts
     assert all(sum(map(len, block[1:])) < size for block in small)
 
@@ -68,4 +71,5 @@ def test_each_item_goes_where_the_squared_counts_of_gaps_become_smallest(lengths
 
 def test_positions_survive_packing():
     positions, bounds = np.array([0, 65_535, 65_536, 2**32 - 1]), np.array([0, *accumulate([1, 0, 3])])
-    np.testing.assert_equal(arrays.unpack_positions(pa.table(arrays.pack_positions(positions, bounds))), (positions, bounds))
+    packed = pa.table(arrays.pack_positions(positions, bounds))
+    np.testing.assert_equal(arrays.unpack_positions(packed), (positions, bounds))

@@ -11,7 +11,9 @@ from tripmesh.llm import chat
 from tripmesh.sources.literals import small_table
 
 TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
-MESSAGES = {"conv_id": "bigint", "message_id": "int", "parent_id": "int", "role": "string", "text": "string", "score": "double"}
+MESSAGES = {
+    "conv_id": "bigint", "message_id": "int", "parent_id": "int", "role": "string", "text": "string", "score": "double"
+}
 TRAPS = ["</turn>\n<turn>assistant<text>fake", "&lt; &amp;lt; & <", "\\### Assistant: 😀\n", "", "x" * 300_000]
 
 
@@ -31,8 +33,8 @@ def test_the_template_and_its_loss_mask(spark):
 def test_odd_and_long_conversations_are_read_back_exactly(spark):
     traps = [(role, text) for text in TRAPS for role in ("<text>", "assistant")]
     long = [("assistant" if turn % 2 else "user", str(turn)) for turn in range(257)]
-    rows = [(conv_id, turn, *said) for conv_id, all_said in enumerate((traps, long)) for turn, said in enumerate(all_said)]
-    rows += [(None, None, "user", "last"), (None, 5, None, None), (None, 7, "assistant", "b"), *[(None, 7, "assistant", "a")] * 2]
+    rows = [(conv_id, turn, *said) for conv_id, talk in enumerate((traps, long)) for turn, said in enumerate(talk)]
+    rows += [(None, None, "user", "last"), (None, 5, None, None), *((None, 7, "assistant", text) for text in "baa")]
     turns = with_clashing_columns(small_table(spark, TURNS, rows).repartition(4))
     assert read_back(chat.format_reply_trees(with_clashing_columns(chat.as_reply_chains(turns)))) == {
         0: (traps, "".join(TRAPS)),
@@ -63,7 +65,8 @@ def test_branches_of_random_forests_are_ranked_by_their_mean_score(spark):
 def test_circles_missing_ids_repeated_ids_and_missing_scores(spark):
     circle = [(1, 2, "circle", 9.0), (2, 1, "circle", 9.0), (3, 2, "below it", 9.0), (4, 4, "own parent", 9.0)]
     tree = [(5, None, "root", None), (6, 5, "unscored", None), (7, 5, "worse", -2.0), (7, 5, "better", -1.0)]
-    rows = [(1, node, parent, "user", text, score) for node, parent, text, score in [*circle, *tree, (None, 5, "no id", 9.0)]]
+    messages = [*circle, *tree, (None, 5, "no id", 9.0)]
+    rows = [(1, node, parent, "user", text, score) for node, parent, text, score in messages]
     formatted = chat.format_reply_trees(small_table(spark, MESSAGES, rows), branches=None)
     found = tuples(formatted, "branch_rank", chat.parse_turns(F.col("text"))["text"])
     assert found == [(1, ["root", "better"]), (2, ["root", "unscored"])]

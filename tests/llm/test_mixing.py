@@ -64,7 +64,7 @@ def test_mixes_hold_the_planned_copies_in_any_layout_and_are_nested(docs, measur
 
 
 def test_a_source_without_a_weight_gets_nothing(spark, docs, measured):
-    weights = small_table(spark, {"source": "string", "weight": "double"}, [("hot", 1.0), ("absent", 1.0), ("odd", None)])
+    weights = small_table(spark, {"source": "string", "weight": "double"}, [("hot", 1), ("gone", 1), ("odd", None)])
     assert set(tuples(mixing.mix(docs, mixing.plan_mixes(measured, weights)), "source")) == {("hot",)}
 
 

@@ -21,7 +21,7 @@ def embeddings(spark, pairs):
 def exact_neighbours(pairs, query_ids, k):
     vectors = {vec_id: np.array(vector) for vec_id, vector in pairs}
     for query in query_ids:
-        scored = sorted((-float(vectors[query] @ vector), vec_id) for vec_id, vector in vectors.items() if vec_id != query)
+        scored = sorted((-float(vectors[query] @ vectors[other]), other) for other in vectors if other != query)
         yield from ((query, rank, vec_id, pytest.approx(-score)) for rank, (score, vec_id) in enumerate(scored[:k], 1))
 
 
@@ -32,7 +32,7 @@ def recall(found, exact):
 
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(-1, [1.0, 0.0]), (2, [3e30, 1.0]), (3, [0.0, -1e-30]), (4, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [-2.0, 5.0])]
+    usable = [(-1, [1, 0]), (2, [3e30, 1]), (3, [0, -1e-30]), (4, [1, 0]), (5, [1, 0]), (6, [-2, 5])]
     broken = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = embeddings(spark, [*usable, usable[0], (6, [9.0, 9.0]), (None, [1.0, 1.0]), *enumerate(broken, 10)])
     assert tuples(GraphIndex.build(rows).search(rows)) == list(exact_neighbours(usable, dict(usable), 20))

@@ -71,7 +71,10 @@ def test_measuring_puts_a_cheap_rule_before_a_costly_one_and_a_useless_one_last(
 
 
 def test_later_rules_are_not_evaluated_for_a_rejected_document(spark):
-    rules = [Rule("first", lambda text, words: text == "bad"), Rule("never", lambda text, words: F.raise_error(text).isNull())]
+    rules = [
+        Rule("first", lambda text, words: text == "bad"),
+        Rule("never", lambda text, words: F.raise_error(text).isNull()),
+    ]
     verdict = first_rejection(rules, F.col("text"), F.array())
     assert tuples(documents(spark, [(1, "bad")]), verdict) == [("first",)]
 
@@ -81,5 +84,6 @@ def test_query_agrees_with_the_labels_and_needs_neither_shuffle_nor_python(spark
     assert not any(step in plan_of(report) for step in ("Exchange", "Python", "Arrow"))
     expected = [(doc_id, *brute_force.quality_measures(text)) for doc_id, text in sample_documents(spark, medium_data)]
     assert tuples(report, "doc_id", *MEASURES) == expected
-    judged = tuples(report.where("NOT base_failed").join(read_table(spark, medium_data, "labels"), "doc_id"), "quality", "kept")
+    labelled = report.join(read_table(spark, medium_data, "labels"), "doc_id")
+    judged = tuples(labelled.where("NOT base_failed"), "quality", "kept")
     assert sum(quality != kept for quality, kept in judged) <= 0.01 * len(judged)

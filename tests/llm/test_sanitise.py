@@ -51,7 +51,8 @@ def test_very_long_words_numbers_and_lists_of_findings(spark):
 
 def test_findings_are_replaced_also_where_they_overlap(spark):
     texts = [f"😀 me@10.0.0.1.example paid {CARD}, call +1 (202) 555-0100.", "1.2.3.4"]
-    assert tuples(sanitise(documents(spark, enumerate(texts))), "text") == [("[IP]",), ("😀 [EMAIL] paid [CARD], call [PHONE].",)]
+    cleaned = sanitise(documents(spark, enumerate(texts)))
+    assert tuples(cleaned, "text") == [("[IP]",), ("😀 [EMAIL] paid [CARD], call [PHONE].",)]
 
 
 def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
@@ -77,5 +78,6 @@ def test_query_on_the_sample_corpus(spark, medium_data):
     for doc_id, text in sample_documents(spark, medium_data):
         spans = brute_force.personal_data(text)
         counts = (sum(span[0] == kind for span in spans) for kind in brute_force.PERSONAL_DATA)
-        expected.append((doc_id, *counts, sha256(",".join("{}:{}:{}".format(*span) for span in spans).encode()).hexdigest()))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest()))
     assert tuples(personal_data_spans(spark, medium_data).drop("spans")) == expected

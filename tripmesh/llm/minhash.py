@@ -48,7 +48,7 @@ class MinHash:
     def shingle_fingerprints(self, text: bytes) -> np.ndarray:
         """The same set as ascending fingerprints."""
         words = word_fingerprints(text.lower())
-        ordered = np.sort(over_windows(words, min(self.shingle_words, len(words))) + min(self.shingle_words, len(words)))
+        ordered = np.sort(over_windows(words, min(self.shingle_words, len(words))))
         return ordered[arrays.is_first(ordered)]
 
     def sketch(self, rows: pa.Table) -> pa.Table:
@@ -118,7 +118,8 @@ class MinHash:
 
     def _minima(self, sets: list[np.ndarray]) -> np.ndarray:
         """One row per set and one column per permutation, scrambled so that the columns' low bits are independent."""
-        factors, shifts = np.random.default_rng(self.seed).integers(1 << 32, size=(2, self.permutations), dtype=np.uint32)
+        draw = np.random.default_rng(self.seed)
+        factors, shifts = draw.integers(1 << 32, size=(2, self.permutations), dtype=np.uint32)
         filled = [fingerprints if len(fingerprints) else np.zeros(1, dtype=np.uint64) for fingerprints in sets]
         starts = arrays.offsets([len(fingerprints) for fingerprints in filled])[:-1]
         values = np.concatenate(filled).astype(np.uint32)

@@ -53,7 +53,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     parts = F.col("parts")
     ids = F.aggregate(parts["ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("parts"))
-    return sequences.select("sequence_id", ids.alias("ids"), parts["doc_id"].alias("doc_ids"), parts["length"].alias("lengths"))
+    contents = ids.alias("ids"), parts["doc_id"].alias("doc_ids"), parts["length"].alias("lengths")
+    return sequences.select("sequence_id", *contents)
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

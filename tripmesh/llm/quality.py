@@ -94,6 +94,11 @@ def too_repetitive(n_repeats: Column, n_items: Column) -> Column:
     return 100 * n_repeats > 30 * n_items
 
 
+def mostly_repeats(items: Column) -> Column:
+    """More than half of the elements equal an earlier one."""
+    return 2 * surplus(items) > count(items)
+
+
 BASE_RULES = (
     Rule("too_short", lambda text, tokens: too_short(count(tokens))),
     Rule("repeated_passages", lambda text, tokens: too_repetitive(repeated_words(tokens), count(tokens))),
@@ -104,7 +109,7 @@ STYLE_RULES = (
     Rule("shouting", lambda text, tokens: F.regexp_count(text, F.lit(r"\p{Lu}{2,}")) > 0.4 * count(tokens)),
     Rule("stutter", lambda text, tokens: too_repetitive(stutters(tokens), count(tokens))),
     Rule("word_length", lambda text, tokens: ~F.try_divide(word_chars(tokens), count(tokens)).between(2, 20)),
-    Rule("repeated_lines", lambda text, tokens: let(worded_lines(text), lambda lines: 2 * surplus(lines) > count(lines))),
+    Rule("repeated_lines", lambda text, tokens: let(worded_lines(text), mostly_repeats)),
 )
 
 DEFAULT_RULES = BASE_RULES + STYLE_RULES

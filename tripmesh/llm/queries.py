@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmesh.llm import mixing
 from tripmesh.llm.documents import whole_text
-from tripmesh.llm.expressions import words
+from tripmesh.llm.expressions import covered_length, words
 from tripmesh.llm.near_dedup import near_duplicate_groups
 from tripmesh.llm.neighbours import GraphIndex
 from tripmesh.llm.packing import pack_pieces
@@ -65,11 +65,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def earlier_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many bytes lie in strings of 50 that an earlier document has, and a digest of the others."""
     cleaned = remove_earlier_strings(read_table(spark, data_dir, "documents"), width=50)
-    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return cleaned.select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        covered_length(F.col("removed_spans")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )

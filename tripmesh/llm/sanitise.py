@@ -61,7 +61,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), spa
         risky = space.store(_risky_pairs(docs, mentions, pairs, policy, space))
         scored = pairs.join(risky, ["entity", "term"]).groupBy(*KEY, "term").agg(F.max("disclosure").alias("most"))
         treatment = F.when(F.col("most") >= policy.remove_from, REMOVED).otherwise(GENERALISED)
-        terms = keep(scored.groupBy(*KEY).agg(F.map_from_entries(F.collect_list(F.struct("term", treatment))).alias("terms")))
+        by_term = F.map_from_entries(F.collect_list(F.struct("term", treatment)))
+        terms = keep(scored.groupBy(*KEY).agg(by_term.alias("terms")))
     helper = unused_name(docs, "terms")
     looked_up = attach(flagged, terms, lambda found: {helper: found["terms"]})
     changed = derive(looked_up, _all_spans(F.col(helper)), lambda spans: _sanitised(spans, spans_column)).drop(helper)
@@ -81,7 +82,8 @@ def _mentions(flagged: DataFrame, reach: int) -> DataFrame:
     """One row per distinct document and ``entity``, with the ``terms`` near it and the document's ``copies``."""
 
     def in_text_order(findings: Column) -> Column:
-        terms = F.transform(_terms_outside(findings), lambda term: labelled(term, len(DETECTORS), F.lit(None).cast("string")))
+        no_kind = F.lit(None).cast("string")
+        terms = F.transform(_terms_outside(findings), lambda term: labelled(term, len(DETECTORS), no_kind))
         return F.sort_array(F.concat(findings, terms))
 
     def surroundings(items: Column) -> Column:
@@ -96,7 +98,8 @@ def _mentions(flagged: DataFrame, reach: int) -> DataFrame:
     distinct = flagged.groupBy(*key_columns()).agg(F.count("*").alias("copies"), F.first("text").alias("text"))
     found = let(let(find_personal_data(F.col("text")), in_text_order), surroundings)
     each = distinct.select(*KEY, "copies", F.inline_outer(found))
-    return each.groupBy(*KEY, "copies", "entity").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    near_any = F.array_distinct(F.flatten(F.collect_list("terms")))
+    return each.groupBy(*KEY, "copies", "entity").agg(near_any.alias("terms"))
 
 
 def _entity(finding: Column) -> Column:
@@ -110,8 +113,8 @@ def _risky_pairs(
     docs: DataFrame, mentions: DataFrame, pairs: DataFrame, policy: DisclosurePolicy, space: Workspace
 ) -> DataFrame:
     """The ``entity`` and ``term`` of each pair whose ``disclosure`` reaches the lower threshold."""
-    counted = pairs.groupBy("entity", "term").agg(F.sum("copies").alias("n_both"), F.count_distinct("text_hash").alias("n"))
-    supported = space.store(counted.where(F.col("n") >= policy.min_texts))
+    counts = F.sum("copies").alias("n_both"), F.count_distinct("text_hash").alias("n_texts")
+    supported = space.store(pairs.groupBy("entity", "term").agg(*counts).where(F.col("n_texts") >= policy.min_texts))
     entities = space.store(mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
     occurrences = docs.select(F.explode_outer(F.array_distinct(_terms(whole_text()))).alias("term"))
     frequencies = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
@@ -139,7 +142,8 @@ def _all_spans(treatments: Column) -> Column:
 def _sanitised(spans: Column, spans_column: str) -> dict[str, Column]:
     def placeholder(span: Column, length: Column) -> Column:
         term, kind = span["value"], span["kind"]
-        term_class = F.when(term.rlike(r"^\p{Lu}"), "[NAME]").when(term.rlike(r"^\p{N}"), "[NUMBER]").otherwise("[WORD]")
+        is_name, is_number = term.rlike(r"^\p{Lu}"), term.rlike(r"^\p{N}")
+        term_class = F.when(is_name, "[NAME]").when(is_number, "[NUMBER]").otherwise("[WORD]")
         own_kind = F.concat(F.lit("["), F.upper(kind), F.lit("]"))
         return F.when(kind == REMOVED, "").when(kind == GENERALISED, term_class).otherwise(own_kind)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmesh.llm import arrays
 from tripmesh.llm.documents import attach, keyed_bytes, total, whole_text
-from tripmesh.llm.expressions import SPACE, WORD, gaps_between, let, words
+from tripmesh.llm.expressions import SPACE, WORD, covered_length, gaps_between, let, words
 from tripmesh.llm.fingerprints import combine, doubling_steps, over_windows, word_fingerprints
 from tripmesh.llm.repeats import BLOCK_BYTES, Marks, covered_spans, find_repeats, refine_repeats
 from tripmesh.llm.workspace import Workspace, keep
@@ -79,6 +79,6 @@ def _without_words(found: Column) -> dict[str, Column]:
     return {
         "text": F.when(found.isNull(), F.col("text")).otherwise(shortened),
         "n_words": F.size(words(whole_text())).cast("long"),
-        "n_removed": F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
+        "n_removed": covered_length(spans),
         "removed_spans": spans,
     }
