@@ -75,17 +75,23 @@ def _monthly_models(featured: DataFrame, label: str, min_rows: int) -> list[tupl
 
 
 def _sums_of_products(featured: DataFrame, origin: dict[str, float]) -> dict[tuple[int, float], np.ndarray]:
-    """Per month the matrix for 1 and then each variable. Each of its rows is a group, to keep the aggregate narrow."""
+    """Per month the symmetric matrix for 1 and then each variable.
+
+    Each of its rows is a group, to keep the aggregate narrow, and sums only the half that follows the diagonal.
+    """
     factors = {"_one": "1D", **{f"_{name}": f"{name} - double('{value}')" for name, value in origin.items()}}
     shifted = featured.selectExpr(*MONTH, *(f"{formula} AS {name}" for name, formula in factors.items()))
+    size, ahead = len(factors), np.arange(len(factors) // 2 + 1)
     matrix_rows = (
-        shifted.select("*", F.posexplode(F.array(*factors)).alias("position", "factor"))
+        shifted.select(*MONTH, F.array(*factors, *factors).alias("twice"))
+        .select("*", F.explode(F.lit(list(range(size)))).alias("position"))
         .groupBy(*MONTH, "position")
-        .agg(F.array(*(F.expr(f"sum(factor * {name})") for name in factors)))
+        .agg(F.array(*(F.expr(f"sum(twice[position] * twice[position + {step}])") for step in ahead)))
     )
-    monthly = defaultdict(lambda: np.zeros((len(factors), len(factors))))
+    monthly = defaultdict(lambda: np.zeros((size, size)))
     for year, month, position, sums in matrix_rows.collect():
-        monthly[year, month][position] = sums
+        matrix, others = monthly[year, month], (position + ahead) % size
+        matrix[position, others] = matrix[others, position] = sums
     return monthly
 
 
