@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_result
-from tests.rows import data_files, raw_row, raw_table, silver_row, silver_table, tuples
+from tests.rows import data_files, raw_row, raw_table, send, silver_row, silver_table, tuples
 from tripmesh.models.features import FARE
 from tripmesh.models.scoring import predict
+from tripmesh.plans.files import recorded_files
 from tripmesh.plans.lake import TripLake
 from tripmesh.plans.maintenance import compact, drop_replayed_rows
 from tripmesh.queries.silver import silver_compaction
@@ -71,6 +72,14 @@ def test_ten_appends_are_compacted_to_one_file_per_month(spark, awkward_data, aw
     assert months.agg(F.max("files_before"), F.min("files_after"), F.max("files_after")).first() == (10, 1, 1)
 
 
+def test_loaded_files_are_still_known_after_their_ledger_is_compacted(lake, tmp_path):
+    for number in range(2):
+        lake.load_files(send(tmp_path / f"raw/{number}.parquet", raw_row()))
+    compact(lake.silver)
+    lake.load_files(tmp_path / "raw")
+    assert (lake.silver.read().count(), len(recorded_files(lake.silver).inputFiles())) == (2, 1)
+
+
 def test_unordered_trips_make_few_files_per_month(spark, small_data, tmp_path):
     read_table(spark, small_data, "silver_trips").repartition(32).write.parquet(str(tmp_path / "unordered"))
     SilverTable(spark, tmp_path / "silver").append(spark.read.parquet(str(tmp_path / "unordered")))

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable
 
 from tripmesh.operators.enrichment import gathered_by_day
+from tripmesh.plans.files import FILE_LEDGER
 from tripmesh.session import run_side_by_side
 from tripmesh.sources.silver import Month, SilverTable
 
@@ -25,7 +26,8 @@ def compact(silver: SilverTable, months: Iterable[Month] | None = None, target_b
     """Merge the small files of some months, by default all, into files of about the target size.
 
     Each task reads some small files and writes one large one, without a shuffle. Files of at least half
-    the target size stay as they are, so a run costs what was appended since the last one.
+    the target size stay as they are, so a run costs what was appended since the last one. The ledger of loaded
+    files, which every load reads, is merged too.
     """
 
     def compact_month(month: Month) -> None:
@@ -34,3 +36,4 @@ def compact(silver: SilverTable, months: Iterable[Month] | None = None, target_b
             silver.rearrange(small, silver.read_files(small).coalesce(math.ceil(sum(small.values()) / target_bytes)))
 
     run_side_by_side(silver.spark, compact_month, silver.months() if months is None else months)
+    silver.compact_ledger(FILE_LEDGER)

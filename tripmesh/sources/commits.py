@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.schemas import Schema
 from tripmesh.sources.parquet import read_parquet, write_parquet
-from tripmesh.sources.paths import Location, StoragePath, unique_name
+from tripmesh.sources.paths import Location, StoragePath, escape_glob, is_data_file, unique_name
 
 _RETIRE_LIST = "retire.txt"
+_LEDGERS = "_ledgers"
 
 
 def has_commits(folder: StoragePath) -> bool:
@@ -29,7 +30,7 @@ def has_commits(folder: StoragePath) -> bool:
 
 def ledger_folder(root: StoragePath, ledger: str) -> StoragePath:
     """Where a table, or a change that is staged for it, keeps hidden rows about its changes."""
-    return root / f"_ledgers/{ledger}"
+    return root / f"{_LEDGERS}/{ledger}"
 
 
 class CommittedTable:
@@ -51,6 +52,15 @@ class CommittedTable:
         folders = self._existing(ledger_folder(self.path, ledger))
         return read_parquet(self.spark, schema, *folders, recursiveFileLookup=True)
 
+    def compact_ledger(self, ledger: str) -> None:
+        """Merge the small files that changes have written directly into a ledger's folder."""
+        folder = ledger_folder(self.path, ledger)
+        names = [entry.name for entry in folder.entries() if is_data_file(entry.name)]
+        if len(names) > 1:
+            rows = self.spark.read.parquet(*(escape_glob(folder / name) for name in names))
+            with self.commit(unique_name(), retire=[f"{_LEDGERS}/{ledger}/{name}" for name in names]) as staging:
+                write_parquet(rows.hint("rebalance"), ledger_folder(staging, ledger))
+
     def has_commit(self, name: str) -> bool:
         """Whether a change of this name has been applied."""
         return bool(self._existing(self._record("applied", name)))
