@@ -191,7 +191,8 @@ def test_a_faulty_file_among_good_ones_is_refused_or_set_aside_by_name(spark, la
         lake.load_files(tmp_path / "raw")
     quarantine = Quarantine(spark, tmp_path / "quarantine")
     lake.load_files(tmp_path / "raw", quarantine=quarantine)
-    assert (totals(lake), tuples(quarantine.faults.read(), "source_file")) == ([(MIDTOWN, 8, 1, 10.0)], [("b/c.parquet",)])
+    assert totals(lake) == [(MIDTOWN, 8, 1, 10.0)]
+    assert tuples(quarantine.faults.read(), "source_file") == [("b/c.parquet",)]
 
 
 def test_a_trip_gets_one_id_whatever_types_its_file_has(lake, tmp_path, set_conf):

@@ -37,9 +37,10 @@ def test_outlines_start_in_the_north_turn_left_and_enclose_exactly_their_cell(sp
     assert (len(outlines[PENTAGON]), len(outlines[MIDTOWN])) == (5, 6)
     assert not {"", MIDTOWN.upper(), "8808000003fffff"} & outlines.keys()
     for cell, ring in outlines.items():
-        lat, lon = spokes = (np.array(ring) - np.mean(ring, axis=0)).T
+        centre = np.mean(ring, axis=0)
+        lat, lon = spokes = (ring - centre).T
         assert lat.argmax() == 0 and (lon * np.roll(lat, -1) > lat * np.roll(lon, -1)).all()
-        probes += [(cell, share, *point) for share in (0.99, 1.01) for point in np.mean(ring, axis=0) + share * spokes.T]
+        probes += [(cell, share, *point) for share in (0.99, 1.01) for point in centre + share * spokes.T]
     points = small_table(spark, {"cell": "string", "share": "double", "lat": "double", "lon": "double"}, probes)
     assert all((p["found"] == p["cell"]) == (p["share"] < 1) for p in records(with_cell(points, "lat", "lon", "found")))
 
@@ -74,4 +75,5 @@ def test_a_long_chain_of_busy_cells_is_one_zone(spark):
 def test_no_trips_give_no_shapes_and_the_queries_have_their_columns(spark, small_data):
     assert tuples(zones.cell_outlines(silver_table(spark))) == tuples(zones.hotspot_zones(silver_table(spark))) == []
     assert [kind for _, kind in demand.cell_outlines(spark, small_data).dtypes] == ["string", "int", "double", "double"]
-    assert demand.hotspot_zones(spark, small_data).columns[:4] == ["pickup_hour", "start_geo_hash", "cell_trips", "zone_id"]
+    first_columns = demand.hotspot_zones(spark, small_data).columns[:4]
+    assert first_columns == ["pickup_hour", "start_geo_hash", "cell_trips", "zone_id"]

@@ -202,7 +202,7 @@ def _add_store_commands(command: Callable[..., ArgumentParser]) -> None:
     loading.add_argument("--skip-known-trips", action="store_true", help="store each trip only once")
     watching.add_argument("folder", help="the incoming folder")
     watching.add_argument("--interval", help="keep looking this often, like '1 minute'; by default stop when done")
-    watching.add_argument("--quarantine", metavar="PATH", help="for faulty files and rows; default CHECKPOINT-quarantine")
+    watching.add_argument("--quarantine", metavar="PATH", help="for what is faulty; default CHECKPOINT-quarantine")
     watching.add_argument("--bronze", metavar="PATH", help="also keep all readable rows here")
     for added in (loading, watching):
         added.add_argument("--attempts", type=int, default=RetryPolicy.attempts, help="tries on passing faults")

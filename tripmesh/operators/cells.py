@@ -43,7 +43,7 @@ def with_cell_centre(cells: DataFrame, cell: str, lat_output: str, lon_output: s
 
 
 def with_cell_corners(cells: DataFrame, cell: str, side_output: str, lat_output: str, lon_output: str) -> DataFrame:
-    """One row per corner of each valid cell, six or for a pentagon five, with sides counted counter-clockwise from 0."""
+    """One row per corner of each valid cell, six or for a pentagon five, with sides counted counter-clockwise."""
     corners = _around_centre(cells, cell, distance=1 / math.sqrt(3), sixths=0.5)
     return _keep(corners, cells, {side_output: "_side", lat_output: "_lat", lon_output: "_lon"})
 
@@ -71,11 +71,11 @@ def _around_centre(cells: DataFrame, cell: str, distance: float, sixths: float)
     """
     parts = _with_parts(cells, cell).where("_base IS NOT NULL")
     is_pentagon = F.col("_base").isin(*grid.PENTAGON_HOME_FACES) & F.col("_digits").rlike("^0+$")
-    sides = parts.withColumn("_pentagon", is_pentagon).selectExpr("*", "explode(sequence(0, if(_pentagon, 4, 5))) AS _side")
-    by_face = lookup_table_sql(
-        ([[at.face, at.i, at.j, way] for at, way in grid.pentagon_sides().get(base, ())] for base in range(grid.BASE_CELLS)),
-        "array<array<int>>",
-    )
+    each_side = F.expr("explode(sequence(0, if(_pentagon, 4, 5)))")
+    sides = parts.withColumn("_pentagon", is_pentagon).withColumn("_side", each_side)
+    of_base_cells = (grid.pentagon_sides().get(base, ()) for base in range(grid.BASE_CELLS))
+    entries = ([[at.face, at.i, at.j, direction] for at, direction in faces] for faces in of_base_cells)
+    by_face = lookup_table_sql(entries, "array<array<int>>")
     bearing = f"(if(_pentagon, _anchor[3], _side) + {sixths}D) * pi() / 3"
     bearing += f" - _level % 2 * {cmath.phase(grid.TO_ODD_RESOLUTION)}D"
     reach = f"{distance}D * pow(7, -_level / 2)"

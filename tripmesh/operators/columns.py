@@ -33,7 +33,8 @@ def repeated(rows: DataFrame, count: str, tasks: int | None = None) -> DataFrame
     Copies are dealt out in bundles by their content, so even those of one row spread over all tasks, and which task
     gets a row does not depend on how the input was divided.
     """
-    bundles = rows.where(F.col(count) > 0).withColumn(count, F.explode(F.sequence(count, F.lit(1), F.lit(-_COPIES_PER_BUNDLE))))
+    still_to_make = F.sequence(count, F.lit(1), F.lit(-_COPIES_PER_BUNDLE))
+    bundles = rows.where(F.col(count) > 0).withColumn(count, F.explode(still_to_make))
     spread = bundles.repartition(tasks, *rows.columns) if tasks else bundles.repartition(*rows.columns)
     copies = F.least(F.col(count), F.lit(_COPIES_PER_BUNDLE)).cast("int")
     return spread.withColumn(count, F.explode(F.array_repeat(F.lit(0), copies))).drop(count)

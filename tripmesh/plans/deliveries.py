@@ -125,7 +125,8 @@ class RetryingLoader:
             yield from self._load_or_isolate(batches, 0)
             return
         for attempt in range(1, self.policy.attempts + 1):
-            faults = materialise(self.unreachable(batches, attempt).groupBy("batch_id").agg(F.min("fault").alias("fault")))
+            reported = self.unreachable(batches, attempt)
+            faults = materialise(reported.groupBy("batch_id").agg(F.min("fault").alias("fault")))
             yield from self._load_or_isolate(batches.join(faults, "batch_id", "anti"), attempt - 1)
             batches = faults.select("batch_id")
             if batches.isEmpty():

@@ -76,7 +76,7 @@ def transient_failure_retry(spark: SparkSession, data_dir: str) -> DataFrame:
         fetch=lambda batches: raw.where(batches.holds_row()),
         quarantine=new_quarantine(spark, QUARANTINED_BATCHES),
         policy=RetryPolicy(first_wait_seconds=0.1),
-        unreachable=lambda batches, attempt: faults.where(F.col("attempt") == attempt).join(batches, "batch_id", "semi"),
+        unreachable=lambda batches, attempt: faults.where(faults.attempt == attempt).join(batches, "batch_id", "semi"),
     )
     report = loader.load(read_table(spark, data_dir, "landing_files"), intakes=2)
     stored = stored_per_batch(lake).select("batch_id", "silver_rows")

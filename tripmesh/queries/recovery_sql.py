@@ -28,7 +28,8 @@ BATCH_OUTCOMES = statement(
     TRANSFERS,
     """
     hits AS (
-        SELECT batch_id, list(attempt) AS hit, min(fault) FILTER (attempt = 3) AS last_fault FROM load_faults GROUP BY ALL
+        SELECT batch_id, list(attempt) AS hit, min(fault) FILTER (attempt = 3) AS last_fault
+        FROM load_faults GROUP BY ALL
     ),
     tried AS (
         SELECT *, if(intact > 0, [n FOR n IN [1, 2, 3] IF NOT list_contains(coalesce(hit, []), n)][1], NULL) AS success

@@ -13,6 +13,7 @@ from tripmesh.models.store import latest_model
 from tripmesh.operators.demand import daily_demand
 from tripmesh.queries.stores import new_lake, new_quarantine, new_silver, new_watch
 from tripmesh.schemas import CELL_PEAKS, FARE_QUOTES, MONTH, RAW_TRIPS, REJECTED_ROWS
+from tripmesh.sources.commits import CommittedTable
 from tripmesh.sources.parquet import read_back, read_parquet
 from tripmesh.sources.scratch import scratch_folder
 from tripmesh.sources.snapshots import SnapshotTable
@@ -28,7 +29,8 @@ def stream_bronze_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     copy = partial(jobs.start_bronze_copy, bronze_path=bronze)
     replay(read_table(spark, data_dir, "raw_trips"), new_watch(spark), copy)
     return (
-        read_parquet(spark, RAW_TRIPS, bronze)
+        CommittedTable(spark, bronze, RAW_TRIPS)
+        .read()
         .groupBy("batch_id")
         .agg(
             F.count("*").alias("n_rows"),

@@ -62,7 +62,8 @@ def list_files(root: StoragePath, starts: Sequence[str] = ("",)) -> DataFrame:
                 yield batch.filter(batch["file_bytes"].is_valid()).cast(schema)
                 for start in batch["source_file"].filter(batch["file_bytes"].is_null()).to_pylist():
                     found = storage.get_file_info(f"{base}/{start}".rstrip("/"))
-                    items = [found] if found.is_file else storage.get_file_info(FileSelector(found.path, False, recursive))
+                    beneath = FileSelector(found.path, recursive=recursive)
+                    items = [found] if found.is_file else storage.get_file_info(beneath)
                     rows = (
                         (name, item.size, item.mtime)
                         for item in items
