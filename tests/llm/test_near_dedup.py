@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.rows import tuples
+from tripmesh.llm import linking
 from tripmesh.llm.minhash import MinHash
 from tripmesh.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tripmesh.llm.queries import near_duplicates
@@ -36,7 +37,8 @@ def test_odd_documents(spark, pairs):
 
 def test_the_threshold_is_inclusive_and_links_form_chains(spark):
     at, below, drifting = (prose(seed, 600).split() for seed in range(3))
-    texts = [at[:104], at[:79], below[:104], below[:78], *(drifting[start : start + 100] for start in range(0, 500, 10))]
+    texts = [at[:104], at[:79], below[:104], below[:78]]
+    texts += [drifting[start : start + 100] for start in range(0, 500, 10)]
     found = assert_like_brute_force(spark, list(enumerate(map(" ".join, texts))))
     assert [component for _, _, component, _ in found] == [0, 0, 2, 3] + [4] * 50
 
@@ -50,6 +52,19 @@ def test_groups_larger_than_a_task_lose_no_link(spark):
     assert_like_brute_force(spark, list(enumerate(texts)), tile_size=8)
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    compared, place = set(), linking._strays_with_every_tile
+
+    def noting_the_nodes(tiled):
+        compared.update(tuples(tiled, "node"))
+        return place(tiled)
+
+    monkeypatch.setattr(linking, "_strays_with_every_tile", noting_the_nodes)
+    crowd = [f"{PASSAGE} {prose(seed, 25)}" for seed in range(300)]
+    assert_like_brute_force(spark, list(enumerate([*crowd, *(f"{text} more" for text in crowd[:5])])), tile_size=4)
+    assert len(compared) == 10
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 def test_the_corrected_estimate_is_unbiased(bits):
     method, words = MinHash(bits=bits), [prose(seed, 204).encode().split() for seed in range(200)]
@@ -62,7 +77,7 @@ def test_the_corrected_estimate_is_unbiased(bits):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
-    pairs = [(3, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (2, text), (4, prose(2, 50)), (5, None), (6, "")]
+    pairs = [(3, text), *[(2, edited(text, 1, 1))] * 2, (2, text), (4, prose(2, 50)), (5, None), (6, "")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, pairs)))
     assert tuples(kept, "doc_id") == [(2,), (4,), (5,), (6,)]
     assert_clashing_columns_survive(kept)

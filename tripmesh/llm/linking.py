@@ -19,15 +19,24 @@ from tripmesh.llm.workspace import Workspace
 
 # Says which pairs of row numbers pass. Pairs with the same first row are adjacent.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+TestMaker = Callable[[list[bytes]], PairTest]
+
+# Up to this many tiles of strays, comparing them all costs less than thinning them out first.
+_FEW_TILES = 8
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, make_test: Callable[[list[bytes]], PairTest], space: Workspace
+    members: DataFrame,
+    payloads: DataFrame,
+    make_test: TestMaker,
+    linkable: Callable[[DataFrame], DataFrame],
+    space: Workspace,
 ) -> DataFrame:
     """Links (``node``, ``parent``) that connect exactly what all passing pairs within groups would connect.
 
     ``members`` has a ``group``, a ``node`` and its ``load``, the share of a tile that it fills. ``payloads`` has
-    each node's binary ``payload``, and ``make_test`` turns some of those into the test among them.
+    each node's binary ``payload``, and ``make_test`` turns some of those into the test among them. Where strays fill
+    many tiles, ``linkable`` is first asked which nodes of the tiled groups can have a link among them at all.
     """
     node, hub, load = F.col("node"), F.col("hub"), F.col("load")
 
@@ -45,38 +54,18 @@ def spanning_links(
     )
     shared = members.join(groups.where(F.col("size") > 1).drop("size"), "group")
     tiles = F.when(node == hub, _first(F.col("tiles"))).otherwise(F.array(_tile_among(F.col("tiles"))))
-    first_pass = searched(shared.withColumn("cell", F.explode(F.transform(tiles, lambda tile: F.xxhash64("group", tile)))))
+    cells = F.transform(tiles, lambda tile: F.xxhash64("group", tile))
+    first_pass = searched(shared.withColumn("cell", F.explode(cells)))
     links = first_pass.select("node", "parent")
     tiled = first_pass.where((F.col("tiles") > 1) & (node != hub)).withColumn("stray", F.col("parent") != hub)
-    if not tiled.where("stray").isEmpty():
+    stray_tiles = tiled.where("stray").groupBy("group").agg(F.sum(load).alias("load")).agg(F.max(load)).first()[0]
+    if stray_tiles:
+        if stray_tiles > _FEW_TILES:
+            tiled = tiled.join(linkable(tiled.select("node").distinct()), "node", "semi")
         links = links.union(searched(_strays_with_every_tile(tiled)).select("node", "parent"))
     return links.where(node != F.col("parent"))
 
 
-def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
-    """Each linked ``node`` with its ``component``, the smallest node that it is connected to.
-
-    In each pass a node adopts its smallest neighbour's parent, and hands its other links over to that neighbour.
-    Paths halve each time, and no task ever gathers a node's neighbours.
-    """
-
-    def downhill(one: Column, other: Column) -> list[Column]:
-        return [F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")]
-
-    node, parent, best = F.col("node"), F.col("parent"), F.col("best")
-    edges = space.store(links.select(*downhill(node, parent)).distinct())
-    while True:
-        smallest = space.store(edges.groupBy("node").agg(F.min(parent).alias("best")))
-        looked_up = edges.join(smallest, "node").join(smallest.toDF("parent", "above"), "parent", "left")
-        ends = downhill(F.when(parent == best, node).otherwise(best), F.coalesce("above", parent))
-        moved = looked_up.select(*ends, ((parent != best) | F.col("above").isNotNull()).alias("moved"))
-        edges = space.replace(edges, moved.groupBy("node", "parent").agg(F.max("moved").alias("moved")).where(node != parent))
-        space.discard(smallest)
-        if edges.where("moved").isEmpty():
-            roots = edges.select(parent.alias("node"), parent).distinct()
-            return edges.select(node, parent).union(roots).toDF("node", "component")
-
-
 def _first(count: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), count - 1)
 
@@ -106,7 +95,8 @@ def _breadth_first_roots(cell: np.ndarray, test: PairTest) -> np.ndarray:
         opens = arrays.is_first(cell[waiting])
         number = np.cumsum(opens) - 1
         # A cell's probe is its first row that was reached; without one, its first row starts a new component.
-        probe = (np.minimum.reduceat(waiting + len(cell) * ~reached[waiting], np.flatnonzero(opens)) % len(cell))[number]
+        reached_first = waiting + len(cell) * ~reached[waiting]
+        probe = np.minimum.reduceat(reached_first, np.flatnonzero(opens))[number] % len(cell)
         asked = ~reached[waiting] & (waiting != probe)
         probes, others = probe[asked], waiting[asked]
         passed = test(probes, others)

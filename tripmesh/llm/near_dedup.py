@@ -4,22 +4,30 @@
 2. Nodes that share a band are candidates. Their packed signatures are compared by counting bits, and those that may
    reach the threshold are connected into clusters.
 3. Only the texts of clustered nodes are fetched, once each. Within a cluster, links are decided on the full sets.
+
+A passage that very many documents share crowds some bands with documents that are not alike. Those are ruled out
+exactly and without comparing pairs: too many of their shingles occur in no other document of the crowd.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.llm import arrays
 from tripmesh.llm.bloom import with_possible_hit
-from tripmesh.llm.documents import KEY, NO_ID, attach, keyed_bytes, unused_name
-from tripmesh.llm.linking import connected_components, spanning_links
+from tripmesh.llm.documents import KEY, NO_ID, attach, keyed_bytes, total, unused_name
+from tripmesh.llm.expressions import covered_length
+from tripmesh.llm.linking import TestMaker, spanning_links
 from tripmesh.llm.minhash import SKETCHES, MinHash
+from tripmesh.llm.repeats import BLOCK_BYTES, Marks, covered_spans, find_repeats
 from tripmesh.llm.workspace import Workspace, keep
+from tripmesh.operators.graph import connected_components
 
 TILE_DOCUMENTS = 1024
 
@@ -65,8 +73,8 @@ def _grouped(docs: DataFrame, method: MinHash, tile_size: int) -> DataFrame:
     with Workspace() as space:
         sketches = space.store(texts.mapInArrow(sketch, SKETCHES))
         nodes = space.store(_distinct_sets(sketches))
-        clusters = _candidate_clusters(nodes, method, tile_size, space)
-        groups = _confirmed_groups(texts, nodes.select("node", *KEY).join(clusters, "node"), method, tile_size, space)
+        search = _Search(texts, nodes, method, tile_size, space)
+        groups = search.confirmed_groups(search.candidate_clusters())
         sets = nodes.join(groups, "node", "left").select("digest", *KEY, F.coalesce("component", "node").alias("group"))
         leaders = space.store(sets.groupBy("group").agg(F.min(F.struct(*KEY)).alias("leader")))
         led = sketches.join(sets.join(leaders, "group").select("digest", "leader"), "digest", "left")
@@ -75,24 +83,54 @@ def _grouped(docs: DataFrame, method: MinHash, tile_size: int) -> DataFrame:
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One numbered ``node`` per non-empty set, with the key and sketch of its first document."""
-    first = F.min(F.struct(*KEY, "signature", "bands")).alias("first")
+    first = F.min(F.struct(*KEY, "n_shingles", "signature", "bands")).alias("first")
     sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(first)
     return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*")
 
 
-def _candidate_clusters(nodes: DataFrame, method: MinHash, tile_size: int, space: Workspace) -> DataFrame:
-    members = nodes.select(F.explode("bands").alias("group"), "node", F.lit(1 / tile_size).alias("load"))
-    signatures = nodes.select("node", F.col("signature").alias("payload"))
-    return connected_components(spanning_links(members, signatures, method.signature_test, space), space)
-
-
-def _confirmed_groups(
-    texts: DataFrame, clustered: DataFrame, method: MinHash, tile_size: int, space: Workspace
-) -> DataFrame:
-    load = F.least(F.greatest(F.length("text") / _TILE_BYTES, F.lit(1 / tile_size)), F.lit(1.0))
-    wanted, key = space.store(clustered), F.struct(*KEY)
-    likely = with_possible_hit(texts, key, wanted.select(key), "possible").where("possible")
-    fetched = likely.join(wanted.hint("shuffle_hash"), KEY).dropDuplicates(["node"])
-    rows = space.store(fetched.select(F.col("component").alias("group"), "node", load.alias("load"), "text"))
-    payloads = rows.select("node", F.col("text").alias("payload"))
-    return connected_components(spanning_links(rows.drop("text"), payloads, method.exact_test, space), space)
+@dataclass(frozen=True)
+class _Search:
+    """The steps from sketched nodes to their groups. Each gives ``node`` and ``component`` for the linked nodes."""
+
+    texts: DataFrame
+    nodes: DataFrame
+    method: MinHash
+    tile_size: int
+    space: Workspace
+
+    def candidate_clusters(self) -> DataFrame:
+        """Connect the nodes that share a band and whose signatures agree well enough."""
+        members = self.nodes.select(F.explode("bands").alias("group"), "node", F.lit(1 / self.tile_size).alias("load"))
+        return self._connect(members, self.nodes.select("node", "signature"), self.method.signature_test)
+
+    def confirmed_groups(self, clusters: DataFrame) -> DataFrame:
+        """Connect the nodes of each cluster whose full sets reach the threshold."""
+        rows = self.space.store(self._with_texts(clusters))
+        load = F.least(F.greatest(F.length("text") / _TILE_BYTES, F.lit(1 / self.tile_size)), F.lit(1.0))
+        members = rows.select(F.col("component").alias("group"), "node", load.alias("load"))
+        return self._connect(members, rows.select("node", "text"), self.method.exact_test)
+
+    def _connect(self, members: DataFrame, payloads: DataFrame, make_test: TestMaker) -> DataFrame:
+        links = spanning_links(members, payloads.toDF("node", "payload"), make_test, self._linkable, self.space)
+        return connected_components(links, self.space.store)
+
+    def _linkable(self, crowd: DataFrame) -> DataFrame:
+        """The nodes of which enough shingles occur in other nodes of the crowd to reach the threshold."""
+        method = self.method
+
+        def mark_shingles(texts: list[bytes]) -> tuple[Marks, np.ndarray]:
+            sets = [method.shingle_fingerprints(text) for text in texts]
+            bounds = arrays.offsets([len(fingerprints) for fingerprints in sets])
+            return Marks(np.arange(bounds[-1]), np.concatenate(sets)), bounds
+
+        rows = self.space.store(self._with_texts(crowd))
+        repeats = covered_spans(find_repeats(rows, mark_shingles, total(rows, "n_shingles"), BLOCK_BYTES), 0, 1)
+        enough = 100 * covered_length(F.col("spans")) >= method.percent * F.col("n_shingles")
+        return self.space.replace(rows, rows.join(repeats, KEY).where(enough).select("node"))
+
+    def _with_texts(self, some_nodes: DataFrame) -> DataFrame:
+        """Add each node's ``text``. A Bloom filter keeps nearly all other texts out of the shuffle."""
+        wanted = self.space.store(some_nodes.join(self.nodes.select("node", *KEY, "n_shingles"), "node"))
+        likely = with_possible_hit(self.texts, F.struct(*KEY), wanted.select(F.struct(*KEY)), "possible")
+        fetched = likely.where("possible").join(wanted.hint("shuffle_hash"), KEY)
+        return fetched.drop("possible").dropDuplicates(["node"])
