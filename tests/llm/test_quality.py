@@ -59,7 +59,7 @@ def test_a_rule_is_judged_by_what_the_earlier_ones_leave_to_it():
 
 def test_measuring_puts_a_cheap_rule_before_a_costly_one_and_a_useless_one_last(spark):
     def slow_digest(text):
-        return F.sha2(F.repeat(text, 10_000), 512)
+        return F.sha2(F.repeat(text, 30_000), 512)
 
     rules = [
         Rule("useless", lambda text, words: F.size(words) < 0),

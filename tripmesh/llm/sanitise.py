@@ -35,7 +35,7 @@ class DisclosurePolicy:
     generalise_from: float = 0.8
     remove_from: float = 0.95
     reach: int = 50
-    min_texts: int = 3
+    min_texts: int = 2
 
     def __post_init__(self) -> None:
         if not 0 < self.generalise_from <= self.remove_from or min(self.reach, self.min_texts) < 1:
