@@ -2,22 +2,29 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
 columns they were given. How a stage treats null, empty and repeated rows is stated by the operator that it calls.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmesh.llm import mixing
 from tripmesh.llm.documents import unused_name
 from tripmesh.llm.near_dedup import drop_near_duplicates
-from tripmesh.llm.packing import pack_pieces
+from tripmesh.llm.packing import assemble_sequences, pack_pieces
 from tripmesh.llm.quality import keep_good
 from tripmesh.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH
 from tripmesh.llm.sanitise import sanitise
 from tripmesh.llm.tokens import tokenise, tokenizer_file
 from tripmesh.llm.workspace import Workspace, keep
+from tripmesh.session import build_session
+from tripmesh.sources.parquet import publishing, write_parquet
+from tripmesh.sources.paths import StoragePath
 from tripmesh.sources.tables import read_table
 
 
@@ -67,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             kept = stage(spark, docs, sf_dir)
             docs = space.replace(docs, kept) if number else space.store(kept)
         return keep(last(spark, docs, sf_dir))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder to write, which must not exist")
+    options, spark = parser.parse_args(arguments), build_session("corpus pipeline")
+    with publishing(StoragePath(spark, options.output), overwrite=False) as staging:
+        write_parquet(assemble_sequences(run(spark, options.data_dir)), staging)
+
+
+if __name__ == "__main__":
+    main()
