@@ -42,9 +42,11 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark):
     assert tuples(results["personal_data"].where("doc_id = 20"), "text", "n_chars") == [("see [IP]", 8)]
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_the_command_takes_an_empty_corpus(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert (sequences.columns, sequences.count()) == (["sequence_id", "ids", "doc_ids", "lengths"], 0)
 
 
 def test_a_workspace_removes_its_own_tables_from_the_shared_folder(spark):
