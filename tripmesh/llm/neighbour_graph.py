@@ -27,8 +27,8 @@ class GraphSettings:
     An edge is dropped if a kept neighbour is nearer to its end than the node is, by a factor of ``relaxation``.
     """
 
-    degree: int = 40
-    build_width: int = 64
+    degree: int = 48
+    build_width: int = 96
     relaxation: float = 1.2
     seed: int = 42
 

@@ -23,10 +23,12 @@ from tripmesh.llm import arrays
 from tripmesh.llm.neighbour_graph import BATCH, GraphSettings, as_queries, beam_search, build_graph, searchable
 from tripmesh.llm.workspace import keep
 
-SHARD_VECTORS = 8192
+SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 8192
 
-_NODES = "dimension int, shard long, node int, is_entry boolean, vec_ids array<long>, vector array<double>, edges array<int>"
+_NODES = (
+    "dimension int, shard long, node int, is_entry boolean, vec_ids array<long>, vector array<double>, edges array<int>"
+)
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -44,7 +46,7 @@ class GraphIndex:
         dealt = _usable(embeddings).withColumn("shard", _one_of(math.ceil(embeddings.count() / shard_size)))
         return cls(keep(dealt.groupBy("dimension", "shard").applyInArrow(lambda rows: _nodes(rows, settings), _NODES)))
 
-    def search(self, queries: DataFrame, k: int = 20, width: int = 160, block_size: int = BLOCK_QUERIES) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 20, width: int = 200, block_size: int = BLOCK_QUERIES) -> DataFrame:
         """Each query's ``k`` nearest rows found, or all if there are fewer, leaving out the row with its own id.
 
         The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the original
