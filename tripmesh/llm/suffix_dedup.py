@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmesh.llm import arrays
-from tripmesh.llm.documents import KEY, attach, keyed_bytes, total, whole_text
+from tripmesh.llm.documents import KEY, NO_ID, attach, keyed_bytes, total, whole_text
 from tripmesh.llm.expressions import gaps_between, let
 from tripmesh.llm.fingerprints import over_windows
 from tripmesh.llm.repeats import BLOCK_BYTES, Marks, covered_spans, find_repeats
@@ -35,7 +35,7 @@ SHARD_BYTES = 1 << 20
 # An anchor's share of a string's length. Long anchors seldom repeat by chance; short ones serve more strings each.
 _SCREENING_SHARE, _ROUTING_SHARE = 0.64, 0.4
 _CACHE_BYTES = 1 << 15
-_ORIGINS = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("length", "<i4")])
+_ORIGINS = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("length", "<i4"), ("key", "<u4")])
 _SPANS = "id long, text_hash long, start int, end int"
 _RUNS = "bucket long, n_strings long, text binary, origins binary, low binary, high binary"
 
@@ -89,11 +89,13 @@ class _Excerpts:
         columns = {name: origins[name] for name in ("id", "text_hash", "start")}
         return pa.table(columns | {"end": origins["start"] + origins["length"]})
 
-    def runs(self, suffixes: np.ndarray, bucket: np.ndarray) -> pa.Table:
-        """Deal sorted suffixes to buckets: one row for each, with just the excerpts that its suffixes need."""
+    def runs(self, suffixes: np.ndarray, keys: np.ndarray, buckets: int) -> pa.Table:
+        """Deal sorted suffixes by keys that equal strings share: one row per bucket, with the excerpts it needs."""
+        bucket = (keys % buckets).astype(np.int64)
         by_place = np.argsort(bucket * len(self.text) + suffixes)
         positions, new_run = suffixes[by_place], arrays.is_first(bucket[by_place])
-        origins, opens = self._covering(positions, new_run)
+        origins, opens = self._covering(positions, arrays.is_first(keys[by_place]))
+        origins["key"] = keys[by_place[opens]] // buckets
         excerpt, text_bounds = np.cumsum(opens) - 1, arrays.offsets(origins["length"])
         first_excerpts = np.append(excerpt[new_run], len(origins))
         moved = np.empty_like(suffixes)
@@ -169,7 +171,7 @@ def _settle_shards(
     choices = _anchor_choices(width, _ROUTING_SHARE)
     for rows in arrays.blocks(passages, shard_bytes):
         text, bounds = arrays.unpack(rows["text"], np.uint8)
-        columns = [*(rows[name].to_numpy() for name in (*KEY, "start")), np.diff(bounds)]
+        columns = [*(rows[name].to_numpy() for name in (*KEY, "start")), np.diff(bounds), np.zeros(rows.num_rows)]
         shard = _Excerpts(text, np.rec.fromarrays(columns, dtype=_ORIGINS), width)
         order = suffix_array(text, width)
         whole = shard.holds_string(order)
@@ -179,7 +181,7 @@ def _settle_shards(
         earliest = order[~late]
         anchors = np.concatenate([of_slice for _, _, of_slice in _anchors(text, width, choices)])
         spans = shard.spans(order[late])
-        runs = shard.runs(earliest, (anchors[earliest] % buckets).astype(np.int64))
+        runs = shard.runs(earliest, anchors[earliest], buckets)
         parts = [_as_struct(spans, "span"), _as_struct(runs, "run")]
         yield from pa.concat_tables(parts, promote_options="default").to_batches()
 
@@ -191,7 +193,7 @@ def _as_struct(rows: pa.Table, name: str) -> pa.Table:
 
 def _after_first_document(ids: np.ndarray, string: np.ndarray) -> np.ndarray:
     """Whether a smaller id has the same string, for occurrences given by document id and string number."""
-    smallest = np.full(string.max() + 1, ids.max())
+    smallest = np.full(string.max(initial=0) + 1, NO_ID)
     np.minimum.at(smallest, string, ids)
     return ids > smallest[string]
 
@@ -203,8 +205,7 @@ def _split_crowded(runs: DataFrame, width: int, bucket_strings: int, space: Work
         for batch in batches:
             for index, (bucket, parts) in enumerate(zip(batch["bucket"].to_pylist(), batch["parts"].to_pylist())):
                 excerpts, suffixes, _ = _unpack_runs(batch[index : index + 1], width)
-                part = over_windows(excerpts.text.astype(np.uint64), width)[suffixes] % parts
-                dealt = excerpts.runs(suffixes, part.astype(np.int64))
+                dealt = excerpts.runs(suffixes, over_windows(excerpts.text.astype(np.uint64), width)[suffixes], parts)
                 numbers = pa.array(dealt["bucket"].to_numpy() << 32 | bucket)
                 yield from dealt.set_column(0, "bucket", numbers).to_batches()
 
@@ -224,6 +225,10 @@ def _unpack_runs(runs: pa.Table | pa.RecordBatch, width: int) -> tuple[_Excerpts
 def _merge(runs: pa.Table, width: int) -> pa.Table:
     """The spans of a bucket's strings that an earlier document has in another shard."""
     excerpts, suffixes, run_bounds = _unpack_runs(runs, width)
+    # Most excerpts come from groups of copies that one shard has settled. Their key is then alone in the bucket.
+    _, key, counts = np.unique(excerpts.origins["key"], return_inverse=True, return_counts=True)
+    rivals = np.flatnonzero((counts[key] > 1)[excerpts.excerpt_at[suffixes]])
+    suffixes, run_bounds = suffixes[rivals], np.unique(np.searchsorted(rivals, run_bounds))
     string = merge_runs(sliding_window_view(excerpts.text, width)[suffixes], run_bounds)
     return excerpts.spans(suffixes[_after_first_document(excerpts.document_ids(suffixes), string)])
 
