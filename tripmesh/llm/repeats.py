@@ -68,14 +68,15 @@ def refine_repeats(parcels: DataFrame, mark_anew: Callable[[Marks, np.ndarray],
     return _strike_out_unique(parcels.groupBy("block").applyInArrow(deal_again, _PARCELS))
 
 
-def covered_spans(parcels: DataFrame, before: int, after: int) -> DataFrame:
+def covered_spans(parcels: DataFrame, before: int, after: int, between_rows: bool = False) -> DataFrame:
     """Per document with repeats, the maximal ``spans`` that lie within ``[position - before, position + after)``.
 
     A span has a ``start`` and an exclusive ``end`` in its document, and the ``least`` of its fingerprints.
+    With ``between_rows``, a fingerprint that only repeats within one row does not count.
     """
 
     def spans_of_block(returned: pa.Table) -> pa.Table:
-        listing, (positions, fingerprints) = _gather(returned)
+        listing, (positions, fingerprints) = _gather(returned, between_rows)
         document = np.searchsorted(listing["end"], positions, side="right")
         origin = listing["start"][document]
         starts = np.maximum(positions - before - origin, 0).astype(np.int32)
@@ -119,11 +120,18 @@ def _strike_out_unique(parcels: DataFrame) -> DataFrame:
     return parcels.groupBy("bucket").applyInArrow(within_bucket, _PARCELS)
 
 
-def _gather(returned: pa.Table) -> tuple[np.ndarray, Marks]:
+def _gather(returned: pa.Table, between_rows: bool = False) -> tuple[np.ndarray, Marks]:
     """The documents and the repeats of the block that these parcels belong to."""
-    marks, _ = _contents(returned)
-    positions, chosen = np.unique(marks.positions, return_index=True)
-    return arrays.unpack(returned["listing"], _LISTING)[0], Marks(positions, marks.fingerprints[chosen])
+    listing, _ = arrays.unpack(returned["listing"], _LISTING)
+    (positions, fingerprints), bounds = _contents(returned)
+    if between_rows:
+        _, first, value = np.unique(fingerprints, return_index=True, return_inverse=True)
+        row = np.searchsorted(listing["end"], positions, side="right")
+        in_other_block = np.repeat(returned["bucket"].to_numpy() >= 0, np.diff(bounds))
+        shared = np.bincount(value, in_other_block | (row != row[first][value]))[value] > 0
+        positions, fingerprints = positions[shared], fingerprints[shared]
+    positions, once = np.unique(positions, return_index=True)
+    return listing, Marks(positions, fingerprints[once])
 
 
 def _occurrences(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """Removing byte strings that an earlier document already has, found with suffix arrays.
 
 1. Screening. Every string has an anchor, the smallest fingerprint among its shorter substrings. A string whose
-   anchor occurs nowhere else cannot repeat, so only the passages around repeated anchors go on.
+   anchor no other document has cannot be removed, so only the passages around shared anchors go on.
 2. Shards. Passages are sorted so that similar ones meet, and cut into shards. A shard's suffix array and common
    prefixes settle the repeats within it, and leave one sorted run: each string as its first document has it.
 3. Merging. Runs are dealt to buckets by a shorter anchor. Equal strings share it, and so do most neighbouring ones,
@@ -149,7 +149,8 @@ def _around_repeated_anchors(texts: DataFrame, width: int) -> DataFrame:
         return Marks(positions, np.concatenate(values)[once]), arrays.offsets([len(text) for text in block])
 
     expected = 2 * total(texts, F.length("text")) // (choices + 1)
-    return covered_spans(find_repeats(texts, mark_anchors, expected, BLOCK_BYTES), before=choices - 1, after=width)
+    repeats = find_repeats(texts, mark_anchors, expected, BLOCK_BYTES)
+    return covered_spans(repeats, before=choices - 1, after=width, between_rows=True)
 
 
 def _passages(texts: DataFrame, suspects: DataFrame, width: int, stride: int) -> DataFrame:
