@@ -25,7 +25,7 @@ from tripmesh.llm.workspace import group_count
 BLOCK_BYTES = 1 << 23
 BUCKET_FINGERPRINTS = 1 << 21
 
-_PARCELS = "block long, bucket long, n_fingerprints long, fingerprints binary, low binary, high binary, listing binary"
+_PARCELS = "block long, bucket int, n_fingerprints long, fingerprints binary, low binary, high binary, listing binary"
 _SPANS = "id long, text_hash long, spans array<struct<start: int, end: int, least: long>>"
 _LISTING = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
@@ -54,7 +54,7 @@ def find_repeats(
             yield from _deal(block, np.rec.fromarrays(columns, dtype=_LISTING), marks, buckets).to_batches()
 
     # Sorted input makes a repeated task form the same blocks as the attempt whose output was lost.
-    return _strike_out_unique(texts.sortWithinPartitions(*KEY).mapInArrow(deal_blocks, _PARCELS))
+    return _strike_out_unique(texts.sortWithinPartitions(*KEY).mapInArrow(deal_blocks, _PARCELS), buckets)
 
 
 def refine_repeats(parcels: DataFrame, mark_anew: Callable[[Marks, np.ndarray], Marks], expected: int) -> DataFrame:
@@ -65,7 +65,7 @@ def refine_repeats(parcels: DataFrame, mark_anew: Callable[[Marks, np.ndarray],
         listing, marks = _gather(returned)
         return _deal(returned["block"][0].as_py(), listing, mark_anew(marks, listing["end"]), buckets)
 
-    return _strike_out_unique(parcels.groupBy("block").applyInArrow(deal_again, _PARCELS))
+    return _strike_out_unique(parcels.groupBy("block").applyInArrow(deal_again, _PARCELS), buckets)
 
 
 def covered_spans(parcels: DataFrame, before: int, after: int, between_rows: bool = False) -> DataFrame:
@@ -83,7 +83,8 @@ def covered_spans(parcels: DataFrame, before: int, after: int, between_rows: boo
         ends = (np.minimum(positions + after, listing["end"][document]) - origin).astype(np.int32)
         opens = arrays.is_first(document) | (starts > np.roll(ends, 1))
         least = np.minimum.reduceat(fingerprints, np.flatnonzero(opens)).view(np.int64)
-        spans = pa.StructArray.from_arrays([starts[opens], ends[arrays.is_last(opens)], least], ["start", "end", "least"])
+        fields = [starts[opens], ends[arrays.is_last(opens)], least]
+        spans = pa.StructArray.from_arrays(fields, ["start", "end", "least"])
         owners, counts = np.unique(document[opens], return_counts=True)
         lists = pa.ListArray.from_arrays(arrays.offsets(counts), spans)
         return pa.table({"id": listing["id"][owners], "text_hash": listing["text_hash"][owners], "spans": lists})
@@ -100,14 +101,16 @@ def _deal(block: int, listing: np.ndarray, marks: Marks, buckets: int) -> pa.Tab
     chosen = np.concatenate([dealt[np.argsort(bucket, kind="stable")], noted])
     return _parcels(
         np.full(len(used) + 1, block),
-        np.append(used.astype(np.int64), -1 - hash((block,)) % buckets),
+        np.append(used, -1 - hash((block,)) % buckets).astype(np.int32),
         Marks(marks.positions[chosen], marks.fingerprints[chosen]),
         arrays.offsets(np.append(counts, len(noted))),
         pa.array([b""] * len(used) + [listing.tobytes()]),
     )
 
 
-def _strike_out_unique(parcels: DataFrame) -> DataFrame:
+def _strike_out_unique(parcels: DataFrame, buckets: int) -> DataFrame:
+    """Each bucket gets a task of its own, so the number of tasks follows the data and not a session setting."""
+
     def within_bucket(received: pa.Table) -> pa.Table:
         if received["bucket"][0].as_py() < 0:
             return received
@@ -117,7 +120,7 @@ def _strike_out_unique(parcels: DataFrame) -> DataFrame:
         answers = _parcels(received["block"], received["bucket"], repeats, bounds, received["listing"])
         return answers.filter(np.diff(bounds) > 0)
 
-    return parcels.groupBy("bucket").applyInArrow(within_bucket, _PARCELS)
+    return parcels.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(within_bucket, _PARCELS)
 
 
 def _gather(returned: pa.Table, between_rows: bool = False) -> tuple[np.ndarray, Marks]:
