@@ -35,6 +35,7 @@ SHARD_BYTES = 1 << 20
 # An anchor's share of a string's length. Long anchors seldom repeat by chance; short ones serve more strings each.
 _SCREENING_SHARE, _ROUTING_SHARE = 0.64, 0.4
 _CACHE_BYTES = 1 << 15
+_SHARDS_PER_TASK = 8
 _ORIGINS = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("length", "<i4"), ("key", "<u4")])
 _SPANS = "id long, text_hash long, start int, end int"
 _RUNS = "bucket long, n_strings long, text binary, origins binary, low binary, high binary"
@@ -56,8 +57,11 @@ def remove_earlier_strings(docs: DataFrame, width: int = 50, shard_bytes: int =
     with Workspace() as space:
         suspects = space.store(_around_repeated_anchors(texts, width))
         passages = space.replace(suspects, _passages(texts, suspects, width, stride=shard_bytes // 8))
-        buckets = group_count(docs.sparkSession, total(passages, F.length("text")), bucket_strings)
-        ordered = passages.repartitionByRange("least", "spread").sortWithinPartitions("least")
+        spark, size = docs.sparkSession, total(passages, F.length("text"))
+        buckets = group_count(spark, size, bucket_strings)
+        # Adaptive execution would go by compressed size, which copies hardly have.
+        tasks = group_count(spark, size, _SHARDS_PER_TASK * shard_bytes)
+        ordered = passages.repartitionByRange(tasks, "likeness", "spread").sortWithinPartitions("likeness")
         settle = partial(_settle_shards, width=width, shard_bytes=shard_bytes, buckets=buckets)
         settled = space.replace(passages, ordered.mapInArrow(settle, f"span struct<{_SPANS}>, run struct<{_RUNS}>"))
         within_shards, runs = (settled.where(F.col(part).isNotNull()).select(f"{part}.*") for part in ("span", "run"))
@@ -131,7 +135,8 @@ def _anchor_choices(width: int, share: float) -> int:
 def _anchors(text: np.ndarray, width: int, choices: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each slice that fits the processor's cache: its start, its substrings' fingerprints, its strings' anchors."""
     for start in range(0, len(text) - width + 1, _CACHE_BYTES):
-        fingerprints = over_windows(text[start : start + _CACHE_BYTES + width - 1].astype(np.uint64), width - choices + 1)
+        letters = text[start : start + _CACHE_BYTES + width - 1].astype(np.uint64)
+        fingerprints = over_windows(letters, width - choices + 1)
         yield start, fingerprints, over_windows(fingerprints, choices, np.minimum)
 
 
@@ -160,9 +165,11 @@ def _passages(texts: DataFrame, suspects: DataFrame, width: int, stride: int) ->
     pieces = spans.where(F.col("end") - F.col("start") >= width).withColumn("start", F.explode(starts))
     length = F.least(F.col("end") - F.col("start"), F.lit(stride + width - 1))
     text = F.substring("text", F.col("start") + 1, length)
-    # Lets the range partitioning divide copies of one passage among tasks.
-    spread = F.hash("id", F.spark_partition_id())
-    return pieces.select(*KEY, "start", "least", spread.alias("spread"), text.alias("text"))
+    # Similar passages have the same least anchor. Unhashed, it would bring all long passages together.
+    likeness = F.xxhash64("least").alias("likeness")
+    # This lets the range partitioning divide the copies of one passage among tasks.
+    spread = F.hash("id", F.spark_partition_id()).alias("spread")
+    return pieces.select(*KEY, "start", likeness, spread, text.alias("text"))
 
 
 def _settle_shards(
@@ -212,7 +219,8 @@ def _split_crowded(runs: DataFrame, width: int, bucket_strings: int, space: Work
 
     needed = runs.groupBy("bucket").agg(F.round(F.sum("n_strings") / bucket_strings).cast("long").alias("parts"))
     crowded = space.store(needed.where(F.col("parts") > 1))
-    return runs.join(crowded, "bucket", "anti").unionByName(runs.join(crowded, "bucket").mapInArrow(deal_by_string, _RUNS))
+    dealt_anew = runs.join(crowded, "bucket").mapInArrow(deal_by_string, _RUNS)
+    return runs.join(crowded, "bucket", "anti").unionByName(dealt_anew)
 
 
 def _unpack_runs(runs: pa.Table | pa.RecordBatch, width: int) -> tuple[_Excerpts, np.ndarray, np.ndarray]:
