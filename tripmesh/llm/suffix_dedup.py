@@ -30,12 +30,12 @@ from tripmesh.llm.repeats import BLOCK_BYTES, Marks, covered_spans, find_repeats
 from tripmesh.llm.suffix_array import MAX_TEXT_BYTES, common_prefixes, merge_runs, suffix_array
 from tripmesh.llm.workspace import Workspace, group_count, keep
 
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 
 # An anchor's share of a string's length. Long anchors seldom repeat by chance; short ones serve more strings each.
 _SCREENING_SHARE, _ROUTING_SHARE = 0.64, 0.4
 _CACHE_BYTES = 1 << 15
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_TASK = 16
 _ORIGINS = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("length", "<i4"), ("key", "<u4")])
 _SPANS = "id long, text_hash long, start int, end int"
 _RUNS = "bucket long, n_strings long, text binary, origins binary, low binary, high binary"
@@ -53,19 +53,19 @@ def remove_earlier_strings(docs: DataFrame, width: int = 50, shard_bytes: int =
     """
     if not 1 <= width <= shard_bytes // 4 or shard_bytes * 3 // 2 > MAX_TEXT_BYTES:
         raise ValueError(f"width must be positive, and shard_bytes from four times that to {MAX_TEXT_BYTES * 2 // 3}")
-    texts, bucket_strings = keyed_bytes(docs), shard_bytes // 2
+    texts = keyed_bytes(docs)
     with Workspace() as space:
         suspects = space.store(_around_repeated_anchors(texts, width))
         passages = space.replace(suspects, _passages(texts, suspects, width, stride=shard_bytes // 8))
         spark, size = docs.sparkSession, total(passages, F.length("text"))
-        buckets = group_count(spark, size, bucket_strings)
+        buckets = group_count(spark, size, shard_bytes)
         # Adaptive execution would go by compressed size, which copies hardly have.
         tasks = group_count(spark, size, _SHARDS_PER_TASK * shard_bytes)
         ordered = passages.repartitionByRange(tasks, "likeness", "spread").sortWithinPartitions("likeness")
         settle = partial(_settle_shards, width=width, shard_bytes=shard_bytes, buckets=buckets)
         settled = space.replace(passages, ordered.mapInArrow(settle, f"span struct<{_SPANS}>, run struct<{_RUNS}>"))
         within_shards, runs = (settled.where(F.col(part).isNotNull()).select(f"{part}.*") for part in ("span", "run"))
-        groups = _split_crowded(runs, width, bucket_strings, space).groupBy("bucket")
+        groups = _split_crowded(runs, width, shard_bytes, space).groupBy("bucket")
         across_shards = groups.applyInArrow(lambda bucket: _merge(bucket, width), _SPANS)
         spans = keep(_maximal(within_shards.unionByName(across_shards)))
     return attach(docs, spans, lambda found: _without_bytes(found["spans"]))
