@@ -21,16 +21,18 @@ def corpus(spark, rows):
 
 
 def test_from_documents_to_sequences(spark, tmp_path):
-    # The address is made up. Source "b" has twice the weight of "a" and half its words, so it is taken twice.
-    private = f"{prose(0, 59)} pat@mail.example"
-    rows = [(number, prose(number, 60), "a") for number in range(1, 5)] + [(5, prose(5, 60), "b"), (6, private, "b")]
-    rows += [(7, edited(prose(5, 60), 1, 1), "b"), (8, private, "a"), (9, "too short", "b"), (10, "$$$ " * 50, "a")]
+    # Name and address are made up. Source "b" has twice the weight of "a" and half its words, so it is taken twice.
+    closing = prose("common to all", 10)
+    texts = {number: f"{prose(number, 50)} {closing}" for number in range(1, 6)}
+    private = f"{prose(0, 48)} {closing} Quillon pat@mail.example"
+    rows = [(number, texts[number], "a") for number in range(1, 5)] + [(5, texts[5], "b"), (6, private, "b")]
+    rows += [(7, edited(texts[5], 1, 1), "b"), (8, private, "a"), (9, "too short", "b"), (10, "$$$ " * 50, "a")]
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     tokenizer = Tokenizer.from_file(str(tokenizer_file()))
     pieces = tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids")
-    texts = [(doc_id, tokenizer.decode(np.frombuffer(ids, "<u4")[:-1])) for doc_id, ids in pieces]
-    assert texts[2:] == [(5, prose(5, 60))] * 2 + [(6, f"{prose(0, 59)} [EMAIL]")] * 2
-    assert len(set(texts[:2]) & {row[:2] for row in rows[:4]}) == 2
+    packed = [(doc_id, tokenizer.decode(np.frombuffer(ids, "<u4")[:-1])) for doc_id, ids in pieces]
+    assert packed[2:] == [(5, texts[5])] * 2 + [(6, f"{prose(0, 48)} {closing}  [EMAIL]")] * 2
+    assert len(set(packed[:2]) & {row[:2] for row in rows[:4]}) == 2
 
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark):

@@ -18,6 +18,7 @@ from tripmesh.llm.queries import personal_data_spans
 from tripmesh.llm.sanitise import DisclosurePolicy, sanitise
 
 CARD = "4111 1111 1111 1111"
+FINDINGS_ONLY = DisclosurePolicy(generalise_from=2, remove_from=2)
 FRAGMENTS = [
     "a@b.example", "@", ".", "-", "_", " ", "+", "😀", "é", "1", "25", "256", "000", "10.0.0.1", "(", CARD,
     CARD.replace(" ", ""), "+1 (202) 555-0100", "\n",
@@ -46,12 +47,12 @@ def test_very_long_words_numbers_and_lists_of_findings(spark):
     addresses = " ".join(f"host 10.0.{n // 256}.{n % 256}" for n in range(3000))
     pairs = [(1, "a" * 300_000 + " @"), (2, "1" * 300_000 + ".1"), (3, "a@" + "b." * 100_000), (4, addresses)]
     expected = [*pairs[:2], (3, "[EMAIL]."), (4, " ".join(["host [IP]"] * 3000))]
-    assert tuples(sanitise(documents(spark, pairs)), "doc_id", "text") == expected
+    assert tuples(sanitise(documents(spark, pairs), FINDINGS_ONLY), "doc_id", "text") == expected
 
 
 def test_findings_are_replaced_also_where_they_overlap(spark):
     texts = [f"😀 me@10.0.0.1.example paid {CARD}, call +1 (202) 555-0100.", "1.2.3.4"]
-    cleaned = sanitise(documents(spark, enumerate(texts)))
+    cleaned = sanitise(documents(spark, enumerate(texts)), FINDINGS_ONLY)
     assert tuples(cleaned, "text") == [("[IP]",), ("😀 [EMAIL] paid [CARD], call [PHONE].",)]
 
 
@@ -61,14 +62,21 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     copies = ["the lonely Zephyrine 10.0.0.1"] * 4
     others = ["the Harbour"] * 2 + [f"visit of the {prose(seed, 5)}" for seed in range(191)]
     docs = documents(spark, enumerate(naming + copies + others))
-    cleaned = tuples(sanitise(docs), "doc_id", "text", "spans.kind")
+    cleaned = tuples(sanitise(docs, DisclosurePolicy(min_texts=2)), "doc_id", "text", "spans.kind")
     assert cleaned[0][1:] == (" of the [NAME], visit 0: [EMAIL], ", ["removed", "generalised", "email", "removed"])
     assert [text for _, text, _ in cleaned[3:]] == ["the lonely Zephyrine [IP]"] * 4 + others
 
-    lenient = sanitise(docs, DisclosurePolicy(generalise_from=0.9, remove_from=2))
+    lenient = sanitise(docs, DisclosurePolicy(generalise_from=0.9, remove_from=2, min_texts=2))
     assert tuples(lenient, "doc_id", "text")[0] == (0, "[NAME] of the Harbour, visit 0: [EMAIL], [WORD]")
 
 
+def test_a_rare_term_near_an_entity_goes_even_from_a_single_text(spark):
+    filler = " the" * 10
+    texts = [f"Zephyrine 10.0.0.1{filler} Faraway", *[filler] * 30]
+    cleaned = tuples(sanitise(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert [text for _, text in cleaned] == [f" [IP]{filler} Faraway", *texts[1:]]
+
+
 def test_an_empty_table(spark):
     assert tuples(sanitise(documents(spark, []))) == []
 

@@ -28,14 +28,14 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 class DisclosurePolicy:
     """From which share of an entity's information a term is replaced by its class, and from which it is removed.
 
-    A term occurs with an entity if it is among the ``reach`` terms before or after it. One text proves no
-    association, so the two must occur together in at least ``min_texts`` different ones.
+    A term occurs with an entity if it is among the ``reach`` terms before or after it. A rare name beside an
+    address gives it away even in a single text. Raise ``min_texts`` to act only on what several different texts show.
     """
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    reach: int = 50
-    min_texts: int = 2
+    reach: int = 10
+    min_texts: int = 1
 
     def __post_init__(self) -> None:
         if not 0 < self.generalise_from <= self.remove_from or min(self.reach, self.min_texts) < 1:
@@ -117,7 +117,8 @@ def _risky_pairs(
     supported = space.store(pairs.groupBy("entity", "term").agg(*counts).where(F.col("n_texts") >= policy.min_texts))
     entities = space.store(mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
     occurrences = docs.select(F.explode_outer(F.array_distinct(_terms(whole_text()))).alias("term"))
-    frequencies = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
+    # Joined as a stored table, this lets adaptive execution split the pairs of a very frequent term.
+    frequencies = space.store(occurrences.groupBy("term").agg(F.count("*").alias("n_term")))
     prior = F.col("n_entity") / docs.count()
     # A term that touches a finding, as in "host10.0.0.1", is counted with the entity but not in the raw text.
     posterior = F.col("n_both") / F.greatest("n_term", "n_both")
