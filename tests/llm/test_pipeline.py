@@ -36,12 +36,12 @@ def test_from_documents_to_sequences(spark, tmp_path):
 
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark):
-    rows = [(doc_id, text, None) for doc_id, text in [*ODD_DOCUMENTS, (20, "see 10.0.0.1")]]
+    rows = [(doc_id, text, None) for doc_id, text in [*ODD_DOCUMENTS, (20, "(10.0.0.1)")]]
     docs = keep(with_clashing_columns(corpus(spark, rows)).withColumn("spans", F.lit(1)))
     results = {name: keep(stage(spark, docs, "")) for name, stage in corpus_pipeline.STAGES}
     assert results.pop("packing").count() > len(rows)
     assert all(result.dtypes == docs.dtypes and not result.isEmpty() for result in results.values())
-    assert tuples(results["personal_data"].where("doc_id = 20"), "text", "n_chars") == [("see [IP]", 8)]
+    assert tuples(results["personal_data"].where("doc_id = 20"), "text", "n_chars") == [("([IP])", 6)]
 
 
 def test_the_command_takes_an_empty_corpus(spark, tmp_path):
