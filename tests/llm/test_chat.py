@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
@@ -43,7 +44,8 @@ def test_odd_and_long_conversations_are_read_back_exactly(spark):
     }
 
 
-def test_branches_of_random_forests_are_ranked_by_their_mean_score(spark):
+@pytest.mark.parametrize("segment_turns", [3, chat.SEGMENT_TURNS])
+def test_branches_of_random_forests_are_ranked_by_their_mean_score(spark, segment_turns):
     draw, rows, expected = random.Random(1), [], []
     for conv_id in range(12):
         parents = [draw.choice([None, 99, *range(node)][-4:]) for node in range(draw.randint(1, 30))]
@@ -58,19 +60,39 @@ def test_branches_of_random_forests_are_ranked_by_their_mean_score(spark):
 
     messages, columns = small_table(spark, MESSAGES, rows), ("conv_id", "branch_rank", "leaf_id")
     for branches in (None, 2):
-        found = tuples(chat.format_reply_trees(messages, branches), *columns, chat.parse_turns(F.col("text"))["text"])
+        formatted = chat.format_reply_trees(messages, branches, segment_turns)
+        found = tuples(formatted, *columns, chat.parse_turns(F.col("text"))["text"])
         assert found == [path for path in expected if branches is None or path[1] <= branches]
 
 
-def test_circles_missing_ids_repeated_ids_and_missing_scores(spark):
+@pytest.mark.parametrize("segment_turns", [1, chat.SEGMENT_TURNS])
+def test_circles_missing_ids_repeated_ids_and_missing_scores(spark, segment_turns):
     circle = [(1, 2, "circle", 9.0), (2, 1, "circle", 9.0), (3, 2, "below it", 9.0), (4, 4, "own parent", 9.0)]
     tree = [(5, None, "root", None), (6, 5, "unscored", None), (7, 5, "worse", -2.0), (7, 5, "better", -1.0)]
     messages = [*circle, *tree, (None, 5, "no id", 9.0)]
     rows = [(1, node, parent, "user", text, score) for node, parent, text, score in messages]
-    formatted = chat.format_reply_trees(small_table(spark, MESSAGES, rows), branches=None)
+    formatted = chat.format_reply_trees(small_table(spark, MESSAGES, rows), None, segment_turns)
     found = tuples(formatted, "branch_rank", chat.parse_turns(F.col("text"))["text"])
     assert found == [(1, ["root", "better"]), (2, ["root", "unscored"])]
 
 
+def test_turns_with_gaps_and_extreme_numbers_keep_their_order(spark):
+    numbers = {1: [-(2**63), 0, 2**63 - 1], 2: [-(2**63), 1 - 2**63], 3: [0, 0, 2], 4: [10, 20, 30], 5: [None]}
+    rows = [(conv_id, turn, "user", str(place)) for conv_id in numbers for place, turn in enumerate(numbers[conv_id])]
+    formatted = chat.format_reply_trees(chat.as_reply_chains(small_table(spark, TURNS, rows)))
+    found = tuples(formatted, "conv_id", F.array_join(chat.parse_turns(F.col("text"))["text"], ""))
+    assert found == [(1, "012"), (2, "01"), (3, "012"), (4, "012"), (5, "0")]
+
+
+def test_a_deep_tree_with_a_leaf_at_every_level_comes_in_bounded_segments(spark):
+    depth = 3000
+    spine = [(1, node, node - 1, "assistant", f"{node} ", 1.0) for node in range(depth)]
+    asides = [(1, depth + node, node, "user", "aside", 0.0) for node in range(depth - 1)]
+    segments = chat.format_segments(small_table(spark, MESSAGES, spine + asides), segment_turns=100)
+    found = tuples(segments, "segment", "n_segments", chat.text_under_mask(F.col("text"), F.col("loss_spans")))
+    said = [f"{node} " for node in range(depth)]
+    assert found == [(segment, 30, "".join(said[100 * segment :][:100])) for segment in range(30)]
+
+
 def test_an_empty_table(spark):
     assert tuples(chat.format_reply_trees(chat.as_reply_chains(small_table(spark, TURNS)))) == []

@@ -8,32 +8,42 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmesh.llm.expressions import with_substrings
+from tripmesh.llm.documents import derive
+from tripmesh.llm.expressions import running, with_substrings
+from tripmesh.llm.reply_paths import MESSAGE, PATH, best_paths
 from tripmesh.llm.workspace import Workspace, keep
+from tripmesh.operators.ordering import number_rows
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 TRAINED_ROLE = "assistant"
+SEGMENT_TURNS = 64
 
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"))
-_MESSAGE = ["tree", "message_id"]
-_PATH = ["tree", "leaf_id"]
+_BRANCH = ["conv_id", "leaf_id", "branch_rank", "score"]
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Messages for ``format_reply_trees`` from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """Messages for ``format_reply_trees`` from rows of ``conv_id``, an integer ``turn``, ``role`` and ``text``.
 
     Every row, repeated ones too, replies to the one before it. Null turns come last, and ties go by role and text.
+    Consecutive turns serve as ids. Only conversations with gaps, ties or null turns are sorted, over many tasks.
     """
-    rows = turns.select("conv_id", "turn", *_contents())
-    in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    numbered = rows.withColumn("message_id", F.row_number().over(in_order))
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
-
-
-def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+    turn, n_rows = F.col("turn"), F.count("*")
+    rows = turns.select(_tree(), turn.cast("long"), *_contents())
+    consecutive = (F.count_distinct(turn) == n_rows) & (F.try_subtract(F.max(turn), F.min(turn)) == n_rows - 1)
+    irregular = keep(rows.groupBy("tree").agg(consecutive.eqNullSafe(True).alias("fine")).where("NOT fine"))
+    numbered = rows.join(irregular, "tree", "anti")
+    if not irregular.isEmpty():
+        in_order, _ = number_rows(rows.join(irregular, "tree", "semi"), ["tree", turn.asc_nulls_last(), "role", "text"])
+        numbered = numbered.union(in_order.select("tree", "row_no", "role", "text"))
+    links = {"message_id": turn, "parent_id": F.try_subtract(turn, F.lit(1)), "score": F.lit(0.0)}
+    return numbered.withColumns(links).select("tree.conv_id", *links, "role", "text")
+
+
+def format_reply_trees(messages: DataFrame, branches: int | None = 1, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """The best ``branches`` root-to-leaf paths of each conversation, or all for None, each as one formatted text.
 
     Messages have a ``conv_id``, a ``message_id`` within it, a ``parent_id``, a ``role``, a ``text`` and a ``score``.
@@ -43,19 +53,37 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
 
     Null roles and texts are empty, and null is a ``conv_id`` like any other. A message whose parent is null or absent
     is a root. Messages without an id, and those whose parents lead in a circle, are on no path. Of rows with one id
-    the best-scored counts. Texts and paths are never cut. Other columns are ignored, and no messages give no row.
+    the best-scored counts. Other columns are ignored, and no messages give no row. Texts and paths are never cut, so
+    use ``format_segments`` where a path may be too long for one row.
+    """
+    segments, whole = format_segments(messages, branches, segment_turns), F.col("n_segments") == 1
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "text", "loss_spans")))
+    gathered = segments.where(~whole).groupBy(*_BRANCH).agg(in_order.alias("parts"))
+    joined = gathered.withColumns(_end_to_end(F.col("parts"))).drop("parts")
+    return segments.where(whole).select(*joined.columns).union(joined)
+
+
+def format_segments(messages: DataFrame, branches: int | None = 1, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """What ``format_reply_trees`` gives, in rows of at most ``segment_turns`` turns, for paths of any length.
+
+    ``segment`` counts from 0 to below the path's ``n_segments``, and ``loss_spans`` refer to the segment's own text.
+    The texts of a tree that fits one segment are shuffled once, by tree. Those of a larger tree go by message and
+    then by segment, so that no task has to hold it.
     """
-    # Joins treat structs that hold a null as equal, which makes a null conv_id usable as a key.
-    tree = F.struct("conv_id").alias("tree")
-    version = F.struct(F.col("score").cast("double").alias("score"), "parent_id", *_contents())
-    identified = messages.where(F.col("message_id").isNotNull()).select(tree, "message_id", version.alias("version"))
-    nodes = keep(identified.groupBy(*_MESSAGE).agg(F.max("version").alias("best")).select(*_MESSAGE, "best.*"))
+    if segment_turns < 1:
+        raise ValueError("segment_turns must be positive")
+    link = F.struct(F.col("score").cast("double").alias("score"), "parent_id").alias("link")
+    version = F.struct(link, *_contents()).alias("version")
+    identified = messages.where(F.col("message_id").isNotNull())
+    links, versions = (identified.select(_tree(), "message_id", part) for part in (link, version))
     with Workspace() as space:
-        paths = _paths(nodes, space)
-        ranked = _ranked(paths, nodes)
-        chosen = ranked if branches is None else ranked.where(F.col("branch_rank") <= branches)
-        steps = keep(paths.join(chosen, _PATH))
-    return _formatted(steps.join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE))
+        nodes = links.groupBy(*MESSAGE).agg(F.max("link").alias("link")).select(*MESSAGE, "link.*")
+        steps = keep(best_paths(nodes, branches, space))
+    large = keep(links.groupBy("tree").count().where(F.col("count") > segment_turns))
+    of_small = _whole_paths(steps.join(large, "tree", "anti"), versions.join(large, "tree", "anti"))
+    of_large = _cut_paths(steps.join(large, "tree", "semi"), versions.join(large, "tree", "semi"), segment_turns)
+    formatted = derive(of_small.union(of_large), F.transform("turns", _formatted_turn), _end_to_end)
+    return formatted.select("tree.conv_id", *_BRANCH[1:], "segment", "n_segments", "text", "loss_spans")
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -88,48 +116,50 @@ def _contents() -> list[Column]:
     return [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
 
 
-def _paths(nodes: DataFrame, space: Workspace) -> DataFrame:
-    """Each leaf with each message above it, itself included, and that message's ``height`` above it.
+def _tree() -> Column:
+    """The conversation as a key. Joins treat structs that hold a null as equal, so a null id matches itself."""
+    return F.struct("conv_id").alias("tree")
 
-    ``jumps`` leads from a message to its ancestor a power of two above. Joined with the paths it doubles their
-    length, and joined with itself its own, so a path of n messages takes log n steps.
-    """
-    ids = nodes.select(*_MESSAGE)
-    replies = nodes.select(*_MESSAGE, F.col("parent_id").alias("above"))
-    jumps = space.store(replies.join(ids.toDF("tree", "above"), ["tree", "above"], "semi"))
-    leaves = ids.join(jumps.select("tree", F.col("above").alias("message_id")), _MESSAGE, "anti")
-    paths = space.store(leaves.selectExpr("tree", "message_id AS leaf_id", "message_id", "0 AS height"))
-    largest_tree = ids.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    reach = 1
-    while reach < largest_tree and not jumps.isEmpty():
-        higher = paths.join(jumps, _MESSAGE).select(*_PATH, "above", F.col("height") + reach)
-        paths = paths.union(space.store(higher.toDF(*paths.columns)))
-        onward = jumps.select("tree", F.col("message_id").alias("above"), F.col("above").alias("beyond"))
-        doubled = jumps.join(onward, ["tree", "above"]).select(*_MESSAGE, F.col("beyond").alias("above"))
-        jumps, reach = space.replace(jumps, doubled), 2 * reach
-    return paths
-
-
-def _ranked(paths: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``score`` and ``branch_rank`` of the paths that reach a root."""
-    parents = nodes.select("tree", F.col("message_id").alias("parent_id"), F.lit(True).alias("is_reply"))
-    facts = nodes.join(parents, ["tree", "parent_id"], "left").select(*_MESSAGE, "score", "is_reply")
-    # Decimal sums do not depend on the order of adding, so equal means always tie.
-    mean = F.avg(F.col("score").try_cast("decimal(28, 9)")).cast("double").alias("score")
-    scored = paths.join(facts, _MESSAGE).groupBy(*_PATH).agg(mean, F.bool_or(F.isnull("is_reply")).alias("rooted"))
-    best_first = Window.partitionBy("tree").orderBy(F.col("score").desc_nulls_last(), "leaf_id")
-    return scored.where("rooted").select(*_PATH, "score", F.row_number().over(best_first).alias("branch_rank"))
-
-
-def _formatted(steps: DataFrame) -> DataFrame:
-    said = escape(F.col("text"))
-    turn = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(TEXT_START), said, F.lit(TURN_END))
-    from_root = Window.partitionBy(*_PATH).orderBy(F.col("height").desc())
-    placed = steps.withColumn("end", (F.sum(F.length(turn)).over(from_root) - len(TURN_END)).cast("int"))
-    span = F.struct((F.col("end") - F.length(said)).alias("start"), "end")
-    conversations = placed.groupBy(*_PATH, "branch_rank").agg(
-        F.first("score").alias("score"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("end", turn.alias("turn"))))["turn"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span))).alias("loss_spans"),
-    )
-    return conversations.select("tree.conv_id", "leaf_id", "branch_rank", "score", "text", "loss_spans")
+
+def _whole_paths(steps: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each path as a single segment, whose ``turns`` are looked up among the few rows of its tree."""
+
+    def best_version(step: Column) -> Column:
+        return F.array_max(F.filter("rows", lambda row: row["message_id"] == step["message_id"])["version"])
+
+    trees = versions.groupBy("tree").agg(F.collect_list(F.struct("message_id", "version")).alias("rows"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "message_id")))
+    paths = steps.repartition("tree").groupBy(*PATH).agg(in_order.alias("steps"))
+    place = F.lit(0).alias("segment"), F.lit(1).alias("n_segments")
+    return paths.join(trees, "tree").select(*PATH, *place, F.transform("steps", best_version).alias("turns"))
+
+
+def _cut_paths(steps: DataFrame, versions: DataFrame, segment_turns: int) -> DataFrame:
+    """The ``turns`` of each segment of each path."""
+    best = versions.groupBy(*MESSAGE).agg(F.max("version").alias("version"))
+    segment, n_segments = F.floor(F.col("position") / segment_turns), F.ceil(F.col("n_messages") / segment_turns)
+    segments = steps.join(best, MESSAGE).groupBy(*PATH, segment.alias("segment"), n_segments.alias("n_segments"))
+    return segments.agg(F.sort_array(F.collect_list(F.struct("position", "version")))["version"].alias("turns"))
+
+
+def _formatted_turn(turn: Column) -> Column:
+    """One turn's ``text`` and ``loss_spans``."""
+    head, said = F.concat(F.lit(TURN_START), escape(turn["role"]), F.lit(TEXT_START)), escape(turn["text"])
+    trained = F.array(_span(F.length(head), F.length(head) + F.length(said)))
+    spans = F.when(turn["role"] == TRAINED_ROLE, trained).otherwise(F.array())
+    return F.struct(F.concat(head, said, F.lit(TURN_END)).alias("text"), spans.alias("loss_spans"))
+
+
+def _end_to_end(parts: Column) -> dict[str, Column]:
+    """The ``text`` and ``loss_spans`` of consecutive parts, each of which has its own."""
+
+    def shifted(part: Column, before: Column) -> Column:
+        return F.transform(part["loss_spans"], lambda span: _span(before + span["start"], before + span["end"]))
+
+    ends = running(F.transform(parts, lambda part: F.length(part["text"])), lambda a, b: a + b)
+    starts = F.slice(F.array_prepend(ends, 0), 1, F.size(parts))
+    return {"text": F.array_join(parts["text"], ""), "loss_spans": F.flatten(F.zip_with(parts, starts, shifted))}
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
