@@ -86,6 +86,17 @@ def test_a_gold_of_plain_files_is_taken_over(spark, lake):
     assert totals(lake) == [(MIDTOWN, 8, 4, 10.0)]
 
 
+def test_a_gold_of_numbered_subfolders_is_continued_from_its_last_version(spark, lake):
+    lake.append_to_silver(raw_table(spark, raw_row()), "counted")
+    for version, trips in (("v00000001", 2), ("v00000002", 3)):
+        stored = small_table(spark, GOLD_TOTALS, [(MIDTOWN, 8, trips, 10.0 * trips, 6.0, 6.0)])
+        stored.write.parquet(str(lake.gold.path / version))
+    (lake.gold.path / "v00000002/_loads.txt").write_text("counted")
+    lake.load(raw_table(spark, raw_row()), "next")
+    assert totals(lake) == [(MIDTOWN, 8, 4, 40.0)]
+    assert tuples(spark.read.parquet(str(lake.gold.path))) == tuples(lake.gold.read())
+
+
 @pytest.mark.parametrize(
     "failing_step", ["/pending/", "/silver/pickup_year=2024", "/_ready/gold", "/_replaced/gold", "/merged/"]
 )

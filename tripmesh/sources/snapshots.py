@@ -8,6 +8,7 @@ without caching it, and what the library has opened stays readable while outside
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection
 from typing import NamedTuple
 
@@ -37,10 +38,10 @@ class SnapshotTable:
         self.schema = schema
 
     def current(self) -> Snapshot:
-        """The version that the folder shows. Parquet files of another program are taken over as version 0."""
+        """The version that the folder shows. A summary that was written in another layout is taken over."""
         finish_swap(self.path)
         if not (self.path / _STATE).exists():
-            return Snapshot(0, self.path if self.path.holds_data_file() else None)
+            return self._taken_over()
         state = json.loads((self.path / _STATE).read_text())
         original = self.path.sibling(state["original"])
         return Snapshot(state["version"], original if original.exists() else self.path, frozenset(state["loads"]))
@@ -63,3 +64,12 @@ class SnapshotTable:
             (staging / _STATE).write_text(json.dumps(state))
             if self.current().version != version:
                 raise FileExistsError(f"another run replaced {self.path} in the meantime")
+
+    def _taken_over(self) -> Snapshot:
+        """The last of the numbered subfolders that earlier releases kept, or else plain Parquet files as version 0."""
+        numbered = [entry.name for entry in self.path.entries() if re.fullmatch(r"v\d{8}", entry.name)]
+        if not numbered:
+            return Snapshot(0, self.path if self.path.holds_data_file() else None)
+        latest = self.path / numbered[-1]
+        loads = latest / "_loads.txt"
+        return Snapshot(int(latest.name[1:]), latest, frozenset(loads.read_text().split() if loads.exists() else ()))
