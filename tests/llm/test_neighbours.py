@@ -54,6 +54,13 @@ def test_recall_over_several_shards_and_query_blocks(spark, shape):
     assert recall(tuples(found), exact_neighbours(pairs, range(0, 6000, 100), 20)) >= 0.95
 
 
+def test_queries_that_go_in_several_waves_are_each_answered_once(spark):
+    pairs = list(enumerate(np.random.default_rng(2).normal(size=(60, 4)).tolist()))
+    rows = embeddings(spark, pairs)
+    found = GraphIndex.build(rows, shard_size=15).search(rows, k=3, block_size=12)
+    assert tuples(found) == list(exact_neighbours(pairs, range(60), 3))
+
+
 def test_relaxed_pruning_keeps_a_long_edge_that_strict_pruning_drops():
     angles = np.radians([0, 5, 10, 90, -8])
     points, candidates = inverted(np.column_stack([np.cos(angles), np.sin(angles)])), np.array([[1, 2, 3, 4]])

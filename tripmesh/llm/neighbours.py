@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, over shards that each have a robust-pruned graph.
 
 Vectors are dealt to shards by id, so copies of one vector spread like any others. Blocks of queries search every
-shard, the nodes found are scored exactly, and the best of all shards are kept.
+shard, the nodes found are scored exactly, and the best of all shards are kept. Each block needs a copy of the index,
+so blocks go in waves just large enough to keep all tasks busy, and each wave's shuffle is freed before the next.
 
 Only usable rows take part, as candidates or as queries: those with a ``vec_id`` and an ``embedding`` that is not null,
 empty or zero and has only finite components. Of rows with one id, such as repeated rows, the smallest vector counts.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripmesh.llm import arrays
 from tripmesh.llm.neighbour_graph import BATCH, GraphSettings, as_queries, beam_search, build_graph, searchable
-from tripmesh.llm.workspace import keep
+from tripmesh.llm.workspace import Workspace, group_count, keep, keep_in_turn
 
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 8192
@@ -56,8 +57,17 @@ class GraphIndex:
         if k < 1:
             raise ValueError("k must be positive")
         shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
-        blocks = math.ceil(queries.count() / block_size)
-        asked = _usable(queries).withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
+        blocks_per_wave = math.ceil(group_count(queries.sparkSession, shards, 1) / shards)
+        with Workspace() as space:
+            usable = space.store(_usable(queries))
+            blocks = range(max(math.ceil(usable.count() / block_size), 1))
+            dealt = usable.withColumn("block", _one_of(len(blocks)))
+            waves = (blocks[first : first + blocks_per_wave] for first in blocks[::blocks_per_wave])
+            return keep_in_turn(self._answers(dealt, wave, range(shards), k, width) for wave in waves)
+
+    def _answers(self, queries: DataFrame, blocks: range, shards: range, k: int, width: int) -> DataFrame:
+        """The results of some blocks of queries."""
+        asked = queries.where(F.col("block").between(blocks[0], blocks[-1])).withColumn("shard", _each_of(shards))
         cell = ["dimension", "shard", "block"]
         cells = self.nodes.withColumn("block", _each_of(blocks)).groupBy(*cell).cogroup(asked.groupBy(*cell))
         hits = cells.applyInArrow(
@@ -80,8 +90,8 @@ def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(max(count, 1)))
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(count, 1) - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
 
 
 def _matrix(lists: pa.ChunkedArray, dtype: type) -> np.ndarray:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,12 +55,29 @@ def keep(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "result"))
 
 
+def keep_in_turn(parts: Iterator[DataFrame]) -> DataFrame:
+    """Like ``keep``, for the union of one or more parts whose shuffle files would not fit the disks together."""
+    first = next(parts)
+    folder = scratch_folder(first.sparkSession, "result")
+    for part in chain([first], parts):
+        _write(part, folder)
+    return _read(first, folder)
+
+
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     """Into how many groups to deal items, so that each fits a task and no shuffle partition has to stay idle."""
     return max(math.ceil(total / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _written(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    _write(rows, folder)
+    return _read(rows, folder)
+
+
+def _write(rows: DataFrame, folder: ScratchFolder) -> None:
     with changed_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         write_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def _read(like: DataFrame, folder: ScratchFolder) -> DataFrame:
+    return like.sparkSession.read.schema(like.schema).parquet(escape_glob(folder))
