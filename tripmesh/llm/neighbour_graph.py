@@ -16,6 +16,11 @@ from tripmesh.llm import arrays
 
 BATCH = 256
 
+# A search expands this many nodes per step, which spares most of the work of keeping its beam in order.
+_STRIDE = 8
+# The points that this many queries reach in one step fit the processor's cache.
+_CACHED_QUERIES = 16
+
 # While finding its way, a search treats lengths beyond this multiple or fraction of the median as equal.
 _LENGTH_RANGE = 1e6
 
@@ -75,7 +80,7 @@ def beam_search(
     points: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the ``width`` nodes found of largest inner product, in no order, and those expanded on the way."""
-    nothing, rows = len(points) - 1, np.arange(len(queries))
+    nothing, rows, stride = len(points) - 1, np.arange(len(queries))[:, None], min(_STRIDE, width)
     seen = np.zeros((len(queries), len(points)), dtype=bool)
     seen[:, [entry, nothing]] = True
     beam = np.full((len(queries), width), nothing, dtype=np.int32)
@@ -83,18 +88,16 @@ def beam_search(
     beam[:, 0], scores[:, 0] = entry, queries @ points[entry]
     unexpanded, visited = scores.copy(), []
     while True:
-        best = unexpanded.argmax(axis=1)
+        best = np.argpartition(unexpanded, -stride, axis=1)[:, -stride:]
         current = np.where(np.isfinite(unexpanded[rows, best]), beam[rows, best], nothing)
         if (current == nothing).all():
-            return beam, np.column_stack(visited)
+            return beam, _compacted(np.hstack(visited), nothing)
         visited.append(current)
         unexpanded[rows, best] = -np.inf
-        reached = edges[current]
-        reached[seen[rows[:, None], reached]] = nothing
-        seen[rows[:, None], reached] = True
-        gains = np.where(reached == nothing, -np.inf, _products(points[reached], queries))
+        reached = _compacted(np.hstack([_newly_seen(edges[nodes], seen) for nodes in current.T]), nothing)
+        gains = np.where(reached == nothing, -np.inf, _products(points, reached, queries))
         kept = np.argpartition(np.hstack([scores, gains]), -width, axis=1)[:, -width:]
-        kept += rows[:, None] * (width + reached.shape[1])
+        kept += rows * (width + reached.shape[1])
         beam, scores, unexpanded = (
             np.hstack(pair).take(kept) for pair in ((beam, reached), (scores, gains), (unexpanded, gains))
         )
@@ -106,14 +109,14 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     chosen = np.full((len(nodes), settings.degree), nothing, dtype=np.int32)
     for start in range(0, len(nodes), BATCH):
         own = candidates[start : start + BATCH]
-        rows, places = np.arange(len(own)), points[own]
+        rows, places = np.arange(len(own)), points.take(own, axis=0)
         distance = _distances(points[nodes[start : start + BATCH], None], places)[:, 0]
         distance[own == nothing] = np.inf
-        detour = settings.relaxation**2 * _distances(places, places)
+        between, shortcut = _distances(places, places), distance / settings.relaxation**2
         for slot in range(settings.degree):
             nearest = distance.argmin(axis=1)
             chosen[start + rows, slot] = np.where(np.isfinite(distance[rows, nearest]), own[rows, nearest], nothing)
-            distance[detour[rows, nearest] < distance] = np.inf
+            np.putmask(distance, between[rows, nearest] < shortcut, np.inf)
             distance[rows, nearest] = np.inf
     return chosen
 
@@ -141,9 +144,25 @@ def _seeking(points: np.ndarray) -> np.ndarray:
 
 def _distances(stacks: np.ndarray, other_stacks: np.ndarray) -> np.ndarray:
     """Half the squared distances between the inverted points of each stack and those of its counterpart."""
-    return -stacks[:, :, -1:] - _seeking(stacks) @ other_stacks.transpose(0, 2, 1)
+    products = _seeking(stacks) @ other_stacks.transpose(0, 2, 1)
+    return np.subtract(-stacks[:, :, -1:], products, out=products)
+
+
+def _newly_seen(nodes: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Mark each query's row of nodes as seen, and return it with "no node" for those that were seen before."""
+    places, marks = nodes + np.arange(0, seen.size, seen.shape[1])[:, None], seen.reshape(-1)
+    known = marks.take(places)
+    marks[places] = True
+    return np.maximum(nodes, known * np.int32(seen.shape[1] - 1))
+
+
+def _compacted(nodes: np.ndarray, nothing: int) -> np.ndarray:
+    """Rows of nodes in ascending order, with only as much padding as the fullest row needs."""
+    ordered = np.sort(nodes, axis=1)
+    return ordered[:, : np.searchsorted(ordered.min(axis=0), nothing)]
 
 
-def _products(stacks: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """The inner products of each stack of points with its own vector."""
-    return (stacks @ vectors[:, :, None])[:, :, 0]
+def _products(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The inner products of each query with the points of its row of nodes."""
+    parts = (slice(start, start + _CACHED_QUERIES) for start in range(0, len(queries), _CACHED_QUERIES))
+    return np.vstack([(points.take(nodes[part], axis=0) @ queries[part, :, None])[:, :, 0] for part in parts])
