@@ -41,6 +41,11 @@ def test_long_copies_and_a_passage_in_countless_surroundings_over_many_shards(sp
     assert_like_brute_force(spark, list(enumerate(texts)), 50, 1000)
 
 
+def test_rows_that_are_repeated_hundreds_of_times(spark):
+    first, later = (1, f"{prose(1, 20)} {PASSAGE}"), (2, f"{PASSAGE} {prose(2, 20)} {PASSAGE}")
+    assert_like_brute_force(spark, [first, later] * 300 + [(3, PASSAGE)], 50, 20_000)
+
+
 @pytest.mark.parametrize("width", [1, 12])
 def test_random_texts_of_two_letters(spark, width):
     draw = random.Random(width)

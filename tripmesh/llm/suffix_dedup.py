@@ -177,7 +177,7 @@ def _settle_shards(
 ) -> Iterator[pa.RecordBatch]:
     """Per shard, the spans that an earlier document of the shard has, and the runs of all other strings."""
     choices = _anchor_choices(width, _ROUTING_SHARE)
-    for rows in arrays.blocks(passages, shard_bytes):
+    for rows in map(_distinct_passages, arrays.blocks(passages, shard_bytes)):
         text, bounds = arrays.unpack(rows["text"], np.uint8)
         columns = [*(rows[name].to_numpy() for name in (*KEY, "start")), np.diff(bounds), np.zeros(rows.num_rows)]
         shard = _Excerpts(text, np.rec.fromarrays(columns, dtype=_ORIGINS), width)
@@ -194,6 +194,12 @@ def _settle_shards(
         yield from pa.concat_tables(parts, promote_options="default").to_batches()
 
 
+def _distinct_passages(passages: pa.Table) -> pa.Table:
+    """Repeated rows take nothing from each other, so all their strings would go on to the merge. One stands for all."""
+    origins = np.column_stack([passages[name].to_numpy() for name in (*KEY, "start")])
+    return passages.take(np.sort(np.unique(origins, axis=0, return_index=True)[1]))
+
+
 def _as_struct(rows: pa.Table, name: str) -> pa.Table:
     fields = [column.combine_chunks() for column in rows.columns]
     return pa.table({name: pa.StructArray.from_arrays(fields, rows.column_names)})
