@@ -30,6 +30,7 @@ from tripmesh.sources.catalog import TripCatalog
 from tripmesh.sources.feed import read_feed, write_feed
 from tripmesh.sources.literals import small_table
 from tripmesh.sources.parquet import read_parquet
+from tripmesh.sources.raw import few_listing_tasks
 from tripmesh.sources.silver import Month
 from tripmesh.streaming.intake import Watch
 from tripmesh.streaming.jobs import start_load
@@ -88,7 +89,8 @@ def watch(spark: SparkSession, options: Namespace) -> None:
     watched = Watch(
         spark, options.folder, options.checkpoint, interval=options.interval, quarantine_path=options.quarantine
     )
-    start_load(watched, _lake(spark, options), RetryPolicy(options.attempts), options.bronze).awaitTermination()
+    with few_listing_tasks(spark):
+        start_load(watched, _lake(spark, options), RetryPolicy(options.attempts), options.bronze).awaitTermination()
 
 
 def retract(spark: SparkSession, options: Namespace) -> None:
