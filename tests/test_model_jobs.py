@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import SparkContext
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -35,6 +35,21 @@ def fare_model(spark, trips_path, tmp_path_factory):
     return train(spark, TrainingRun(FARE, trips_path, tmp_path_factory.mktemp("models"), "first"), Linear())
 
 
+@pytest.fixture
+def labels_by_task(spark, trips_path, monkeypatch):
+    """The labels as each task would hand them to MLlib, if the train rows stood for so many."""
+    monkeypatch.setattr(Estimator, "fit", lambda _, vectors: vectors)
+    training = Holdout.of(spark.read.parquet(trips_path), FARE).training_set()
+
+    def deal(algorithm, n_rows):
+        vectors = algorithm.fit(training._replace(n_rows=n_rows)).stages[-1]
+        tasks = [[row.fare_amt for row in task] for task in vectors.select("fare_amt").rdd.glom().collect()]
+        assert sorted(label for task in tasks for label in task) == sorted(column(training.rows, "fare_amt"))
+        return tasks
+
+    return deal
+
+
 @pytest.mark.parametrize(
     "changes", [*({"run_id": text} for text in (" ", "a/b", "a\\b", "a\0", "..")), {"min_rows": 0}]
 )
@@ -122,6 +137,11 @@ def test_the_forest_does_not_depend_on_the_cores_or_on_how_the_input_is_divided(
     assert guesses[0] == guesses[1]
 
 
+@pytest.mark.parametrize(("n_rows", "tasks"), [(600_000, 8), (6_000_000, 36), (9_600_000, 48)])
+def test_a_task_of_a_forest_holds_a_bounded_number_of_rows(labels_by_task, n_rows, tasks):
+    assert len(labels_by_task(RandomForest(), n_rows)) == tasks
+
+
 def test_each_point_of_the_boosting_curve_is_the_error_of_a_model_stopped_there(spark, trips_path):
     holdout = Holdout.of(spark.read.parquet(trips_path), DURATION)
     curve = errors_by_round(holdout, BoostedTrees(rounds=3, max_depth=3))

@@ -28,7 +28,9 @@ DEFAULT_TASKS = 8
 
 # Tree fitting shuffles a histogram per task and level, so a task needs enough rows to be worth one.
 _FEWEST_ROWS_PER_TASK = 2_000
-_MOST_ROWS_PER_TASK = 1_000_000
+
+# Each pass waits for its last task. Multiples of this number fill whole waves on most numbers of cores.
+_TASK_STEP = 12
 
 # A feature whose spread is less than this share of its mean is constant.
 _ROUNDING_NOISE = 1e-12
@@ -60,6 +62,7 @@ class BoostedTrees:
     """Gradient-boosted trees with squared error."""
 
     name: ClassVar[str] = "gbt"
+    most_rows_per_task: ClassVar[int] = 1_000_000
     rounds: int = 100
     max_depth: int = 8
     max_bins: int = 64
@@ -76,6 +79,8 @@ class RandomForest:
     """A random forest."""
 
     name: ClassVar[str] = "rf"
+    # In each pass a task reads all its rows, each with its draws and its node for every tree: about 1.3 kB a row.
+    most_rows_per_task: ClassVar[int] = 200_000
     trees: int = 80
     max_depth: int = 10
     max_bins: int = 64
@@ -132,6 +137,14 @@ def feature_statistics(rows: DataFrame) -> dict[str, tuple[float, float]]:
     return statistics
 
 
+def fitting_tasks(settings: BoostedTrees | RandomForest, n_rows: int) -> int:
+    """Over how many tasks so many rows are spread. What one task holds is bounded, however many there are."""
+    needed = math.ceil(n_rows / settings.most_rows_per_task)
+    if needed > settings.tasks:
+        return math.ceil(needed / _TASK_STEP) * _TASK_STEP
+    return min(math.ceil(n_rows / _FEWEST_ROWS_PER_TASK), settings.tasks)
+
+
 def _fit_trees(
     estimator: GBTRegressor | RandomForestRegressor,
     settings: BoostedTrees | RandomForest,
@@ -145,10 +158,7 @@ def _fit_trees(
     to tasks by content and sorted there, so the same seed draws the same subsamples from the same rows on any cluster.
     """
     enable_checkpoints(training.rows.sparkSession)
-    tasks = max(
-        min(math.ceil(training.n_rows / _FEWEST_ROWS_PER_TASK), settings.tasks),
-        math.ceil(training.n_rows / _MOST_ROWS_PER_TASK),
-    )
+    tasks = fitting_tasks(settings, training.n_rows)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     columns = (*FEATURES, training.label)
     spread = repeated(training.rows.groupBy(*columns).count(), "count", tasks).sortWithinPartitions(*columns)
