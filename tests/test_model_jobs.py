@@ -142,6 +142,12 @@ def test_a_task_of_a_forest_holds_a_bounded_number_of_rows(labels_by_task, n_row
     assert len(labels_by_task(RandomForest(), n_rows)) == tasks
 
 
+def test_boosting_meets_a_large_set_in_whole_waves_and_in_label_order(labels_by_task):
+    tasks = labels_by_task(BoostedTrees(), 5_000_000)
+    assert len(tasks) == 24
+    assert tasks == [sorted(task) for task in tasks]
+
+
 def test_each_point_of_the_boosting_curve_is_the_error_of_a_model_stopped_there(spark, trips_path):
     holdout = Holdout.of(spark.read.parquet(trips_path), DURATION)
     curve = errors_by_round(holdout, BoostedTrees(rounds=3, max_depth=3))

@@ -62,7 +62,7 @@ class BoostedTrees:
     """Gradient-boosted trees with squared error."""
 
     name: ClassVar[str] = "gbt"
-    most_rows_per_task: ClassVar[int] = 1_000_000
+    most_rows_per_task: ClassVar[int] = 400_000
     rounds: int = 100
     max_depth: int = 8
     max_bins: int = 64
@@ -156,12 +156,16 @@ def _fit_trees(
     Fitting takes hundreds of passes that pair rows by position. From a checkpoint, the rows that a lost
     executor held come back in the same order, and no task carries the plan that made them. Rows are dealt
     to tasks by content and sorted there, so the same seed draws the same subsamples from the same rows on any cluster.
+
+    For boosting, a set that outgrows the ``tasks`` setting is sorted by label first. Rows with like labels mostly
+    reach the same nodes, whose histograms then stay in the processor's cache.
     """
     enable_checkpoints(training.rows.sparkSession)
     tasks = fitting_tasks(settings, training.n_rows)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     columns = (*FEATURES, training.label)
-    spread = repeated(training.rows.groupBy(*columns).count(), "count", tasks).sortWithinPartitions(*columns)
+    order = (training.label, *FEATURES) if tasks > settings.tasks and isinstance(settings, BoostedTrees) else columns
+    spread = repeated(training.rows.groupBy(*columns).count(), "count", tasks).sortWithinPartitions(*order)
     vectors = assembler.transform(spread).select("features", training.label).checkpoint()
     estimator.setParams(
         labelCol=training.label,
