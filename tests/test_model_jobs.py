@@ -148,6 +148,11 @@ def test_boosting_meets_a_large_set_in_whole_waves_and_in_label_order(labels_by_
     assert tasks == [sorted(task) for task in tasks]
 
 
+@pytest.mark.parametrize(("n_rows", "tasks"), [(3_200_000, 8), (3_200_001, 12), (14_400_000, 36)])
+def test_a_task_of_boosting_holds_a_bounded_number_of_rows(labels_by_task, n_rows, tasks):
+    assert len(labels_by_task(BoostedTrees(), n_rows)) == tasks
+
+
 def test_each_point_of_the_boosting_curve_is_the_error_of_a_model_stopped_there(spark, trips_path):
     holdout = Holdout.of(spark.read.parquet(trips_path), DURATION)
     curve = errors_by_round(holdout, BoostedTrees(rounds=3, max_depth=3))
